@@ -17,7 +17,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for table in (MESSAGES, BRONZE, SILVER, RULES):
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def records(rows: DataFrame | pa.Table) -> list[dict]:
