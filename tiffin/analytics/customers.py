@@ -7,6 +7,9 @@ from tiffin.domain import CANCELED, CREATED
 from tiffin.functions.sketches import distinct_sketch
 from tiffin.functions.times import utc_date
 from tiffin.plans.orders import by_order
+from tiffin.sources.lake import Lake
+
+CUSTOMER_SKETCHES = "gold/customer_sketches"
 
 
 def weekly_retention(silver: DataFrame) -> DataFrame:
@@ -63,3 +66,10 @@ def active_customers(sketches: DataFrame) -> DataFrame:
         F.hll_sketch_estimate("customers").alias("day_customers"),
         F.hll_sketch_estimate(F.hll_union_agg("customers").over(week)).alias("week_customers"),
     )
+
+
+def publish_active_customers(lake: Lake, silver: DataFrame) -> DataFrame:
+    """Replace the stored daily sketches, and answer ``active_customers`` from the store."""
+    sketches = lake.table(CUSTOMER_SKETCHES)
+    sketches.overwrite(daily_customer_sketches(silver))
+    return active_customers(sketches.read())

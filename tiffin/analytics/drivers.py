@@ -9,7 +9,7 @@ from tiffin.operators.components import with_components
 from tiffin.operators.joins import join_on
 from tiffin.operators.ordered import running
 from tiffin.plans.orders import by_order
-from tiffin.session import checkpointed
+from tiffin.sources.scratch import checkpointed
 
 
 def daily_utilization(silver: DataFrame) -> DataFrame:

@@ -5,16 +5,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.domain import (
-    ACCEPTED,
-    CANCELED,
-    CREATED,
-    DELIVERED,
-    DELIVERY_CHAIN,
-    LIFECYCLE,
-    PICKED_UP,
-    status_is,
-)
+from tiffin.domain import ACCEPTED, CANCELED, CREATED, DELIVERED, DELIVERY_CHAIN, LIFECYCLE, PICKED_UP, status_is
 from tiffin.functions.sketches import estimated_percentiles
 from tiffin.functions.times import elapsed, utc_date
 from tiffin.plans.orders import at_step, lifecycle_events, order_timeline

@@ -10,7 +10,7 @@ from tiffin.operators.components import with_components
 from tiffin.operators.joins import join_on
 from tiffin.operators.ordered import percentile_of_ranked, ranked
 from tiffin.plans.orders import by_order
-from tiffin.session import checkpointed
+from tiffin.sources.scratch import checkpointed
 
 CELLS_PER_DEGREE = 100
 # Half of a cell's eight neighbours; the links to the others come from their side.
@@ -56,7 +56,8 @@ def hotspots(silver: DataFrame, min_orders: int = 3) -> DataFrame:
     busy = checkpointed(counted.where(F.col("cell_orders") >= min_orders).withColumn("node", cell()))
 
     beside = F.explode(F.array(*(cell(*step) for step in _FORWARD_NEIGHBOURS)))
-    links = busy.select(F.col("node").alias("a"), beside.alias("b")).join(busy.selectExpr("node AS b"), "b", "left_semi")
+    neighbours = busy.select(F.col("node").alias("a"), beside.alias("b"))
+    links = neighbours.join(busy.selectExpr("node AS b"), "b", "left_semi")
     cells = with_components(busy, links)
     summaries = cells.groupBy("component").agg(
         F.min("cell_y").alias("hotspot_y"),

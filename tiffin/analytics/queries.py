@@ -37,6 +37,11 @@ def eta_accuracy_by_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
     return restaurants.quote_accuracy(read(spark, data_dir, SILVER))
 
 
+def eta_revision_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each restaurant's quotes get better as they are revised from step to step."""
+    return restaurants.quote_revisions(read(spark, data_dir, SILVER))
+
+
 def restaurant_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's last 24 hours, hour by hour."""
     return restaurants.rolling_metrics(read(spark, data_dir, SILVER))
@@ -64,9 +69,7 @@ def customer_weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a customer sketch per restaurant and day, and estimate days and weeks from the store."""
-    sketches = Lake.scratch(spark).table("gold/customer_sketches")
-    sketches.overwrite(customers.daily_customer_sketches(read(spark, data_dir, SILVER)))
-    return customers.active_customers(sketches.read())
+    return customers.publish_active_customers(Lake.scratch(spark), read(spark, data_dir, SILVER))
 
 
 def delivery_time_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:

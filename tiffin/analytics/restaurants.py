@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.domain import CANCELED, ON_TIME_MINUTES, status_is
+from tiffin.domain import CANCELED, ON_TIME_MINUTES, OPEN_STATUSES, status_is
 from tiffin.functions.times import HOUR, shifted, utc_date
 from tiffin.operators.ordered import median_of_ranked, ranked, running
 from tiffin.plans.gold import hourly_metrics
@@ -32,6 +32,22 @@ def quote_accuracy(silver: DataFrame) -> DataFrame:
     )
 
 
+def quote_revisions(silver: DataFrame) -> DataFrame:
+    """Per restaurant and step, how the quote had moved since checkout and how good it then was.
+
+    Every quote is for the whole time from creation to delivery, so the error should shrink from
+    step to step. An order counts under the restaurant at its creation.
+    """
+    orders = deliveries(silver, **{status: (status, "eta_minutes") for status in OPEN_STATUSES})
+    revised = orders.unpivot(["restaurant_id", "quote", "minutes"], list(OPEN_STATUSES), "status", "revised")
+    return revised.where(F.isnotnull("revised")).groupBy("restaurant_id", "status").agg(
+        F.count("*").alias("deliveries"),
+        F.expr("avg(bigint(revised) - quote) AS revision_minutes"),
+        F.expr("avg(minutes - revised) AS bias_minutes"),
+        F.expr("avg(abs(minutes - revised)) AS mae_minutes"),
+    )
+
+
 def rolling_metrics(silver: DataFrame, hours: int = 24) -> DataFrame:
     """Each restaurant's volume, cancellations and mean value over the ``hours`` before every full hour.
 

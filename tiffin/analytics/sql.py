@@ -62,6 +62,13 @@ SELECT restaurant_id, count(*) AS deliveries, avg(minutes - quote) AS bias_minut
        avg((minutes <= quote)::INT) AS kept_quote_rate
 FROM deliveries WHERE quote IS NOT NULL GROUP BY 1"""
 
+QUOTE_REVISIONS = f"""
+WITH {DELIVERIES}
+SELECT d.restaurant_id, status, count(*) AS deliveries, avg(eta_minutes::BIGINT - quote) AS revision_minutes,
+       avg(minutes - eta_minutes) AS bias_minutes, avg(abs(minutes - eta_minutes)) AS mae_minutes
+FROM deliveries d JOIN silver_orders USING (order_id)
+WHERE status IN ('CREATED', 'ACCEPTED', 'PICKED_UP') AND eta_minutes IS NOT NULL GROUP BY 1, 2"""
+
 ROLLING_METRICS = """
 SELECT restaurant_id, hour + to_hours(ahead) AS window_end, count(*) AS order_count,
        count(*) FILTER (status = 'CANCELED') AS canceled_count, canceled_count / order_count AS cancel_rate,

@@ -1,14 +1,15 @@
-"""Watching model features: how their distributions move, and how they go together."""
+"""Watching model features: how their distributions move, how they go together, and what they leak."""
 
 from collections.abc import Sequence
 from datetime import datetime
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import utc_date
 from tiffin.operators.frames import small_frame
+from tiffin.operators.joins import join_on
 from tiffin.operators.ordered import running
 
 _DECILES = 10
@@ -66,3 +67,30 @@ def pairwise_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame
         "zeroifnull(pair_rows) AS pair_rows",
         "if(both_vary, greatest(-1D, least(1D, ratio)), NULL) AS correlation",
     )
+
+
+def feature_gaps(
+    stored: DataFrame, known: DataFrame, keys: Sequence[str], features: Sequence[str], tolerance: float = 1e-9
+) -> DataFrame:
+    """Per feature, how often and how far the stored values differ from those known at the time.
+
+    A model that trains on the stored values meets these gaps in service. A value that is null on
+    one side only counts as differing, and is left out of the mean and the greatest gap.
+    """
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*keys, F.struct(*features).alias(name))
+
+    def summary(feature: str) -> Column:
+        ours, theirs = F.col(f"stored.{feature}").cast("double"), F.col(f"known.{feature}").cast("double")
+        gap = F.abs(ours - theirs)
+        return F.struct(
+            F.lit(feature).alias("feature_name"),
+            F.count("*").alias("row_count"),
+            F.count_if((gap > tolerance) | (ours.isNull() != theirs.isNull())).alias("differing_rows"),
+            F.avg(gap).alias("mean_gap"),
+            F.max(gap).alias("max_gap"),
+        )
+
+    both = join_on(packed(stored, "stored"), packed(known, "known"), keys, "inner")
+    return both.agg(F.array(*map(summary, features)).alias("summaries")).select(F.inline("summaries"))

@@ -1,38 +1,52 @@
 """The Gold features as they stood just before each event, which is what a live model would see."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.domain import (
-    DEFAULT_ON_TIME_RATE,
-    OCCUPIES_DRIVER,
-    OCCUPIES_RESTAURANT,
-    ON_TIME_DEPTH,
-    STEP_KEY,
-    status_is,
-)
+from tiffin.domain import DEFAULT_ON_TIME_RATE, OCCUPIES_DRIVER, OCCUPIES_RESTAURANT, ON_TIME_DEPTH, STEP_KEY, status_is
+from tiffin.features.monitoring import feature_gaps
+from tiffin.functions.values import sum_where
+from tiffin.operators.joins import join_on
 from tiffin.operators.ordered import as_of, trailing
-from tiffin.plans.gold import HOUR_KEY, delivery_outcomes, hourly_metrics, with_hour
-from tiffin.plans.marts import HOUR_FEATURES
+from tiffin.plans.gold import HOUR_KEY, MODEL_FEATURES, delivery_outcomes, eta_features, hourly_metrics, with_hour
+from tiffin.plans.marts import FACT_COLUMNS, HOUR_FEATURES, with_hour_features
 from tiffin.plans.orders import lifecycle_events, order_timeline
 
+# Each load feature, the column that names who carries the load, and the statuses that weigh on them.
+_LOADS = {
+    "driver_active_orders": ("driver_id", OCCUPIES_DRIVER),
+    "restaurant_open_orders": ("restaurant_id", OCCUPIES_RESTAURANT),
+}
+
 
 def load_at_event(silver: DataFrame) -> DataFrame:
-    """Every event with the orders that its driver and its restaurant had in hand at that moment."""
-    states = lifecycle_events(silver).withColumn("until", F.lead("event_ts").over(order_timeline()))
+    """Every event with the orders that its driver and its restaurant had in hand at that moment.
+
+    An order adds one to a holder's load when it comes into their hands and takes it off when it
+    leaves them. Each event then reads the running sums of its two holders, in one sweep for both.
+    """
+
+    def entry(load: int, holder: Column, **values: Column) -> Column:
+        named = (value.alias(name) for name, value in values.items())
+        return F.struct(F.lit(load).alias("load"), holder.alias("holder"), *named)
 
-    def with_count(events: DataFrame, name: str, holder: str, statuses: Sequence[str]) -> DataFrame:
-        """An order counts from the event that gives it such a status until its next event."""
-        held = states.where(status_is(*statuses) & F.isnotnull(holder))
-        changes = held.selectExpr(holder, "order_id", "stack(2, event_ts, 1, until, -1) AS (event_ts, change)")
-        history = changes.where(F.isnotnull("event_ts"))
-        return as_of(events, history, [holder], "event_ts", "order_id", sums={name: F.col("change")})
+    readings, moves = [], []
+    for load, (holder, statuses) in enumerate(_LOADS.values()):
+        now = F.when(status_is(*statuses), F.col(holder))
+        before = F.lag(now).over(order_timeline())
+        passed_on = ~now.eqNullSafe(before)
+        readings.append(entry(load, F.col(holder)))
+        moves.append(entry(load, F.when(passed_on, now), change=F.lit(1)))
+        moves.append(entry(load, F.when(passed_on, before), change=F.lit(-1)))
 
     events = silver.select(*STEP_KEY, "restaurant_id", "driver_id", "event_ts")
-    events = with_count(events, "driver_active_orders", "driver_id", OCCUPIES_DRIVER)
-    return with_count(events, "restaurant_open_orders", "restaurant_id", OCCUPIES_RESTAURANT)
+    moved = lifecycle_events(events).select("order_id", "event_ts", F.array(*moves).alias("moves"))
+    history = moved.select("order_id", "event_ts", F.inline("moves")).where(F.isnotnull("holder"))
+    asked = events.select("*", F.inline(F.array(*readings)))
+    read = as_of(asked, history, ["load", "holder"], "event_ts", "order_id", sums={"orders": F.col("change")})
+    return read.groupBy(*events.columns).agg(
+        *(sum_where(F.col("load") == load, "orders").alias(name) for load, name in enumerate(_LOADS))
+    )
 
 
 def on_time_rate_at_event(silver: DataFrame) -> DataFrame:
@@ -68,3 +82,24 @@ def closed_hour_at_event(silver: DataFrame) -> DataFrame:
     )
     joined = with_hour(silver).join(before, list(HOUR_KEY), "left")
     return joined.select(*STEP_KEY, "restaurant_id", "event_ts", *carried)
+
+
+def facts_at_event(silver: DataFrame) -> DataFrame:
+    """The feature mart's columns, one row per event, with every feature as it stood just before it.
+
+    A model trained on these rows sees what it will see in service.
+    """
+    facts = load_at_event(silver)
+    for features, names in (
+        (on_time_rate_at_event(silver), ["restaurant_on_time_rate_rolling"]),
+        (closed_hour_at_event(silver), HOUR_FEATURES),
+        (silver, ["eta_minutes"]),
+    ):
+        facts = join_on(facts, features.select(*STEP_KEY, *names), STEP_KEY, "inner")
+    return facts.select(*FACT_COLUMNS, "status")
+
+
+def leakage(silver: DataFrame) -> DataFrame:
+    """The ``feature_gaps`` between the mart's features and ``facts_at_event``."""
+    mart = with_hour_features(eta_features(silver), hourly_metrics(silver), half_open=True)
+    return feature_gaps(mart, facts_at_event(silver), STEP_KEY, [*MODEL_FEATURES, *HOUR_FEATURES])

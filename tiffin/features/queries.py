@@ -28,6 +28,16 @@ def closed_hour_metrics_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_in_time.closed_hour_at_event(read(spark, data_dir, SILVER))
 
 
+def fct_eta_features_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature mart without anything from the future, one row per event."""
+    return point_in_time.facts_at_event(read(spark, data_dir, SILVER))
+
+
+def eta_feature_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the mart lies from what was known at its event."""
+    return point_in_time.leakage(read(spark, data_dir, SILVER))
+
+
 def latest_restaurant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each restaurant's current features, and return the serving table."""
     return serving.publish_restaurant_features(Lake.scratch(spark), read(spark, data_dir, SILVER)).read()

@@ -40,6 +40,30 @@ SELECT order_id, status, e.restaurant_id, event_ts, window_end, cancel_rate AS r
        avg_eta_minutes AS restaurant_recent_avg_eta
 FROM silver e ASOF LEFT JOIN hourly h ON h.restaurant_id = e.restaurant_id AND e.event_ts >= h.window_end"""
 
+FACTS_AT_EVENT = f"""
+SELECT s.order_id, s.restaurant_id, s.driver_id, s.eta_minutes, driver_active_orders, restaurant_open_orders,
+       restaurant_on_time_rate_rolling, restaurant_recent_cancel_rate, restaurant_recent_avg_eta, s.event_ts, s.status
+FROM silver_orders s
+JOIN ({LOAD_AT_EVENT}) l ON l.order_id = s.order_id AND l.status IS NOT DISTINCT FROM s.status
+JOIN ({ON_TIME_RATE_AT_EVENT}) r ON r.order_id = s.order_id AND r.status IS NOT DISTINCT FROM s.status
+JOIN ({CLOSED_HOUR_AT_EVENT}) h ON h.order_id = s.order_id AND h.status IS NOT DISTINCT FROM s.status"""
+
+FEATURE_LEAKAGE = f"""
+WITH {STORED_SILVER}, {FACTS},
+compared AS (
+    SELECT unnest(['driver_active_orders', 'restaurant_open_orders', 'restaurant_on_time_rate_rolling',
+                   'restaurant_recent_cancel_rate', 'restaurant_recent_avg_eta']) AS feature_name,
+           unnest([m.driver_active_orders, m.restaurant_open_orders, m.restaurant_on_time_rate_rolling,
+                   m.restaurant_recent_cancel_rate, m.restaurant_recent_avg_eta]::DOUBLE[]) AS in_mart,
+           unnest([k.driver_active_orders, k.restaurant_open_orders, k.restaurant_on_time_rate_rolling,
+                   k.restaurant_recent_cancel_rate, k.restaurant_recent_avg_eta]::DOUBLE[]) AS at_event
+    FROM facts m JOIN ({FACTS_AT_EVENT}) k ON k.order_id = m.order_id AND k.status IS NOT DISTINCT FROM m.status
+    WHERE window_start IS NULL OR m.event_ts < window_start + INTERVAL 1 HOUR)
+SELECT feature_name, count(*) AS row_count,
+       count(*) FILTER (abs(in_mart - at_event) > 1e-9 OR (in_mart IS NULL) <> (at_event IS NULL)) AS differing_rows,
+       avg(abs(in_mart - at_event)) AS mean_gap, max(abs(in_mart - at_event)) AS max_gap
+FROM compared GROUP BY 1"""
+
 CURRENT_RESTAURANT_FEATURES = f"""
 WITH {STORED_SILVER}, {HOURLY}, {STEPS}, {CURRENT_ON_TIME_RATES},
 current_rows AS (FROM steps QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_ts DESC, step DESC) = 1),

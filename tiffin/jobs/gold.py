@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tiffin.functions.times import utc_date
 from tiffin.plans.gold import HOUR_KEY, eta_features, hourly_metrics, with_hour
 from tiffin.quality.gate import check_silver, require
-from tiffin.session import checkpointed
 from tiffin.sources.lake import Lake
+from tiffin.sources.scratch import checkpointed
 
 GATE_STEP = "quality_gate"
 

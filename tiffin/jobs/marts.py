@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.frames import greatest_instant
+from tiffin.operators.joins import join_on
 from tiffin.plans.marts import daily_performance, feature_facts, order_facts, staged_features, staged_metrics
 from tiffin.sources.lake import Lake
+from tiffin.sources.table import Version
 
 # The high-water mark of a mart that has no rows yet.
 EMPTY_MARK = datetime(1900, 1, 1, tzinfo=UTC)
@@ -19,9 +21,9 @@ def staging_views(lake: Lake) -> tuple[DataFrame, DataFrame]:
     return staged_features(lake.eta_features.read()), staged_metrics(lake.hourly_metrics.read())
 
 
-def rebuild_feature_mart(lake: Lake, extra: Mapping[str, str] | None = None) -> None:
+def rebuild_feature_mart(lake: Lake, extra: Mapping[str, str] | None = None, half_open: bool = False) -> None:
     """Overwrite the feature mart with every event, not only the latest of each order."""
-    lake.feature_mart.overwrite(feature_facts(*staging_views(lake), extra))
+    lake.feature_mart.overwrite(feature_facts(*staging_views(lake), extra, half_open))
 
 
 def update_feature_mart(
@@ -72,3 +74,24 @@ def feature_mart_drift(lake: Lake, tolerance: float = 1e-9) -> DataFrame:
         "event_ts AS fresh_event_ts",
     )
     return compared.where(F.isnotnull("finding"))
+
+
+def restated_days(lake: Lake, published: Version) -> DataFrame:
+    """The rows of an earlier version of the daily mart that late or corrected events have since changed.
+
+    A day is ``revised``, or ``withdrawn`` if no event is left in it. New days restate nothing.
+    """
+    key = ["restaurant_id", "order_date"]
+    before = lake.daily_mart.read(published)
+    figures = F.struct(*before.drop(*key).columns)
+    now = lake.daily_mart.read().select(*key, figures.alias("now"))
+    compared = join_on(before.select(*key, figures.alias("before")), now, key, "left")
+    return compared.where("NOT before <=> now").select(
+        *key,
+        F.when(F.isnull("now"), "withdrawn").otherwise("revised").alias("change"),
+        *(
+            F.col(f"{version}.{figure}").alias(f"{figure}_{version}")
+            for figure in before.drop(*key).columns
+            for version in ("before", "now")
+        ),
+    )

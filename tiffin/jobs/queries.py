@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.domain import DELIVERED, EVENT_ORDER, LOG_POSITION, STEP_KEY, status_is
-from tiffin.jobs import gold, marts, recovery
+from tiffin.jobs import exchange, gold, marts, recovery
 from tiffin.jobs.merge import merge_bronze, upsert_valid
 from tiffin.jobs.refresh import attempt_refresh
 from tiffin.operators.frames import small_frame
@@ -18,6 +18,7 @@ from tiffin.quality.gate import QualityError
 from tiffin.sources.extracts import BRONZE, SILVER, read, stream
 from tiffin.sources.lake import Lake
 from tiffin.sources.landing import files_per_day
+from tiffin.sources.replay import Spans
 from tiffin.sources.table import Batch
 from tiffin.streaming.runner import start
 
@@ -50,6 +51,18 @@ def gold_metrics_partial_refresh(spark: SparkSession, data_dir: str) -> DataFram
     return join_on(metrics, touched, HOUR_KEY, "left").fillna({"touched": False})
 
 
+def stg_eta_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build Gold and return the staging view of its features, as SQL users see it."""
+    return exchange.views(_lake_with_gold(spark, data_dir))["stg_eta_model_features"]
+
+
+def stg_restaurant_ops_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the hourly metrics and return their staging view, as SQL users see it."""
+    lake = Lake.scratch(spark)
+    gold.build_hourly_metrics(lake, read(spark, data_dir, SILVER))
+    return exchange.views(lake)["stg_restaurant_ops_metrics"]
+
+
 def fct_eta_features_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature mart in full: every event with the metrics of its restaurant's hour."""
     lake = _lake_with_gold(spark, data_dir)
@@ -57,6 +70,13 @@ def fct_eta_features_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.feature_mart.read()
 
 
+def fct_eta_features_half_open(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the feature mart with exactly one row per event: an hour does not include its end."""
+    lake = _lake_with_gold(spark, data_dir)
+    marts.rebuild_feature_mart(lake, half_open=True)
+    return lake.feature_mart.read()
+
+
 def fct_eta_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature mart after two runs, the second taking only events beyond the first's newest."""
     return _lake_after_two_mart_runs(spark, data_dir).feature_mart.read()
@@ -88,6 +108,18 @@ def dim_restaurant_daily_performance(spark: SparkSession, data_dir: str) -> Data
     return lake.daily_mart.read()
 
 
+def daily_mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the daily mart, merge Bronze, and list the published days whose figures moved."""
+    lake = _lake_with_silver(spark, data_dir)
+    gold.build_hourly_metrics(lake)
+    marts.build_daily_mart(lake)
+    published = lake.daily_mart.version()
+    upsert_valid(lake, read(spark, data_dir, BRONZE))
+    gold.refresh_changed_hours(lake)
+    marts.build_daily_mart(lake)
+    return marts.restated_days(lake, published)
+
+
 def gated_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole refresh at Silver's last landing, and list the outcome of each step."""
     return attempt_refresh(Lake.scratch(spark), "_ingested_at", read(spark, data_dir, SILVER)).steps()
@@ -128,16 +160,11 @@ def silver_merge_existing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_merge_newest_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored Silver after a merge in which the newest event wins.
-
-    That rule does not depend on the order of arrival, so all of Bronze is merged as two interleaved
-    batches: the even offsets and then the odd ones.
-    """
+    """Stored Silver after Bronze was merged into it in several batches; the newest event always wins."""
     lake = _lake_with_silver(spark, data_dir)
     bronze = read(spark, data_dir, BRONZE)
-    even = F.bit_get("kafka_offset", F.lit(0)) == 0
-    for half in (even, ~even):
-        upsert_valid(lake, bronze.where(half), only_newer_by=EVENT_ORDER)
+    for batch in Spans.over(bronze, "_ingested_at").split(bronze):
+        upsert_valid(lake, batch, only_newer_by=EVENT_ORDER)
     return lake.silver.read()
 
 

@@ -8,12 +8,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tiffin.domain import LANDING_ORDER, STEP_KEY
 from tiffin.jobs.gold import build_gated_gold
+from tiffin.operators.latest import latest_per_key, newer_than
 from tiffin.plans.bronze import parsed_from_raw, widened
 from tiffin.plans.repairs import split_by_outcome, with_cures
 from tiffin.plans.silver import to_quarantine, to_silver, valid_events
-from tiffin.session import checkpointed
 from tiffin.sources.lake import Lake
+from tiffin.sources.scratch import checkpointed
 from tiffin.sources.table import Table
 
 RECOVERED = "recovery/recovered"
@@ -46,6 +48,13 @@ def recover_rejected(lake: Lake, bronze: DataFrame) -> DataFrame:
     return recovered
 
 
+def apply_recovered(lake: Lake) -> None:
+    """Upsert the recovered rows into Silver, except where it holds a row of the step that landed later."""
+    recovered = latest_per_key(lake.table(RECOVERED).read(), STEP_KEY, LANDING_ORDER)
+    held = lake.silver.read_or_empty(like=recovered)
+    lake.silver.upsert(newer_than(recovered, held, STEP_KEY, LANDING_ORDER))
+
+
 def widen_bronze(lake: Lake, bronze: DataFrame, added: Mapping[str, str]) -> Table:
     """Write a copy of Bronze that also has the ``added`` JSON fields, given by path and SQL type."""
     table = lake.table(WIDENED)

@@ -52,8 +52,8 @@ class RefreshOutcome:
         }
         done = {GATE_STEP: self._checked(GATE_STEP)}
         if self.gate_passed:
-            counts = stack(*(table.read().agg(F.lit(name).alias("name"), F.count("*")) for name, table in tables.items()))
-            done |= {name: ("ok", count) for name, count in counts.collect()}
+            counts = [table.read().agg(F.lit(name).alias("name"), F.count("*")) for name, table in tables.items()]
+            done |= {name: ("ok", count) for name, count in stack(*counts).collect()}
             done[TEST_STEP] = self._checked(TEST_STEP)
         names = [GATE_STEP, *tables, TEST_STEP]
         rows = [(number, name, *done.get(name, ("skipped", None))) for number, name in enumerate(names, start=1)]

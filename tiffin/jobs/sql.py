@@ -24,6 +24,25 @@ FULL_FEATURE_MART = f"WITH {STORED_SILVER}, {FACTS} SELECT * EXCLUDE (status, wi
 
 DAILY_MART = f"WITH {STORED_SILVER}, {HOURLY}, {DAILY} FROM daily"
 
+STAGED_FEATURES = f"{ETA_FEATURES} WHERE order_id IS NOT NULL"
+
+STAGED_METRICS = f"{HOURLY_METRICS} WHERE order_count > 0"
+
+HALF_OPEN_FEATURE_MART = f"{FULL_FEATURE_MART} WHERE window_start IS NULL OR event_ts < window_start + INTERVAL 1 HOUR"
+
+RESTATED_DAYS = f"""
+WITH {MERGED},
+b AS (WITH {STORED_SILVER}, {HOURLY}, {DAILY} FROM daily),
+n AS (WITH silver AS (FROM merged), {HOURLY}, {DAILY} FROM daily)
+SELECT b.restaurant_id, b.order_date, if(n.order_date IS NULL, 'withdrawn', 'revised') AS change,
+       b.total_orders AS total_orders_before, n.total_orders AS total_orders_now,
+       b.total_canceled AS total_canceled_before, n.total_canceled AS total_canceled_now,
+       b.cancel_rate AS cancel_rate_before, n.cancel_rate AS cancel_rate_now,
+       b.avg_order_value AS avg_order_value_before, n.avg_order_value AS avg_order_value_now,
+       b.avg_eta_minutes AS avg_eta_minutes_before, n.avg_eta_minutes AS avg_eta_minutes_now
+FROM (FROM b EXCEPT FROM n) b
+LEFT JOIN n ON n.restaurant_id IS NOT DISTINCT FROM b.restaurant_id AND n.order_date = b.order_date"""
+
 PARTLY_REFRESHED_METRICS = f"""
 WITH {MERGED}, silver AS (FROM merged), {HOURLY},
 moved AS (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tiffin.operators.frames import stack
 from tiffin.operators.joins import join_on
 from tiffin.plans.orders import deliveries
-from tiffin.session import stored
+from tiffin.sources.scratch import stored
 
 MAX_STEPS = 500
 
@@ -34,14 +34,15 @@ def delay_effects(silver: DataFrame, penalty: float = 50.0, tolerance_minutes: f
         count = F.col("deliveries")
         return sums.withColumns({"weight": count + penalty, "excess": F.col("minutes") - count * mean})
 
-    drivers = members("driver_id")
-    blamed_on_drivers = _partner_sums(pairs, drivers.selectExpr("driver_id", "excess / weight AS value"), "restaurant_id")
-    restaurants = members("restaurant_id").join(blamed_on_drivers.select("restaurant_id", "total"), "restaurant_id")
-    restaurants = _solve(pairs, restaurants.withColumn("residual", F.expr("excess - total")).drop("total"), penalty, tolerance_minutes)
+    def unexplained(key: str, partners: DataFrame) -> DataFrame:
+        """The members, with the part of their excess that their partners' ``value`` leaves as ``residual``."""
+        blamed = _partner_sums(pairs, partners, key).select(key, "total")
+        return members(key).join(blamed, key).withColumn("residual", F.expr("excess - total")).drop("total")
 
-    blamed_on_restaurants = _partner_sums(pairs, restaurants.selectExpr("restaurant_id", "effect AS value"), "driver_id")
-    drivers = drivers.join(blamed_on_restaurants.select("driver_id", "total"), "driver_id")
-    drivers = drivers.withColumn("effect", F.expr("(excess - total) / weight"))
+    first_guess = members("driver_id").selectExpr("driver_id", "excess / weight AS value")
+    restaurants = _solve(pairs, unexplained("restaurant_id", first_guess), penalty, tolerance_minutes)
+    drivers = unexplained("driver_id", restaurants.selectExpr("restaurant_id", "effect AS value"))
+    drivers = drivers.withColumn("effect", F.expr("residual / weight"))
 
     def reported(member_type: str, effects: DataFrame) -> DataFrame:
         return effects.select(

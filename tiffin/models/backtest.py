@@ -7,7 +7,7 @@ from tiffin.functions.times import utc_date
 from tiffin.operators.frames import stack
 from tiffin.operators.joins import lookup
 from tiffin.plans.orders import deliveries
-from tiffin.session import checkpointed
+from tiffin.sources.scratch import checkpointed
 
 _DAY = ["restaurant_id", "test_date"]
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tiffin.models.event_model import Encoding, EventModel, restaurant_homes, save_figures
 from tiffin.models.examples import new_orders
-from tiffin.session import stored
+from tiffin.sources.scratch import stored
 
+CANCEL_RISK_MODEL = "cancel_risk"
 
-def train_and_score(silver: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
+
+def train_and_score(silver: DataFrame, cutoff: datetime, model_root: str) -> DataFrame:
     """Fit a logistic regression, save it with its test figures, and score the orders from the cutoff on.
 
     Training sees only events before the cutoff: an order that was canceled later counts as kept.
@@ -22,17 +24,21 @@ def train_and_score(silver: DataFrame, cutoff: datetime, model_path: str) -> Dat
     examples = orders.where(past).withColumn("label", F.when(F.col("canceled_ts") < cutoff, 1.0).otherwise(0.0))
     encoding, encoded = Encoding.fit(examples, restaurant_homes(silver.where(past)), extra=["rush"])
     model = EventModel.fit(LogisticRegression(family="binomial", regParam=0.01, tol=1e-4), encoding, encoded)
-    model.save(model_path)
+    path = model.save(model_root)
 
-    predicted = model.predict(orders.where(~past))
-    scored = stored(predicted.selectExpr("order_id", "canceled_ts IS NOT NULL AS canceled", "prediction AS cancel_risk"), "risks")
-    save_figures(silver.sparkSession, model_path, {"cutoff": cutoff, **_test_figures(scored)})
+    risks = model.predict(orders.where(~past)).selectExpr(
+        "order_id", "canceled_ts IS NOT NULL AS canceled", "prediction AS cancel_risk"
+    )
+    scored = stored(risks, "risks")
+    save_figures(silver.sparkSession, path, {"cutoff": cutoff, **_test_figures(scored)})
     return scored
 
 
 def _test_figures(scored: DataFrame) -> dict[str, float | None]:
     labelled = scored.withColumn("label", F.col("canceled").cast("double"))
-    figures = labelled.selectExpr("count(*) AS test_rows", "avg(label) AS canceled_share", "avg(cancel_risk) AS mean_risk").first()
+    figures = labelled.selectExpr(
+        "count(*) AS test_rows", "avg(label) AS canceled_share", "avg(cancel_risk) AS mean_risk"
+    ).first()
     both_outcomes = figures.test_rows and 0 < figures.canceled_share < 1
     area = BinaryClassificationEvaluator(rawPredictionCol="cancel_risk").evaluate(labelled) if both_outcomes else None
     return {**figures.asDict(), "area_under_roc": area}

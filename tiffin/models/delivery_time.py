@@ -13,7 +13,11 @@ from tiffin.domain import OPEN_STATUSES
 from tiffin.models.event_model import Encoding, EventModel, restaurant_homes, save_figures
 from tiffin.models.examples import new_orders, with_outcomes
 from tiffin.operators.ordered import percentile_of_ranked, ranked
-from tiffin.session import stored
+from tiffin.sources.scratch import stored
+
+# The names under which a lake keeps the two saved models.
+DELIVERY_TIME_MODEL = "delivery_time"
+REMAINING_TIME_MODEL = "remaining_time"
 
 # A longer time is a delivery that was confirmed late. It is learnt from as if it took this long.
 LONGEST_MINUTES = 120.0
@@ -48,14 +52,14 @@ def error_figures(scored: DataFrame) -> dict[str, float | None]:
     return scored.agg(F.count("minutes").alias("test_rows"), F.avg(error).alias("mae_minutes")).first().asDict()
 
 
-def train_and_score(silver: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
+def train_and_score(silver: DataFrame, cutoff: datetime, model_root: str) -> DataFrame:
     """Train and save the checkout model, and predict each order from the cutoff on with the saved one."""
     spark = silver.sparkSession
     orders = stored(new_orders(silver), "orders")
-    EventModel.fit(ridge(), *encode_orders(silver, orders, cutoff)).save(model_path)
+    path = EventModel.fit(ridge(), *encode_orders(silver, orders, cutoff)).save(model_root)
 
-    scored = EventModel.load(spark, model_path).predict(orders.where(F.col("event_ts") >= cutoff))
-    save_figures(spark, model_path, {"cutoff": cutoff, **error_figures(scored)})
+    scored = EventModel.load(spark, path).predict(orders.where(F.col("event_ts") >= cutoff))
+    save_figures(spark, path, {"cutoff": cutoff, **error_figures(scored)})
     return scored.select(
         "order_id",
         F.col("event_ts").alias("created_ts"),
@@ -85,7 +89,7 @@ def delivery_windows(silver: DataFrame, cutoff: datetime, miss_percent: int = 10
     )
 
 
-def train_remaining_time(silver: DataFrame, cutoff: datetime, model_path: str) -> None:
+def train_remaining_time(silver: DataFrame, cutoff: datetime, model_root: str) -> None:
     """Train and save a model of the minutes left after any step. It reads nothing but the event."""
     steps = delivered_before(with_outcomes(silver.where(F.col("event_ts") < cutoff), *OPEN_STATUSES), cutoff)
-    EventModel.fit(ridge(), *Encoding.fit(steps, restaurant_homes(steps))).save(model_path)
+    EventModel.fit(ridge(), *Encoding.fit(steps, restaurant_homes(steps))).save(model_root)

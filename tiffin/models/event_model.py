@@ -9,6 +9,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from datetime import UTC, datetime
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import ClassificationModel
@@ -22,8 +23,8 @@ from tiffin.functions.geo import great_circle_km, usable_position
 from tiffin.functions.times import DAY, micros
 from tiffin.operators.joins import lookup
 from tiffin.operators.latest import latest_per_key
-from tiffin.session import stored
 from tiffin.sources.files import Folder
+from tiffin.sources.scratch import stored
 
 # The columns of an event that a model reads.
 EVENT_COLUMNS = ("order_id", "status", "restaurant_id", "event_ts", "eta_minutes", "order_value_usd", "lat", "lng")
@@ -35,8 +36,10 @@ PLAUSIBLE_KM = 30
 PRIOR_EVENTS = 5
 DAILY_HARMONICS = 4
 
+_RADIANS_PER_MICRO = 2 * math.pi / micros(DAY)
 _PROFILED = ("label", "quote", "km")
 _PROFILE_KEY = ["restaurant_id", "status"]
+_SETTINGS_FILE = "settings.json"
 
 
 def restaurant_homes(events: DataFrame) -> DataFrame:
@@ -74,6 +77,8 @@ class Encoding:
         measured = stored(_measured(placed), "examples")
         averages = measured.groupBy("status").agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in _PROFILED))
         means = {row.status: {name: row[name] for name in _PROFILED} for row in averages.collect()}
+        if not means:
+            raise ValueError("there are no examples to train on")
         profiles = measured.where(F.isnotnull("restaurant_id")).groupBy(*_PROFILE_KEY).agg(
             F.max("home_lat").alias("home_lat"),
             F.max("home_lng").alias("home_lng"),
@@ -98,22 +103,27 @@ class Encoding:
 
     def _vectorised(self, profiled: DataFrame, kept: Sequence[str]) -> DataFrame:
         """Each status has its own stretch of the vector, so one fit is a model per status."""
-        turn = f"pmod(unix_micros(event_ts), {micros(DAY)}) * {2 * math.pi / micros(DAY)}D"
-        shared = [
+        means = self.settings.means
+        place = F.nullif(F.array_position(F.lit(list(means)), F.col("status")), F.lit(0)).cast("int") - 1
+        centred = profiled.withColumns(
+            {"place": place, "turn": F.pmod(F.unix_micros("event_ts"), F.lit(micros(DAY))) * _RADIANS_PER_MICRO}
+            | {f"{name}_mean": F.lit([mean[name] for mean in means.values()])[place] for name in _PROFILED}
+        )
+        terms = [
             "1",
             "ln(1 + greatest(order_value_usd, 0))",
-            *(f"{wave}({n} * {turn})" for n in range(1, DAILY_HARMONICS + 1) for wave in ("sin", "cos")),
+            *(f"{wave}({n} * turn)" for n in range(1, DAILY_HARMONICS + 1) for wave in ("sin", "cos")),
             *self.settings.extra,
+            *(f"{name} - {name}_mean" for name in ("quote", "km")),
+            *(f"({name}_sum - {name}_count * {name}_mean) / ({name}_count + {PRIOR_EVENTS})" for name in _PROFILED),
         ]
-        features = []
-        for status, mean in self.settings.means.items():
-            own = [f"{name} - {mean[name]}D" for name in ("quote", "km")]
-            restaurant = [
-                f"({name}_sum - {name}_count * {mean[name]}D) / ({name}_count + {PRIOR_EVENTS})" for name in _PROFILED
-            ]
-            features += [f"if(status = '{status}', nvl({term}, 0D), 0D)" for term in (*shared, *own, *restaurant)]
-        vector = array_to_vector(F.expr(f"array({', '.join(features)})").cast("array<double>"))
-        return profiled.select(*kept, vector.alias("features"))
+        own = ", ".join(f"coalesce({term}, 0D)" for term in terms)
+        size, width = len(terms) * len(means), len(terms)
+        features = F.expr(
+            f"""if(place IS NULL, array_repeat(0D, {size}), concat(
+                  array_repeat(0D, place * {width}), array({own}), array_repeat(0D, {size} - (place + 1) * {width})))"""
+        )
+        return centred.select(*kept, array_to_vector(features).alias("features"))
 
 
 @dataclass(frozen=True)
@@ -125,8 +135,6 @@ class EventModel:
 
     @classmethod
     def fit(cls, estimator: Estimator, encoding: Encoding, encoded: DataFrame) -> "EventModel":
-        if not encoding.settings.means:
-            raise ValueError("there are no examples to train on")
         return cls(encoding, estimator.fit(encoded.select("features", "label")))
 
     def predict(self, events: DataFrame) -> DataFrame:
@@ -138,20 +146,35 @@ class EventModel:
         prediction = vector_to_array(F.col("probability"))[1] if classifies else F.col("prediction")
         return self.fitted.transform(encoded).select(*encoded.drop("features").columns, prediction.alias("prediction"))
 
-    def save(self, path: str) -> None:
-        """Write the model to a new folder."""
+    def save(self, root: str) -> str:
+        """Write the model to a new folder under ``root``, named by the time, and return that folder.
+
+        Its settings go last, so a folder that has them is complete.
+        """
+        spark = self.encoding.profiles.sparkSession
+        path = f"{root}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
         self.fitted.save(f"{path}/fitted")
         self.encoding.profiles.write.parquet(f"{path}/profiles")
-        folder = Folder(self.encoding.profiles.sparkSession, path)
-        folder.publish_text("settings.json", json.dumps(asdict(self.encoding.settings), indent=2))
+        Folder(spark, path).publish_text(_SETTINGS_FILE, json.dumps(asdict(self.encoding.settings), indent=2))
+        return path
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "EventModel":
-        settings = Settings(**json.loads(Folder(spark, path).read_text("settings.json")))
+        """The model in a folder that ``save`` returned."""
+        settings = Settings(**json.loads(Folder(spark, path).read_text(_SETTINGS_FILE)))
         encoding = Encoding(settings, spark.read.parquet(f"{path}/profiles"))
         return cls(encoding, DefaultParamsReader.loadParamsInstance(f"{path}/fitted", spark))
 
 
+def newest_model(spark: SparkSession, root: str) -> str:
+    """The folder of the last model that was completely saved under ``root``."""
+    folder = Folder(spark, root)
+    for name in reversed(folder.names("*")):
+        if folder.exists(f"{name}/{_SETTINGS_FILE}"):
+            return f"{folder.path}/{name}"
+    raise FileNotFoundError(f"no model has been saved under {root}")
+
+
 def save_figures(spark: SparkSession, path: str, figures: Mapping[str, object]) -> None:
     """Put a saved model's test figures beside it, as ``figures.json``."""
     Folder(spark, path).publish_text("figures.json", json.dumps(dict(figures), indent=2, default=str))

@@ -23,8 +23,8 @@ def eta_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eta_model_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and the actual delivery time of every order after the cutoff."""
-    path = Lake.scratch(spark).model_path("delivery_time")
-    return delivery_time.train_and_score(read(spark, data_dir, SILVER), TRAINING_CUTOFF, path)
+    root = Lake.scratch(spark).model_root(delivery_time.DELIVERY_TIME_MODEL)
+    return delivery_time.train_and_score(read(spark, data_dir, SILVER), TRAINING_CUTOFF, root)
 
 
 def eta_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,17 +39,14 @@ def eta_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eta_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trial of a search over model families and settings, on two weekly folds."""
-    lake = Lake.scratch(spark)
-    trials = lake.table("models/delivery_time_trials")
     cutoffs = [TRAINING_CUTOFF - WEEK, TRAINING_CUTOFF]
-    search.search(read(spark, data_dir, SILVER), cutoffs, trials, lake.model_path("delivery_time"))
-    return trials.read()
+    return search.search(Lake.scratch(spark), read(spark, data_dir, SILVER), cutoffs)
 
 
 def cancel_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of cancellation of every order after the cutoff, and whether it came true."""
-    path = Lake.scratch(spark).model_path("cancel_risk")
-    return cancellation.train_and_score(read(spark, data_dir, SILVER), TRAINING_CUTOFF, path)
+    root = Lake.scratch(spark).model_root(cancellation.CANCEL_RISK_MODEL)
+    return cancellation.train_and_score(read(spark, data_dir, SILVER), TRAINING_CUTOFF, root)
 
 
 def restaurant_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,14 @@ from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, Lin
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.models.delivery_time import encode_orders, error_figures
+from tiffin.models.delivery_time import DELIVERY_TIME_MODEL, encode_orders, error_figures
 from tiffin.models.event_model import EventModel, save_figures
 from tiffin.models.examples import new_orders
 from tiffin.operators.frames import small_frame
-from tiffin.session import stored
-from tiffin.sources.table import Table
+from tiffin.sources.lake import Lake
+from tiffin.sources.scratch import stored
 
+TRIAL_LOG = "models/delivery_time_trials"
 _TRIAL_FIELDS = {
     "family": "string",
     "settings": "string",
@@ -59,17 +60,13 @@ CANDIDATES = (
 
 
 def search(
-    silver: DataFrame,
-    cutoffs: Sequence[datetime],
-    trial_log: Table,
-    model_path: str,
-    candidates: Sequence[Candidate] = CANDIDATES,
-) -> None:
-    """Try every candidate on every fold, append the trials to a table and save the best model.
+    lake: Lake, silver: DataFrame, cutoffs: Sequence[datetime], candidates: Sequence[Candidate] = CANDIDATES
+) -> DataFrame:
+    """Try every candidate on every fold, save the best as the delivery-time model, and return the trials.
 
     A fold trains on the deliveries before its cutoff, and tests on the orders created from then to
     the next cutoff. The best candidate has the least mean absolute error over all folds' tests; it
-    is saved as the last fold trained it.
+    is saved as the last fold trained it. The trials are also appended to the lake's log of them.
     """
     spark = silver.sparkSession
     orders = stored(new_orders(silver), "orders")
@@ -80,14 +77,16 @@ def search(
     best = errors.index(min(errors))
 
     rows = [
-        (*candidate.described(), fold + 1, cutoffs[fold], trial.test_rows, trial.mae_minutes, errors[place], place == best)
-        for place, candidate in enumerate(candidates)
+        (*candidate.described(), fold + 1, cutoffs[fold], trial.test_rows, trial.mae_minutes, error, place == best)
+        for place, (candidate, error) in enumerate(zip(candidates, errors))
         for fold, trial in enumerate(trials[place])
     ]
-    trial_log.append(small_frame(spark, rows, _TRIAL_FIELDS))
-    trials[best][-1].model.save(model_path)
+    tried = small_frame(spark, rows, _TRIAL_FIELDS)
+    lake.table(TRIAL_LOG).append(tried.withColumn("searched_at", F.current_timestamp()))
+    path = trials[best][-1].model.save(lake.model_root(DELIVERY_TIME_MODEL))
     family, settings = candidates[best].described()
-    save_figures(spark, model_path, {"family": family, "settings": settings, "mae_minutes": errors[best]})
+    save_figures(spark, path, {"family": family, "settings": settings, "mae_minutes": errors[best]})
+    return tried
 
 
 def _run_fold(

@@ -4,7 +4,8 @@ from tiffin.plans.sql import DELIVERIES
 
 QUOTE_CORRECTION_ERRORS = f"""
 WITH {DELIVERIES},
-quoted AS (SELECT *, created_ts::DATE AS test_date FROM deliveries WHERE quote IS NOT NULL AND restaurant_id IS NOT NULL),
+quoted AS (
+    SELECT *, created_ts::DATE AS test_date FROM deliveries WHERE quote IS NOT NULL AND restaurant_id IS NOT NULL),
 lines AS (
     SELECT d.restaurant_id, d.test_date, count(t.quote) AS training_rows,
            training_rows >= 20 AND count(DISTINCT t.quote) > 1 AS fitted,

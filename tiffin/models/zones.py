@@ -14,7 +14,7 @@ from tiffin.domain import CREATED, status_is
 from tiffin.functions.geo import usable_position
 from tiffin.operators.frames import stack
 from tiffin.operators.joins import lookup
-from tiffin.session import stored
+from tiffin.sources.scratch import stored
 
 GRID_SIDE = 256
 MAX_STEPS = 200

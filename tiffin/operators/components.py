@@ -1,18 +1,25 @@
 """Connected components by randomised contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). At every
-level each node follows the neighbour with the least hash, and the followers of one leader become
-one node. The graph shrinks by a constant factor per level, so even a long chain takes a
-logarithmic number of levels, and no node's neighbours are ever gathered in one place.
+level each node follows the node with the least hash that it is known to reach, and the followers of
+one leader become one node. The graph shrinks by a constant factor per level, so even a long chain
+takes a logarithmic number of levels. What a node reaches is worked out within batches of links of a
+fixed size, so no node's neighbours are ever gathered in one place.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.session import stored
+from tiffin.sources.scratch import stored
+
+LINKS_PER_BATCH = 1_000_000
 
 
-def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def with_components(nodes: DataFrame, links: DataFrame, links_per_batch: int = LINKS_PER_BATCH) -> DataFrame:
     """Add ``component`` to rows with a ``node``; it is equal exactly for nodes that are connected.
 
     ``links`` has the columns ``a`` and ``b``, in any direction and with any repeats. Which member
@@ -21,7 +28,7 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     levels = []
     links = _distinct_links(links)
     while not links.isEmpty():
-        leaders = stored(_leaders(links, seed=len(levels)), "leaders")
+        leaders = stored(_leaders(links, len(levels), links_per_batch), "leaders")
         levels.append(leaders)
         links = _distinct_links(_follow(_follow(links, "a", leaders), "b", leaders))
 
@@ -40,12 +47,40 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return stored(links.where(F.col("a") != F.col("b")).select(*ends).distinct(), "links")
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    def drawn(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
+def _leaders(links: DataFrame, seed: int, links_per_batch: int) -> DataFrame:
+    def reached_in(batch: pa.Table) -> list[pa.RecordBatch]:
+        """Every node of a batch, with the least draw in its part of the batch and the node that drew it."""
+        ends = pa.chunked_array(batch["a"].chunks + batch["b"].chunks).combine_chunks().dictionary_encode()
+        numbers = ends.indices.to_numpy()
+        draws = np.empty(len(ends.dictionary), np.int64)
+        draws[numbers] = np.concatenate([batch["draw_a"].to_numpy(), batch["draw_b"].to_numpy()])
+        by_draw = np.argsort(draws)
+        a, b = np.argsort(by_draw)[numbers].reshape(2, -1)
+
+        root = np.arange(len(draws))
+        while not np.array_equal(root[a], root[b]):
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while not np.array_equal(root, root[root]):
+                root = root[root]
+        best = by_draw[root]
+        reached = {"node": ends.dictionary.take(by_draw), "draw": draws[best], "leader": ends.dictionary.take(best)}
+        return pa.table(reached).to_batches()
+
+    def reached(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for part in parts:
+            for start in range(0, part.num_rows, links_per_batch):
+                held.append(part.slice(start, links_per_batch))
+                if sum(piece.num_rows for piece in held) >= links_per_batch:
+                    yield from reached_in(pa.Table.from_batches(held))
+                    held = []
+        if held:
+            yield from reached_in(pa.Table.from_batches(held))
 
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(drawn("a"), drawn("b")).alias("best"))
-    return ends.groupBy("node").agg(F.min("best")["node"].alias("leader"))
+    drawn = links.withColumns({f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    kind = links.schema["a"].dataType.simpleString()
+    offers = drawn.mapInArrow(reached, f"node {kind}, draw bigint, leader {kind}")
+    return offers.groupBy("node").agg(F.min_by("leader", "draw").alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

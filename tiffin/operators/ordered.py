@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.frames import stack
 from tiffin.operators.joins import join_on
-from tiffin.session import checkpointed
+from tiffin.sources.scratch import checkpointed
 
 _BLOCK = "_block"
 

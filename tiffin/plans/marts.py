@@ -28,14 +28,11 @@ def staged_metrics(metrics: DataFrame) -> DataFrame:
     return metrics.where(F.col("order_count") > 0)
 
 
-def feature_facts(features: DataFrame, metrics: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
-    """Every feature row with the metrics of each hour of its restaurant that contains its time.
-
-    Both ends of an hour count, so an event exactly on the hour also pairs with the hour before.
-    ``extra`` names further mart columns and the metrics that they copy.
-    """
-    extra = extra or {}
-    return _with_hours(features, metrics, ["window_start", "window_end"], extra).select(*FACT_COLUMNS, *extra)
+def feature_facts(
+    features: DataFrame, metrics: DataFrame, extra: Mapping[str, str] | None = None, half_open: bool = False
+) -> DataFrame:
+    """The mart's columns of ``with_hour_features``. ``extra`` names further ones, and the metrics that they copy."""
+    return with_hour_features(features, metrics, extra, half_open).select(*FACT_COLUMNS, *(extra or {}))
 
 
 def order_facts(features: DataFrame, metrics: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
@@ -43,26 +40,32 @@ def order_facts(features: DataFrame, metrics: DataFrame, extra: Mapping[str, str
 
     Events with equal times are told apart by status. Reducing before the join spares it most rows.
     """
-    extra = extra or {}
     latest = latest_per_key(features, ["order_id"], ["event_ts", "status"])
-    return _with_hours(latest, metrics, ["window_start"], extra).select(*FACT_COLUMNS, *extra)
+    return feature_facts(latest, metrics, extra, half_open=True)
 
 
-def _with_hours(features: DataFrame, metrics: DataFrame, ends: list[str], extra: Mapping[str, str]) -> DataFrame:
-    """Left-join events to the hours that contain them.
+def with_hour_features(
+    events: DataFrame, metrics: DataFrame, extra: Mapping[str, str] | None = None, half_open: bool = False
+) -> DataFrame:
+    """Left-join every event to the metrics of each hour of its restaurant that contains its time.
+
+    Both ends of an hour count, so an event exactly on the hour also pairs with the hour before.
+    With ``half_open`` it does not, which leaves exactly one row per event.
 
     Joined on the restaurant alone, each event would be compared with every hour of its restaurant's
-    history, in one task. Instead each hour is filed under the clock hours that its ``ends`` fall
-    in, which makes the clock hour part of the join key and leaves two candidates at most.
+    history, in one task. Instead each hour is filed under the clock hours that its ends fall in,
+    which makes the clock hour part of the join key and leaves two candidates at most.
     """
+    ends = ["window_start"] if half_open else ["window_start", "window_end"]
+    copied = {**HOUR_FEATURES, **(extra or {})}
     hours = metrics.select(
         F.col("restaurant_id").alias("_restaurant"),
         F.explode(F.array(*ends)).alias("_filed_under"),
         "window_end",
-        *(F.col(metric).alias(name) for name, metric in {**HOUR_FEATURES, **extra}.items()),
+        *(F.col(metric).alias(name) for name, metric in copied.items()),
     )
     contains = F.expr("restaurant_id = _restaurant AND window_start = _filed_under AND event_ts <= window_end")
-    return with_hour(features).join(hours, contains, "left")
+    return with_hour(events).join(hours, contains, "left").select(*events.columns, *copied)
 
 
 def daily_performance(metrics: DataFrame) -> DataFrame:

@@ -34,10 +34,11 @@ def by_order(silver: DataFrame, **picks: tuple[str, str]) -> DataFrame:
     return steps.groupBy("order_id").agg(*(at_step(*pick).alias(name) for name, pick in picks.items()))
 
 
-def deliveries(silver: DataFrame) -> DataFrame:
+def deliveries(silver: DataFrame, **picks: tuple[str, str]) -> DataFrame:
     """The orders that were created and delivered later, with the ``minutes`` in between.
 
     Restaurant and ``quote`` are those at creation, and the driver is the one who delivered.
+    ``picks`` adds further columns, as in ``by_order``.
     """
     orders = by_order(
         silver,
@@ -46,6 +47,7 @@ def deliveries(silver: DataFrame) -> DataFrame:
         created_ts=(CREATED, "event_ts"),
         driver_id=(DELIVERED, "driver_id"),
         delivered_ts=(DELIVERED, "event_ts"),
+        **picks,
     )
     delivered = orders.where(F.col("delivered_ts") > F.col("created_ts"))
     return delivered.withColumn("minutes", elapsed("created_ts", "delivered_ts"))

@@ -1,5 +1,6 @@
-"""Audits of Silver that no check on a single row can make: broken orders, stalls and odd volumes."""
+"""Audits of Silver that no check on a single row can make: broken orders, stalls, odd volumes and ids."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 from itertools import combinations
@@ -8,15 +9,19 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.domain import CANCELED, CREATED, DELIVERED, DELIVERY_CHAIN, LIFECYCLE, status_is
-from tiffin.functions.times import DAY, HOUR, ceil_to, floor_to, micros, shifted
+from tiffin.domain import CANCELED, CREATED, DELIVERED, DELIVERY_CHAIN, LIFECYCLE, STEP_KEY, status_is
+from tiffin.functions.geo import great_circle_km, usable_position
+from tiffin.functions.times import DAY, HOUR, ceil_to, elapsed, floor_to, micros, shifted
 from tiffin.functions.values import names_that_hold, sum_where
+from tiffin.operators.joins import join_on
+from tiffin.operators.ordered import trailing
 from tiffin.plans.gold import HOUR_KEY, with_hour
 from tiffin.plans.orders import at_step
 from tiffin.quality.expectations import lag_minutes
 from tiffin.quality.gate import MAX_LAG_MINUTES
 
 REFRESH_INTERVAL = timedelta(minutes=30)
+_COMPARED_TEXTS = ("status", "restaurant_id", "driver_id", "customer_id")
 
 
 def broken_lifecycles(silver: DataFrame) -> DataFrame:
@@ -92,3 +97,42 @@ def volume_anomalies(silver: DataFrame, history_days: int = 7, threshold: float
     )
     score = F.expr("(order_count - expected_count) / sqrt(expected_count + 1)")
     return hours.withColumns({"score": score, "anomalous": F.abs(score) > threshold})
+
+
+def position_jumps(silver: DataFrame, max_speed_kmh: float = 150.0, min_km: float = 1.0) -> DataFrame:
+    """The sightings of a driver that are too far from the one before to have been reached in the time.
+
+    They point to a bad fix, a shared account or a wrong clock, and distort ride times and supply.
+    Jumps below ``min_km`` are put down to noise.
+    """
+    seen = silver.where(status_is(*DELIVERY_CHAIN[1:]) & F.isnotnull("driver_id") & usable_position())
+    sightings = seen.select("driver_id", *STEP_KEY, "event_ts", "lat", "lng")
+    before = {"before": F.first(F.struct("order_id", "event_ts", "lat", "lng"))}
+    moves = trailing(sightings, ["driver_id"], ["event_ts", *STEP_KEY], before, 1, include_current=False).select(
+        "driver_id",
+        *STEP_KEY,
+        "event_ts",
+        F.col("before.order_id").alias("previous_order_id"),
+        great_circle_km("before.lat", "before.lng", "lat", "lng").alias("distance_km"),
+        elapsed("before.event_ts", "event_ts").alias("minutes"),
+    )
+    return moves.where(F.col("distance_km") > F.greatest(F.lit(min_km), F.col("minutes") * (max_speed_kmh / 60)))
+
+
+def spelling_variants(silver: DataFrame, columns: Sequence[str] = _COMPARED_TEXTS) -> DataFrame:
+    """The values that differ from a commoner one only by case or outer white space.
+
+    Every job compares text exactly, so each of these splits a restaurant, a driver or a customer in
+    two, or hides a status from the metrics. Of equally common spellings, the greatest is the usual.
+    """
+    values = silver.unpivot([], list(columns), "column_name", "spelling").where(F.isnotnull("spelling"))
+    counted = values.groupBy("column_name", "spelling").agg(F.count("*").alias("row_count"))
+    spellings = counted.withColumn("plain", F.lower(F.btrim("spelling", F.lit(" \t\r\n"))))
+    key = ["column_name", "plain"]
+    usual = spellings.groupBy(*key).agg(
+        F.max(F.struct("row_count", "spelling")).alias("usual"), F.count("*").alias("spellings")
+    )
+    variants = join_on(spellings, usual.where("spellings > 1").select(*key, "usual"), key, "inner")
+    return variants.where("spelling <> usual.spelling").selectExpr(
+        "column_name", "spelling", "row_count", "usual.spelling AS usual_spelling", "usual.row_count AS usual_rows"
+    )

@@ -99,3 +99,16 @@ def gold_freshness(lake: Lake, at: datetime | None, delays_minutes: Sequence[int
     return sources.withColumn("delay_minutes", F.explode(F.lit(list(delays_minutes)))).select(
         "source_name", "delay_minutes", "max_loaded_at", age.alias("age_minutes"), verdict.alias("verdict")
     )
+
+
+def check_gold_freshness(lake: Lake, at: datetime | None = None) -> list[Finding]:
+    """The grade of each Gold table as a finding. A warning passes."""
+    return [
+        Finding(
+            f"freshness:{row.source_name}",
+            row.verdict != "error",
+            row.age_minutes,
+            "no rows found" if row.age_minutes is None else f"{row.verdict} at {row.age_minutes:.1f} min old",
+        )
+        for row in gold_freshness(lake, at).collect()
+    ]

@@ -85,6 +85,11 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.payload_fields(read(spark, data_dir, MESSAGES))
 
 
+def log_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each day's messages are spread over the log's partitions."""
+    return ingestion.partition_balance(read(spark, data_dir, MESSAGES))
+
+
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and extremes of every Bronze column."""
     return ingestion.column_profile(read(spark, data_dir, BRONZE))
@@ -105,5 +110,15 @@ def hourly_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.volume_anomalies(read(spark, data_dir, SILVER))
 
 
+def driver_position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sightings that a driver cannot have reached from the one before."""
+    return events.position_jumps(read(spark, data_dir, SILVER))
+
+
+def spelling_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statuses and ids in Silver that differ from a commoner one only by case or padding."""
+    return events.spelling_variants(read(spark, data_dir, SILVER))
+
+
 def _ruled_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read(spark, data_dir, name) for name in (SILVER, BRONZE)}

@@ -6,10 +6,12 @@ from tiffin.plans.sql import (
     FACTS,
     GATE_MEASURES,
     JSON_BODY,
+    KM_FROM_A_TO_B,
     LIFECYCLE,
     RAW_MESSAGES,
     STEPS,
     STORED_SILVER,
+    USABLE_POSITION,
 )
 
 GATE_FINDINGS = f"""
@@ -131,7 +133,8 @@ found(order_id, violation) AS (
     UNION SELECT order_id, 'no_driver' FROM steps WHERE step IN (2, 3, 4) AND driver_id IS NULL
     UNION SELECT order_id, 'mixed_parties' FROM silver_orders GROUP BY 1
     HAVING count(DISTINCT restaurant_id) > 1 OR count(DISTINCT customer_id) > 1)
-SELECT order_id, violation, min(event_ts) AS first_event_ts FROM found JOIN silver_orders USING (order_id) GROUP BY ALL"""
+SELECT order_id, violation, min(event_ts) AS first_event_ts
+FROM found JOIN silver_orders USING (order_id) GROUP BY ALL"""
 
 PAST_FRESHNESS = """
 WITH span AS (SELECT min(_ingested_at) AS low, max(_ingested_at) AS high FROM silver_orders),
@@ -157,3 +160,38 @@ hours AS (
     FROM grid LEFT JOIN counts USING (restaurant_id, window_start))
 SELECT * EXCLUDE (low), (order_count - expected_count) / sqrt(expected_count + 1) AS score, abs(score) > 3 AS anomalous
 FROM hours WHERE window_start >= low + INTERVAL 168 HOUR AND order_count + expected_count > 0"""
+
+PARTITION_BALANCE = """
+WITH dated AS (SELECT *, msg_ts::DATE AS msg_date FROM order_messages),
+top AS (
+    SELECT msg_date, topic, msg_partition, msg_key, count(*) AS n FROM dated WHERE msg_key IS NOT NULL
+    GROUP BY 1, 2, 3, 4
+    QUALIFY row_number() OVER (PARTITION BY msg_date, topic, msg_partition ORDER BY n DESC, msg_key DESC) = 1),
+loads AS (
+    SELECT msg_date, topic, msg_partition, count(*) AS messages,
+           coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS body_bytes
+    FROM dated GROUP BY ALL)
+SELECT loads.*, messages / avg(messages) OVER (PARTITION BY msg_date, topic) AS load_factor,
+       decode(msg_key) AS top_key, n / messages AS top_key_share
+FROM loads LEFT JOIN top USING (msg_date, topic, msg_partition)"""
+
+POSITION_JUMPS = f"""
+WITH seen AS (
+    SELECT *, row_number() OVER (PARTITION BY driver_id ORDER BY event_ts, order_id, status) AS place
+    FROM silver_orders WHERE status IN ('ACCEPTED', 'PICKED_UP', 'DELIVERED') AND {USABLE_POSITION})
+SELECT b.driver_id, b.order_id, b.status, b.event_ts, a.order_id AS previous_order_id,
+       {KM_FROM_A_TO_B} AS distance_km, (epoch_us(b.event_ts) - epoch_us(a.event_ts)) / 6e7 AS minutes
+FROM seen a JOIN seen b ON b.driver_id = a.driver_id AND b.place = a.place + 1
+WHERE distance_km > 1 AND distance_km > minutes * 2.5"""
+
+SPELLING_VARIANTS = r"""
+WITH counted AS (
+    SELECT column_name, spelling, count(*) AS row_count,
+           lower(regexp_replace(spelling, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS plain
+    FROM (SELECT unnest(['status', 'restaurant_id', 'driver_id', 'customer_id']) AS column_name,
+                 unnest([status, restaurant_id, driver_id, customer_id]) AS spelling FROM silver_orders)
+    WHERE spelling IS NOT NULL GROUP BY 1, 2)
+SELECT column_name, spelling, row_count, first(spelling) OVER commonest AS usual_spelling,
+       first(row_count) OVER commonest AS usual_rows
+FROM counted WINDOW commonest AS (PARTITION BY column_name, plain ORDER BY row_count DESC, spelling DESC)
+QUALIFY spelling <> usual_spelling"""

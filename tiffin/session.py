@@ -1,17 +1,16 @@
-"""The Spark session that the jobs run in, and the shared folder that they keep work in."""
+"""The Spark session that the jobs run in."""
 
-import tempfile
-import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Results do not depend on any of these; they are what makes the jobs cheap on a large lake.
-SETTINGS = {
+SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where one side of a join proves small in every partition, hash it and leave the other unsorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Spark's default timestamp encoding has no statistics, so time filters could skip no file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keep stream state on disk, and upload only what a batch changed.
@@ -21,50 +20,25 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # No stream here emits rows when its watermark moves, so idle batches would be wasted.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+# These have to be known before Spark starts.
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than a small batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's settings. Master, sizes and storage come from spark-submit."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, which outlives any executor.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tiffin-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/tiffin/{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and pin them in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write the rows to the shared folder and read them back.
+    """A session with the library's settings. Master, sizes and storage come from spark-submit.
 
-    Unlike a checkpoint, the result has a true size. Loops need that: Spark then picks each join by
-    what the last step really produced, not by an estimate that is multiplied up at every step.
+    ``overrides`` win over any setting, and spark-submit wins over the ``SQL_SETTINGS``.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(overrides or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in SQL_SETTINGS.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark

@@ -1,7 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer.
 
 They go through the session's Hadoop file systems, so a path may be any URI that Spark can write.
-Nothing here deletes.
 """
 
 import uuid

@@ -3,8 +3,8 @@
 from pyspark.sql import SparkSession
 
 from tiffin.domain import STEP_KEY
-from tiffin.session import scratch_folder
 from tiffin.sources.landing import LandingTable
+from tiffin.sources.scratch import ScratchFolder
 from tiffin.sources.table import Table
 
 
@@ -18,14 +18,27 @@ class Lake:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the session's shared folder."""
-        return cls(spark, scratch_folder(spark, "lake"))
+        return cls(spark, ScratchFolder(spark, "lake").path)
 
     def table(self, name: str, keys: tuple[str, ...] = (), partition_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{name}", keys, partition_by)
 
-    def model_path(self, name: str) -> str:
+    def model_root(self, name: str) -> str:
+        """The folder that holds one saved model per training run."""
         return f"{self.root}/models/{name}"
 
+    def named_tables(self) -> dict[str, Table | LandingTable]:
+        """The layers and marts, by the names under which SQL and the command line know them."""
+        return {
+            "bronze_orders": self.bronze,
+            "silver_orders": self.silver,
+            "quarantine_orders": self.quarantine,
+            "restaurant_ops_metrics": self.hourly_metrics,
+            "eta_model_features": self.eta_features,
+            "fct_eta_features": self.feature_mart,
+            "dim_restaurant_daily_performance": self.daily_mart,
+        }
+
     @property
     def checkpoints(self) -> str:
         """Where streams keep their progress unless they are given another place."""

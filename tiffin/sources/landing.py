@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,10 @@ class LandingTable:
         self._folder.create()
         return parquet_stream(self.spark, self.path, _STORED_FIELDS, max_files).drop("ingest_date")
 
+    def exists(self) -> bool:
+        """Whether any rows have landed."""
+        return self.compacted.exists() or bool(self._folder.names("ingest_date=*"))
+
     def read(self) -> DataFrame:
         """All landed rows."""
         return self.read_dated().drop("ingest_date")
@@ -54,18 +59,25 @@ class LandingTable:
     def compact(self, before: date, file_bytes: int = DEFAULT_FILE_BYTES) -> list[date]:
         """Rewrite the days before a date as files of about ``file_bytes``, and return those days.
 
-        The stream must have moved on from these days. Each day is compacted once, without a
-        shuffle, and readers switch to all of the new files in one step.
+        The stream must have moved on from these days. Each day is compacted once, every new file is
+        written by a task of its own, and readers switch to all of them in one step.
         """
         fresh = self._uncompacted(self.compacted.version()).where(F.col("ingest_date") < before)
-        files = dict(files_per_day(fresh).collect())
-        days = []
-        for day, count in files.items():
-            wanted = math.ceil(self._folder.size(f"ingest_date={day}") / file_bytes)
-            days.append(fresh.where(F.col("ingest_date") == day).coalesce(min(count, wanted)))
-        if days:
-            self.compacted.replace_partitions(stack(*days), files)
-        return sorted(files)
+        wanted = {
+            day: min(files, math.ceil(self._folder.size(f"ingest_date={day}") / file_bytes))
+            for day, files in sorted(files_per_day(fresh).collect())
+        }
+        if wanted:
+            place = F.array_position(F.lit(list(wanted)), F.col("ingest_date")) - 1
+            first_file = F.lit([0, *accumulate(wanted.values())])[place]
+            file = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit([*wanted.values()])[place])
+            dealt = fresh.repartitionById(sum(wanted.values()), (first_file + file).cast("int"))
+            self.compacted.replace_partitions(dealt.sortWithinPartitions("ingest_date", "_ingested_at"), wanted)
+        return list(wanted)
+
+    def unused_paths(self) -> list[str]:
+        """The folders of small files that only a stream still needs, until it has passed their day."""
+        return [f"{self.path}/ingest_date={day}" for day in sorted(self.compacted.version().partition_values())]
 
     def _uncompacted(self, compacted: Version) -> DataFrame:
         done = [date.fromisoformat(day) for day in compacted.partition_values()]

@@ -1,43 +1,63 @@
-"""Playing a stored table back as a stream, in the order in which its rows arrived.
+"""Taking a stored table in the order in which its rows arrived: in batches, or as a stream.
 
-This backfills a streaming job from history, with watermarks and timers behaving as they did live.
+This backfills a job from history, with watermarks and timers behaving as they did live.
 """
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.session import scratch_folder
-from tiffin.sources.files import Folder
+from tiffin.sources.scratch import ScratchFolder
 
 ROWS_PER_BATCH = 500_000_000
 
 
-class Replay:
-    """Rows cut into equal spans of a clock column, which are released to a stream one at a time.
+@dataclass(frozen=True)
+class Spans:
+    """Equal spans of a clock column that cover all rows of a table. Equal clock values stay together."""
+
+    clock: str
+    first_micros: int
+    span_micros: int
+    count: int
+
+    @classmethod
+    def over(cls, rows: DataFrame, clock: str, at_least: int = 2) -> "Spans":
+        """A large table gets more spans, so that a stateful job can let go of old state as it advances."""
+        tick = F.unix_micros(clock)
+        size, first, last = rows.agg(F.count("*"), F.zeroifnull(F.min(tick)), F.zeroifnull(F.max(tick))).first()
+        count = max(at_least, math.ceil(size / ROWS_PER_BATCH))
+        return cls(clock, first, (last - first) // count + 1, count)
+
+    def number(self) -> Column:
+        """The span of a row, from 0."""
+        return F.call_function("div", F.unix_micros(self.clock) - self.first_micros, F.lit(self.span_micros))
 
-    Rows with equal clock values stay together. There are at least ``min_batches`` spans, and more
-    for a large table, so that a stateful job can let go of old state as it advances.
-    """
+    def split(self, rows: DataFrame) -> list[DataFrame]:
+        """The rows of each span, oldest first. The bounds are plain comparisons that reach the scan."""
+        borders = [F.timestamp_micros(F.lit(self.first_micros + n * self.span_micros)) for n in range(self.count + 1)]
+        return [rows.where((F.col(self.clock) >= low) & (F.col(self.clock) < high)) for low, high in pairwise(borders)]
+
+
+class Replay:
+    """A copy of rows, cut into ``Spans`` that are released to a stream one at a time."""
 
     def __init__(self, rows: DataFrame, clock: str, min_batches: int = 2):
         self._rows = rows
-        self._folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "replay"))
+        self._folder = ScratchFolder(rows.sparkSession, "replay")
+        self._spans = Spans.over(rows, clock, min_batches)
         self._released = 0
         self.source = f"{self._folder.path}/released/*"
-
-        tick = F.unix_micros(clock)
-        count, first, last = rows.agg(F.count("*"), F.zeroifnull(F.min(tick)), F.zeroifnull(F.max(tick))).first()
-        self.batches = max(min_batches, math.ceil(count / ROWS_PER_BATCH))
-        span = F.call_function("div", tick - first, F.lit((last - first) // self.batches + 1))
-        rows.withColumn("span", span).write.partitionBy("span").parquet(f"{self._folder.path}/held")
+        rows.withColumn("span", self._spans.number()).write.partitionBy("span").parquet(f"{self._folder.path}/held")
         self._folder.create("released/start")
 
     @property
     def finished(self) -> bool:
-        return self._released == self.batches
+        return self._released == self._spans.count
 
     def stream(self) -> DataFrame:
         """The released rows, as a stream."""

@@ -44,7 +44,8 @@ class DistinctMessages(LiveView):
         )
         copies = Window.partitionBy(*_CONTENT).orderBy(F.asc_nulls_first("period"))
         silenced = F.col("first.msg_ts") <= shifted(F.lag("last_ts").over(copies), RETRY_MEMORY)
-        firsts = stack(bursts, remembered).withColumn("silenced", silenced).where("period IS NOT NULL AND silenced IS NOT TRUE")
+        judged = stack(bursts, remembered).withColumn("silenced", silenced)
+        firsts = judged.where("period IS NOT NULL AND silenced IS NOT TRUE")
         kept = stack(firsts.select(*_CONTENT, "first.*"), messages.where(F.isnull("msg_value")))
         texts = "string(msg_key) AS kafka_key", "string(msg_value) AS raw_value"
         self.table.append(kept.selectExpr("topic", "msg_partition", "msg_offset", "msg_ts", *texts), batch)

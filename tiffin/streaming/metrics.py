@@ -13,7 +13,7 @@ from tiffin.operators.joins import join_on, matching, not_matching
 from tiffin.operators.latest import latest_per_key
 from tiffin.plans.gold import HOUR_KEY, hourly_metrics, with_hour
 from tiffin.plans.silver import CHECKED_COLUMNS, faults, is_rejected, valid_events, with_event_time
-from tiffin.session import stored
+from tiffin.sources.scratch import stored
 from tiffin.sources.table import Batch
 from tiffin.streaming.runner import batch_writer
 from tiffin.streaming.view import LANDING_SLACK, AppendOnlyView, LiveView, interval

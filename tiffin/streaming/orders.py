@@ -125,7 +125,9 @@ class OverdueOrders(LiveView):
             return (F.col(column) <= F.col("due_ts")).eqNullSafe(True)
 
         last_status = (
-            F.when(landed_in_time("picked_up_at"), PICKED_UP).when(landed_in_time("accepted_at"), ACCEPTED).otherwise(CREATED)
+            F.when(landed_in_time("picked_up_at"), PICKED_UP)
+            .when(landed_in_time("accepted_at"), ACCEPTED)
+            .otherwise(CREATED)
         )
         with cached(merged) as orders:
             overdue = orders.where(past_due & ~landed_in_time("ended_at")).withColumn("last_status", last_status)
@@ -140,8 +142,8 @@ def _heard_of(events: DataFrame) -> DataFrame:
         return F.min(F.when(status_is(*statuses), F.col("_ingested_at")))
 
     allowed = F.coalesce("eta_minutes", F.lit(ON_TIME_MINUTES)).cast("bigint") + GRACE_MINUTES
-    dated = lifecycle_events(events).withColumn("due_ts", F.greatest("_ingested_at", shifted("event_ts", MINUTE, allowed)))
-    return dated.groupBy("order_id").agg(
+    due = F.greatest("_ingested_at", shifted("event_ts", MINUTE, allowed))
+    return lifecycle_events(events).withColumn("due_ts", due).groupBy("order_id").agg(
         at_step(CREATED, "restaurant_id").alias("restaurant_id"),
         at_step(CREATED).alias("created_ts"),
         at_step(CREATED, "due_ts").alias("due_ts"),

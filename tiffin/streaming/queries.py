@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tiffin.domain import OPEN_STATUSES, STEP_KEY
 from tiffin.features.serving import publish_lookups
-from tiffin.models.delivery_time import train_remaining_time
+from tiffin.models.delivery_time import REMAINING_TIME_MODEL, train_remaining_time
 from tiffin.models.examples import with_outcomes
 from tiffin.models.queries import TRAINING_CUTOFF
 from tiffin.operators.frames import greatest_instant
@@ -23,7 +23,7 @@ from tiffin.streaming.medallion import run_to_marts, start_bronze, start_silver
 from tiffin.streaming.messages import DistinctMessages, HotKeys
 from tiffin.streaming.metrics import HourlyMetrics, RejectMonitor, SlidingCancelRate
 from tiffin.streaming.orders import DeliveryTimes, OrderState, OverdueOrders
-from tiffin.streaming.scoring import REMAINING_TIME_MODEL, EnrichedEvents, RemainingTimes
+from tiffin.streaming.scoring import EnrichedEvents, RemainingTimes
 from tiffin.streaming.sessions import DriverSessions
 from tiffin.streaming.view import LiveView
 
@@ -81,8 +81,10 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(messages, "msg_ts")
     while not replay.finished:
         replay.release()
-        progress.record_progress(start_bronze(replay.source, None, lake, lake.checkpoints, None), lake, progress.BRONZE_STREAM)
-        progress.record_progress(start_silver(lake, lake.checkpoints, None), lake, progress.SILVER_STREAM)
+        landing = start_bronze(replay.source, None, lake, lake.checkpoints, every=None)
+        progress.record_progress(landing, lake, progress.BRONZE_STREAM)
+        merging = start_silver(lake, lake.checkpoints, every=None)
+        progress.record_progress(merging, lake, progress.SILVER_STREAM)
     return progress.progress_report(lake, messages.count())
 
 
@@ -142,10 +144,10 @@ def stream_eta_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train before the cutoff, score the later steps as a stream, and add what really remained."""
     lake = Lake.scratch(spark)
     silver = read(spark, data_dir, SILVER)
-    train_remaining_time(silver, TRAINING_CUTOFF, lake.model_path(REMAINING_TIME_MODEL))
+    train_remaining_time(silver, TRAINING_CUTOFF, lake.model_root(REMAINING_TIME_MODEL))
     later = F.col("event_ts") >= TRAINING_CUTOFF
     scored = _drained(RemainingTimes(lake), stream(spark, data_dir, SILVER).where(later))
-    actual = with_outcomes(silver.where(later), *OPEN_STATUSES).select(*STEP_KEY, F.col("minutes").alias("actual_remaining"))
+    actual = with_outcomes(silver.where(later), *OPEN_STATUSES).selectExpr(*STEP_KEY, "minutes AS actual_remaining")
     return scored.join(actual, list(STEP_KEY)).select(*STEP_KEY, "event_ts", "actual_remaining", "predicted_remaining")
 
 

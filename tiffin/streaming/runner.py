@@ -1,11 +1,12 @@
 """Starting streams: where progress is kept, how often batches run, and how a batch is named."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tiffin.sources.scratch import scratch_scope
 from tiffin.sources.table import Batch
 
 
@@ -15,6 +16,17 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return triggered.option("checkpointLocation", checkpoint).start()
 
 
+def wait_for(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all of the streams have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def batch_writer(rows: DataFrame, write: Callable[[DataFrame, Batch], None]) -> DataStreamWriter:
     """A writer that hands each batch to a function, under a name that tables can recognise.
 
@@ -27,7 +39,8 @@ def batch_writer(rows: DataFrame, write: Callable[[DataFrame, Batch], None]) ->
         query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if query_id is None:
             raise RuntimeError("the streaming query's id is not visible; PYSPARK_PIN_THREAD must not be false")
-        write(batch_rows, Batch(query_id, number))
+        with scratch_scope():
+            write(batch_rows, Batch(query_id, number))
 
     return rows.writeStream.foreachBatch(run)
 

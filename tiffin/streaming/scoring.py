@@ -6,16 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tiffin.domain import LOG_POSITION, OPEN_STATUSES, STEP_KEY, status_is
 from tiffin.features.serving import DRIVER_LOOKUP, RESTAURANT_LOOKUP
-from tiffin.models.delivery_time import predicted_minutes
-from tiffin.models.event_model import EVENT_COLUMNS, EventModel
+from tiffin.models.delivery_time import REMAINING_TIME_MODEL, predicted_minutes
+from tiffin.models.event_model import EVENT_COLUMNS, EventModel, newest_model
 from tiffin.operators.joins import lookup
 from tiffin.plans.gold import FEATURE_DEFAULTS, MODEL_FEATURES
 from tiffin.sources.table import Batch
 from tiffin.streaming.runner import batch_writer
 from tiffin.streaming.view import AppendOnlyView, LiveView
 
-REMAINING_TIME_MODEL = "remaining_time"
-
 
 class EnrichedEvents(LiveView):
     """The Bronze events of open orders, with the published features of their driver and restaurant.
@@ -38,13 +36,14 @@ class EnrichedEvents(LiveView):
 class RemainingTimes(AppendOnlyView):
     """The minutes left until delivery, predicted at each Silver event of an open order.
 
-    It loads the model that ``train_remaining_time`` saved in the lake, and keeps no state.
+    It starts with the newest model that ``train_remaining_time`` saved in the lake, and keeps no state.
     """
 
     name = "remaining_times"
     columns = EVENT_COLUMNS
 
     def derive(self, rows: DataFrame) -> DataFrame:
-        model = EventModel.load(self.lake.spark, self.lake.model_path(REMAINING_TIME_MODEL))
+        spark = self.lake.spark
+        model = EventModel.load(spark, newest_model(spark, self.lake.model_root(REMAINING_TIME_MODEL)))
         scored = model.predict(rows.where(status_is(*OPEN_STATUSES)))
         return scored.select(*STEP_KEY, "event_ts", predicted_minutes().alias("predicted_remaining"))

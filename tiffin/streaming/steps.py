@@ -1,0 +1,35 @@
+"""Silver's events as a stream, for the live views that count each step of an order once."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+
+from tiffin.domain import STEP_KEY
+from tiffin.plans.silver import valid_events
+from tiffin.schemas import BRONZE_FIELDS, SILVER_FIELDS
+from tiffin.sources.files import Folder
+from tiffin.sources.streams import parquet_stream
+from tiffin.streaming.view import AppendOnlyView, interval
+
+STEP_MEMORY = timedelta(days=7)
+_FIELDS = {name: kind for name, kind in SILVER_FIELDS.items() if name != "raw_value"}
+
+
+class NewSteps(AppendOnlyView):
+    """Each valid order step, from the first batch of the Bronze stream that holds it.
+
+    Silver itself replaces rows, which no stream can follow. This view only grows: resends and
+    corrections of a step are passed over for ``STEP_MEMORY``.
+    """
+
+    name = "new_steps"
+    columns = tuple(name for name in BRONZE_FIELDS if name in _FIELDS)
+
+    def derive(self, rows: DataFrame) -> DataFrame:
+        events = valid_events(rows).withWatermark("_ingested_at", interval(STEP_MEMORY))
+        return events.dropDuplicatesWithinWatermark(list(STEP_KEY))
+
+    def stream(self) -> DataFrame:
+        """The steps in landing order, as the input of another view."""
+        Folder(self.lake.spark, self.table.path).create()
+        return parquet_stream(self.lake.spark, self.table.path, _FIELDS)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tiffin.functions.times import micros
 from tiffin.sources.lake import Lake
 from tiffin.sources.table import Table
-from tiffin.streaming.runner import start
+from tiffin.streaming.runner import start, wait_for
 
 LIVE_INTERVAL = "30 seconds"
 
@@ -47,8 +47,7 @@ class LiveView(ABC):
 
     def drain(self, rows: DataFrame) -> None:
         """Take up everything that the stream has gained since the last run, and stop."""
-        for query in self.start(rows, every=None):
-            query.awaitTermination()
+        wait_for(self.start(rows, every=None))
 
     def read(self) -> DataFrame:
         return self.table.read()
