@@ -1,12 +1,13 @@
 """Running DuckDB over a data folder, and comparing results as multisets of rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.sources.extracts import BRONZE, MESSAGES, RULES, SILVER
 
@@ -20,6 +21,19 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run a block under other Spark settings."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with instants in UTC."""
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
@@ -28,7 +42,12 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples."""
     chosen = rows.select(*columns) if columns else rows
-    return sorted((tuple(record.values()) for record in records(chosen)), key=_sort_key)
+    return in_order(tuple(record.values()) for record in records(chosen))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Tuples sorted as ``tuples`` sorts them, with None first."""
+    return sorted(rows, key=_sort_key)
 
 
 def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table, ignore: Sequence[str] = ()) -> None:
@@ -39,7 +58,7 @@ def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table
     tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (found, expected)]
     tables = [table.select([name for name in table.column_names if name not in ignore]) for table in tables]
     assert tables[0].column_names == tables[1].column_names
-    left, right = (sorted((tuple(row.values()) for row in table.to_pylist()), key=_sort_key) for table in tables)
+    left, right = (in_order(tuple(row.values()) for row in table.to_pylist()) for table in tables)
     for ours, theirs in zip(left, right):
         assert all(map(_same_value, ours, theirs)), f"found {ours}, expected {theirs}"
     assert len(left) == len(right), f"found {len(left)} rows, expected {len(right)}"

@@ -1,4 +1,4 @@
-"""Declared columns of messages, events and the first two layers, as names with SQL types."""
+"""Declared columns of messages, events, the first two layers and stored rules, as names with SQL types."""
 
 from collections.abc import Mapping
 
@@ -42,6 +42,15 @@ SILVER_FIELDS = {
     "event_ts": "timestamp",
 }
 
+RULE_FIELDS = {
+    "rule_id": "bigint",
+    "table_name": "string",
+    "check_kind": "string",
+    "column_names": "array<string>",
+    "min_value": "double",
+    "max_value": "double",
+}
+
 
 def ddl(fields: Mapping[str, str]) -> str:
     """The fields as a schema string that Spark accepts."""

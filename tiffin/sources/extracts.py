@@ -5,7 +5,7 @@ Each extract may be a single file or a folder of files.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.schemas import BRONZE_FIELDS, MESSAGE_FIELDS, SILVER_FIELDS, ddl
+from tiffin.schemas import BRONZE_FIELDS, MESSAGE_FIELDS, RULE_FIELDS, SILVER_FIELDS, ddl
 from tiffin.sources.streams import parquet_stream
 
 MESSAGES = "order_messages"
@@ -17,14 +17,7 @@ _FIELDS = {
     MESSAGES: MESSAGE_FIELDS,
     BRONZE: BRONZE_FIELDS,
     SILVER: SILVER_FIELDS,
-    RULES: {
-        "rule_id": "bigint",
-        "table_name": "string",
-        "check_kind": "string",
-        "column_names": "array<string>",
-        "min_value": "double",
-        "max_value": "double",
-    },
+    RULES: RULE_FIELDS,
 }
 
 

@@ -72,9 +72,13 @@ class DeliveryTimes(AppendOnlyView):
     columns = (*STEP_KEY, "restaurant_id", "driver_id", "eta_minutes", "event_ts", "_ingested_at")
 
     def derive(self, rows: DataFrame) -> DataFrame:
+        landed = rows.withWatermark("_ingested_at", interval(LANDING_SLACK))
+
         def side(status: str, *columns: str) -> DataFrame:
-            events = rows.where(status_is(status)).select("order_id", "event_ts", "_ingested_at", *columns)
-            return events.withWatermark("_ingested_at", interval(LANDING_SLACK)).alias(status.lower())
+            # A filter that names the landing time stays above the watermark. So every event moves
+            # the clock, and state is let go also while one of the two statuses fails to arrive.
+            chosen = F.struct("status", "_ingested_at") == F.struct(F.lit(status).alias("status"), "_ingested_at")
+            return landed.where(chosen).select("order_id", "event_ts", "_ingested_at", *columns).alias(status.lower())
 
         # Spark lets state go by the first bound, which has an hour to spare because intervals follow
         # the session's daylight saving. The second bound is exact.
