@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_extracts
 from tests.support import changed_settings
+from tiffin.operators import joins
 from tiffin.session import build_session
 from tiffin.sources.lake import Lake
 
@@ -29,8 +30,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def as_if_large(spark) -> Iterator[None]:
+def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Make small tables take the paths of large ones: nothing is broadcast, no partitions are merged."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

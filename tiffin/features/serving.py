@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tiffin.domain import DEFAULT_ON_TIME_RATE, OCCUPIES_RESTAURANT, ON_TIME_DEPTH, status_is
 from tiffin.operators.latest import last_rows_per_key, latest_per_key
-from tiffin.plans.gold import delivery_outcomes, driver_load, hourly_metrics, restaurant_backlog
+from tiffin.plans.gold import delivery_outcomes, hourly_metrics, loads
 from tiffin.plans.orders import lifecycle_events
 from tiffin.sources.lake import Lake
 from tiffin.sources.table import Table
@@ -51,5 +51,6 @@ def publish_restaurant_features(lake: Lake, silver: DataFrame) -> Table:
 def publish_lookups(lake: Lake, silver: DataFrame) -> None:
     """Replace the tables from which a stream takes the Gold features of drivers and restaurants."""
     rates = current_on_time_rates(silver).withColumnRenamed("on_time_rate", "restaurant_on_time_rate_rolling")
-    lake.table(DRIVER_LOOKUP).overwrite(driver_load(silver))
-    lake.table(RESTAURANT_LOOKUP).overwrite(restaurant_backlog(silver).join(rates, "restaurant_id", "full"))
+    driver_load, restaurant_backlog = loads(silver)
+    lake.table(DRIVER_LOOKUP).overwrite(driver_load)
+    lake.table(RESTAURANT_LOOKUP).overwrite(restaurant_backlog.join(rates, "restaurant_id", "full"))

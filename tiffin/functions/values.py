@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a column of its own, which the optimizer cannot copy into later filters."""
+    return F.explode(F.array(value))
+
+
 def round_stable(value: Column, decimals: int) -> Column:
     """Round halves away from zero, counting a value within 5e-10 of a half as that half.
 

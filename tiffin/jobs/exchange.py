@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tiffin.plans.marts import staged_features, staged_metrics
 from tiffin.schemas import BRONZE_FIELDS, SILVER_FIELDS
 from tiffin.sources.lake import Lake
+from tiffin.sources.table import Table
 
 # Each staging view, the Gold table that it shows, and how.
 STAGING_VIEWS = {
@@ -53,9 +54,26 @@ def read_bronze(lake: Lake, path: str, file_format: str = "parquet") -> DataFram
 
 def import_silver(lake: Lake, path: str, file_format: str = "parquet") -> None:
     """Start the lake's Silver from a table that another tool keeps, with one row per order step."""
+    _new_silver(lake).overwrite(_conformed(lake.spark.read.format(file_format).load(path), SILVER_FIELDS))
+
+
+def adopt_silver(lake: Lake, path: str) -> None:
+    """Start the lake's Silver from Parquet files with its columns, which stay where they are.
+
+    Nothing is copied, so this takes no longer for years of orders than for a day. The files must not
+    change or go until Silver has been compacted or rebuilt.
+    """
+    found = dict(lake.spark.read.parquet(path).dtypes)
+    unfit = [f"{name} {kind}" for name, kind in SILVER_FIELDS.items() if found.get(name) != kind]
+    if unfit:
+        raise ValueError(f"{path} has to be copied, as it lacks these columns: {', '.join(unfit)}")
+    _new_silver(lake).adopt(path, SILVER_FIELDS)
+
+
+def _new_silver(lake: Lake) -> Table:
     if lake.silver.exists():
         raise FileExistsError(f"{lake.silver.path} exists already")
-    lake.silver.overwrite(_conformed(lake.spark.read.format(file_format).load(path), SILVER_FIELDS))
+    return lake.silver
 
 
 def _conformed(rows: DataFrame, fields: dict[str, str]) -> DataFrame:

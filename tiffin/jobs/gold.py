@@ -1,14 +1,17 @@
 """Writing the Gold tables, in full or only where Silver has changed."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, time
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import utc_date
-from tiffin.plans.gold import HOUR_KEY, eta_features, hourly_metrics, with_hour
+from tiffin.operators.overlap import side_by_side
+from tiffin.plans.gold import HOUR_KEY, SOURCE_COLUMNS, eta_features, hourly_metrics, with_hour
 from tiffin.quality.gate import check_silver, require
+from tiffin.schemas import SILVER_FIELDS
 from tiffin.sources.lake import Lake
 from tiffin.sources.scratch import checkpointed
 
@@ -23,7 +26,7 @@ def build_gold(
     That is the lake's Silver as it is now, unless other rows are given. ``extra_metrics`` adds
     columns to the hourly table.
     """
-    _write_gold(lake, *_pinned(lake, silver), extra_metrics)
+    _write_gold(lake, *_pinned(lake, silver, [*SILVER_FIELDS] if extra_metrics else SOURCE_COLUMNS), extra_metrics)
 
 
 def build_gated_gold(lake: Lake, at: datetime | str | None = None, silver: DataFrame | None = None) -> None:
@@ -31,11 +34,17 @@ def build_gated_gold(lake: Lake, at: datetime | str | None = None, silver: DataF
 
     A failed gate raises ``QualityError`` before anything is written, so the last good Gold stays.
     """
-    silver, version = _pinned(lake, silver)
+    silver, version = _pinned(lake, silver, gated_columns(at))
     require(GATE_STEP, check_silver(silver, at))
     _write_gold(lake, silver, version)
 
 
+def gated_columns(at: datetime | str | None) -> list[str]:
+    """The columns of Silver that Gold and a gate with this check time read."""
+    clock = [at] if isinstance(at, str) else []
+    return list(dict.fromkeys([*SOURCE_COLUMNS, "customer_id", *clock]))
+
+
 def build_hourly_metrics(lake: Lake, silver: DataFrame | None = None) -> None:
     """Overwrite the hourly metrics alone, which is all that the daily mart needs."""
     _write_metrics(lake, *_pinned(lake, silver))
@@ -69,17 +78,22 @@ def with_window_date(windows: DataFrame) -> DataFrame:
     return windows.withColumn("window_date", utc_date("window_start"))
 
 
-def _pinned(lake: Lake, silver: DataFrame | None) -> tuple[DataFrame, int | None]:
-    """Silver rows that no stream can change any more, and their version if they are the lake's."""
+def _pinned(lake: Lake, silver: DataFrame | None, reread: Sequence[str] = ()) -> tuple[DataFrame, int | None]:
+    """Silver rows that no stream can change any more, and their version if they are the lake's.
+
+    A job that scans them several times names the columns that it will ``reread``.
+    """
     if silver is not None:
         return silver, None
     version = lake.silver.version()
-    return lake.silver.read(version), version.number
+    return lake.silver.snapshot(reread, version) if reread else lake.silver.read(version), version.number
 
 
 def _write_gold(lake: Lake, silver: DataFrame, version: int | None, extra: Mapping[str, Column] | None = None) -> None:
-    _write_metrics(lake, silver, version, extra)
-    lake.eta_features.overwrite(eta_features(silver), built_from=version)
+    """The counts behind the features are taken while the metrics are being written."""
+    write_metrics = partial(_write_metrics, lake, silver, version, extra)
+    _, features = side_by_side(lake.spark, write_metrics, partial(eta_features, silver))
+    lake.eta_features.overwrite(features, built_from=version)
 
 
 def _write_metrics(

@@ -15,7 +15,7 @@ from tiffin.operators.joins import join_on
 from tiffin.plans.gold import HOUR_KEY
 from tiffin.plans.history import change_feed, silver_at
 from tiffin.quality.gate import QualityError
-from tiffin.sources.extracts import BRONZE, SILVER, read, stream
+from tiffin.sources.extracts import BRONZE, SILVER, lake_with_silver, read, stream
 from tiffin.sources.lake import Lake
 from tiffin.sources.landing import files_per_day
 from tiffin.sources.replay import Spans
@@ -43,7 +43,7 @@ def gold_eta_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_metrics_partial_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly metrics after a merge, renewed only on the days it touched, and which hours it did."""
-    lake = _lake_with_silver(spark, data_dir)
+    lake = lake_with_silver(spark, data_dir)
     gold.build_hourly_metrics(lake)
     upsert_valid(lake, read(spark, data_dir, BRONZE))
     touched = gold.refresh_changed_hours(lake).withColumn("touched", F.lit(True))
@@ -58,8 +58,8 @@ def stg_eta_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_restaurant_ops_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hourly metrics and return their staging view, as SQL users see it."""
-    lake = Lake.scratch(spark)
-    gold.build_hourly_metrics(lake, read(spark, data_dir, SILVER))
+    lake = lake_with_silver(spark, data_dir)
+    gold.build_hourly_metrics(lake)
     return exchange.views(lake)["stg_restaurant_ops_metrics"]
 
 
@@ -95,22 +95,22 @@ def fct_incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_append_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature mart after two runs, between which Gold and the mart gain a count of deliveries."""
     lake = _lake_after_first_mart_run(spark, data_dir)
-    gold.build_gold(lake, read(spark, data_dir, SILVER), {"delivered_count": F.count_if(status_is(DELIVERED))})
+    gold.build_gold(lake, extra_metrics={"delivered_count": F.count_if(status_is(DELIVERED))})
     marts.update_feature_mart(lake, extra={"restaurant_recent_delivered": "delivered_count"})
     return lake.feature_mart.read()
 
 
 def dim_restaurant_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hourly metrics and roll them up to the daily restaurant mart."""
-    lake = Lake.scratch(spark)
-    gold.build_hourly_metrics(lake, read(spark, data_dir, SILVER))
+    lake = lake_with_silver(spark, data_dir)
+    gold.build_hourly_metrics(lake)
     marts.build_daily_mart(lake)
     return lake.daily_mart.read()
 
 
 def daily_mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the daily mart, merge Bronze, and list the published days whose figures moved."""
-    lake = _lake_with_silver(spark, data_dir)
+    lake = lake_with_silver(spark, data_dir)
     gold.build_hourly_metrics(lake)
     marts.build_daily_mart(lake)
     published = lake.daily_mart.version()
@@ -122,12 +122,12 @@ def daily_mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole refresh at Silver's last landing, and list the outcome of each step."""
-    return attempt_refresh(Lake.scratch(spark), "_ingested_at", read(spark, data_dir, SILVER)).steps()
+    return attempt_refresh(lake_with_silver(spark, data_dir), at="_ingested_at").steps()
 
 
 def gate_keeps_last_good_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gated Gold before and after a merge, and count what Gold holds after each run."""
-    lake = _lake_with_silver(spark, data_dir)
+    lake = lake_with_silver(spark, data_dir)
 
     def run(number: int) -> tuple:
         failed = []
@@ -154,14 +154,14 @@ def gate_keeps_last_good_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_merge_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Silver after a Bronze backlog was merged into it; the backlog always wins."""
-    lake = _lake_with_silver(spark, data_dir)
+    lake = _lake_with_copied_silver(spark, data_dir)
     merge_bronze(lake, read(spark, data_dir, BRONZE), Batch(BRONZE, 0))
     return lake.silver.read()
 
 
 def silver_merge_newest_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Silver after Bronze was merged into it in several batches; the newest event always wins."""
-    lake = _lake_with_silver(spark, data_dir)
+    lake = _lake_with_copied_silver(spark, data_dir)
     bronze = read(spark, data_dir, BRONZE)
     for batch in Spans.over(bronze, "_ingested_at").split(bronze):
         upsert_valid(lake, batch, only_newer_by=EVENT_ORDER)
@@ -222,27 +222,27 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.join(before, "ingest_date").join(after, "ingest_date")
 
 
-def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
+def _lake_with_copied_silver(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
     lake.silver.overwrite(read(spark, data_dir, SILVER))
     return lake
 
 
 def _lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
-    lake = Lake.scratch(spark)
-    gold.build_gold(lake, read(spark, data_dir, SILVER))
+    lake = lake_with_silver(spark, data_dir)
+    gold.build_gold(lake)
     return lake
 
 
 def _lake_after_first_mart_run(spark: SparkSession, data_dir: str) -> Lake:
-    lake = Lake.scratch(spark)
-    gold.build_gold(lake, read(spark, data_dir, SILVER).where(F.col("_ingested_at") < FIRST_MART_RUN))
+    lake = lake_with_silver(spark, data_dir)
+    gold.build_gold(lake, lake.silver.read().where(F.col("_ingested_at") < FIRST_MART_RUN))
     marts.update_feature_mart(lake)
     return lake
 
 
 def _lake_after_two_mart_runs(spark: SparkSession, data_dir: str, look_back: timedelta = timedelta(0)) -> Lake:
     lake = _lake_after_first_mart_run(spark, data_dir)
-    gold.build_gold(lake, read(spark, data_dir, SILVER))
+    gold.build_gold(lake)
     marts.update_feature_mart(lake, look_back)
     return lake

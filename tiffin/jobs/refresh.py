@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tiffin.jobs.gold import GATE_STEP, build_gated_gold
 from tiffin.jobs.marts import build_daily_mart, update_feature_mart
 from tiffin.operators.frames import small_frame, stack
+from tiffin.operators.overlap import side_by_side
 from tiffin.quality.gate import QualityError, check_marts, named_by_table, require
 from tiffin.sources.lake import Lake
 
@@ -23,8 +25,7 @@ def refresh(lake: Lake, at: datetime | str | None = None, silver: DataFrame | No
     changes in one step and only by what Silver holds, so a stopped run is simply started again.
     """
     build_gated_gold(lake, at, silver)
-    update_feature_mart(lake)
-    build_daily_mart(lake)
+    side_by_side(lake.spark, partial(update_feature_mart, lake), partial(build_daily_mart, lake))
     require(TEST_STEP, named_by_table(check_marts(lake)))
 
 

@@ -1,12 +1,11 @@
 """Choosing a delivery-time model by replaying history: train on the past, test on what came next."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 from itertools import zip_longest
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator
 from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -16,6 +15,7 @@ from tiffin.models.delivery_time import DELIVERY_TIME_MODEL, encode_orders, erro
 from tiffin.models.event_model import EventModel, save_figures
 from tiffin.models.examples import new_orders
 from tiffin.operators.frames import small_frame
+from tiffin.operators.overlap import side_by_side
 from tiffin.sources.lake import Lake
 from tiffin.sources.scratch import stored
 
@@ -92,7 +92,7 @@ def search(
 def _run_fold(
     silver: DataFrame, orders: DataFrame, start: datetime, end: datetime | None, candidates: Sequence[Candidate]
 ) -> list[Trial]:
-    """Encode the fold once, and fit the candidates side by side, as each has idle stretches."""
+    """Encode the fold once, and fit the candidates side by side."""
     encoding, encoded = encode_orders(silver, orders, start)
     following = orders.where(F.isnotnull("minutes") & (F.col("event_ts") >= start))
     if end is not None:
@@ -100,13 +100,11 @@ def _run_fold(
     training = stored(encoded.select("features", "label"), "training")
     testing = stored(encoding.encode(following).select("features", "minutes"), "testing")
 
-    @inheritable_thread_target(silver.sparkSession)
     def run(candidate: Candidate) -> Trial:
         model = EventModel.fit(candidate.family(**candidate.settings), encoding, training)
         return Trial(model, **error_figures(model.predict_encoded(testing)))
 
-    with ThreadPoolExecutor(len(candidates)) as pool:
-        return list(pool.map(run, candidates))
+    return side_by_side(silver.sparkSession, *(partial(run, candidate) for candidate in candidates))
 
 
 def _overall_error(trials: Sequence[Trial]) -> float:

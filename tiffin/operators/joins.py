@@ -1,7 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side once it has measured it as small enough,
-and otherwise shuffles.
+A side is broadcast only once it has been measured as small enough, and is otherwise shuffled.
 """
 
 from collections.abc import Sequence
@@ -9,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 64 * 1024**2
 LOOKUP_SALTS = 16
 _SALT = "_salt"
 
@@ -38,16 +38,21 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_on(rows, others.select(*keys), keys, "left_anti")
 
 
-def lookup(
-    facts: DataFrame, attributes: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
-) -> DataFrame:
+def lookup(facts: DataFrame, attributes: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left-join many facts to one row of attributes per key; a null key matches nothing.
 
-    The facts of a key are salted by the ``spread_by`` columns and the attributes are repeated for
-    every salt, so a hot key, null included, never lands in one task. Adaptive execution splits the
-    salted shares further if they are still large. Meant for attributes far fewer than the facts.
+    The attributes are measured first, so they should be stored or checkpointed. Up to
+    ``BROADCAST_BYTES`` they are broadcast, and the facts stay where they are. Beyond that the facts
+    of a key are salted by the ``spread_by`` columns and the attributes are repeated for every salt,
+    so a hot key, null included, never lands in one task. Adaptive execution splits the salted shares
+    further if they are still large.
     """
+    (size,) = attributes.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
+    if size <= BROADCAST_BYTES:
+        return facts.join(F.broadcast(attributes), list(keys), "left")
+
     salt = F.pmod(F.xxhash64(*spread_by), F.lit(LOOKUP_SALTS)).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1)))
-    repeated = attributes.withColumn(_SALT, every_salt)
+    # Spark's estimate knows neither of compression nor of the repeats, and could choose a broadcast.
+    repeated = attributes.withColumn(_SALT, every_salt).hint("merge")
     return facts.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], "left").drop(_SALT)

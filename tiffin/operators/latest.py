@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import join_on, matching
+from tiffin.operators.joins import join_on
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -30,9 +30,6 @@ def last_rows_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 
 
 def newer_than(rows: DataFrame, held: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows whose key is not held yet, or is held in a strictly older version.
-
-    The held table is first cut down to the incoming keys, so a small batch never shuffles it.
-    """
-    versions = matching(held, rows, keys).select(*keys, F.struct(*order).alias("_held"))
+    """The rows whose key is not held yet, or is held in a strictly older version."""
+    versions = held.select(*keys, F.struct(*order).alias("_held"))
     return join_on(rows, versions, keys, "left_anti", also=F.col("_held") >= F.struct(*order))

@@ -19,6 +19,10 @@ from tiffin.domain import (
 from tiffin.functions.times import HOUR, floor_to, shifted
 from tiffin.operators.joins import lookup
 from tiffin.operators.ordered import trailing
+from tiffin.sources.scratch import checkpointed
+
+# The columns of Silver that Gold is built from.
+SOURCE_COLUMNS = (*STEP_KEY, "restaurant_id", "driver_id", "order_value_usd", "eta_minutes", "event_ts")
 
 HOUR_KEY = ("restaurant_id", "window_start")
 MODEL_FEATURES = ("driver_active_orders", "restaurant_open_orders", "restaurant_on_time_rate_rolling")
@@ -57,16 +61,24 @@ def hourly_metrics(silver: DataFrame, extra: Mapping[str, Column] | None = None)
     )
 
 
-def driver_load(silver: DataFrame) -> DataFrame:
-    """Per driver, the number of accepted and picked-up events in the whole table."""
-    busy = silver.where(status_is(*OCCUPIES_DRIVER) & F.isnotnull("driver_id"))
-    return busy.groupBy("driver_id").agg(F.count("*").alias("driver_active_orders"))
-
+def loads(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The load of each driver and the backlog of each restaurant, counted in one scan and pinned.
 
-def restaurant_backlog(silver: DataFrame) -> DataFrame:
-    """Per restaurant, the number of created and accepted events in the whole table."""
-    waiting = silver.where(status_is(*OCCUPIES_RESTAURANT) & F.isnotnull("restaurant_id"))
-    return waiting.groupBy("restaurant_id").agg(F.count("*").alias("restaurant_open_orders"))
+    Load is a driver's accepted and picked-up events in the whole table, and backlog a restaurant's
+    created and accepted ones.
+    """
+    holders = ["driver_id", "restaurant_id"]
+    weighing = silver.where(status_is(*OCCUPIES_DRIVER, *OCCUPIES_RESTAURANT))
+    counts = checkpointed(
+        weighing.groupingSets([[holder] for holder in holders], *holders).agg(
+            F.count_if(status_is(*OCCUPIES_DRIVER)).alias("driver_active_orders"),
+            F.count_if(status_is(*OCCUPIES_RESTAURANT)).alias("restaurant_open_orders"),
+        )
+    )
+    return (
+        counts.select("driver_id", "driver_active_orders").dropna(),
+        counts.select("restaurant_id", "restaurant_open_orders").dropna(),
+    )
 
 
 def delivery_outcomes(silver: DataFrame) -> DataFrame:
@@ -96,8 +108,9 @@ def eta_features(silver: DataFrame) -> DataFrame:
     event's ``status`` comes last, for the mart to choose between events with equal times.
     """
     described = ["order_id", "restaurant_id", "driver_id", "eta_minutes", "event_ts"]
+    driver_load, restaurant_backlog = loads(silver)
     events = silver.select(*described, "status")
     events = events.join(on_time_history(silver), ["order_id", "restaurant_id"], "left")
-    events = lookup(events, driver_load(silver), ["driver_id"], spread_by=STEP_KEY)
-    events = lookup(events, restaurant_backlog(silver), ["restaurant_id"], spread_by=STEP_KEY)
+    events = lookup(events, driver_load, ["driver_id"], spread_by=STEP_KEY)
+    events = lookup(events, restaurant_backlog, ["restaurant_id"], spread_by=STEP_KEY)
     return events.fillna(FEATURE_DEFAULTS).select(*described, *MODEL_FEATURES, "status")

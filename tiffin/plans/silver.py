@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tiffin.domain import LANDING_ORDER, STEP_KEY
 from tiffin.functions.times import parse_instant
-from tiffin.functions.values import joined_names
+from tiffin.functions.values import computed_once, joined_names
 from tiffin.operators.latest import latest_per_key
 from tiffin.schemas import EVENT_FIELDS
 
@@ -19,7 +19,7 @@ CHECKED_COLUMNS = ("order_id", "customer_id", "order_value_usd", "event_ts")
 
 def with_event_time(bronze: DataFrame) -> DataFrame:
     """Add ``event_ts_parsed``: the instant that the text ``event_ts`` names, or null."""
-    return bronze.withColumn("event_ts_parsed", parse_instant(F.col("event_ts")))
+    return bronze.withColumn("event_ts_parsed", computed_once(parse_instant(F.col("event_ts"))))
 
 
 def faults() -> dict[str, Column]:

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tiffin.domain import STEP_KEY
 from tiffin.functions.times import MINUTE, elapsed, shifted
 from tiffin.operators.frames import stack
+from tiffin.operators.overlap import side_by_side
 from tiffin.quality.expectations import Between, Finding, Fresh, NotNull, Unique, UniqueValues, evaluate
 from tiffin.sources.lake import Lake
 
@@ -52,10 +54,12 @@ def check_silver(
 
 def check_marts(lake: Lake) -> dict[str, list[Finding]]:
     """The findings of the column tests on the stored marts, by mart."""
-    return {
-        "fct_eta_features": evaluate(lake.feature_mart.read(), FEATURE_MART_TESTS),
-        "dim_restaurant_daily_performance": evaluate(lake.daily_mart.read(), DAILY_MART_TESTS),
-    }
+    features, days = side_by_side(
+        lake.spark,
+        partial(evaluate, lake.feature_mart.read(), FEATURE_MART_TESTS),
+        partial(evaluate, lake.daily_mart.read(), DAILY_MART_TESTS),
+    )
+    return {"fct_eta_features": features, "dim_restaurant_daily_performance": days}
 
 
 def named_by_table(findings: Mapping[str, Sequence[Finding]]) -> list[Finding]:

@@ -1,14 +1,16 @@
 """The quality checks and audits, each run on the extracts of a data folder."""
 
 from dataclasses import astuple
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.jobs.gold import build_gold
 from tiffin.jobs.marts import build_daily_mart, rebuild_feature_mart
 from tiffin.operators.frames import greatest_instant, small_frame
+from tiffin.operators.overlap import side_by_side
 from tiffin.quality import events, gate, ingestion, rules
-from tiffin.sources.extracts import BRONZE, MESSAGES, RULES, SILVER, read
+from tiffin.sources.extracts import BRONZE, MESSAGES, RULES, SILVER, lake_with_silver, read
 from tiffin.sources.lake import Lake
 
 
@@ -22,10 +24,9 @@ def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both marts in full, and count the failures of each of their column tests."""
-    lake = Lake.scratch(spark)
-    build_gold(lake, read(spark, data_dir, SILVER))
-    rebuild_feature_mart(lake)
-    build_daily_mart(lake)
+    lake = lake_with_silver(spark, data_dir)
+    build_gold(lake)
+    side_by_side(spark, partial(rebuild_feature_mart, lake), partial(build_daily_mart, lake))
     rows = [
         (mart, finding.name, int(finding.observed), finding.passed)
         for mart, findings in gate.check_marts(lake).items()
@@ -37,10 +38,10 @@ def mart_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Gold, and grade its age at Silver's last landing and one, three and six hours later."""
-    silver = read(spark, data_dir, SILVER)
-    lake = Lake.scratch(spark)
-    build_gold(lake, silver)
-    return gate.gold_freshness(lake, greatest_instant(silver, "_ingested_at"), delays_minutes=(0, 60, 180, 360))
+    lake = lake_with_silver(spark, data_dir)
+    build_gold(lake)
+    last_landing = greatest_instant(lake.silver.read(), "_ingested_at")
+    return gate.gold_freshness(lake, last_landing, delays_minutes=(0, 60, 180, 360))
 
 
 def quality_rule_suite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ Each extract may be a single file or a folder of files.
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.schemas import BRONZE_FIELDS, MESSAGE_FIELDS, RULE_FIELDS, SILVER_FIELDS, ddl
+from tiffin.sources.lake import Lake
 from tiffin.sources.streams import parquet_stream
 
 MESSAGES = "order_messages"
@@ -26,6 +27,13 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(ddl(_FIELDS[table])).parquet(f"{data_dir}/{table}.parquet")
 
 
+def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
+    """A new scratch lake that has adopted the Silver extract as its Silver table."""
+    lake = Lake.scratch(spark)
+    lake.silver.adopt(f"{data_dir}/{SILVER}.parquet", SILVER_FIELDS)
+    return lake
+
+
 def stream_path(data_dir: str, table: str) -> str:
     """The extract as a glob, since a streaming source does not accept the path of a single file."""
     return f"{data_dir}/{{{table}.parquet}}"

@@ -20,6 +20,10 @@ class Folder:
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same in every working directory."""
+        return self._files.makeQualified(self._at("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 

@@ -13,12 +13,12 @@ what may go.
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import groupby
+from itertools import groupby, takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,8 +26,13 @@ from tiffin.operators.frames import small_frame, stack
 from tiffin.operators.joins import join_on, matching
 from tiffin.schemas import ddl
 from tiffin.sources.files import Folder
+from tiffin.sources.scratch import stored
 
+# A table folds its newest writes once it has more than this many small ones in a row. It leaves
+# large ones alone, so that no batch of a stream has to wait for a rewrite of the whole table.
 MAX_WRITES = 32
+LARGE_WRITE_BYTES = 16 * 1024**3
+
 _WRITE = "write_id"
 _REMOVED = "_removed"
 
@@ -86,6 +91,24 @@ class Table:
         version = self.version()
         return self.read(version) if version.number else small_frame(self.spark, [], _fields(like.schema))
 
+    def read_part(self, choose: Callable[[DataFrame], DataFrame], like: DataFrame) -> DataFrame:
+        """The rows of ``read_or_empty`` that a filter keeps. The table is scanned, but not shuffled.
+
+        The filter runs before replaced rows are sorted out. So with a row it has to keep the later
+        rows of the same key, as every filter on key columns does.
+        """
+        version = self.version()
+        return self._part(version, choose) if version.number else self.read_or_empty(like)
+
+    def snapshot(self, columns: Sequence[str], version: Version | None = None) -> DataFrame:
+        """Some columns of a version, for a job that scans them several times.
+
+        If upserts may have replaced rows, those are sorted out once, and not anew in every scan.
+        """
+        version = version or self.version()
+        rows = self.read(version).select(*columns)
+        return stored(rows, "snapshot") if self.keys and len(_by_write(version.folders)) > 1 else rows
+
     def changes(self, old: Version, new: Version) -> DataFrame:
         """The rows written after the old version, and the rows that they replaced.
 
@@ -93,13 +116,19 @@ class Table:
         """
         added = self._scan(new, [folder for folder in new.folders if folder not in old.folders])
         dropped = self._scan(old, [folder for folder in old.folders if folder not in new.folders])
-        replaced = [matching(self.read(old), added, self.keys)] if self.keys else []
+        replaced = [self._part(old, lambda rows: matching(rows, added, self.keys))] if self.keys else []
         return stack(self._live(added, new), self._live(dropped, old), *replaced)
 
     def in_even_files(self, rows: DataFrame) -> DataFrame:
         """Arrange rows for a write: one file for a small partition, many tasks for a large one."""
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")
 
+    def adopt(self, path: str, fields: Mapping[str, str]) -> None:
+        """Replace all rows by those of Parquet files elsewhere, without copying or ever changing them."""
+        if self.partition_by:
+            raise ValueError(f"{self.path} is partitioned, and can hold only files that it wrote itself")
+        self._commit(self.version(), dict(fields), [Folder(self.spark, path).uri()])
+
     def overwrite(self, rows: DataFrame, batch: Batch | None = None, built_from: int | None = None) -> None:
         """Replace all rows and columns. ``built_from`` notes the version of the table they came from."""
         current = self.version()
@@ -114,9 +143,7 @@ class Table:
         fields = self._widened(current, rows.drop(_REMOVED))
         folders = [*current.folders, *self._write(current, rows)]
         self._commit(current, fields, folders, batch)
-        writes = _by_write(folders)
-        if len(writes) > MAX_WRITES:
-            self.compact(keep=self._settled_writes(writes))
+        self._fold_small_writes(_by_write(folders))
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, remove_if: Column | None = None) -> None:
         """Replace or add one row per key; null matches null. A row that meets ``remove_if`` deletes its key."""
@@ -161,10 +188,21 @@ class Table:
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         fields = {**version.fields, _REMOVED: "boolean", _WRITE: "string"}
-        if not folders:
-            return small_frame(self.spark, [], fields)
-        reader = self.spark.read.schema(ddl(fields)).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+        own = [f"{self.path}/data/{folder}" for folder in folders if _is_own(folder)]
+        parts = [
+            self.spark.read.schema(ddl(fields)).parquet(adopted).withColumn(_WRITE, F.lit(""))
+            for adopted in folders
+            if not _is_own(adopted)
+        ]
+        if own:
+            parts.append(self.spark.read.schema(ddl(fields)).option("basePath", f"{self.path}/data").parquet(*own))
+        return stack(*parts) if parts else small_frame(self.spark, [], fields)
+
+    def _part(self, version: Version, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        # A key has one row per write at most, so this window is always small.
+        newest = F.max(_WRITE).over(Window.partitionBy(*self.keys))
+        chosen = choose(self._scan(version, version.folders)).withColumn("_newest", newest)
+        return self._live(chosen.where(F.col(_WRITE) == F.col("_newest")), version)
 
     def _newest(self, version: Version, folders: Sequence[str]) -> DataFrame:
         """The rows of these folders that no later one among them replaces.
@@ -210,13 +248,22 @@ class Table:
         version = Version(current.number + 1, fields, folders, batches, built_from)
         self._folder.publish_text(f"versions/{version.number:012d}.json", json.dumps(asdict(version)))
 
-    def _settled_writes(self, writes: list[list[str]]) -> int:
-        """How many of the oldest writes each outweigh all later ones, and are not worth rewriting."""
-        sizes = [sum(self._folder.size(f"data/{folder}") for folder in write) for write in writes]
-        settled = 0
-        while settled < len(sizes) // 2 and sizes[settled] > sum(sizes[settled + 1 :]):
-            settled += 1
-        return settled
+    def _fold_small_writes(self, writes: list[list[str]]) -> None:
+        """Fold a long run of small writes, but for its oldest ones where each outweighs all that follow."""
+        if len(writes) <= MAX_WRITES:
+            return
+        own = takewhile(lambda write: _is_own(write[0]), reversed(writes))
+        measured = (sum(self._folder.size(f"data/{folder}") for folder in write) for write in own)
+        sizes = list(takewhile(lambda size: size < LARGE_WRITE_BYTES, measured))
+        if len(sizes) > MAX_WRITES:
+            while len(sizes) > MAX_WRITES // 2 + 1 and sizes[-1] > sum(sizes[:-1]):
+                sizes.pop()
+            self.compact(keep=len(writes) - len(sizes))
+
+
+def _is_own(folder: str) -> bool:
+    """Whether the table wrote a folder itself, and did not adopt it."""
+    return folder.startswith(f"{_WRITE}=")
 
 
 def _fields(schema: StructType) -> dict[str, str]:

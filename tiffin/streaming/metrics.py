@@ -10,7 +10,7 @@ from tiffin.domain import CANCELED, LANDING_ORDER, STEP_KEY, status_is
 from tiffin.functions.times import shifted
 from tiffin.operators.frames import stack
 from tiffin.operators.joins import join_on, matching, not_matching
-from tiffin.operators.latest import latest_per_key
+from tiffin.operators.latest import latest_per_key, newer_than
 from tiffin.plans.gold import HOUR_KEY, hourly_metrics, with_hour
 from tiffin.plans.silver import CHECKED_COLUMNS, faults, is_rejected, valid_events, with_event_time
 from tiffin.sources.scratch import stored
@@ -37,17 +37,21 @@ class HourlyMetrics(LiveView):
         return {self.name: batch_writer(with_hour(valid_events(rows)).drop("customer_id"), self._update)}
 
     def _update(self, events: DataFrame, batch: Batch) -> None:
-        steps = self.side_table("steps", STEP_KEY)
-        held = steps.read_or_empty(like=events)
-        versions = stored(stack(events, matching(held, events.select(*STEP_KEY).distinct(), STEP_KEY)), "versions")
-        counted = latest_per_key(versions, STEP_KEY, LANDING_ORDER)
-        touched = versions.select(*HOUR_KEY).distinct()
-
-        unchanged = not_matching(matching(held, touched, HOUR_KEY), counted, STEP_KEY)
-        hours = join_on(touched, hourly_metrics(stack(unchanged, counted)), HOUR_KEY, "left")
+        # With the hour in its key, the table can be searched by step and by hour without a shuffle.
+        steps = self.side_table("steps", (*HOUR_KEY, *STEP_KEY))
+        arrived = stored(latest_per_key(events, STEP_KEY, LANDING_ORDER), "arrived")
+        held = stored(steps.read_part(lambda rows: matching(rows, arrived, STEP_KEY), like=arrived), "held")
+        added = newer_than(arrived, held, STEP_KEY, LANDING_ORDER)
+        moved_away = not_matching(matching(held, added, STEP_KEY), arrived, steps.keys)
+        changes = stack(added, moved_away.select(*steps.keys))
+        touched = stored(changes.select(*HOUR_KEY).distinct(), "touched")
+
+        in_touched_hours = steps.read_part(lambda rows: matching(rows, touched, HOUR_KEY), like=arrived)
+        counted = stack(not_matching(in_touched_hours, added, STEP_KEY), added)
+        hours = join_on(touched, hourly_metrics(counted), HOUR_KEY, "left")
         # The steps go last: until they are written, a repeated batch still finds the hours they left.
         self.table.upsert(hours, batch, remove_if=F.isnull("order_count"))
-        steps.upsert(counted, batch)
+        steps.upsert(changes, batch, remove_if=F.isnull("event_ts"))
 
 
 class TooLateEvents(AppendOnlyView):

@@ -20,7 +20,7 @@ from tiffin.domain import (
 from tiffin.functions.times import MINUTE, elapsed, shifted
 from tiffin.operators.frames import greatest_instant, stack
 from tiffin.operators.joins import matching
-from tiffin.plans.orders import at_step, lifecycle_events
+from tiffin.plans.orders import lifecycle_events
 from tiffin.plans.silver import CHECKED_COLUMNS, valid_events
 from tiffin.sources.table import Batch
 from tiffin.streaming.runner import batch_writer, cached
@@ -106,9 +106,9 @@ class DeliveryTimes(AppendOnlyView):
 class OverdueOrders(LiveView):
     """One alert for each order of which no ending had landed by its quote plus a grace period.
 
-    It reads Silver events in landing order, with the landing time as its clock. Undecided orders
-    wait in a side table: until their deadline passes or their ending lands, and, where other events
-    overtook it, until their creation arrives.
+    It reads Silver events in landing order, with the landing time as its clock. Created orders are
+    ``watched`` until their deadline passes or their ending lands, so that table holds only the orders
+    under way. Events of other orders are kept as ``strays``, since their creation may still arrive.
     """
 
     name = "overdue_orders"
@@ -118,12 +118,12 @@ class OverdueOrders(LiveView):
         return {self.name: batch_writer(rows, self._update)}
 
     def _update(self, events: DataFrame, batch: Batch) -> None:
-        watched = self.side_table("watched", ("order_id",))
+        watched, strays = self.side_table("watched"), self.side_table("strays")
         past_due = (F.col("due_ts") < F.lit(greatest_instant(events, "_ingested_at"))).eqNullSafe(True)
         heard = _heard_of(events)
-        waiting = watched.read_or_empty(like=heard)
-        affected = stack(heard, waiting.where(past_due), matching(waiting.where(~past_due), heard, ["order_id"]))
-        merged = affected.groupBy("order_id").agg(*(F.min(name).alias(name) for name in heard.columns[1:]))
+        overtaking = matching(strays.read_or_empty(like=heard), events.where(status_is(CREATED)), ["order_id"])
+        known = stack(heard, watched.read_or_empty(like=heard), overtaking)
+        merged = known.groupBy("order_id").agg(*(F.min(name).alias(name) for name in heard.columns[1:]))
 
         def landed_in_time(column: str) -> Column:
             return (F.col(column) <= F.col("due_ts")).eqNullSafe(True)
@@ -136,21 +136,25 @@ class OverdueOrders(LiveView):
         with cached(merged) as orders:
             overdue = orders.where(past_due & ~landed_in_time("ended_at")).withColumn("last_status", last_status)
             self.table.append(overdue.select("order_id", "restaurant_id", "created_ts", "due_ts", "last_status"), batch)
-            watched.upsert(orders, batch, remove_if=past_due | landed_in_time("ended_at"))
+            strays.append(orders.where(F.isnull("due_ts")), batch)
+            watched.overwrite(orders.where(F.isnotnull("due_ts") & ~past_due & ~landed_in_time("ended_at")), batch)
 
 
 def _heard_of(events: DataFrame) -> DataFrame:
-    """Per order, its deadline and when its later steps landed. Two such rows combine by their minimum."""
+    """What each event tells of its order's deadline and later steps. Such rows combine by their minimum."""
 
     def landed(*statuses: str) -> Column:
-        return F.min(F.when(status_is(*statuses), F.col("_ingested_at")))
+        return F.when(status_is(*statuses), F.col("_ingested_at"))
 
     allowed = F.coalesce("eta_minutes", F.lit(ON_TIME_MINUTES)).cast("bigint") + GRACE_MINUTES
-    due = F.greatest("_ingested_at", shifted("event_ts", MINUTE, allowed))
-    return lifecycle_events(events).withColumn("due_ts", due).groupBy("order_id").agg(
-        at_step(CREATED, "restaurant_id").alias("restaurant_id"),
-        at_step(CREATED).alias("created_ts"),
-        at_step(CREATED, "due_ts").alias("due_ts"),
+    at_creation = {
+        "restaurant_id": F.col("restaurant_id"),
+        "created_ts": F.col("event_ts"),
+        "due_ts": F.greatest("_ingested_at", shifted("event_ts", MINUTE, allowed)),
+    }
+    return lifecycle_events(events).select(
+        "order_id",
+        *(F.when(status_is(CREATED), value).alias(name) for name, value in at_creation.items()),
         landed(ACCEPTED).alias("accepted_at"),
         landed(PICKED_UP).alias("picked_up_at"),
         landed(*ENDINGS).alias("ended_at"),

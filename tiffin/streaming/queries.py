@@ -15,7 +15,7 @@ from tiffin.models.queries import TRAINING_CUTOFF
 from tiffin.operators.frames import greatest_instant
 from tiffin.plans.gold import hourly_metrics
 from tiffin.plans.marts import daily_performance
-from tiffin.sources.extracts import BRONZE, MESSAGES, SILVER, read, stream, stream_path
+from tiffin.sources.extracts import BRONZE, MESSAGES, SILVER, lake_with_silver, read, stream, stream_path
 from tiffin.sources.lake import Lake
 from tiffin.sources.replay import Replay
 from tiffin.streaming import drills, progress
@@ -52,8 +52,7 @@ def quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_crash_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of stored Silver and quarantine after a stream that was stopped twice midway."""
-    lake = Lake.scratch(spark)
-    lake.silver.overwrite(read(spark, data_dir, SILVER))
+    lake = lake_with_silver(spark, data_dir)
     drills.crash_drill(lake, read(spark, data_dir, BRONZE))
     return drills.layer_totals(lake)
 
@@ -69,8 +68,7 @@ def messages_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_beside_live_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per refresh that ran beside both streams: the Silver it saw, and whether Gold matches it."""
-    lake = Lake.scratch(spark)
-    lake.silver.overwrite(read(spark, data_dir, SILVER))
+    lake = lake_with_silver(spark, data_dir)
     return drills.live_refresh_drill(lake, read(spark, data_dir, MESSAGES))
 
 

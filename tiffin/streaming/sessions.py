@@ -11,6 +11,7 @@ from tiffin.functions.times import SECOND, elapsed, floor_to, shifted
 from tiffin.functions.values import sum_where
 from tiffin.operators.frames import stack
 from tiffin.operators.joins import matching
+from tiffin.sources.scratch import stored
 from tiffin.sources.table import Batch
 from tiffin.streaming.runner import batch_writer
 from tiffin.streaming.view import LiveView
@@ -44,10 +45,11 @@ class DriverSessions(LiveView):
             F.count_if(status_is(DELIVERED)).alias("deliveries"),
             sum_where(status_is(DELIVERED), "order_value_usd").alias("delivered_value"),
         )
-        pieces = pieces.drop("period")
-        reach = events.agg(shifted(F.min("event_ts"), -SESSION_GAP)).scalar()
-        recent = self.table.read_or_empty(like=pieces).where(F.col("last_event_ts") >= reach)
-        held = matching(recent, pieces, ["driver_id"]).withColumn("stored_start", F.col("session_start"))
+        pieces = stored(pieces.drop("period"), "pieces")
+        # A stored session only ever grows, so a filter on its end keeps its later rows too.
+        in_reach = F.col("last_event_ts") >= pieces.agg(shifted(F.min("session_start"), -SESSION_GAP)).scalar()
+        recent = self.table.read_part(lambda rows: matching(rows.where(in_reach), pieces, ["driver_id"]), like=pieces)
+        held = recent.withColumn("stored_start", F.col("session_start"))
 
         open_for = F.make_interval(secs=elapsed("session_start", shifted("last_event_ts", SESSION_GAP), SECOND))
         sessions = stack(pieces, held).groupBy("driver_id", F.session_window("session_start", open_for)).agg(
