@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_extracts
+from tests.builders import write_extracts
 from tests.support import changed_settings
 from tiffin.operators import joins
 from tiffin.session import build_session
@@ -66,3 +67,8 @@ def medium_data() -> str:
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory) -> str:
     return write_awkward_extracts(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture(scope="session")
+def no_data(tmp_path_factory) -> str:
+    return write_extracts(tmp_path_factory.mktemp("empty"))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.builders import event, landed, write_extracts
 from tests.support import assert_same_rows, run_sql
 from tiffin.analytics import queries as analytics
 from tiffin.analytics import sql as analytics_sql
@@ -107,6 +108,34 @@ def test_on_awkward_data_under_other_settings(spark, awkward_data, query, statem
     assert_same_rows(query(spark, awkward_data), expected)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        streaming.messages_to_marts,
+        jobs.gated_gold_refresh,
+        jobs.gate_keeps_last_good_gold,
+        jobs.fct_eta_features_incremental,
+        quality.silver_quality_gate,
+        quality.mart_column_tests,
+        quality.gold_source_freshness,
+        quality.freshness_history,
+        features.eta_feature_correlations,
+    ],
+)
+def test_on_a_lake_without_rows(spark, no_data, query):
+    assert_same_rows(query(spark, no_data), run_sql(dict(STATED)[query], no_data))
+
+
+@pytest.mark.parametrize(
+    "query", [jobs.gold_metrics_partial_refresh, quality.offset_gap_audit, quality.out_of_order_audit]
+)
+def test_on_the_ends_of_the_calendar_and_the_log(spark, tmp_path, query):
+    times = ["0001-01-01", "1582-10-10T00:00:00Z", "1969-12-31T23:59:59.999999Z", "9999-12-30T23:00:00Z"]
+    bronze = [landed(time, event_ts=time, kafka_offset=offset) for time, offset in zip(times, (2**63 - 1, 0, 1, 5))]
+    data_dir = write_extracts(tmp_path, silver=[event(times[0]), event()], bronze=bronze)
+    assert_same_rows(query(spark, data_dir), run_sql(dict(STATED)[query], data_dir))
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 def test_landed_messages(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -47,6 +47,7 @@ def test_a_day_in_the_life_of_a_lake(spark, lake, run, tmp_path, capsys):
     assert run("gold", "--changed-hours") == 0
     assert run("marts", "--every-event") == 0
     assert run("check-marts") == 1
+    assert run("marts", "--full-refresh") == run("check-marts") == 0
     assert tuples(lake.daily_mart.read(), "total_orders") == [(3,)]
 
     assert run("compact", "--before", "9999-01-01") == 0
@@ -96,6 +97,36 @@ def test_tables_come_in_and_go_out_in_other_formats(spark, lake, run, tmp_path):
     assert_same_rows(exported, exchange.views(lake)["stg_eta_model_features"])
 
 
+def test_silver_is_adopted_in_place_only_if_its_files_fit(spark, lake, run, tmp_path):
+    silver = silver_of(spark, event("o1"), event("o2", when=at(days=1)))
+    silver.withColumnRenamed("kafka_offset", "offset").write.parquet(str(tmp_path / "unfit"))
+    silver.write.parquet(str(tmp_path / "old"))
+    bronze_of(spark, landed("o1", eta_minutes=31)).write.parquet(str(tmp_path / "backlog"))
+
+    with pytest.raises(ValueError, match="lacks these columns: kafka_offset bigint"):
+        run("import-silver", tmp_path / "unfit", "--in-place")
+    assert run("import-silver", tmp_path / "old", "--in-place") == 0
+    assert run("preview-merge", tmp_path / "backlog", "--output", tmp_path / "changes") == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "changes")), "changed_columns") == [("eta_minutes",)]
+    assert_same_rows(lake.silver.read(), silver)
+
+    assert run("merge", tmp_path / "backlog") == run("fold", "silver_orders") == 0
+    assert all(lake.root in path for path in lake.silver.read().inputFiles())
+    assert tuples(lake.silver.read(), "order_id", "eta_minutes") == [("o1", 31), ("o2", 30)]
+
+
+def test_the_past_and_the_features_of_a_lake_can_be_inspected(spark, run, tmp_path):
+    def result(*words):
+        assert run(*words, "--output", tmp_path / words[0]) == 0
+        return spark.read.parquet(str(tmp_path / words[0]))
+
+    assert run("catch-up", "--source", one_order(tmp_path, created=at()), "--at", "2026-03-02T13:00") == 0
+    assert tuples(result("silver-at", "2000-01-01", "2999-01-01"), "status") == [("CREATED",), ("DELIVERED",)]
+    assert result("drift", "--baseline-end", "2026-03-02T12:10").count() == 4
+    assert result("report", "eta_feature_correlations").count() == 15
+    assert set(tuples(result("train", "quote_baseline", "--cutoff", "2026-03-03"), "training_rows")) == {(2,)}
+
+
 def test_streams_keep_their_usual_pace_unless_told_to_drain():
     parse = cli.parser().parse_args
     assert parse(["bronze", "--lake", "x", "--source", "y"]).every == "10 seconds"

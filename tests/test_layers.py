@@ -128,6 +128,14 @@ def test_the_mart_takes_a_late_event_only_with_a_look_back(spark, lake):
     assert marts.feature_mart_drift(lake).isEmpty()
 
 
+def test_a_restart_of_the_mart_undoes_its_drift(spark, lake):
+    gold.build_gold(lake, silver_of(spark, event("withdrawn", when=at(60))))
+    marts.update_feature_mart(lake)
+    gold.build_gold(lake, silver_of(spark, event("late"), event("late", "ACCEPTED", at(5))))
+    marts.restart_feature_mart(lake)
+    assert tuples(lake.feature_mart.read(), "order_id", "event_ts") == [("late", at(5))]
+
+
 def test_a_partial_refresh_rewrites_only_the_touched_days(spark, lake):
     lake.silver.overwrite(silver_of(spark, *(event(f"o{day}", when=at(days=day)) for day in range(3))))
     gold.build_hourly_metrics(lake)

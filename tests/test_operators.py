@@ -3,16 +3,20 @@
 from collections import defaultdict
 from itertools import accumulate
 from random import Random
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.support import changed_settings, in_order, tuples
+from tiffin.operators import joins
 from tiffin.operators.components import with_components
 from tiffin.operators.joins import lookup, matching, not_matching
 from tiffin.operators.latest import last_rows_per_key, latest_per_key, newer_than
 from tiffin.operators.ordered import as_of, median_of_ranked, percentile_of_ranked, ranked, running, trailing
+from tiffin.operators.overlap import side_by_side
+from tiffin.sources.scratch import ScratchFolder, scratch_scope
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -118,7 +122,9 @@ def test_only_strictly_newer_or_unknown_keys_pass(spark):
     assert tuples(newer_than(incoming, held, ["key"], ["time"]), "key") == [("newer",), ("unknown",)]
 
 
-def test_null_matches_null_in_membership_but_not_in_a_lookup(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_null_matches_null_in_membership_but_not_in_a_lookup(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     rows = skewed_rows(100)
     facts = frame(spark, rows, FIELDS)
     attributes = frame(spark, [{"key": "hot", "n": 1}, {"key": None, "n": 2}], {"key": "string", "n": "int"})
@@ -142,3 +148,23 @@ def test_components_of_chains_stars_and_loners(spark, links_per_batch):
     labelled = with_components(spark.range(starts[-1]).toDF("node"), links, links_per_batch)
     found = labelled.groupBy("component").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*"))
     assert tuples(found.drop("component")) == [(start, start + size - 1, size) for start, size in zip(starts, sizes)]
+
+
+def test_steps_side_by_side_all_end_before_an_error_and_share_the_scratch_scope(spark):
+    both_running, made = Barrier(2, timeout=60), []
+
+    def failing():
+        both_running.wait()
+        raise InterruptedError
+
+    def writing():
+        both_running.wait()
+        made.append(ScratchFolder(spark, "beside"))
+        spark.range(3).write.parquet(made[0].path)
+
+    with scratch_scope():
+        with pytest.raises(InterruptedError):
+            side_by_side(spark, failing, writing)
+        assert made[0].exists("_SUCCESS")
+    assert not made[0].exists()
+    assert side_by_side(spark, spark.range(2).count, spark.range(1).count) == [2, 1]

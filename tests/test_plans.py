@@ -10,6 +10,7 @@ from tests.support import changed_settings
 from tiffin.features.supply import drivers_near_orders
 from tiffin.jobs.gold import build_gold
 from tiffin.jobs.marts import staging_views
+from tiffin.operators import joins
 from tiffin.plans.bronze import to_bronze
 from tiffin.plans.gold import eta_features, hourly_metrics
 from tiffin.plans.marts import feature_facts
@@ -38,6 +39,26 @@ def test_deduplication_reduces_before_its_one_shuffle(spark, small_data, plan_of
     plan = plan_of(to_silver(read(spark, small_data, BRONZE)))
     assert plan.count("Exchange") == 1
     assert "partial_max_by" in plan
+    assert plan.count("RLIKE") == 1
+
+
+@pytest.mark.parametrize(("keys", "join"), [(10, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, monkeypatch, plan_of, keys, join):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    attributes = spark.range(keys).selectExpr("id AS key", "id AS value")
+    facts = spark.range(5000).selectExpr("id", "id % 7 AS key")
+    assert join in plan_of(joins.lookup(facts, attributes, ["key"], spread_by=["id"]))
+
+
+def test_a_batch_finds_its_keys_without_shuffling_the_table(spark, lake, plan_of):
+    table = lake.table("keyed", keys=("id",))
+    for _ in range(2):
+        table.upsert(spark.range(100_000))
+    batch = spark.range(3)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        plan = plan_of(table.read_part(lambda rows: joins.matching(rows, batch, ["id"]), like=batch))
+    assert plan.count("FileScan") == 1
+    assert "Exchange hashpartitioning" not in plan[plan.index("BroadcastHashJoin") :]
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -53,6 +53,7 @@ def test_kafka_records_take_the_names_of_archived_messages(spark):
     assert_same_rows(streams.as_messages(from_kafka.withColumn("timestampType", F.lit(0))), archived)
     options = streams.kafka_options("broker:9092", "orders")
     assert (options["startingOffsets"], options["failOnDataLoss"]) == ("earliest", "false")
+    assert int(options["maxRecordsPerPartition"]) > 0
     with pytest.raises(ValueError, match="needs a topic"):
         streams.message_stream(spark, "kafka://broker:9092", None)
     assert offset_lag('{"orders": {"0": 5}}', '{"orders": {"0": 7, "1": 3}}') == 5

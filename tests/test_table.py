@@ -103,6 +103,54 @@ def test_upserts_and_removals_agree_with_a_dictionary_through_compactions(table,
     assert tuples(table.read()) == in_order(expected.items())
 
 
+def test_a_stream_of_small_writes_never_rewrites_a_large_one(table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_WRITES", 2)
+    monkeypatch.setattr(table_module, "LARGE_WRITE_BYTES", 10_000)
+    for value in range(3):
+        table.upsert(rows(*((f"k{n}", value) for n in range(3000))))
+    large = table.version().folders
+    for value in range(3, 8):
+        table.upsert(rows(("k0", value)).coalesce(1))
+        assert table.version().folders[:3] == large and len(table.version().folders) <= 5
+    assert tuples(table.read().groupBy("value").count()) == [(2, 2999), (7, 1)]
+
+
+def test_a_part_holds_the_newest_rows_of_the_chosen_keys(table, rows):
+    def chosen():
+        return tuples(table.read_part(lambda held: held.where("NOT key <=> 'other'"), like=rows()))
+
+    assert chosen() == []
+    table.upsert(rows(("kept", 1), ("changed", 1), ("removed", 1), (None, 1), ("other", 1)))
+    table.upsert(rows(("changed", 2), ("removed", None), (None, 2), ("other", 2)), remove_if=F.isnull("value"))
+    assert chosen() == [(None, 2), ("changed", 2), ("kept", 1)]
+
+
+def test_a_snapshot_is_copied_only_if_rows_may_have_been_replaced(table, rows):
+    table.upsert(rows(("a", 1), ("b", 1)))
+    assert set(table.snapshot(["value"]).inputFiles()) == set(table.read().inputFiles())
+    table.upsert(rows(("a", 2)))
+    snapshot = table.snapshot(["value"])
+    assert tuples(snapshot) == [(1,), (2,)]
+    assert set(snapshot.inputFiles()).isdisjoint(table.read().inputFiles())
+
+
+def test_adopted_files_are_read_in_place_and_never_changed(table, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_WRITES", 1)
+    elsewhere = tmp_path / "elsewhere"
+    rows(("a", 1), ("b", 1), ("c", 1)).write.parquet(str(elsewhere))
+    files = {path: path.read_bytes() for path in elsewhere.iterdir()}
+    table.adopt(str(elsewhere), {"key": "string", "value": "int"})
+    assert not Path(table.path, "data").exists()
+
+    table.upsert(rows(("a", 2)))
+    table.upsert(rows(("b", None)), remove_if=F.isnull("value"))
+    assert tuples(table.read()) == [("a", 2), ("c", 1)]
+    table.compact()
+    assert tuples(table.read()) == [("a", 2), ("c", 1)]
+    assert not any("elsewhere" in path for path in [*table.read().inputFiles(), *table.unused_paths(1)])
+    assert {path: path.read_bytes() for path in elsewhere.iterdir()} == files
+
+
 def test_replacing_partitions_also_empties_them_and_leaves_the_others(lake, rows):
     table = lake.table("by_key", partition_by="key")
     table.overwrite(rows(("a", 1), ("b", 1), ("c", 1)))

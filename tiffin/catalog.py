@@ -5,19 +5,21 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tiffin.analytics import queries as analytics_queries
 from tiffin.analytics import customers, drivers, orders, places, restaurants
+from tiffin.analytics import queries as analytics_queries
+from tiffin.features import monitoring, point_in_time, supply
 from tiffin.features import queries as feature_queries
-from tiffin.features import point_in_time, supply
 from tiffin.functions.times import WEEK
-from tiffin.jobs import queries as job_queries
 from tiffin.jobs import marts
+from tiffin.jobs import queries as job_queries
+from tiffin.models import attribution, backtest, cancellation, delivery_time, demand, linear, search, zones
 from tiffin.models import queries as model_queries
-from tiffin.models import attribution, backtest, cancellation, delivery_time, demand, search, zones
 from tiffin.plans.bronze import to_messages
-from tiffin.quality import queries as quality_queries
+from tiffin.plans.marts import NUMERIC_FACTS
 from tiffin.quality import events, ingestion
+from tiffin.quality import queries as quality_queries
 from tiffin.sources.lake import Lake
 from tiffin.streaming import queries as streaming_queries
 from tiffin.streaming.messages import DistinctMessages, HotKeys
@@ -60,6 +62,9 @@ REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
     "delivery_zones": _on_silver(zones.zoned_orders),
     "delay_attribution": _on_silver(attribution.delay_effects),
     "eta_model_backtest": _on_silver(backtest.quote_correction_errors),
+    "load_features_point_in_time": _on_silver(point_in_time.load_at_event),
+    "on_time_rate_point_in_time": _on_silver(point_in_time.on_time_rate_at_event),
+    "closed_hour_metrics_as_of": _on_silver(point_in_time.closed_hour_at_event),
     "fct_eta_features_point_in_time": _on_silver(point_in_time.facts_at_event),
     "eta_feature_leakage": _on_silver(point_in_time.leakage),
     "nearby_driver_supply": _on_silver(supply.drivers_near_orders),
@@ -76,6 +81,7 @@ REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
     "bronze_column_profile": _on_bronze(ingestion.column_profile),
     "payload_schema_drift": _on_messages(ingestion.payload_fields),
     "log_partition_balance": _on_messages(ingestion.partition_balance),
+    "eta_feature_correlations": lambda lake: monitoring.pairwise_correlations(lake.feature_mart.read(), NUMERIC_FACTS),
     "fct_incremental_drift": marts.feature_mart_drift,
     "stream_progress_report": progress_report,
 }
@@ -92,6 +98,9 @@ TRAINERS: dict[str, Callable[[Lake, datetime], DataFrame | None]] = {
     "cancel_risk": lambda lake, cutoff: cancellation.train_and_score(
         lake.silver.read(), cutoff, lake.model_root(cancellation.CANCEL_RISK_MODEL)
     ),
+    "quote_baseline": lambda lake, cutoff: linear.save_quote_baseline(
+        lake, lake.eta_features.read().where(F.col("event_ts") < cutoff)
+    ),
     "demand": lambda lake, cutoff: demand.week_ahead(lake.silver.read(), cutoff),
 }
 

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin import catalog
 from tiffin.domain import EVENT_ORDER, STEP_KEY
-from tiffin.features import serving
+from tiffin.features import monitoring, serving
+from tiffin.jobs import exchange, recovery
 from tiffin.jobs import gold as gold_jobs
 from tiffin.jobs import marts as mart_jobs
 from tiffin.jobs import refresh as refresh_jobs
-from tiffin.jobs import exchange, recovery
 from tiffin.jobs.merge import merge_bronze
+from tiffin.plans import history
+from tiffin.plans.gold import MODEL_FEATURES
 from tiffin.quality import gate as checks
 from tiffin.quality import rules as rule_checks
 from tiffin.session import build_session
@@ -145,6 +147,7 @@ def gold(spark: SparkSession, args: Namespace) -> None:
 @command(
     LAKE,
     option("--look-back-hours", type=float, default=0, help="also take late events from this long before the mark"),
+    option("--full-refresh", action="store_true", help="rebuild the feature mart, with one row per order"),
     option("--every-event", action="store_true", help="rebuild the feature mart with all events, not one per order"),
 )
 def marts(spark: SparkSession, args: Namespace) -> None:
@@ -152,6 +155,8 @@ def marts(spark: SparkSession, args: Namespace) -> None:
     lake = Lake(spark, args.lake)
     if args.every_event:
         mart_jobs.rebuild_feature_mart(lake)
+    elif args.full_refresh:
+        mart_jobs.restart_feature_mart(lake)
     else:
         mart_jobs.update_feature_mart(lake, timedelta(hours=args.look_back_hours))
     mart_jobs.build_daily_mart(lake)
@@ -197,6 +202,19 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     merge_bronze(lake, backlog, Batch(args.path, 0), EVENT_ORDER if args.newest_event_wins else None)
 
 
+@command(LAKE, option("path", help="a table with Bronze's columns"), FORMAT, *RESULT)
+def preview_merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List what merging a backlog would insert into Silver or change in it, and write nothing."""
+    lake = Lake(spark, args.lake)
+    return history.change_feed(lake.silver.read(), exchange.read_bronze(lake, args.path, args.format))
+
+
+@command(LAKE, option("instants", nargs="+", type=instant, metavar="TIME", help="in UTC unless it has a zone"), *RESULT)
+def silver_at(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Reconstruct from Bronze what Silver held at past instants, to reproduce a report or a model."""
+    return history.silver_at(Lake(spark, args.lake).bronze.read(), args.instants)
+
+
 @command(LAKE, AT)
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace Silver, quarantine and Gold by what Bronze's raw text gives. Stop the Silver stream first."""
@@ -230,6 +248,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     Lake(spark, args.lake).bronze.compact(args.before, args.file_mb * 1024**2)
 
 
+@command(LAKE, option("table", choices=["silver_orders", "quarantine_orders", "fct_eta_features"]))
+def fold(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite all writes of a table as one, so that reading it is a plain scan again. Stop its writer first."""
+    Lake(spark, args.lake).named_tables()[args.table].compact()
+
+
 @command(LAKE, option("--keep-versions", type=int, default=1000, help="per table (default: %(default)s)"))
 def unused(spark: SparkSession, args: Namespace) -> None:
     """Print the paths that a retention job may remove. Nothing is removed."""
@@ -284,6 +308,13 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     return catalog.REPORTS[args.name](Lake(spark, args.lake))
 
 
+@command(LAKE, option("--baseline-end", type=instant, required=True, help="compare with the events before"), *RESULT)
+def drift(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Measure how far each Gold feature's daily distribution has moved from a baseline period."""
+    features = Lake(spark, args.lake).eta_features.read()
+    return monitoring.population_stability(features, ["eta_minutes", *MODEL_FEATURES], args.baseline_end)
+
+
 @command(option("statement"), LAKE, *RESULT)
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL over the lake's layers, staging views and marts."""
@@ -297,10 +328,21 @@ def export(spark: SparkSession, args: Namespace) -> None:
     exchange.export_table(Lake(spark, args.lake), args.table, args.path, args.format)
 
 
-@command(option("path", help="a table with Silver's columns"), LAKE, FORMAT)
+@command(
+    option("path", help="a table with Silver's columns"),
+    LAKE,
+    FORMAT,
+    option("--in-place", action="store_true", help="go on reading its Parquet files where they are, without a copy"),
+)
 def import_silver(spark: SparkSession, args: Namespace) -> None:
     """Start a new lake from a Silver table that another tool keeps."""
-    exchange.import_silver(Lake(spark, args.lake), args.path, args.format)
+    lake = Lake(spark, args.lake)
+    if args.in_place and args.format != "parquet":
+        raise SystemExit("only plain Parquet can be read in place")
+    if args.in_place:
+        exchange.adopt_silver(lake, args.path)
+    else:
+        exchange.import_silver(lake, args.path, args.format)
 
 
 @command(

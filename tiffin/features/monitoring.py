@@ -93,4 +93,5 @@ def feature_gaps(
         )
 
     both = join_on(packed(stored, "stored"), packed(known, "known"), keys, "inner")
-    return both.agg(F.array(*map(summary, features)).alias("summaries")).select(F.inline("summaries"))
+    summaries = both.agg(F.array(*map(summary, features)).alias("summaries"))
+    return summaries.select(F.inline("summaries")).where("row_count > 0")

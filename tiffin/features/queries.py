@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.features import monitoring, point_in_time, serving, supply
 from tiffin.plans.gold import MODEL_FEATURES, eta_features, hourly_metrics
-from tiffin.plans.marts import HOUR_FEATURES, feature_facts
+from tiffin.plans.marts import NUMERIC_FACTS, feature_facts
 from tiffin.sources.extracts import SILVER, read
 from tiffin.sources.lake import Lake
 
@@ -58,4 +58,4 @@ def eta_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two numeric columns of the full feature mart."""
     silver = read(spark, data_dir, SILVER)
     facts = feature_facts(eta_features(silver), hourly_metrics(silver))
-    return monitoring.pairwise_correlations(facts, ["eta_minutes", *MODEL_FEATURES, *HOUR_FEATURES])
+    return monitoring.pairwise_correlations(facts, NUMERIC_FACTS)

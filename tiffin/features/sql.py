@@ -118,7 +118,8 @@ observed AS (
                    'restaurant_recent_cancel_rate', 'restaurant_recent_avg_eta']) AS name,
            unnest([eta_minutes, driver_active_orders, restaurant_open_orders, restaurant_on_time_rate_rolling,
                    restaurant_recent_cancel_rate, restaurant_recent_avg_eta]::DOUBLE[]) AS value
-    FROM (SELECT *, row_number() OVER () AS row_no FROM facts))
+    -- A row of nulls counts for nothing, and names the pairs even if the mart is empty.
+    FROM (SELECT *, row_number() OVER () AS row_no FROM facts UNION ALL BY NAME SELECT 0 AS row_no))
 SELECT a.name AS feature_a, b.name AS feature_b, count(a.value + b.value) AS pair_rows,
        nullif(corr(a.value, b.value), 'NaN'::DOUBLE) AS correlation
 FROM observed a JOIN observed b USING (row_no) WHERE a.place < b.place GROUP BY 1, 2"""

@@ -1,6 +1,7 @@
 """How many drivers were about when an order came in.
 
-Orders and sightings meet through a grid of space and time, so only neighbours are ever compared.
+Orders and sightings meet through a grid of space and time, so only neighbours are ever compared. A
+cell of the grid is a cube around a piece of the earth's surface, during one slot of time.
 """
 
 from datetime import timedelta
@@ -9,14 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.domain import CREATED, DELIVERY_CHAIN, status_is
-from tiffin.functions.geo import earth_centred_km, great_circle_km, usable_position
+from tiffin.functions.geo import arc_km, chord_km, earth_centred_km, usable_position
 from tiffin.functions.times import period_number, shifted
 from tiffin.operators.frames import stack
-from tiffin.operators.joins import join_on
+from tiffin.operators.joins import lookup
+from tiffin.sources.scratch import checkpointed
 
 ORDERS_PER_SHARE = 256
 _AXES = ("x", "y", "z")
-_CELL = ["slot", *(f"cell_{axis}" for axis in _AXES)]
+_CUBE = [f"cube_{axis}" for axis in _AXES]
+_CELL = [*_CUBE, "slot"]
+_SHARE = [*_CELL, "share"]
 
 
 def drivers_near_orders(
@@ -32,51 +36,61 @@ def drivers_near_orders(
     side_km = 3 * radius_km
     created = silver.where(status_is(CREATED))
     orders = _in_cells(created.where(usable_position()), side_km, look_back)
-    cells = orders.groupBy(*_CELL).agg(F.ceil(F.count("*") / ORDERS_PER_SHARE).alias("shares"))
+    cells = checkpointed(orders.groupBy(*_CELL).agg(F.ceil(F.count("*") / ORDERS_PER_SHARE).alias("shares")))
+    sightings = _in_reached_cells(_stays(silver, look_back), cells, side_km, radius_km)
 
-    dealt = join_on(orders, cells, _CELL, "inner").withColumn("share", F.pmod(F.xxhash64("order_id"), "shares"))
-    offered = join_on(_sightings(silver, side_km, radius_km, look_back), cells, _CELL, "inner").withColumn(
-        "share", F.explode(F.expr("sequence(0, shares - 1)"))
-    )
-    km = great_circle_km("lat", "lng", "seen_lat", "seen_lng")
-    recent = (F.col("first_seen") < F.col("event_ts")) & (F.col("last_seen") >= shifted("event_ts", -look_back))
-    # The straight line is never longer than the arc, and rules out most candidates without trigonometry.
-    in_reach = F.expr(" + ".join(f"({axis} - seen_{axis}) * ({axis} - seen_{axis})" for axis in _AXES)) <= radius_km**2
-    same_share = [F.col(name) == F.col(f"seen_{name}") for name in (*_CELL, "share")]
-    candidates = offered.drop("shares").withColumnsRenamed({name: f"seen_{name}" for name in (*_CELL, "share")})
-    near = dealt.join(candidates, [*same_share, recent, in_reach, km <= radius_km], "left")
-
-    counted = near.groupBy(*_CELL, "share", "order_id", "event_ts").agg(
-        F.count_distinct("driver_id").alias("nearby_drivers"), F.min(km).alias("nearest_km")
-    )
+    def with_shares(rows: DataFrame, spread_by: str) -> DataFrame:
+        return lookup(rows, cells.where("shares > 1"), _CELL, [spread_by]).fillna({"shares": 1})
+
+    dealt = with_shares(orders, "order_id").withColumn("share", F.pmod(F.xxhash64("order_id"), "shares"))
+    offered = with_shares(sightings, "stay").withColumn("share", F.explode(F.expr("sequence(0, shares - 1)")))
+    counted = _counted(dealt.drop("shares"), offered.drop("shares"), radius_km, look_back)
     unplaced = created.where(~usable_position().eqNullSafe(True)).select("order_id", "event_ts")
-    return stack(counted.drop(*_CELL, "share"), unplaced)
+    return stack(counted, unplaced)
 
 
 def _in_cells(created: DataFrame, side_km: float, look_back: timedelta) -> DataFrame:
-    """Each order in the one cube and time slot that holds it."""
+    """Each order in the one cell that holds it."""
     placed = created.select("order_id", "event_ts", "lat", "lng").withColumns(earth_centred_km("lat", "lng"))
-    cube = {f"cell_{axis}": F.floor(F.col(axis) / side_km) for axis in _AXES}
+    cube = {name: F.floor(F.col(axis) / side_km) for name, axis in zip(_CUBE, _AXES)}
     return placed.withColumns({"slot": period_number("event_ts", look_back), **cube})
 
 
-def _sightings(silver: DataFrame, side_km: float, radius_km: float, look_back: timedelta) -> DataFrame:
-    """Each sighting in every cube that its radius reaches, in its own time slot and the next.
+def _stays(silver: DataFrame, look_back: timedelta) -> DataFrame:
+    """When each driver was first and last seen at each spot in each slot, with a hash of all that as ``stay``.
 
     A slot is as long as the look-back, so a look-back that overlaps it covers its start or its end.
-    Of a driver's sightings at one spot in one slot, only the first and the last therefore matter.
+    The sightings in between therefore never matter.
     """
     seen = silver.where(status_is(*DELIVERY_CHAIN[1:]) & F.isnotnull("driver_id") & usable_position())
-    stays = seen.groupBy(
-        "driver_id",
-        F.col("lat").alias("seen_lat"),
-        F.col("lng").alias("seen_lng"),
-        period_number("event_ts", look_back).alias("slot"),
-    ).agg(F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen"))
-
-    position = earth_centred_km("seen_lat", "seen_lng")
-    spread = stays.withColumns({f"seen_{axis}": position[axis] for axis in _AXES})
-    for axis in _AXES:
+    stays = seen.groupBy("driver_id", "lat", "lng", period_number("event_ts", look_back).alias("slot")).agg(
+        F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen")
+    )
+    position = {f"seen_{axis}": km for axis, km in earth_centred_km("lat", "lng").items()}
+    return stays.withColumns({"stay": F.xxhash64(*stays.columns), **position}).drop("lat", "lng")
+
+
+def _in_reached_cells(stays: DataFrame, cells: DataFrame, side_km: float, radius_km: float) -> DataFrame:
+    """Each stay in its own slot and the next, in every cube within its radius that ever had an order."""
+    for name, axis in zip(_CUBE, _AXES):
         low, high = (F.floor((F.col(f"seen_{axis}") + reach) / side_km) for reach in (-radius_km, radius_km))
-        spread = spread.withColumn(f"cell_{axis}", F.explode(F.sequence(low, high)))
-    return spread.withColumn("slot", F.explode(F.expr("array(slot, slot + 1)")))
+        stays = stays.withColumn(name, F.explode(F.sequence(low, high)))
+    inhabited = cells.select(*_CUBE, F.lit(True).alias("inhabited")).distinct()
+    reached = lookup(stays, inhabited, _CUBE, spread_by=["stay"]).where("inhabited")
+    return reached.withColumn("slot", F.explode(F.expr("array(slot, slot + 1)")))
+
+
+def _counted(orders: DataFrame, sightings: DataFrame, radius_km: float, look_back: timedelta) -> DataFrame:
+    """Each order with the drivers and the least distance among the near sightings of its share."""
+    renamed = {name: f"seen_{name}" for name in _SHARE}
+    same_share = [F.col(name) == F.col(other) for name, other in renamed.items()]
+    recent = (F.col("first_seen") < F.col("event_ts")) & (F.col("last_seen") >= shifted("event_ts", -look_back))
+    # The straight line grows with the arc, so candidates are compared without trigonometry.
+    squared_chord = F.expr(" + ".join(f"({axis} - seen_{axis}) * ({axis} - seen_{axis})" for axis in _AXES))
+    in_reach = squared_chord <= chord_km(radius_km) ** 2
+    # Spark's estimate does not know how often a sighting is repeated, and could choose a broadcast.
+    candidates = sightings.withColumnsRenamed(renamed).hint("merge")
+    near = orders.join(candidates, [*same_share, recent, in_reach], "left").groupBy(*_SHARE, "order_id", "event_ts")
+    return near.agg(
+        F.count_distinct("driver_id").alias("nearby_drivers"), arc_km(F.sqrt(F.min(squared_chord))).alias("nearest_km")
+    ).drop(*_SHARE)

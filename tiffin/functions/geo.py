@@ -1,9 +1,12 @@
 """Positions on the globe, given as degrees of latitude and longitude."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+_DIAMETER_KM = 2 * EARTH_RADIUS_KM
 
 
 def usable_position(lat: str = "lat", lng: str = "lng") -> Column:
@@ -17,8 +20,18 @@ def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
     north = F.sin(F.radians(F.col(lat_b) - F.col(lat_a)) / 2)
     east = F.sin(F.radians(F.col(lng_b) - F.col(lng_a)) / 2)
     haversine = north**2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east**2
-    # Rounding can push the value just above 1 for opposite points.
-    return F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine))) * (2 * EARTH_RADIUS_KM)
+    return arc_km(F.sqrt(haversine) * _DIAMETER_KM)
+
+
+def chord_km(arc: float) -> float:
+    """The straight line through the earth between two positions that are so far apart on its surface."""
+    return _DIAMETER_KM * math.sin(arc / _DIAMETER_KM)
+
+
+def arc_km(chord: Column) -> Column:
+    """The distance on the surface between two positions that are so far apart in a straight line."""
+    # Rounding can make the line between opposite points just longer than the diameter.
+    return F.nanvl(F.asin(chord / _DIAMETER_KM), F.lit(math.pi / 2)) * _DIAMETER_KM
 
 
 def earth_centred_km(lat: str, lng: str) -> dict[str, Column]:

@@ -61,7 +61,7 @@ def adopt_silver(lake: Lake, path: str) -> None:
     """Start the lake's Silver from Parquet files with its columns, which stay where they are.
 
     Nothing is copied, so this takes no longer for years of orders than for a day. The files must not
-    change or go until Silver has been compacted or rebuilt.
+    change or go until Silver has been folded in full or rebuilt.
     """
     found = dict(lake.spark.read.parquet(path).dtypes)
     unfit = [f"{name} {kind}" for name, kind in SILVER_FIELDS.items() if found.get(name) != kind]

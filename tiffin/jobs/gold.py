@@ -1,13 +1,13 @@
 """Writing the Gold tables, in full or only where Silver has changed."""
 
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime, time
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.times import utc_date
+from tiffin.functions.times import DAY, EPOCH, period_number, shifted, utc_date
 from tiffin.operators.overlap import side_by_side
 from tiffin.plans.gold import HOUR_KEY, SOURCE_COLUMNS, eta_features, hourly_metrics, with_hour
 from tiffin.quality.gate import check_silver, require
@@ -64,12 +64,14 @@ def refresh_changed_hours(lake: Lake, extra_metrics: Mapping[str, Column] | None
 
     changes = silver.changes(silver.version(built_from), now)
     touched = checkpointed(with_hour(changes).select(*HOUR_KEY).distinct())
-    days = [day for (day,) in touched.select(utc_date("window_start")).distinct().collect()]
+    # A sender's clock may name any year, so a day is collected as its number and text, not as a date.
+    day = period_number("window_start", DAY), utc_date("window_start").cast("string")
+    days = dict(touched.select(*day).distinct().collect())
     if days:
         # The plain comparison reaches the Parquet reader, which then skips the older files.
-        recent = silver.read(now).where(F.col("event_ts") >= datetime.combine(min(days), time(), UTC))
-        rows = hourly_metrics(recent.where(utc_date("event_ts").isin(days)), extra_metrics)
-        metrics.replace_partitions(metrics.in_even_files(with_window_date(rows)), days, built_from=now.number)
+        recent = silver.read(now).where(F.col("event_ts") >= shifted(F.lit(EPOCH), DAY, min(days)))
+        rows = hourly_metrics(recent.where(period_number("event_ts", DAY).isin(*days)), extra_metrics)
+        metrics.replace_partitions(metrics.in_even_files(with_window_date(rows)), days.values(), built_from=now.number)
     return touched
 
 

@@ -26,6 +26,11 @@ def rebuild_feature_mart(lake: Lake, extra: Mapping[str, str] | None = None, hal
     lake.feature_mart.overwrite(feature_facts(*staging_views(lake), extra, half_open))
 
 
+def restart_feature_mart(lake: Lake) -> None:
+    """Overwrite the feature mart with the latest event of each order, which undoes all drift."""
+    lake.feature_mart.overwrite(_fresh_order_facts(lake))
+
+
 def update_feature_mart(
     lake: Lake, look_back: timedelta = timedelta(0), extra: Mapping[str, str] | None = None
 ) -> None:
@@ -52,10 +57,9 @@ def feature_mart_drift(lake: Lake, tolerance: float = 1e-9) -> DataFrame:
     """The orders that the incremental mart holds otherwise than a fresh build from Gold would.
 
     An order is ``missing``, stuck on an ``older_event``, or has ``stale_values`` for the right
-    event. When there are many, a full refresh is due.
+    event. When there are many, ``restart_feature_mart`` is due.
     """
-    features, metrics = staging_views(lake)
-    fresh = order_facts(features.where(F.col("event_ts") > EMPTY_MARK), metrics)
+    fresh = _fresh_order_facts(lake)
     held = lake.feature_mart.read().select("order_id", F.struct(*fresh.columns).alias("held"))
 
     agreements = [
@@ -95,3 +99,9 @@ def restated_days(lake: Lake, published: Version) -> DataFrame:
             for version in ("before", "now")
         ),
     )
+
+
+def _fresh_order_facts(lake: Lake) -> DataFrame:
+    """What the first run of ``update_feature_mart`` would write today."""
+    features, metrics = staging_views(lake)
+    return order_facts(features.where(F.col("event_ts") > EMPTY_MARK), metrics)

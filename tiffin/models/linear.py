@@ -8,12 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.frames import small_frame
+from tiffin.plans.gold import MODEL_FEATURES
+from tiffin.sources.lake import Lake
+
+QUOTE_BASELINE = "models/quote_baseline"
 
 # Features count as collinear when their correlation matrix has an eigenvalue below this.
 _COLLINEAR_BELOW = 1e-11
 _FIELDS = {"term": "string", "coefficient": "double", "training_rows": "bigint", "rmse": "double"}
 
 
+def save_quote_baseline(lake: Lake, features: DataFrame) -> DataFrame:
+    """Fit the quote on the three Gold features, replace the saved coefficients, and return them."""
+    model = lake.table(QUOTE_BASELINE)
+    model.overwrite(least_squares(features, "eta_minutes", MODEL_FEATURES))
+    return model.read()
+
+
 def least_squares(rows: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     """The intercept and a coefficient per feature, with the rows used and their root mean squared error.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.functions.times import WEEK
 from tiffin.models import attribution, backtest, cancellation, delivery_time, demand, linear, search, zones
-from tiffin.plans.gold import MODEL_FEATURES, eta_features
+from tiffin.plans.gold import eta_features
 from tiffin.sources.extracts import SILVER, read
 from tiffin.sources.lake import Lake
 
@@ -16,9 +16,7 @@ TRAINING_CUTOFF = datetime(2026, 3, 16, tzinfo=UTC)
 
 def eta_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the quote on the three Gold features by least squares, and save the coefficients."""
-    model = Lake.scratch(spark).table("models/quote_baseline")
-    model.overwrite(linear.least_squares(eta_features(read(spark, data_dir, SILVER)), "eta_minutes", MODEL_FEATURES))
-    return model.read()
+    return linear.save_quote_baseline(Lake.scratch(spark), eta_features(read(spark, data_dir, SILVER)))
 
 
 def eta_model_train_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ HOUR_FEATURES = {
     "restaurant_recent_cancel_rate": "cancel_rate",
     "restaurant_recent_avg_eta": "avg_eta_minutes",
 }
-FACT_COLUMNS = ("order_id", "restaurant_id", "driver_id", "eta_minutes", *MODEL_FEATURES, *HOUR_FEATURES, "event_ts")
+NUMERIC_FACTS = ("eta_minutes", *MODEL_FEATURES, *HOUR_FEATURES)
+FACT_COLUMNS = ("order_id", "restaurant_id", "driver_id", *NUMERIC_FACTS, "event_ts")
 
 
 def staged_features(features: DataFrame) -> DataFrame:

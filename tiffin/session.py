@@ -27,6 +27,10 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than a small batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh or a batch generates more classes than the 100 that Spark keeps, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream runs in a copy of the session; without a class loader of its own, it shares that code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tiffin.sources.scratch import ScratchFolder
 
-ROWS_PER_BATCH = 500_000_000
+# A batch's state has to fit the executors, so its size follows theirs.
+BATCH_ROWS_PER_CORE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,8 @@ class Spans:
         """A large table gets more spans, so that a stateful job can let go of old state as it advances."""
         tick = F.unix_micros(clock)
         size, first, last = rows.agg(F.count("*"), F.zeroifnull(F.min(tick)), F.zeroifnull(F.max(tick))).first()
-        count = max(at_least, math.ceil(size / ROWS_PER_BATCH))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        count = max(at_least, math.ceil(size / (cores * BATCH_ROWS_PER_CORE)))
         return cls(clock, first, (last - first) // count + 1, count)
 
     def number(self) -> Column:
@@ -72,7 +74,8 @@ class Replay:
         self._released += 1
 
     def play(self, drain: Callable[[DataFrame], object]) -> None:
-        """Release the remaining spans, and after each let ``drain`` run a job over the stream."""
+        """Release the remaining spans, let ``drain`` run a job over the stream after each, and drop the copy."""
         while not self.finished:
             self.release()
             drain(self.stream())
+        self._folder.remove()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tiffin.schemas import MESSAGE_FIELDS, ddl
 
 KAFKA_SCHEME = "kafka://"
+MESSAGES_PER_TASK = 100_000
 
 # Kafka's column names, and the names that archived messages carry.
 _MESSAGE_NAMES = {
@@ -30,7 +31,11 @@ def parquet_stream(
 
 
 def kafka_options(servers: str, topic: str | None) -> dict[str, str]:
-    """Read a topic from its start, and carry on where the broker no longer has some offsets."""
+    """Read a topic from its start, and carry on where the broker no longer has some offsets.
+
+    Messages are keyed by restaurant, so one log partition may hold a large share of a batch. Its
+    offsets are then cut into ranges, which several tasks read at once.
+    """
     if not topic:
         raise ValueError("a Kafka source needs a topic")
     return {
@@ -38,6 +43,7 @@ def kafka_options(servers: str, topic: str | None) -> dict[str, str]:
         "subscribe": topic,
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
+        "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
     }
 
 
