@@ -63,6 +63,7 @@ STATED = [
     (quality.payload_schema_drift, quality_sql.PAYLOAD_FIELDS),
     (quality.lifecycle_violations, quality_sql.BROKEN_LIFECYCLES),
     (quality.freshness_history, quality_sql.PAST_FRESHNESS),
+    (quality.gold_hour_settling, quality_sql.HOUR_SETTLING),
     (quality.hourly_volume_anomalies, quality_sql.VOLUME_ANOMALIES),
     (quality.log_partition_balance, quality_sql.PARTITION_BALANCE),
     (quality.driver_position_jumps, quality_sql.POSITION_JUMPS),

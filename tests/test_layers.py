@@ -12,13 +12,14 @@ from tests.support import assert_same_rows, in_order, tuples
 from tiffin.domain import EVENT_ORDER, STEP_KEY
 from tiffin.jobs import gold, marts, recovery
 from tiffin.jobs.merge import merge_bronze, upsert_valid
-from tiffin.jobs.refresh import refresh
+from tiffin.jobs.refresh import refresh, refresh_changes
 from tiffin.plans.bronze import widened
-from tiffin.plans.gold import eta_features, hourly_metrics
+from tiffin.plans.gold import eta_features, eta_features_of, hourly_metrics
 from tiffin.plans.marts import daily_performance, feature_facts
 from tiffin.plans.silver import to_quarantine, to_silver
 from tiffin.quality.gate import QualityError
 from tiffin.schemas import EVENT_FIELDS, SILVER_FIELDS
+from tiffin.sources.extracts import SILVER, read
 from tiffin.sources.lake import Lake
 from tiffin.sources.table import Batch, Table
 
@@ -83,6 +84,13 @@ def test_the_on_time_rate_looks_back_over_49_deliveries(spark):
     assert rate["o50", "DELIVERED"] == 0.0
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("chosen", ["event_ts > '2026-03-20'", "status = 'REFUNDED'", "false"])
+def test_the_features_of_some_events_are_those_of_the_whole_table(spark, awkward_data, chosen):
+    silver = read(spark, awkward_data, SILVER)
+    assert_same_rows(eta_features_of(silver.where(chosen), silver), eta_features(silver).where(chosen))
+
+
 def test_null_ids_carry_no_load(spark):
     silver = silver_of(
         spark, event("a", "ACCEPTED"), event("b", "ACCEPTED", driver_id=None, restaurant_id=None), event("c", "CREATED")
@@ -158,6 +166,26 @@ def test_a_failed_gate_names_its_checks_and_leaves_gold_alone(spark, lake):
     assert [name for name, old in before.items() if lake.named_tables()[name].version() != old] == ["silver_orders"]
 
 
+def test_refreshing_only_the_changes_gives_the_same_metrics_and_marts(spark, lake):
+    rebuilt = Lake.scratch(spark)
+    first = [event("old", "DELIVERED", at(days=-2), eta_minutes=50), event("moved", when=at(days=-1)), event("open")]
+    later = [event("moved", when=at(-30)), event("open", "DELIVERED", at(20)), event("new", when=at(70))]
+    for target, second_run in ((lake, refresh_changes), (rebuilt, refresh)):
+        target.silver.upsert(silver_of(spark, *first))
+        refresh(target, at())
+        target.silver.upsert(silver_of(spark, *later))
+        second_run(target, at(70), look_back=timedelta(hours=1))
+    for name in ("hourly_metrics", "feature_mart", "daily_mart"):
+        assert_same_rows(getattr(lake, name).read(), getattr(rebuilt, name).read())
+    assert lake.eta_features.version().number == 1
+
+    published = lake.hourly_metrics.version(), lake.feature_mart.version()
+    lake.silver.upsert(silver_of(spark, event("dear", when=at(75), order_value_usd=10001.0)))
+    with pytest.raises(QualityError, match="quality_gate failed: between:order_value_usd"):
+        refresh_changes(lake, at(75))
+    assert (lake.hourly_metrics.version(), lake.feature_mart.version()) == published
+
+
 def test_failed_mart_tests_end_the_refresh_after_the_marts_are_written(spark, lake):
     with pytest.raises(QualityError, match=r"mart_tests failed: fct_eta_features.not_null:eta_minutes$"):
         refresh(lake, at(), silver_of(spark, event(eta_minutes=None)))

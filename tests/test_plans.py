@@ -5,16 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at
+from tests.builders import at, bronze_of
 from tests.support import changed_settings
 from tiffin.features.supply import drivers_near_orders
 from tiffin.jobs.gold import build_gold
 from tiffin.jobs.marts import staging_views
 from tiffin.operators import joins
+from tiffin.operators.frames import stack
 from tiffin.plans.bronze import to_bronze
 from tiffin.plans.gold import eta_features, hourly_metrics
 from tiffin.plans.marts import feature_facts
-from tiffin.plans.silver import to_quarantine, to_silver
+from tiffin.plans.repairs import with_cures
+from tiffin.plans.silver import to_quarantine, to_silver, valid_events
+from tiffin.quality.expectations import Unique
 from tiffin.sources.extracts import BRONZE, MESSAGES, SILVER, read
 
 
@@ -94,3 +97,27 @@ def test_one_restaurant_driver_and_address_do_not_meet_in_one_task(spark, job):
     # Using every column keeps the optimizer from dropping a join.
     tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), *map(F.max, rows.columns)).collect()
     assert max(task.rows for task in tasks) <= 0.4 * sum(task.rows for task in tasks)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "job",
+    [Unique(("order_id",)).violating_rows, lambda bronze: with_cures(to_quarantine(bronze), valid_events(bronze))],
+    ids=["failing rows", "repairs"],
+)
+def test_the_rows_of_a_placeholder_order_are_split_in_a_join(spark, plan_of, job):
+    bronze = spark.range(40_000).selectExpr(
+        "if(id % 3 > 0, 'pending', string(id)) AS order_id",
+        "if(id % 2 = 0, string(id), NULL) AS customer_id",
+        "double(id) AS order_value_usd",
+        "'2026-03-02' AS event_ts",
+    )
+    bronze = stack(bronze, bronze_of(spark))
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+    }
+    with changed_settings(spark, small_partitions):
+        rows = job(bronze)
+        rows.collect()
+    assert "skew=true" in plan_of(rows)

@@ -70,6 +70,7 @@ REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
     "nearby_driver_supply": _on_silver(supply.drivers_near_orders),
     "lifecycle_violations": _on_silver(events.broken_lifecycles),
     "freshness_history": _on_silver(events.past_freshness),
+    "gold_hour_settling": _on_silver(events.hour_settling),
     "hourly_volume_anomalies": _on_silver(events.volume_anomalies),
     "driver_position_jumps": _on_silver(events.position_jumps),
     "spelling_variant_audit": _on_silver(events.spelling_variants),

@@ -82,6 +82,7 @@ TOPIC = option("--topic", help="the topic to read; an archive may be read withou
 AT = option("--at", type=instant, help="the time of the check (default: now)")
 FORMAT = option("--format", default="parquet", help="any format that the cluster has (default: %(default)s)")
 NEWEST_EVENT = option("--newest-event-wins", action="store_true", help="never replace an event by an older one")
+LOOK_BACK = option("--look-back-hours", type=float, default=0, help="let the feature mart take events this late")
 RESULT = (
     option("--output", help="write the whole result to this new Parquet folder"),
     option("--show", type=int, default=20, help="rows to print without --output (default: %(default)s)"),
@@ -115,10 +116,16 @@ def silver(spark: SparkSession, args: Namespace) -> None:
     progress.record_progress(stream, lake, progress.SILVER_STREAM)
 
 
-@command(LAKE, AT)
+@command(
+    LAKE,
+    AT,
+    LOOK_BACK,
+    option("--changes-only", action="store_true", help="build only changed days and new events, and no Gold features"),
+)
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Run the gate, both Gold tables, both marts and the mart tests. Meant for every half hour."""
-    refresh_jobs.refresh(Lake(spark, args.lake), args.at)
+    run = refresh_jobs.refresh_changes if args.changes_only else refresh_jobs.refresh
+    run(Lake(spark, args.lake), args.at, look_back=timedelta(hours=args.look_back_hours))
 
 
 @command(LAKE, SOURCE, TOPIC, CHECKPOINTS, AT)
@@ -146,7 +153,7 @@ def gold(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     LAKE,
-    option("--look-back-hours", type=float, default=0, help="also take late events from this long before the mark"),
+    LOOK_BACK,
     option("--full-refresh", action="store_true", help="rebuild the feature mart, with one row per order"),
     option("--every-event", action="store_true", help="rebuild the feature mart with all events, not one per order"),
 )

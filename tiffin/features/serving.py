@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tiffin.domain import DEFAULT_ON_TIME_RATE, OCCUPIES_RESTAURANT, ON_TIME_DEPTH, status_is
 from tiffin.operators.latest import last_rows_per_key, latest_per_key
-from tiffin.plans.gold import delivery_outcomes, hourly_metrics, loads
+from tiffin.plans.gold import DELIVERY_ORDER, delivery_outcomes, hourly_metrics, loads
 from tiffin.plans.orders import lifecycle_events
 from tiffin.sources.lake import Lake
 from tiffin.sources.table import Table
@@ -17,7 +17,7 @@ RESTAURANT_LOOKUP = "serving/restaurant_lookup"
 
 def current_on_time_rates(silver: DataFrame) -> DataFrame:
     """Per restaurant with a delivery, the ``on_time_rate`` of its last ones; null without a quote."""
-    last = last_rows_per_key(delivery_outcomes(silver), ["restaurant_id"], ["event_ts", "order_id"], ON_TIME_DEPTH)
+    last = last_rows_per_key(delivery_outcomes(silver), ["restaurant_id"], DELIVERY_ORDER, ON_TIME_DEPTH)
     return last.groupBy("restaurant_id").agg(F.avg("on_time").alias("on_time_rate"))
 
 

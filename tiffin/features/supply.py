@@ -16,10 +16,12 @@ from tiffin.operators.frames import stack
 from tiffin.operators.joins import lookup
 from tiffin.sources.scratch import checkpointed
 
+# In larger cubes, fewer sightings reach over a border and have to be repeated, but more are compared.
+RADII_PER_SIDE = 6
 ORDERS_PER_SHARE = 256
 _AXES = ("x", "y", "z")
 _CUBE = [f"cube_{axis}" for axis in _AXES]
-_CELL = [*_CUBE, "slot"]
+_CELL = ["slot", *_CUBE]
 _SHARE = [*_CELL, "share"]
 
 
@@ -33,14 +35,15 @@ def drivers_near_orders(
     while the cell spreads over many tasks. An order stays in one share, which lets its matches be
     counted where they are found: no pair is ever shuffled.
     """
-    side_km = 3 * radius_km
+    side_km = RADII_PER_SIDE * radius_km
     created = silver.where(status_is(CREATED))
     orders = _in_cells(created.where(usable_position()), side_km, look_back)
-    cells = checkpointed(orders.groupBy(*_CELL).agg(F.ceil(F.count("*") / ORDERS_PER_SHARE).alias("shares")))
-    sightings = _in_reached_cells(_stays(silver, look_back), cells, side_km, radius_km)
+    cells = orders.groupBy(*_CELL).agg(F.ceil(F.count("*") / ORDERS_PER_SHARE).alias("shares"))
+    crowded = checkpointed(cells.where("shares > 1"))
+    sightings = _in_reached_cells(_stays(silver, look_back), side_km, radius_km)
 
     def with_shares(rows: DataFrame, spread_by: str) -> DataFrame:
-        return lookup(rows, cells.where("shares > 1"), _CELL, [spread_by]).fillna({"shares": 1})
+        return lookup(rows, crowded, _CELL, [spread_by]).fillna({"shares": 1})
 
     dealt = with_shares(orders, "order_id").withColumn("share", F.pmod(F.xxhash64("order_id"), "shares"))
     offered = with_shares(sightings, "stay").withColumn("share", F.explode(F.expr("sequence(0, shares - 1)")))
@@ -70,14 +73,12 @@ def _stays(silver: DataFrame, look_back: timedelta) -> DataFrame:
     return stays.withColumns({"stay": F.xxhash64(*stays.columns), **position}).drop("lat", "lng")
 
 
-def _in_reached_cells(stays: DataFrame, cells: DataFrame, side_km: float, radius_km: float) -> DataFrame:
-    """Each stay in its own slot and the next, in every cube within its radius that ever had an order."""
+def _in_reached_cells(stays: DataFrame, side_km: float, radius_km: float) -> DataFrame:
+    """Each stay in its own slot and the next, in every cube that its radius reaches."""
     for name, axis in zip(_CUBE, _AXES):
         low, high = (F.floor((F.col(f"seen_{axis}") + reach) / side_km) for reach in (-radius_km, radius_km))
         stays = stays.withColumn(name, F.explode(F.sequence(low, high)))
-    inhabited = cells.select(*_CUBE, F.lit(True).alias("inhabited")).distinct()
-    reached = lookup(stays, inhabited, _CUBE, spread_by=["stay"]).where("inhabited")
-    return reached.withColumn("slot", F.explode(F.expr("array(slot, slot + 1)")))
+    return stays.withColumn("slot", F.explode(F.expr("array(slot, slot + 1)")))
 
 
 def _counted(orders: DataFrame, sightings: DataFrame, radius_km: float, look_back: timedelta) -> DataFrame:

@@ -14,6 +14,7 @@ from tiffin.quality.gate import check_silver, require
 from tiffin.schemas import SILVER_FIELDS
 from tiffin.sources.lake import Lake
 from tiffin.sources.scratch import checkpointed
+from tiffin.sources.table import Version
 
 GATE_STEP = "quality_gate"
 
@@ -50,15 +51,18 @@ def build_hourly_metrics(lake: Lake, silver: DataFrame | None = None) -> None:
     _write_metrics(lake, *_pinned(lake, silver))
 
 
-def refresh_changed_hours(lake: Lake, extra_metrics: Mapping[str, Column] | None = None) -> DataFrame:
+def refresh_changed_hours(
+    lake: Lake, extra_metrics: Mapping[str, Column] | None = None, up_to: Version | None = None
+) -> DataFrame:
     """Rewrite only the days of the hourly metrics that Silver's changes since their last build touch.
 
     Returns the touched restaurant hours: those that gained a row, and those that held a row that
     was replaced. The metrics note which version of Silver they reflect, so a run that stopped is
-    made good by the next, and a repeated run finds nothing to do.
+    made good by the next, and a repeated run finds nothing to do. ``up_to`` is the version of Silver
+    to catch up with, by default the newest.
     """
     silver, metrics = lake.silver, lake.hourly_metrics
-    built_from, now = metrics.version().built_from, silver.version()
+    built_from, now = metrics.version().built_from, up_to or silver.version()
     if built_from is None:
         raise ValueError("the hourly metrics were not built from this lake's Silver; build them in full first")
 

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.frames import greatest_instant
 from tiffin.operators.joins import join_on
-from tiffin.plans.marts import daily_performance, feature_facts, order_facts, staged_features, staged_metrics
+from tiffin.plans.marts import (
+    daily_performance,
+    feature_facts,
+    order_facts,
+    recent_order_facts,
+    staged_features,
+    staged_metrics,
+)
 from tiffin.sources.lake import Lake
 from tiffin.sources.table import Version
 
@@ -40,12 +47,18 @@ def update_feature_mart(
     ``look_back`` reaches it. ``extra`` maps further mart columns to hourly metrics; the stored mart
     gains them without being rewritten.
     """
-    mart = lake.feature_mart
-    newest = greatest_instant(mart.read(), "event_ts") if mart.exists() else None
-    mark = EMPTY_MARK if newest is None else newest - look_back
+    mark = _high_water_mark(lake, look_back)
     features, metrics = staging_views(lake)
     recent_hours = metrics.where(F.col("window_date") >= mark.date())
-    mart.upsert(order_facts(features.where(F.col("event_ts") > mark), recent_hours, extra))
+    lake.feature_mart.upsert(order_facts(features.where(F.col("event_ts") > mark), recent_hours, extra))
+
+
+def advance_feature_mart(lake: Lake, silver: DataFrame, look_back: timedelta = timedelta(0)) -> None:
+    """Upsert what ``update_feature_mart`` would after a full build of Gold, but straight from Silver.
+
+    Features are built only for the events that the mart takes, and Gold is neither read nor written.
+    """
+    lake.feature_mart.upsert(recent_order_facts(silver, _high_water_mark(lake, look_back)))
 
 
 def build_daily_mart(lake: Lake) -> None:
@@ -101,6 +114,12 @@ def restated_days(lake: Lake, published: Version) -> DataFrame:
     )
 
 
+def _high_water_mark(lake: Lake, look_back: timedelta) -> datetime:
+    mart = lake.feature_mart
+    newest = greatest_instant(mart.read(), "event_ts") if mart.exists() else None
+    return EMPTY_MARK if newest is None else newest - look_back
+
+
 def _fresh_order_facts(lake: Lake) -> DataFrame:
     """What the first run of ``update_feature_mart`` would write today."""
     features, metrics = staging_views(lake)

@@ -79,17 +79,24 @@ def fct_eta_features_half_open(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_eta_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature mart after two runs, the second taking only events beyond the first's newest."""
-    return _lake_after_two_mart_runs(spark, data_dir).feature_mart.read()
+    lake = _lake_after_first_mart_run(spark, data_dir)
+    marts.advance_feature_mart(lake, lake.silver.read())
+    return lake.feature_mart.read()
 
 
 def fct_incremental_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature mart after two runs, the second looking back two days for late events."""
-    return _lake_after_two_mart_runs(spark, data_dir, MART_LOOK_BACK).feature_mart.read()
+    lake = _lake_after_first_mart_run(spark, data_dir)
+    marts.advance_feature_mart(lake, lake.silver.read(), MART_LOOK_BACK)
+    return lake.feature_mart.read()
 
 
 def fct_incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that two incremental runs have lost or left out of date."""
-    return marts.feature_mart_drift(_lake_after_two_mart_runs(spark, data_dir))
+    lake = _lake_after_first_mart_run(spark, data_dir)
+    gold.build_gold(lake)
+    marts.update_feature_mart(lake)
+    return marts.feature_mart_drift(lake)
 
 
 def fct_append_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,10 +246,3 @@ def _lake_after_first_mart_run(spark: SparkSession, data_dir: str) -> Lake:
     gold.build_gold(lake, lake.silver.read().where(F.col("_ingested_at") < FIRST_MART_RUN))
     marts.update_feature_mart(lake)
     return lake
-
-
-def _lake_after_two_mart_runs(spark: SparkSession, data_dir: str, look_back: timedelta = timedelta(0)) -> Lake:
-    lake = _lake_after_first_mart_run(spark, data_dir)
-    gold.build_gold(lake)
-    marts.update_feature_mart(lake, look_back)
-    return lake

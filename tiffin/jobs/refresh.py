@@ -1,31 +1,52 @@
 """The scheduled refresh as one job: quality gate, Gold, marts and mart tests."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.jobs.gold import GATE_STEP, build_gated_gold
-from tiffin.jobs.marts import build_daily_mart, update_feature_mart
+from tiffin.jobs.gold import GATE_STEP, build_gated_gold, gated_columns, refresh_changed_hours
+from tiffin.jobs.marts import advance_feature_mart, build_daily_mart, update_feature_mart
 from tiffin.operators.frames import small_frame, stack
 from tiffin.operators.overlap import side_by_side
-from tiffin.quality.gate import QualityError, check_marts, named_by_table, require
+from tiffin.quality.gate import QualityError, check_marts, check_silver, named_by_table, require
 from tiffin.sources.lake import Lake
 
 TEST_STEP = "mart_tests"
 _STEP_FIELDS = {"step_no": "int", "step_name": "string", "outcome": "string", "amount": "bigint"}
 
 
-def refresh(lake: Lake, at: datetime | str | None = None, silver: DataFrame | None = None) -> None:
+def refresh(
+    lake: Lake, at: datetime | str | None = None, silver: DataFrame | None = None, look_back: timedelta = timedelta(0)
+) -> None:
     """Refresh everything behind Silver, or raise a ``QualityError`` that names the step and checks.
 
-    ``at`` is the check time of the gate, and ``silver`` may stand in for the lake's own. Each table
-    changes in one step and only by what Silver holds, so a stopped run is simply started again.
+    ``at`` is the check time of the gate, ``silver`` may stand in for the lake's own, and ``look_back``
+    lets the feature mart take late events. Each table changes in one step and only by what Silver
+    holds, so a stopped run is simply started again.
     """
     build_gated_gold(lake, at, silver)
-    side_by_side(lake.spark, partial(update_feature_mart, lake), partial(build_daily_mart, lake))
+    _write_and_test_marts(lake, partial(update_feature_mart, lake, look_back))
+
+
+def refresh_changes(lake: Lake, at: datetime | str | None = None, look_back: timedelta = timedelta(0)) -> None:
+    """``refresh`` for a lake that is too large to rebuild every half hour, after one full refresh.
+
+    The hourly metrics and both marts come out the same, but only changed days and new events are
+    built. Gold's feature table, in which every row depends on all others, waits for the next full run.
+    """
+    version = lake.silver.version()
+    silver = lake.silver.snapshot(gated_columns(at), version)
+    require(GATE_STEP, check_silver(silver, at))
+    refresh_changed_hours(lake, up_to=version)
+    _write_and_test_marts(lake, partial(advance_feature_mart, lake, silver, look_back))
+
+
+def _write_and_test_marts(lake: Lake, write_feature_mart: Callable[[], None]) -> None:
+    side_by_side(lake.spark, write_feature_mart, partial(build_daily_mart, lake))
     require(TEST_STEP, named_by_table(check_marts(lake)))
 
 

@@ -1,6 +1,6 @@
 """Gold: hourly restaurant metrics for dashboards, and a row of model features for every event."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +17,26 @@ from tiffin.domain import (
     status_is,
 )
 from tiffin.functions.times import HOUR, floor_to, shifted
+from tiffin.operators.frames import stack
 from tiffin.operators.joins import lookup
+from tiffin.operators.latest import last_rows_per_key
 from tiffin.operators.ordered import trailing
-from tiffin.sources.scratch import checkpointed
+from tiffin.operators.overlap import side_by_side
+from tiffin.sources.scratch import checkpointed, stored
 
-# The columns of Silver that Gold is built from.
-SOURCE_COLUMNS = (*STEP_KEY, "restaurant_id", "driver_id", "order_value_usd", "eta_minutes", "event_ts")
+# The columns of Silver that a feature row copies, and all that Gold is built from.
+DESCRIBED_COLUMNS = ("order_id", "restaurant_id", "driver_id", "eta_minutes", "event_ts")
+SOURCE_COLUMNS = (*DESCRIBED_COLUMNS, "status", "order_value_usd")
 
 HOUR_KEY = ("restaurant_id", "window_start")
+DELIVERY_ORDER = ("event_ts", "order_id")
 MODEL_FEATURES = ("driver_active_orders", "restaurant_open_orders", "restaurant_on_time_rate_rolling")
 
 # What each feature is for a driver or restaurant of which nothing is known.
 FEATURE_DEFAULTS = dict(zip(MODEL_FEATURES, (0, 0, DEFAULT_ON_TIME_RATE)))
 
+_RATE_KEY = ["order_id", "restaurant_id"]
+
 
 def with_hour(events: DataFrame) -> DataFrame:
     """Add ``window_start``, the start of the UTC hour that holds the event."""
@@ -87,17 +94,11 @@ def delivery_outcomes(silver: DataFrame) -> DataFrame:
     return delivered.select("restaurant_id", "event_ts", "order_id", quoted_on_time().alias("on_time"))
 
 
-def on_time_history(silver: DataFrame) -> DataFrame:
-    """Per delivered order, the on-time rate of its restaurant's preceding deliveries."""
-    rates = trailing(
-        delivery_outcomes(silver),
-        ["restaurant_id"],
-        ["event_ts", "order_id"],
-        {"restaurant_on_time_rate_rolling": F.avg("on_time")},
-        ON_TIME_DEPTH,
-        include_current=False,
-    )
-    return rates.select("order_id", "restaurant_id", "restaurant_on_time_rate_rolling")
+def on_time_history(deliveries: DataFrame) -> DataFrame:
+    """Per order of the ``delivery_outcomes``, the on-time rate of its restaurant's preceding deliveries."""
+    rate = {"restaurant_on_time_rate_rolling": F.avg("on_time")}
+    rates = trailing(deliveries, ["restaurant_id"], DELIVERY_ORDER, rate, ON_TIME_DEPTH, include_current=False)
+    return rates.select(*_RATE_KEY, *rate)
 
 
 def eta_features(silver: DataFrame) -> DataFrame:
@@ -107,10 +108,29 @@ def eta_features(silver: DataFrame) -> DataFrame:
     delivery; ``tiffin.features.point_in_time`` has the versions that look only backwards. The
     event's ``status`` comes last, for the mart to choose between events with equal times.
     """
-    described = ["order_id", "restaurant_id", "driver_id", "eta_minutes", "event_ts"]
-    driver_load, restaurant_backlog = loads(silver)
-    events = silver.select(*described, "status")
-    events = events.join(on_time_history(silver), ["order_id", "restaurant_id"], "left")
+    return _with_features(silver, silver, lambda: on_time_history(delivery_outcomes(silver)))
+
+
+def eta_features_of(events: DataFrame, silver: DataFrame) -> DataFrame:
+    """The ``eta_features`` of some of Silver's events. If they are few, Silver is scanned but not shuffled."""
+    events = stored(events.select(*DESCRIBED_COLUMNS, "status"), "events")
+    return _with_features(events, silver, lambda: on_time_history(_bearing_on(events, delivery_outcomes(silver))))
+
+
+def _bearing_on(events: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each restaurant's deliveries from the first that the events need, with enough earlier ones for its rate."""
+    needed = deliveries.join(events, _RATE_KEY, "left_semi")
+    firsts = checkpointed(needed.groupBy("restaurant_id").agg(F.min("event_ts").alias("first_needed")))
+    dated = lookup(deliveries, firsts, ["restaurant_id"], spread_by=["order_id"])
+    earlier = F.col("event_ts") < F.col("first_needed")
+    lead_in = last_rows_per_key(dated.where(earlier), ["restaurant_id"], DELIVERY_ORDER, ON_TIME_DEPTH)
+    return stack(lead_in, dated.where(~earlier)).drop("first_needed")
+
+
+def _with_features(events: DataFrame, silver: DataFrame, find_rates: Callable[[], DataFrame]) -> DataFrame:
+    """Rates and loads each take passes of their own over Silver, which run at the same time."""
+    rates, (driver_load, restaurant_backlog) = side_by_side(silver.sparkSession, find_rates, lambda: loads(silver))
+    events = events.select(*DESCRIBED_COLUMNS, "status").join(rates, _RATE_KEY, "left")
     events = lookup(events, driver_load, ["driver_id"], spread_by=STEP_KEY)
     events = lookup(events, restaurant_backlog, ["restaurant_id"], spread_by=STEP_KEY)
-    return events.fillna(FEATURE_DEFAULTS).select(*described, *MODEL_FEATURES, "status")
+    return events.fillna(FEATURE_DEFAULTS).select(*DESCRIBED_COLUMNS, *MODEL_FEATURES, "status")

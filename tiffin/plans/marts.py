@@ -1,14 +1,15 @@
 """The marts that consumers read, and the staging views through which they see Gold."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.times import DAY, floor_to
+from tiffin.functions.times import DAY, HOUR, floor_to
 from tiffin.functions.values import round_stable
 from tiffin.operators.latest import latest_per_key
-from tiffin.plans.gold import MODEL_FEATURES, with_hour
+from tiffin.plans.gold import DESCRIBED_COLUMNS, MODEL_FEATURES, eta_features_of, hourly_metrics, with_hour
 
 # Mart columns that come from the hourly metrics, and the metric behind each.
 HOUR_FEATURES = {
@@ -36,13 +37,24 @@ def feature_facts(
     return with_hour_features(features, metrics, extra, half_open).select(*FACT_COLUMNS, *(extra or {}))
 
 
+def latest_events(events: DataFrame) -> DataFrame:
+    """The latest event of each order. Events with equal times are told apart by status."""
+    return latest_per_key(events, ["order_id"], ["event_ts", "status"])
+
+
 def order_facts(features: DataFrame, metrics: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
     """One of the ``feature_facts`` per order: its latest event, paired with that event's own hour.
 
-    Events with equal times are told apart by status. Reducing before the join spares it most rows.
+    Reducing before the join spares it most rows.
     """
-    latest = latest_per_key(features, ["order_id"], ["event_ts", "status"])
-    return feature_facts(latest, metrics, extra, half_open=True)
+    return feature_facts(latest_events(features), metrics, extra, half_open=True)
+
+
+def recent_order_facts(silver: DataFrame, after: datetime) -> DataFrame:
+    """The ``order_facts`` of the events after an instant, without building Gold for the events before."""
+    events = latest_events(silver.where(F.col("event_ts") > after).select(*DESCRIBED_COLUMNS, "status"))
+    hours = hourly_metrics(silver.where(F.col("event_ts") >= floor_to(F.lit(after), HOUR)))
+    return feature_facts(staged_features(eta_features_of(events, silver)), staged_metrics(hours), half_open=True)
 
 
 def with_hour_features(

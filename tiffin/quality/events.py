@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tiffin.domain import CANCELED, CREATED, DELIVERED, DELIVERY_CHAIN, LIFECYCLE, STEP_KEY, status_is
 from tiffin.functions.geo import great_circle_km, usable_position
-from tiffin.functions.times import DAY, HOUR, ceil_to, elapsed, floor_to, micros, shifted
+from tiffin.functions.times import DAY, HOUR, ceil_to, elapsed, floor_to, micros, shifted, utc_date
 from tiffin.functions.values import names_that_hold, sum_where
 from tiffin.operators.joins import join_on
 from tiffin.operators.ordered import trailing
@@ -78,6 +78,27 @@ def past_freshness(
     )
 
 
+def hour_settling(silver: DataFrame, waits_hours: Sequence[int] = (0, 1, 6, 24, 48, 96)) -> DataFrame:
+    """Per day and wait after the end of a restaurant hour, how much of those hours was still to land.
+
+    Late events keep changing an hour that Gold has already published. This shows how long a figure
+    should count as provisional, and what look-back the incremental mart needs.
+    """
+    lateness = elapsed("window_start", "_ingested_at", HOUR) - 1
+    hours = with_hour(silver).groupBy(*HOUR_KEY).agg(
+        F.count("*").alias("events"), F.array(*(F.count_if(lateness > wait) for wait in waits_hours)).alias("pending")
+    )
+    waited = hours.select("window_start", "events", F.posexplode("pending").alias("place", "pending"))
+    wait = F.lit(list(waits_hours))[F.col("place")]
+    return waited.groupBy(utc_date("window_start").alias("event_date"), wait.alias("wait_hours")).agg(
+        F.count("*").alias("restaurant_hours"),
+        F.count_if(F.col("pending") > 0).alias("unsettled_hours"),
+        F.sum("events").alias("events"),
+        F.sum("pending").alias("pending_events"),
+        (F.sum("pending") / F.sum("events")).alias("pending_share"),
+    )
+
+
 def volume_anomalies(silver: DataFrame, history_days: int = 7, threshold: float = 3.0) -> DataFrame:
     """Score each restaurant hour's new orders against the same hour of the days before.
 

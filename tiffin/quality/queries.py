@@ -106,6 +106,11 @@ def freshness_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.past_freshness(read(spark, data_dir, SILVER))
 
 
+def gold_hour_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's restaurant hours was still to land, from their end until four days later."""
+    return events.hour_settling(read(spark, data_dir, SILVER))
+
+
 def hourly_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurant hours scored against the same hour of the week before, silent hours included."""
     return events.volume_anomalies(read(spark, data_dir, SILVER))

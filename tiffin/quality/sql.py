@@ -195,3 +195,14 @@ SELECT column_name, spelling, row_count, first(spelling) OVER commonest AS usual
        first(row_count) OVER commonest AS usual_rows
 FROM counted WINDOW commonest AS (PARTITION BY column_name, plain ORDER BY row_count DESC, spelling DESC)
 QUALIFY spelling <> usual_spelling"""
+
+HOUR_SETTLING = """
+WITH waited AS (
+    SELECT restaurant_id, date_trunc('hour', event_ts) AS hour, _ingested_at,
+           unnest([0, 1, 6, 24, 48, 96]) AS wait_hours
+    FROM silver_orders),
+judged AS (SELECT *, _ingested_at > hour + to_hours(1 + wait_hours) AS pending FROM waited)
+SELECT hour::DATE AS event_date, wait_hours, count(DISTINCT (restaurant_id, hour)) AS restaurant_hours,
+       count(DISTINCT (restaurant_id, hour)) FILTER (pending) AS unsettled_hours, count(*) AS events,
+       count(*) FILTER (pending) AS pending_events, pending_events / count(*) AS pending_share
+FROM judged GROUP BY 1, 2"""

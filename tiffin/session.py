@@ -13,6 +13,8 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Spark's default timestamp encoding has no statistics, so time filters could skip no file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Raw message texts shrink far more than under the default codec, at about the same speed.
+    "spark.sql.parquet.compression.codec": "zstd",
     # Keep stream state on disk, and upload only what a batch changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -209,13 +209,16 @@ class Table:
 
         The oldest write is the large one and replaces nothing. It is only checked against the keys
         of the others, so it is not shuffled while those are small enough for Spark to broadcast.
+        The newest write is not checked at all.
         """
-        rows = self._scan(version, folders)
-        later = [folder for write in _by_write(folders)[1:] for folder in write]
-        if not (self.keys and later):
-            return rows
+        writes = _by_write(folders)
+        if not self.keys or len(writes) < 2:
+            return self._scan(version, folders)
+        earlier, later = folders[: -len(writes[-1])], folders[len(writes[0]) :]
         replacing = self._scan(version, later).select(*self.keys, F.col(_WRITE).alias("_later"))
-        return join_on(rows, replacing, self.keys, "left_anti", also=F.col("_later") > F.col(_WRITE))
+        replaced = F.col("_later") > F.col(_WRITE)
+        standing = join_on(self._scan(version, earlier), replacing, self.keys, "left_anti", also=replaced)
+        return stack(standing, self._scan(version, writes[-1]))
 
     def _live(self, rows: DataFrame, version: Version) -> DataFrame:
         return (rows.where(F.isnull(_REMOVED)) if self.keys else rows).select(*version.fields)

@@ -10,7 +10,7 @@ from tiffin.domain import CANCELED, LANDING_ORDER, STEP_KEY, status_is
 from tiffin.functions.times import shifted
 from tiffin.operators.frames import stack
 from tiffin.operators.joins import join_on, matching, not_matching
-from tiffin.operators.latest import latest_per_key, newer_than
+from tiffin.operators.latest import latest_per_key
 from tiffin.plans.gold import HOUR_KEY, hourly_metrics, with_hour
 from tiffin.plans.silver import CHECKED_COLUMNS, faults, is_rejected, valid_events, with_event_time
 from tiffin.sources.scratch import stored
@@ -40,11 +40,15 @@ class HourlyMetrics(LiveView):
         # With the hour in its key, the table can be searched by step and by hour without a shuffle.
         steps = self.side_table("steps", (*HOUR_KEY, *STEP_KEY))
         arrived = stored(latest_per_key(events, STEP_KEY, LANDING_ORDER), "arrived")
-        held = stored(steps.read_part(lambda rows: matching(rows, arrived, STEP_KEY), like=arrived), "held")
-        added = newer_than(arrived, held, STEP_KEY, LANDING_ORDER)
-        moved_away = not_matching(matching(held, added, STEP_KEY), arrived, steps.keys)
-        changes = stack(added, moved_away.select(*steps.keys))
-        touched = stored(changes.select(*HOUR_KEY).distinct(), "touched")
+        held = steps.read_part(lambda rows: matching(rows, arrived, STEP_KEY), like=arrived).select(
+            *STEP_KEY, F.struct(*LANDING_ORDER).alias("old_version"), F.struct(*HOUR_KEY).alias("old_hour")
+        )
+        is_newer = F.isnull("old_version") | (F.col("old_version") < F.struct(*LANDING_ORDER))
+        newer = stored(join_on(arrived, held, STEP_KEY, "left").where(is_newer).drop("old_version"), "newer")
+        added = newer.drop("old_hour")
+        moved_away = newer.where(F.col("old_hour") != F.struct(*HOUR_KEY)).select("old_hour.*", *STEP_KEY)
+        changes = stack(added, moved_away)
+        touched = changes.select(*HOUR_KEY).distinct()
 
         in_touched_hours = steps.read_part(lambda rows: matching(rows, touched, HOUR_KEY), like=arrived)
         counted = stack(not_matching(in_touched_hours, added, STEP_KEY), added)

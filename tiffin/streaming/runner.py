@@ -48,6 +48,8 @@ def batch_writer(rows: DataFrame, write: Callable[[DataFrame, Batch], None]) ->
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch in the cache while several writes use it."""
+    # Compressing rows that are read back at once doubles the cost. The session is the stream's own copy.
+    rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
     rows.persist()
     try:
         yield rows
