@@ -9,7 +9,7 @@ from tiffin.operators.components import with_components
 from tiffin.operators.joins import join_on
 from tiffin.operators.ordered import running
 from tiffin.plans.orders import by_order
-from tiffin.sources.scratch import checkpointed
+from tiffin.sources.scratch import stored
 
 
 def daily_utilization(silver: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def markets(silver: DataFrame) -> DataFrame:
     A market is named after its least member, written as ``member_type:member_id``.
     """
     pairs = silver.select("restaurant_id", "driver_id").distinct()
-    links = checkpointed(pairs.selectExpr("'restaurant:' || restaurant_id AS a", "'driver:' || driver_id AS b"))
+    links = stored(pairs.selectExpr("'restaurant:' || restaurant_id AS a", "'driver:' || driver_id AS b"), "links")
     nodes = links.select(F.explode(F.array_compact(F.array("a", "b"))).alias("node")).distinct()
     parts = F.split("node", ":", limit=2)
     members = with_components(nodes, links).withColumns({"member_type": parts[0], "member_id": parts[1]})

@@ -10,7 +10,7 @@ from tiffin.operators.components import with_components
 from tiffin.operators.joins import join_on
 from tiffin.operators.ordered import percentile_of_ranked, ranked
 from tiffin.plans.orders import by_order
-from tiffin.sources.scratch import checkpointed
+from tiffin.sources.scratch import stored
 
 CELLS_PER_DEGREE = 100
 # Half of a cell's eight neighbours; the links to the others come from their side.
@@ -53,7 +53,7 @@ def hotspots(silver: DataFrame, min_orders: int = 3) -> DataFrame:
         F.floor(F.col("lat") * CELLS_PER_DEGREE).cast("int").alias("cell_y"),
         F.floor(F.col("lng") * CELLS_PER_DEGREE).cast("int").alias("cell_x"),
     ).agg(F.count("*").alias("cell_orders"))
-    busy = checkpointed(counted.where(F.col("cell_orders") >= min_orders).withColumn("node", cell()))
+    busy = stored(counted.where(F.col("cell_orders") >= min_orders).withColumn("node", cell()), "busy")
 
     beside = F.explode(F.array(*(cell(*step) for step in _FORWARD_NEIGHBOURS)))
     neighbours = busy.select(F.col("node").alias("a"), beside.alias("b"))

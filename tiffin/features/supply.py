@@ -14,7 +14,7 @@ from tiffin.functions.geo import arc_km, chord_km, earth_centred_km, usable_posi
 from tiffin.functions.times import period_number, shifted
 from tiffin.operators.frames import stack
 from tiffin.operators.joins import lookup
-from tiffin.sources.scratch import checkpointed
+from tiffin.sources.scratch import stored
 
 # In larger cubes, fewer sightings reach over a border and have to be repeated, but more are compared.
 RADII_PER_SIDE = 6
@@ -39,7 +39,7 @@ def drivers_near_orders(
     created = silver.where(status_is(CREATED))
     orders = _in_cells(created.where(usable_position()), side_km, look_back)
     cells = orders.groupBy(*_CELL).agg(F.ceil(F.count("*") / ORDERS_PER_SHARE).alias("shares"))
-    crowded = checkpointed(cells.where("shares > 1"))
+    crowded = stored(cells.where("shares > 1"), "crowded")
     sightings = _in_reached_cells(_stays(silver, look_back), side_km, radius_km)
 
     def with_shares(rows: DataFrame, spread_by: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tiffin.plans.gold import HOUR_KEY, SOURCE_COLUMNS, eta_features, hourly_met
 from tiffin.quality.gate import check_silver, require
 from tiffin.schemas import SILVER_FIELDS
 from tiffin.sources.lake import Lake
-from tiffin.sources.scratch import checkpointed
+from tiffin.sources.scratch import stored
 from tiffin.sources.table import Version
 
 GATE_STEP = "quality_gate"
@@ -67,7 +67,7 @@ def refresh_changed_hours(
         raise ValueError("the hourly metrics were not built from this lake's Silver; build them in full first")
 
     changes = silver.changes(silver.version(built_from), now)
-    touched = checkpointed(with_hour(changes).select(*HOUR_KEY).distinct())
+    touched = stored(with_hour(changes).select(*HOUR_KEY).distinct(), "touched")
     # A sender's clock may name any year, so a day is collected as its number and text, not as a date.
     day = period_number("window_start", DAY), utc_date("window_start").cast("string")
     days = dict(touched.select(*day).distinct().collect())

@@ -16,7 +16,7 @@ from tiffin.plans.bronze import parsed_from_raw, widened
 from tiffin.plans.repairs import split_by_outcome, with_cures
 from tiffin.plans.silver import to_quarantine, to_silver, valid_events
 from tiffin.sources.lake import Lake
-from tiffin.sources.scratch import checkpointed
+from tiffin.sources.scratch import stored
 from tiffin.sources.table import Table
 
 RECOVERED = "recovery/recovered"
@@ -42,7 +42,7 @@ def recover_rejected(lake: Lake, bronze: DataFrame) -> DataFrame:
     They are written with Silver's columns to ``recovery/recovered``, ready to be upserted. The rows
     without a cure go to ``recovery/still_rejected``.
     """
-    cures = checkpointed(with_cures(to_quarantine(bronze), valid_events(bronze)))
+    cures = stored(with_cures(to_quarantine(bronze), valid_events(bronze)), "cures")
     recovered, still_rejected = split_by_outcome(cures)
     lake.table(RECOVERED).overwrite(recovered.drop("repairs"))
     lake.table(STILL_REJECTED).overwrite(still_rejected)

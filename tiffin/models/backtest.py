@@ -7,7 +7,7 @@ from tiffin.functions.times import utc_date
 from tiffin.operators.frames import stack
 from tiffin.operators.joins import join_on
 from tiffin.plans.orders import deliveries
-from tiffin.sources.scratch import checkpointed
+from tiffin.sources.scratch import stored
 
 _DAY = ["restaurant_id", "test_date"]
 
@@ -28,7 +28,7 @@ def quote_correction_errors(silver: DataFrame, min_training_rows: int = 20) -> D
     with only one quote among them, the quote stands. Every night's fit comes from running sums over
     one row per restaurant and day, so history is read once, not once per night.
     """
-    known = checkpointed(deliveries(silver).dropna(subset=["restaurant_id", "quote"]).drop("driver_id"))
+    known = stored(deliveries(silver).dropna(subset=["restaurant_id", "quote"]).drop("driver_id"), "known")
     tests = known.withColumn("test_date", utc_date("created_ts"))
     lessons = known.select(
         "restaurant_id",

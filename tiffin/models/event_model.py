@@ -24,7 +24,7 @@ from tiffin.functions.times import DAY, micros
 from tiffin.operators.joins import lookup
 from tiffin.operators.latest import latest_per_key
 from tiffin.sources.files import Folder
-from tiffin.sources.scratch import checkpointed, stored
+from tiffin.sources.scratch import stored
 
 # The columns of an event that a model reads.
 EVENT_COLUMNS = ("order_id", "status", "restaurant_id", "event_ts", "eta_minutes", "order_value_usd", "lat", "lng")
@@ -73,7 +73,7 @@ class Encoding:
 
         ``extra`` names numeric columns, never null, that become features as they are.
         """
-        placed = lookup(examples, checkpointed(homes), ["restaurant_id"], spread_by=["order_id"])
+        placed = lookup(examples, stored(homes, "homes"), ["restaurant_id"], spread_by=["order_id"])
         measured = stored(_measured(placed), "examples")
         averages = measured.groupBy("status").agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in _PROFILED))
         means = {row.status: {name: row[name] for name in _PROFILED} for row in averages.collect()}

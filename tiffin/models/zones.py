@@ -14,7 +14,7 @@ from tiffin.domain import CREATED, status_is
 from tiffin.functions.geo import usable_position
 from tiffin.operators.frames import stack
 from tiffin.operators.joins import lookup
-from tiffin.sources.scratch import checkpointed, stored
+from tiffin.sources.scratch import stored
 
 GRID_SIDE = 256
 MAX_STEPS = 200
@@ -29,7 +29,7 @@ def zoned_orders(silver: DataFrame, zones: int = 3, tolerance_degrees: float = 4
     created = silver.where(status_is(CREATED) & F.isnotnull("restaurant_id") & usable_position())
     orders = created.select("order_id", "restaurant_id", "lat", "lng")
 
-    settled, moving, unsettled_orders = [], checkpointed(_first_centres(orders, zones)), orders
+    settled, moving, unsettled_orders = [], stored(_first_centres(orders, zones), "centres"), orders
     for step in range(MAX_STEPS):
         checked = stored(_lloyd_step(unsettled_orders, moving, zones, tolerance_degrees), "centres")
         settled.append(checked.where("settled").drop("settled"))
@@ -73,7 +73,7 @@ def _first_centres(orders: DataFrame, zones: int) -> DataFrame:
         F.expr("struct(min(lat) AS lat, min(lng) AS lng) AS low"),
         F.expr("struct(max(lat) AS lat, max(lng) AS lng) AS high"),
     )
-    boxed = lookup(orders, checkpointed(boxes), ["restaurant_id"], spread_by=["order_id"])
+    boxed = lookup(orders, stored(boxes, "boxes"), ["restaurant_id"], spread_by=["order_id"])
     grids = boxed.groupBy("restaurant_id", grid_line("lat").alias("row"), grid_line("lng").alias("column")).agg(
         F.avg("lat").alias("lat"), F.avg("lng").alias("lng"), F.count("*").alias("orders")
     )

@@ -41,11 +41,10 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
 def lookup(facts: DataFrame, attributes: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left-join many facts to one row of attributes per key; a null key matches nothing.
 
-    The attributes are measured first, so they should be stored or checkpointed. Up to
-    ``BROADCAST_BYTES`` they are broadcast, and the facts stay where they are. Beyond that the facts
-    of a key are salted by the ``spread_by`` columns and the attributes are repeated for every salt,
-    so a hot key, null included, never lands in one task. Adaptive execution splits the salted shares
-    further if they are still large.
+    The attributes are measured first, so they should be stored. Up to ``BROADCAST_BYTES`` they are
+    broadcast, and the facts stay where they are. Beyond that the facts of a key are salted by the
+    ``spread_by`` columns and the attributes are repeated for every salt, so a hot key, null included,
+    never lands in one task. Adaptive execution splits the salted shares further if they are still large.
     """
     (size,) = attributes.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
     if size <= BROADCAST_BYTES:

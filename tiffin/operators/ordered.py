@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.frames import stack
 from tiffin.operators.joins import join_on
-from tiffin.sources.scratch import checkpointed
+from tiffin.sources.scratch import stored
 
 _BLOCK = "_block"
 
 
 def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number the blocks. Their borders come from a sample, so the numbering has to be pinned."""
-    return checkpointed(rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
+    return stored(rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()), "blocks")
 
 
 def running(

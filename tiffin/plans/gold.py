@@ -22,7 +22,7 @@ from tiffin.operators.joins import lookup
 from tiffin.operators.latest import last_rows_per_key
 from tiffin.operators.ordered import trailing
 from tiffin.operators.overlap import side_by_side
-from tiffin.sources.scratch import checkpointed, stored
+from tiffin.sources.scratch import stored
 
 # The columns of Silver that a feature row copies, and all that Gold is built from.
 DESCRIBED_COLUMNS = ("order_id", "restaurant_id", "driver_id", "eta_minutes", "event_ts")
@@ -76,11 +76,12 @@ def loads(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     holders = ["driver_id", "restaurant_id"]
     weighing = silver.where(status_is(*OCCUPIES_DRIVER, *OCCUPIES_RESTAURANT))
-    counts = checkpointed(
+    counts = stored(
         weighing.groupingSets([[holder] for holder in holders], *holders).agg(
             F.count_if(status_is(*OCCUPIES_DRIVER)).alias("driver_active_orders"),
             F.count_if(status_is(*OCCUPIES_RESTAURANT)).alias("restaurant_open_orders"),
-        )
+        ),
+        "loads",
     )
     return (
         counts.select("driver_id", "driver_active_orders").dropna(),
@@ -120,7 +121,7 @@ def eta_features_of(events: DataFrame, silver: DataFrame) -> DataFrame:
 def _bearing_on(events: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each restaurant's deliveries from the first that the events need, with enough earlier ones for its rate."""
     needed = deliveries.join(events, _RATE_KEY, "left_semi")
-    firsts = checkpointed(needed.groupBy("restaurant_id").agg(F.min("event_ts").alias("first_needed")))
+    firsts = stored(needed.groupBy("restaurant_id").agg(F.min("event_ts").alias("first_needed")), "firsts")
     dated = lookup(deliveries, firsts, ["restaurant_id"], spread_by=["order_id"])
     earlier = F.col("event_ts") < F.col("first_needed")
     lead_in = last_rows_per_key(dated.where(earlier), ["restaurant_id"], DELIVERY_ORDER, ON_TIME_DEPTH)

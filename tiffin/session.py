@@ -26,7 +26,6 @@ SQL_SETTINGS = {
 
 # These have to be known before Spark starts.
 STARTUP_SETTINGS = {
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than a small batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh or a batch generates more classes than the 100 that Spark keeps, and would compile them anew.

@@ -23,9 +23,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tiffin-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tiffin-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -44,7 +43,7 @@ class ScratchFolder(Folder):
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """On leaving, remove the scratch folders that this thread made inside the block.
+    """On leaving, remove the scratch folders that were made inside the block.
 
     Every batch of a stream and every command runs in such a scope. DataFrames that were built in it
     must not be used afterwards. Outside any scope the folders stay.
@@ -59,17 +58,11 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and pin them in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write the rows to a scratch folder and read them back.
+    """Compute the rows once into a scratch folder, and read them back without their lineage.
 
-    Unlike a checkpoint, the result has a true size. Loops need that: Spark then picks each join by
-    what the last step really produced, not by an estimate that is multiplied up at every step.
+    Unlike a checkpoint, the folder goes with its ``scratch_scope``, and the result has a true size.
+    Spark then picks each join by what the last step really produced, not by an estimate.
     """
     folder = ScratchFolder(rows.sparkSession, purpose)
     rows.write.parquet(folder.path)
