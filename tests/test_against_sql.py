@@ -8,6 +8,7 @@ from tiffin.analytics import queries as analytics
 from tiffin.analytics import sql as analytics_sql
 from tiffin.features import queries as features
 from tiffin.features import sql as features_sql
+from tiffin.features import supply
 from tiffin.jobs import queries as jobs
 from tiffin.jobs import sql as jobs_sql
 from tiffin.models import queries as models
@@ -137,6 +138,13 @@ def test_on_the_ends_of_the_calendar_and_the_log(spark, tmp_path, query):
     assert_same_rows(query(spark, data_dir), run_sql(dict(STATED)[query], data_dir))
 
 
+def test_nearby_drivers_with_small_cubes_and_every_cell_crowded(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(supply, "RADII_PER_SIDE", 1)
+    monkeypatch.setattr(supply, "ORDERS_PER_SHARE", 1)
+    found = features.nearby_driver_supply(spark, awkward_data)
+    assert_same_rows(found, run_sql(features_sql.DRIVERS_NEAR_ORDERS, awkward_data))
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 def test_landed_messages(spark, request, data):
     data_dir = request.getfixturevalue(data)

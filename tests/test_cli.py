@@ -1,6 +1,7 @@
 """The command line, on a lake that it builds from a few made-up messages."""
 
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from tiffin import catalog, cli
 from tiffin.jobs import exchange
 from tiffin.schemas import MESSAGE_FIELDS, RULE_FIELDS
 from tiffin.sources.extracts import SILVER, read
+from tiffin.sources.scratch import shared_folder
 
 
 @pytest.fixture
@@ -127,6 +129,16 @@ def test_the_past_and_the_features_of_a_lake_can_be_inspected(spark, run, tmp_pa
     assert set(tuples(result("train", "quote_baseline", "--cutoff", "2026-03-03"), "training_rows")) == {(2,)}
 
 
+def test_a_command_leaves_nothing_in_the_shared_folder(spark, run, tmp_path):
+    def files():
+        return {path for path in Path(shared_folder(spark)).rglob("*") if path.is_file()}
+
+    before = files()
+    assert run("catch-up", "--source", one_order(tmp_path, created=at()), "--at", "2026-03-02T13:00") == 0
+    assert run("recover", "--apply") == run("refresh", "--changes-only", "--at", "2026-03-02T13:00") == 0
+    assert files() == before
+
+
 def test_streams_keep_their_usual_pace_unless_told_to_drain():
     parse = cli.parser().parse_args
     assert parse(["bronze", "--lake", "x", "--source", "y"]).every == "10 seconds"

@@ -202,7 +202,9 @@ def test_zones_are_a_settled_clustering(spark, request, data):
     assert_zones_hold(queries.delivery_zones(spark, request.getfixturevalue(data)))
 
 
-def test_zones_are_found_where_one_far_address_hides_the_others_in_a_grid_cell(spark):
+@pytest.mark.parametrize("grid_side", [4, zones.GRID_SIDE])
+def test_zones_are_found_where_one_far_address_hides_the_others_in_a_grid_cell(spark, monkeypatch, grid_side):
+    monkeypatch.setattr(zones, "GRID_SIDE", grid_side)
     near = [event(f"o{n}", lat=10 + n % 7 * 0.002, lng=20 + n % 2 * 0.03) for n in range(40)]
     odd = [event("far", lat=-80.0, lng=-170.0), event("lost", lat=0.0, lng=0.0), event("one", restaurant_id="single")]
     zoned = zones.zoned_orders(silver_of(spark, *near, *odd))

@@ -27,7 +27,8 @@ def build_gold(
     That is the lake's Silver as it is now, unless other rows are given. ``extra_metrics`` adds
     columns to the hourly table.
     """
-    _write_gold(lake, *_pinned(lake, silver, [*SILVER_FIELDS] if extra_metrics else SOURCE_COLUMNS), extra_metrics)
+    columns = tuple(SILVER_FIELDS) if extra_metrics else SOURCE_COLUMNS
+    _write_gold(lake, *_pinned(lake, silver, columns), extra_metrics)
 
 
 def build_gated_gold(lake: Lake, at: datetime | str | None = None, silver: DataFrame | None = None) -> None:
@@ -46,9 +47,10 @@ def gated_columns(at: datetime | str | None) -> list[str]:
     return list(dict.fromkeys([*SOURCE_COLUMNS, "customer_id", *clock]))
 
 
-def build_hourly_metrics(lake: Lake, silver: DataFrame | None = None) -> None:
+def build_hourly_metrics(lake: Lake) -> None:
     """Overwrite the hourly metrics alone, which is all that the daily mart needs."""
-    _write_metrics(lake, *_pinned(lake, silver))
+    version = lake.silver.version()
+    _write_metrics(lake, lake.silver.read(version), version.number)
 
 
 def refresh_changed_hours(
@@ -84,15 +86,12 @@ def with_window_date(windows: DataFrame) -> DataFrame:
     return windows.withColumn("window_date", utc_date("window_start"))
 
 
-def _pinned(lake: Lake, silver: DataFrame | None, reread: Sequence[str] = ()) -> tuple[DataFrame, int | None]:
-    """Silver rows that no stream can change any more, and their version if they are the lake's.
-
-    A job that scans them several times names the columns that it will ``reread``.
-    """
+def _pinned(lake: Lake, silver: DataFrame | None, columns: Sequence[str]) -> tuple[DataFrame, int | None]:
+    """Silver rows that no stream can change any more, and their version if they are the lake's."""
     if silver is not None:
         return silver, None
     version = lake.silver.version()
-    return lake.silver.snapshot(reread, version) if reread else lake.silver.read(version), version.number
+    return lake.silver.snapshot(columns, version), version.number
 
 
 def _write_gold(lake: Lake, silver: DataFrame, version: int | None, extra: Mapping[str, Column] | None = None) -> None:

@@ -1,12 +1,12 @@
 """Delivery zones: k-means on the order addresses of every restaurant at once.
 
-No restaurant's addresses are gathered in one task. They are first summed up on a grid of bounded
-size, and the grid is clustered. Lloyd's steps over all addresses, as joins and aggregates, then
-confirm those centres or move them until they hold.
+A task clusters a bounded number of spots per restaurant: its addresses, or, if it has more orders than
+a grid has cells, their means on that grid. Lloyd's steps over all addresses, as joins and aggregates,
+then confirm those centres or move them until they hold.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,14 +44,16 @@ def zoned_orders(silver: DataFrame, zones: int = 3, tolerance_degrees: float = 4
 
 
 def _first_centres(orders: DataFrame, zones: int) -> DataFrame:
-    """Per restaurant, the sorted ``centres`` of a clustering of the grid over its addresses."""
+    """Per restaurant, the sorted ``centres`` of a clustering of its spots."""
 
     def grid_line(axis: str) -> Column:
-        return F.expr(f"floor(try_divide({axis} - low.{axis}, high.{axis} - low.{axis}) * {GRID_SIDE})")
+        line = F.expr(f"floor(try_divide({axis} - low.{axis}, high.{axis} - low.{axis}) * {GRID_SIDE})")
+        return F.when(F.col("all_orders") > GRID_SIDE**2, line).otherwise(F.col(axis))
 
-    def cluster(grid: pd.DataFrame) -> pd.DataFrame:
-        grid = grid.sort_values(["lat", "lng"])
-        spots, weights = grid[["lat", "lng"]].to_numpy(), grid["orders"].to_numpy()
+    def cluster(grid: pa.Table) -> pa.Table:
+        lat, lng, counts = (grid[name].to_numpy() for name in ("lat", "lng", "orders"))
+        in_order = np.lexsort([lng, lat])
+        spots, weights = np.column_stack([lat, lng])[in_order], counts[in_order]
 
         def distances(centres: np.ndarray) -> np.ndarray:
             return ((spots[:, None] - centres) ** 2).sum(axis=2)
@@ -67,9 +69,10 @@ def _first_centres(orders: DataFrame, zones: int) -> DataFrame:
             if np.array_equal(centres, before):
                 break
         named = [{"lat": lat, "lng": lng} for lat, lng in sorted(centres.tolist())]
-        return pd.DataFrame({"restaurant_id": grid["restaurant_id"].iloc[:1], "centres": [named]})
+        return pa.table({"restaurant_id": grid["restaurant_id"][:1], "centres": [named]})
 
     boxes = orders.groupBy("restaurant_id").agg(
+        F.count("*").alias("all_orders"),
         F.expr("struct(min(lat) AS lat, min(lng) AS lng) AS low"),
         F.expr("struct(max(lat) AS lat, max(lng) AS lng) AS high"),
     )
@@ -78,7 +81,7 @@ def _first_centres(orders: DataFrame, zones: int) -> DataFrame:
         F.avg("lat").alias("lat"), F.avg("lng").alias("lng"), F.count("*").alias("orders")
     )
     schema = "restaurant_id string, centres array<struct<lat: double, lng: double>>"
-    return grids.drop("row", "column").groupBy("restaurant_id").applyInPandas(cluster, schema)
+    return grids.drop("row", "column").groupBy("restaurant_id").applyInArrow(cluster, schema)
 
 
 def _assigned(orders: DataFrame, centres: DataFrame) -> DataFrame:
