@@ -106,11 +106,13 @@ def test_upserts_and_removals_agree_with_a_dictionary_through_compactions(table,
 def test_a_stream_of_small_writes_never_rewrites_a_large_one(table, rows, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_WRITES", 2)
     monkeypatch.setattr(table_module, "LARGE_WRITE_BYTES", 10_000)
+    keys = [Random(n).randbytes(16).hex() for n in range(3000)]
     for value in range(3):
-        table.upsert(rows(*((f"k{n}", value) for n in range(3000))))
+        table.upsert(rows(*((key, value) for key in keys)))
     large = table.version().folders
+    assert len(large) == 3
     for value in range(3, 8):
-        table.upsert(rows(("k0", value)).coalesce(1))
+        table.upsert(rows((keys[0], value)).coalesce(1))
         assert table.version().folders[:3] == large and len(table.version().folders) <= 5
     assert tuples(table.read().groupBy("value").count()) == [(2, 2999), (7, 1)]
 
