@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import add_file, at, bronze_of, event, frame, landed, message, silver_of
-from tests.support import assert_same_rows, records, run_sql, tuples
+from tests.support import assert_same_rows, changed_settings, records, run_sql, tuples
 from tiffin.schemas import BRONZE_FIELDS, MESSAGE_FIELDS, SILVER_FIELDS
 from tiffin.sources import streams
 from tiffin.sources.extracts import BRONZE, MESSAGES, SILVER, read
@@ -182,6 +182,20 @@ def test_state_is_let_go_as_time_passes(spark, lake, tmp_path):
     assert distinct.side_table("memory").read().count() == 1
 
 
+@pytest.mark.parametrize("named", [True, False])
+def test_state_has_a_partition_per_core_unless_the_session_names_a_number(spark, lake, tmp_path, named):
+    setting = "spark.sql.shuffle.partitions"
+    bronze = streams.parquet_stream(spark, add_file(tmp_path / "bronze", [landed()], BRONZE_FIELDS), BRONZE_FIELDS)
+    with changed_settings(spark, {setting: "3"}):
+        if not named:
+            spark.conf.unset(setting)
+        (query,) = OrderState(lake).start(bronze, every=None)
+        assert spark.conf.get(setting, None) == ("3" if named else None)
+        query.awaitTermination()
+    partitions = query.lastProgress.stateOperators[0].numShufflePartitions
+    assert partitions == (3 if named else spark.sparkContext.defaultParallelism)
+
+
 def test_new_steps_feed_the_views_that_count_each_step_once(spark, lake, tmp_path):
     steps, sessions = NewSteps(lake), DriverSessions(lake)
     accepted = landed("o1", "ACCEPTED")

@@ -3,12 +3,14 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tiffin.sources.scratch import scratch_scope
 from tiffin.sources.table import Batch
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a stream that runs a batch ``every`` so often; with None it drains its input and stops."""
@@ -16,6 +18,24 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return triggered.option("checkpointLocation", checkpoint).start()
 
 
+@contextmanager
+def fitted_partitions(spark: SparkSession) -> Iterator[None]:
+    """On a single machine that names no number of shuffle partitions, start streams with one per core.
+
+    Spark cannot merge the partitions of a stream's state, and commits each in every batch. Its default
+    of 200 makes even a small batch take tens of seconds on a few cores.
+    """
+    context = spark.sparkContext
+    if spark.conf.get(_PARTITIONS, None) or not context.master.startswith("local"):
+        yield
+        return
+    spark.conf.set(_PARTITIONS, context.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
+
+
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all of the streams have ended. If one fails, stop the others and raise its error."""
     running = list(queries)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tiffin.functions.times import micros
 from tiffin.sources.lake import Lake
 from tiffin.sources.table import Table
-from tiffin.streaming.runner import start, wait_for
+from tiffin.streaming.runner import fitted_partitions, start, wait_for
 
 LIVE_INTERVAL = "30 seconds"
 
@@ -43,7 +43,8 @@ class LiveView(ABC):
     ) -> list[StreamingQuery]:
         root = checkpoint_root or self.lake.checkpoints
         writers = self.writers(rows.select(*self.columns))
-        return [start(writer, f"{root}/{name}", every) for name, writer in writers.items()]
+        with fitted_partitions(rows.sparkSession):
+            return [start(writer, f"{root}/{name}", every) for name, writer in writers.items()]
 
     def drain(self, rows: DataFrame) -> None:
         """Take up everything that the stream has gained since the last run, and stop."""
