@@ -5,11 +5,14 @@ A side is broadcast only once it has been measured as small enough, and is other
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 BROADCAST_BYTES = 64 * 1024**2
-LOOKUP_SALTS = 16
+# A key with fewer rows than this is never worth splitting.
+LEAST_ROWS_PER_SALT = 100
+_BYTES_PER_FIELD = 16
 _SALT = "_salt"
 
 
@@ -38,20 +41,61 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_on(rows, others.select(*keys), keys, "left_anti")
 
 
-def lookup(facts: DataFrame, attributes: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Left-join many facts to one row of attributes per key; a null key matches nothing.
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    The attributes are measured first, so they should be stored. Up to ``BROADCAST_BYTES`` they are
-    broadcast, and the facts stay where they are. Beyond that the facts of a key are salted by the
-    ``spread_by`` columns and the attributes are repeated for every salt, so a hot key, null included,
-    never lands in one task. Adaptive execution splits the salted shares further if they are still large.
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows take at most ``BROADCAST_BYTES`` in memory. This reads their text columns once."""
+
+    def width(field: StructField) -> Column:
+        value = rows[field.name]
+        if not isinstance(field.dataType, AtomicType):
+            value = F.to_json(value)
+        elif not isinstance(field.dataType, StringType | BinaryType):
+            return F.lit(_BYTES_PER_FIELD)
+        return F.zeroifnull(F.octet_length(value)) + _BYTES_PER_FIELD
+
+    (size,) = rows.agg(F.zeroifnull(F.sum(sum(map(width, rows.schema))))).first()
+    return size <= BROADCAST_BYTES
+
+
+def lookup(
+    facts: DataFrame, attributes: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join many facts to a few rows of attributes per key; a null key matches nothing.
+
+    The attributes are measured first, so they should be stored. If they fit they are broadcast, and
+    the facts stay where they are. Otherwise this is a ``salted_join``.
     """
-    (size,) = attributes.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
-    if size <= BROADCAST_BYTES:
-        return facts.join(F.broadcast(attributes), list(keys), "left")
+    if fits_broadcast(attributes):
+        return facts.join(F.broadcast(attributes), list(keys), how)
+    return salted_join(facts, attributes, keys, spread_by, how)
 
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(LOOKUP_SALTS)).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1)))
+
+def salted_join(
+    facts: DataFrame, attributes: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A shuffle join, inner or left, in which no key brings a task much more than an even share of the facts.
+
+    The keys of the facts are counted first. A key gets one salt for every share that it holds, its facts
+    are dealt to the salts by the ``spread_by`` columns, and only its attributes are repeated. A null key
+    matches nothing, and is spread like any other.
+    """
+    key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in keys))
+    counts = facts.groupBy(key.alias("_hot_key")).agg(F.count("*").alias("_rows"))
+    even_share = counts.agg(F.sum("_rows")).scalar() / shuffle_partitions(facts.sparkSession)
+    salts = F.ceil(F.col("_rows") / F.greatest(even_share, F.lit(LEAST_ROWS_PER_SALT)))
+    # Fewer keys than there are partitions can hold more than an even share.
+    hot = counts.select("_hot_key", salts.alias("_salts")).where(F.col("_salts") > 1).toArrow()
     # Spark's estimate knows neither of compression nor of the repeats, and could choose a broadcast.
-    repeated = attributes.withColumn(_SALT, every_salt).hint("merge")
-    return facts.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], "left").drop(_SALT)
+    if not hot.num_rows:
+        return facts.join(attributes.hint("merge"), list(keys), how)
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(facts.sparkSession.createDataFrame(hot)), key == F.col("_hot_key"), "left")
+        return marked.withColumn(_SALT, salt).drop("_hot_key", "_salts")
+
+    count = F.coalesce("_salts", F.lit(1))
+    repeated = salted(attributes, F.explode(F.sequence(F.lit(0), count - 1))).hint("merge")
+    return salted(facts, F.pmod(F.xxhash64(*spread_by), count)).join(repeated, [*keys, _SALT], how).drop(_SALT)

@@ -51,11 +51,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Write a new file that readers see whole or not at all."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._files.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(draft, name)
