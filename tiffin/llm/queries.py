@@ -17,6 +17,7 @@ from tiffin.llm.packing import cut_into_pieces, pack
 from tiffin.llm.token_store import read_tokens, write_tokens
 from tiffin.llm.tokenizing import tokenizer_file, with_token_counts
 from tiffin.llm.top_k import quantized, top_k
+from tiffin.llm.toxicity import train_toxicity, with_toxicity
 from tiffin.llm.warc import capture_key, read_captures, write_archive
 from tiffin.sources.scratch import ScratchFolder
 
@@ -88,6 +89,15 @@ def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=2))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that has not seen the labels of the third marked ``held_out``."""
+    held_out = in_fold(3, 1)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = with_toxicity(docs, train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("toxicity") >= recipe.TOXIC_FROM_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted)
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of documents that make up as many tokens as the corpus has, at the recipe's weights."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
