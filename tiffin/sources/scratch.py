@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -64,6 +64,16 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, the folder goes with its ``scratch_scope``, and the result has a true size.
     Spark then picks each join by what the last step really produced, not by an estimate.
     """
-    folder = ScratchFolder(rows.sparkSession, purpose)
+    return _written(rows, ScratchFolder(rows.sparkSession, purpose))
+
+
+def stored_alone(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """``stored`` for rows that take scratch folders of their own to build, which are removed at once."""
+    folder = ScratchFolder(spark, purpose)
+    with scratch_scope():
+        return _written(build(), folder)
+
+
+def _written(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
