@@ -74,6 +74,7 @@ def test_a_body_that_is_no_complete_object_gives_only_nulls(spark):
     whole = '{"id": "a", "n": 1}'
     bodies = [None, "", "text", "null", f"[{whole}]", whole[:-1], whole[:-6], whole * 2, f"{whole} x", "{'id': 'a'}"]
     bodies += [f'{{"id": "a", {rest}}}' for rest in ('"n": tru', '"n": 01', '"n": 1,', '"note": "cut', '"x": [1,', "")]
+    bodies += [f"{whole},1]", f"{whole},1,2]", f"{whole}]"]
     found = evaluated(spark, bodies, "string", json_columns(F.col("x"), {"id": "string", "n": "int"}))
     assert found == [(None, None)] * len(bodies)
 
