@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tiffin.domain import ACCEPTED, CANCELED, DELIVERED
 from tiffin.functions.times import DAY, MINUTE, floor_to, micros, utc_date
 from tiffin.operators.components import with_components
-from tiffin.operators.joins import join_on
+from tiffin.operators.joins import lookup
 from tiffin.operators.ordered import running
 from tiffin.plans.orders import by_order
 from tiffin.sources.scratch import stored
@@ -70,4 +70,4 @@ def markets(silver: DataFrame) -> DataFrame:
         F.count_if(F.col("member_type") == "restaurant").alias("market_restaurants"),
         F.count_if(F.col("member_type") == "driver").alias("market_drivers"),
     )
-    return join_on(members, summaries, ["component"], "left").drop("node", "component")
+    return lookup(members, stored(summaries, "markets"), ["component"], ["node"]).drop("node", "component")

@@ -7,7 +7,7 @@ from tiffin.domain import CREATED, DELIVERED, PICKED_UP, status_is
 from tiffin.functions.geo import great_circle_km, usable_position
 from tiffin.functions.times import elapsed, utc_hour
 from tiffin.operators.components import with_components
-from tiffin.operators.joins import join_on
+from tiffin.operators.joins import lookup
 from tiffin.operators.ordered import percentile_of_ranked, ranked
 from tiffin.plans.orders import by_order
 from tiffin.sources.scratch import stored
@@ -65,4 +65,4 @@ def hotspots(silver: DataFrame, min_orders: int = 3) -> DataFrame:
         F.count("*").alias("hotspot_cells"),
         F.sum("cell_orders").alias("hotspot_orders"),
     )
-    return join_on(cells, summaries, ["component"], "left").drop("node", "component")
+    return lookup(cells, stored(summaries, "hotspots"), ["component"], ["node"]).drop("node", "component")

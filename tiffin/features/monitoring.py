@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import utc_date
-from tiffin.operators.frames import small_frame
-from tiffin.operators.joins import join_on
 from tiffin.operators.ordered import running
 
 _DECILES = 10
@@ -51,38 +49,32 @@ def pairwise_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame
 
     It is null where a feature is constant over those rows.
     """
-    pairs = list(combinations(features, 2))
-    stacked = ", ".join(f"{number}, double(`{a}`), double(`{b}`)" for number, (a, b) in enumerate(pairs))
-    values = rows.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, a, b)").dropna()
-    moments = values.groupBy("pair").agg(
-        F.count("*").alias("pair_rows"),
-        F.expr("min(a) < max(a) AND min(b) < max(b)").alias("both_vary"),
-        F.expr("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))").alias("ratio"),
-    )
-    fields = {"pair": "int", "feature_a": "string", "feature_b": "string"}
-    named = small_frame(rows.sparkSession, [(number, *pair) for number, pair in enumerate(pairs)], fields)
-    return named.join(moments, "pair", "left").selectExpr(
-        "feature_a",
-        "feature_b",
-        "zeroifnull(pair_rows) AS pair_rows",
-        "if(both_vary, greatest(-1D, least(1D, ratio)), NULL) AS correlation",
-    )
 
+    def summary(first: str, second: str) -> Column:
+        both = F.isnotnull(first) & F.isnotnull(second)
+        a, b = (F.when(both, F.col(name).cast("double")) for name in (first, second))
+        both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        ratio = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+        return F.struct(
+            F.lit(first).alias("feature_a"),
+            F.lit(second).alias("feature_b"),
+            F.count(a).alias("pair_rows"),
+            F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))).alias("correlation"),
+        )
 
-def feature_gaps(
-    stored: DataFrame, known: DataFrame, keys: Sequence[str], features: Sequence[str], tolerance: float = 1e-9
-) -> DataFrame:
-    """Per feature, how often and how far the stored values differ from those known at the time.
+    summaries = F.array(*(summary(*pair) for pair in combinations(features, 2)))
+    return rows.agg(summaries.alias("summaries")).select(F.inline("summaries"))
+
+
+def feature_gaps(both: DataFrame, features: Sequence[str], tolerance: float = 1e-9) -> DataFrame:
+    """Per feature, how often and how far the values in the struct ``stored`` differ from the row's own.
 
     A model that trains on the stored values meets these gaps in service. A value that is null on
     one side only counts as differing, and is left out of the mean and the greatest gap.
     """
 
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*keys, F.struct(*features).alias(name))
-
     def summary(feature: str) -> Column:
-        ours, theirs = F.col(f"stored.{feature}").cast("double"), F.col(f"known.{feature}").cast("double")
+        ours, theirs = F.col(f"stored.{feature}").cast("double"), F.col(feature).cast("double")
         gap = F.abs(ours - theirs)
         return F.struct(
             F.lit(feature).alias("feature_name"),
@@ -92,6 +84,5 @@ def feature_gaps(
             F.max(gap).alias("max_gap"),
         )
 
-    both = join_on(packed(stored, "stored"), packed(known, "known"), keys, "inner")
     summaries = both.agg(F.array(*map(summary, features)).alias("summaries"))
     return summaries.select(F.inline("summaries")).where("row_count > 0")

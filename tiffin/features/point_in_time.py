@@ -1,16 +1,32 @@
-"""The Gold features as they stood just before each event, which is what a live model would see."""
+"""The Gold features as they stood just before each event, which is what a live model would see.
+
+Events are merged into a timeline with the history of their driver, and then into one with that of their
+restaurant. They carry their columns through both sweeps, so they are never joined to themselves.
+"""
+
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.domain import DEFAULT_ON_TIME_RATE, OCCUPIES_DRIVER, OCCUPIES_RESTAURANT, ON_TIME_DEPTH, STEP_KEY, status_is
 from tiffin.features.monitoring import feature_gaps
-from tiffin.functions.values import sum_where
-from tiffin.operators.joins import join_on
+from tiffin.functions.times import shifted
+from tiffin.operators.frames import stack
 from tiffin.operators.ordered import as_of, trailing
-from tiffin.plans.gold import HOUR_KEY, MODEL_FEATURES, delivery_outcomes, eta_features, hourly_metrics, with_hour
+from tiffin.plans.gold import (
+    DELIVERY_ORDER,
+    DESCRIBED_COLUMNS,
+    HOUR_KEY,
+    MODEL_FEATURES,
+    delivery_outcomes,
+    eta_features,
+    hourly_metrics,
+    with_hour,
+)
 from tiffin.plans.marts import FACT_COLUMNS, HOUR_FEATURES, with_hour_features
 from tiffin.plans.orders import lifecycle_events, order_timeline
+from tiffin.sources.scratch import stored
 
 # Each load feature, the column that names who carries the load, and the statuses that weigh on them.
 _LOADS = {
@@ -20,48 +36,16 @@ _LOADS = {
 
 
 def load_at_event(silver: DataFrame) -> DataFrame:
-    """Every event with the orders that its driver and its restaurant had in hand at that moment.
-
-    An order adds one to a holder's load when it comes into their hands and takes it off when it
-    leaves them. Each event then reads the running sums of its two holders, in one sweep for both.
-    """
-
-    def entry(load: int, holder: Column, **values: Column) -> Column:
-        named = (value.alias(name) for name, value in values.items())
-        return F.struct(F.lit(load).alias("load"), holder.alias("holder"), *named)
-
-    readings, moves = [], []
-    for load, (holder, statuses) in enumerate(_LOADS.values()):
-        now = F.when(status_is(*statuses), F.col(holder))
-        before = F.lag(now).over(order_timeline())
-        passed_on = ~now.eqNullSafe(before)
-        readings.append(entry(load, F.col(holder)))
-        moves.append(entry(load, F.when(passed_on, now), change=F.lit(1)))
-        moves.append(entry(load, F.when(passed_on, before), change=F.lit(-1)))
-
-    events = silver.select(*STEP_KEY, "restaurant_id", "driver_id", "event_ts")
-    moved = lifecycle_events(events).select("order_id", "event_ts", F.array(*moves).alias("moves"))
-    history = moved.select("order_id", "event_ts", F.inline("moves")).where(F.isnotnull("holder"))
-    asked = events.select("*", F.inline(F.array(*readings)))
-    read = as_of(asked, history, ["load", "holder"], "event_ts", "order_id", sums={"orders": F.col("change")})
-    return read.groupBy(*events.columns).agg(
-        *(sum_where(F.col("load") == load, "orders").alias(name) for load, name in enumerate(_LOADS))
-    )
+    """Every event with the orders that its driver and its restaurant had in hand at that moment."""
+    events, moves = silver.select(*STEP_KEY, "restaurant_id", "driver_id", "event_ts"), _load_moves(silver)
+    return _swept(_swept(events, "driver_active_orders", moves), "restaurant_open_orders", moves)
 
 
 def on_time_rate_at_event(silver: DataFrame) -> DataFrame:
     """Every event with the on-time rate of its restaurant's last deliveries before that moment."""
-    history = trailing(
-        delivery_outcomes(silver),
-        ["restaurant_id"],
-        ["event_ts", "order_id"],
-        {"deliveries": F.count("*"), "rate": F.avg("on_time")},
-        ON_TIME_DEPTH,
-        include_current=True,
-    )
     events = silver.select(*STEP_KEY, "restaurant_id", "event_ts")
-    standing = F.when(F.isnotnull("deliveries"), F.struct("event_ts", "order_id", "deliveries", "rate"))
-    return as_of(events, history, ["restaurant_id"], "event_ts", "order_id", maxima={"last": standing}).select(
+    swept = as_of(events, _rates(silver), ["restaurant_id"], *DELIVERY_ORDER, maxima={"last": F.col("standing")})
+    return swept.select(
         *events.columns,
         F.zeroifnull("last.deliveries").alias("history_rows"),
         F.col("last.event_ts").alias("last_delivery_ts"),
@@ -89,17 +73,56 @@ def facts_at_event(silver: DataFrame) -> DataFrame:
 
     A model trained on these rows sees what it will see in service.
     """
-    facts = load_at_event(silver)
-    for features, names in (
-        (on_time_rate_at_event(silver), ["restaurant_on_time_rate_rolling"]),
-        (closed_hour_at_event(silver), HOUR_FEATURES),
-        (silver, ["eta_minutes"]),
-    ):
-        facts = join_on(facts, features.select(*STEP_KEY, *names), STEP_KEY, "inner")
-    return facts.select(*FACT_COLUMNS, "status")
+    return _with_facts(silver.select(*DESCRIBED_COLUMNS, "status"), silver).select(*FACT_COLUMNS, "status")
 
 
 def leakage(silver: DataFrame) -> DataFrame:
     """The ``feature_gaps`` between the mart's features and ``facts_at_event``."""
+    features = [*MODEL_FEATURES, *HOUR_FEATURES]
     mart = with_hour_features(eta_features(silver), hourly_metrics(silver), half_open=True)
-    return feature_gaps(mart, facts_at_event(silver), STEP_KEY, [*MODEL_FEATURES, *HOUR_FEATURES])
+    events = mart.select(*DESCRIBED_COLUMNS, F.struct(*features).alias("stored"))
+    return feature_gaps(_with_facts(events, silver), features)
+
+
+def _with_facts(events: DataFrame, silver: DataFrame) -> DataFrame:
+    moves = _load_moves(silver)
+    # An hour is known from the instant that it ends, so it enters the history just before that.
+    hours = hourly_metrics(silver).select(
+        "restaurant_id",
+        shifted("window_end", timedelta(microseconds=-1)).alias("event_ts"),
+        F.struct("window_end", *HOUR_FEATURES.values()).alias("closed"),
+    )
+    driven = _swept(events, "driver_active_orders", moves)
+    history = stack(moves, _rates(silver), hours)
+    return _swept(driven, "restaurant_open_orders", history, last=F.col("standing"), hour=F.col("closed")).withColumns(
+        {"restaurant_on_time_rate_rolling": F.coalesce("last.rate", F.lit(DEFAULT_ON_TIME_RATE))}
+        | {name: F.col(f"hour.{metric}") for name, metric in HOUR_FEATURES.items()}
+    )
+
+
+def _load_moves(silver: DataFrame) -> DataFrame:
+    """A ``change`` of 1 for a driver or restaurant when an order comes into their hands, and of -1 when it leaves."""
+    holders, moves = [holder for holder, _ in _LOADS.values()], []
+    for holder, statuses in _LOADS.values():
+        now = F.when(status_is(*statuses), F.col(holder))
+        before = F.lag(now).over(order_timeline())
+        for who, change in ((now, 1), (before, -1)):
+            named = (F.when(F.lit(name == holder) & ~now.eqNullSafe(before), who).alias(name) for name in holders)
+            moves.append(F.struct(*named, F.lit(change).alias("change")))
+    moved = lifecycle_events(silver).select("order_id", "event_ts", F.array(*moves).alias("moves"))
+    return stored(moved.select("order_id", "event_ts", F.inline("moves")).dropna("all", subset=holders), "moves")
+
+
+def _rates(silver: DataFrame) -> DataFrame:
+    """Each delivery with the ``standing`` of its restaurant's on-time rate from then on."""
+    figures = {"deliveries": F.count("*"), "rate": F.avg("on_time")}
+    deliveries = delivery_outcomes(silver)
+    rates = trailing(deliveries, ["restaurant_id"], DELIVERY_ORDER, figures, ON_TIME_DEPTH, include_current=True)
+    return rates.select("restaurant_id", *DELIVERY_ORDER, F.struct(*DELIVERY_ORDER, *figures).alias("standing"))
+
+
+def _swept(events: DataFrame, load: str, history: DataFrame, **latest: Column) -> DataFrame:
+    """Add a load and the ``latest`` of other values, from the earlier history of whoever carries that load."""
+    holder, _ = _LOADS[load]
+    own = history.dropna(subset=holder)
+    return as_of(events, own, [holder], "event_ts", "order_id", sums={load: F.col("change")}, maxima=latest)

@@ -1,12 +1,15 @@
 """How many drivers were about when an order came in.
 
 Orders and sightings meet through a grid of space and time, so only neighbours are ever compared. A
-cell of the grid is a cube around a piece of the earth's surface, during one slot of time.
+cell of the grid is a cube around a piece of the earth's surface, during one slot of time. Cells are
+large where orders are few, so that a sighting reaches few of them. A crowded one is split into parts no
+larger than the radius and half as long, so a sighting is repeated a bounded number of times however
+dense a city gets.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.domain import CREATED, DELIVERY_CHAIN, status_is
@@ -16,13 +19,17 @@ from tiffin.operators.frames import stack
 from tiffin.operators.joins import lookup
 from tiffin.sources.scratch import stored
 
-# In larger cubes, fewer sightings reach over a border and have to be repeated, but more are compared.
 RADII_PER_SIDE = 6
-ORDERS_PER_SHARE = 256
+PARTS_PER_SLOT = 2
+# A cell with more orders than this is split into its parts.
+CROWDED_ORDERS = 64
+# A part with more orders than this, as at one very busy address, is shared out among tasks.
+ORDERS_PER_SHARE = 512
+
 _AXES = ("x", "y", "z")
-_CUBE = [f"cube_{axis}" for axis in _AXES]
-_CELL = ["slot", *_CUBE]
-_SHARE = [*_CELL, "share"]
+_CELL = [f"cell_{axis}" for axis in (*_AXES, "t")]
+_PART = [f"part_{axis}" for axis in (*_AXES, "t")]
+_SHARE = [*_CELL, *_PART, "share"]
 
 
 def drivers_near_orders(
@@ -30,57 +37,70 @@ def drivers_near_orders(
 ) -> DataFrame:
     """Per new order, the distinct drivers seen near its address just before, and the least distance.
 
-    Both figures are null for an order without a usable address. The orders of a crowded cell are
-    dealt into shares, and each share meets all of the cell's sightings, so the result stays exact
-    while the cell spreads over many tasks. An order stays in one share, which lets its matches be
-    counted where they are found: no pair is ever shuffled.
+    Both figures are null for an order without a usable address. An order is in one place of the grid, and
+    meets there all sightings that can reach it. So the result is exact, and its matches are counted where
+    they are found: no pair is ever shuffled.
     """
-    side_km = RADII_PER_SIDE * radius_km
-    created = silver.where(status_is(CREATED))
-    orders = _in_cells(created.where(usable_position()), side_km, look_back)
-    cells = orders.groupBy(*_CELL).agg(F.ceil(F.count("*") / ORDERS_PER_SHARE).alias("shares"))
-    crowded = stored(cells.where("shares > 1"), "crowded")
-    sightings = _in_reached_cells(_stays(silver, look_back), side_km, radius_km)
-
-    def with_shares(rows: DataFrame, spread_by: str) -> DataFrame:
-        return lookup(rows, crowded, _CELL, [spread_by]).fillna({"shares": 1})
+    orders, sightings = in_grid(silver, radius_km, look_back)
+    unplaced = silver.where(status_is(CREATED) & ~usable_position().eqNullSafe(True)).select("order_id", "event_ts")
+    return stack(_counted(orders, sightings, radius_km, look_back), unplaced)
 
-    dealt = with_shares(orders, "order_id").withColumn("share", F.pmod(F.xxhash64("order_id"), "shares"))
-    offered = with_shares(sightings, "stay").withColumn("share", F.explode(F.expr("sequence(0, shares - 1)")))
-    counted = _counted(dealt.drop("shares"), offered.drop("shares"), radius_km, look_back)
-    unplaced = created.where(~usable_position().eqNullSafe(True)).select("order_id", "event_ts")
-    return stack(counted, unplaced)
 
-
-def _in_cells(created: DataFrame, side_km: float, look_back: timedelta) -> DataFrame:
-    """Each order in the one cell that holds it."""
+def in_grid(silver: DataFrame, radius_km: float, look_back: timedelta) -> tuple[DataFrame, DataFrame]:
+    """Each order in its one place of the grid, and each stay in every place that it reaches."""
+    parts_per_cell = dict(zip(_CELL, [RADII_PER_SIDE] * 3 + [PARTS_PER_SLOT]))
+    created, stays = silver.where(status_is(CREATED) & usable_position()), _stays(silver, look_back)
     placed = created.select("order_id", "event_ts", "lat", "lng").withColumns(earth_centred_km("lat", "lng"))
-    cube = {name: F.floor(F.col(axis) / side_km) for name, axis in zip(_CUBE, _AXES)}
-    return placed.withColumns({"slot": period_number("event_ts", look_back), **cube})
+    orders = placed.drop("lat", "lng").withColumns(
+        {f"part_{axis}": F.floor(F.col(axis) / radius_km) for axis in _AXES}
+        | {"part_t": period_number("event_ts", look_back / PARTS_PER_SLOT)}
+    )
+    orders = orders.withColumns({cell: F.floor(F.col(part) / parts_per_cell[cell]) for cell, part in zip(_CELL, _PART)})
+
+    shares = F.ceil(F.col("count") / ORDERS_PER_SHARE).alias("shares")
+    cells = orders.groupBy(*_CELL, *_PART).count().groupBy(*_CELL)
+    cells = cells.agg(F.sum("count").alias("orders"), F.collect_list(F.struct(*_PART, shares)).alias("parts"))
+    crowded = stored(cells.where(F.col("orders") > CROWDED_ORDERS).drop("orders"), "crowded")
+    # A cell that is not split is its own only part.
+    whole = dict.fromkeys(_PART, 0) | {"shares": 1}
+
+    dealt = lookup(orders, crowded.select(F.inline("parts")), _PART, ["order_id"])
+    dealt = dealt.withColumns({name: F.nvl2("shares", name, F.lit(value)) for name, value in whole.items()})
+
+    for axis in _AXES:
+        low, high = (F.floor((F.floor(F.col(f"seen_{axis}") / radius_km) + step) / RADII_PER_SIDE) for step in (-1, 1))
+        stays = stays.withColumn(f"cell_{axis}", F.explode(F.sequence(low, high)))
+    own_slot = F.floor(F.col("seen_part") / PARTS_PER_SLOT)
+    stays = lookup(stays.withColumn("cell_t", F.explode(F.array(own_slot, own_slot + 1))), crowded, _CELL, ["stay"])
+
+    def is_reached(part: Column) -> Column:
+        offsets = (F.abs(F.col(f"seen_{axis}") / radius_km - part[f"part_{axis}"] - 0.5) for axis in _AXES)
+        near = sum(F.greatest(offset - 0.5, F.lit(0)) ** 2 for offset in offsets) <= 1
+        return (part["part_t"] - F.col("seen_part")).between(0, PARTS_PER_SLOT) & near
+
+    unsplit = F.array(F.struct(*(F.lit(value).cast("bigint").alias(name) for name, value in whole.items())))
+    offered = stays.select("*", F.inline(F.coalesce(F.filter("parts", is_reached), unsplit))).drop("parts", "stay")
+    return (
+        dealt.withColumn("share", F.pmod(F.xxhash64("order_id"), "shares")).drop("shares"),
+        offered.withColumn("share", F.explode(F.expr("sequence(0, shares - 1)"))).drop("shares"),
+    )
 
 
 def _stays(silver: DataFrame, look_back: timedelta) -> DataFrame:
-    """When each driver was first and last seen at each spot in each slot, with a hash of all that as ``stay``.
+    """When each driver was first and last seen at each spot in each part of a slot; ``stay`` is a hash of that.
 
-    A slot is as long as the look-back, so a look-back that overlaps it covers its start or its end.
+    Such a part is shorter than the look-back, so a look-back that overlaps it covers its start or its end.
     The sightings in between therefore never matter.
     """
     seen = silver.where(status_is(*DELIVERY_CHAIN[1:]) & F.isnotnull("driver_id") & usable_position())
-    stays = seen.groupBy("driver_id", "lat", "lng", period_number("event_ts", look_back).alias("slot")).agg(
+    part = period_number("event_ts", look_back / PARTS_PER_SLOT).alias("seen_part")
+    stays = seen.groupBy("driver_id", "lat", "lng", part).agg(
         F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen")
     )
     position = {f"seen_{axis}": km for axis, km in earth_centred_km("lat", "lng").items()}
     return stays.withColumns({"stay": F.xxhash64(*stays.columns), **position}).drop("lat", "lng")
 
 
-def _in_reached_cells(stays: DataFrame, side_km: float, radius_km: float) -> DataFrame:
-    """Each stay in its own slot and the next, in every cube that its radius reaches."""
-    for name, axis in zip(_CUBE, _AXES):
-        low, high = (F.floor((F.col(f"seen_{axis}") + reach) / side_km) for reach in (-radius_km, radius_km))
-        stays = stays.withColumn(name, F.explode(F.sequence(low, high)))
-    return stays.withColumn("slot", F.explode(F.expr("array(slot, slot + 1)")))
-
-
 def _counted(orders: DataFrame, sightings: DataFrame, radius_km: float, look_back: timedelta) -> DataFrame:
     """Each order with the drivers and the least distance among the near sightings of its share."""
     renamed = {name: f"seen_{name}" for name in _SHARE}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.frames import stack
-from tiffin.operators.joins import join_on
+from tiffin.operators.joins import fits_broadcast, lookup
 from tiffin.plans.orders import deliveries
 from tiffin.sources.scratch import stored
 
@@ -34,13 +34,15 @@ def delay_effects(silver: DataFrame, penalty: float = 50.0, tolerance_minutes: f
         count = F.col("deliveries")
         return sums.withColumns({"weight": count + penalty, "excess": F.col("minutes") - count * mean})
 
+    links = _Links(pairs)
+
     def unexplained(key: str, partners: DataFrame) -> DataFrame:
         """The members, with the part of their excess that their partners' ``value`` leaves as ``residual``."""
-        blamed = _partner_sums(pairs, partners, key).select(key, "total")
+        blamed = links.partner_sums(partners, key).select(key, "total")
         return members(key).join(blamed, key).withColumn("residual", F.expr("excess - total")).drop("total")
 
     first_guess = members("driver_id").selectExpr("driver_id", "excess / weight AS value")
-    restaurants = _solve(pairs, unexplained("restaurant_id", first_guess), penalty, tolerance_minutes)
+    restaurants = _solve(links, unexplained("restaurant_id", first_guess), penalty, tolerance_minutes)
     drivers = unexplained("driver_id", restaurants.selectExpr("restaurant_id", "effect AS value"))
     drivers = drivers.withColumn("effect", F.expr("residual / weight"))
 
@@ -56,21 +58,28 @@ def delay_effects(silver: DataFrame, penalty: float = 50.0, tolerance_minutes: f
     return stack(reported("restaurant", restaurants), reported("driver", drivers))
 
 
-def _partner_sums(pairs: DataFrame, values: DataFrame, key: str) -> DataFrame:
-    """Per ``key``, its deliveries and the ``total`` over them of the partner's ``value``."""
-    (partner,) = {"restaurant_id", "driver_id"} - {key}
-    return (
-        join_on(pairs, values, [partner], "left")
-        .groupBy(key)
-        .agg(F.sum("deliveries").alias("deliveries"), F.expr("sum(deliveries * value) AS total"))
-    )
+class _Links:
+    """The deliveries of each restaurant and driver together, and whether a value per member fits a broadcast."""
+
+    def __init__(self, pairs: DataFrame):
+        self._pairs = pairs
+        self._fits = {key: fits_broadcast(pairs.groupBy(key).count()) for key in ("restaurant_id", "driver_id")}
+
+    def partner_sums(self, values: DataFrame, key: str) -> DataFrame:
+        """Per ``key``, its deliveries and the ``total`` over them of the partner's ``value``."""
+        (partner,) = self._fits.keys() - {key}
+        return (
+            lookup(self._pairs, values, [partner], spread_by=[key], how="inner", fits=self._fits[partner])
+            .groupBy(key)
+            .agg(F.sum("deliveries").alias("deliveries"), F.expr("sum(deliveries * value) AS total"))
+        )
 
 
-def _solve(pairs: DataFrame, restaurants: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+def _solve(links: _Links, restaurants: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     """Add each restaurant's ``effect``. Its ``residual`` starts as the right-hand side of the system."""
     state = restaurants.withColumns({"effect": F.lit(0.0), "direction": F.expr("residual / weight")})
     for _ in range(MAX_STEPS):
-        state = stored(_with_image(pairs, state, penalty), "effects")
+        state = stored(_with_image(links, state, penalty), "effects")
         worst, fit, curvature, overlap, image_size = state.selectExpr(
             "zeroifnull(max(abs(residual)))",
             "sum(residual * residual / weight)",
@@ -94,9 +103,9 @@ def _solve(pairs: DataFrame, restaurants: DataFrame, penalty: float, tolerance:
     raise RuntimeError(f"the effects did not converge in {MAX_STEPS} steps")
 
 
-def _with_image(pairs: DataFrame, state: DataFrame, penalty: float) -> DataFrame:
+def _with_image(links: _Links, state: DataFrame, penalty: float) -> DataFrame:
     """Multiply the search direction by the system's matrix: out to the drivers and back again."""
-    drivers = _partner_sums(pairs, state.selectExpr("restaurant_id", "direction AS value"), "driver_id")
+    drivers = links.partner_sums(state.selectExpr("restaurant_id", "direction AS value"), "driver_id")
     absorbed = drivers.select("driver_id", (F.col("total") / (F.col("deliveries") + penalty)).alias("value"))
-    returned = _partner_sums(pairs, absorbed, "restaurant_id").select("restaurant_id", "total")
+    returned = links.partner_sums(absorbed, "restaurant_id").select("restaurant_id", "total")
     return state.join(returned, "restaurant_id").withColumn("image", F.expr("weight * direction - total")).drop("total")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import utc_date
 from tiffin.operators.frames import stack
-from tiffin.operators.joins import join_on
+from tiffin.operators.joins import lookup
 from tiffin.plans.orders import deliveries
 from tiffin.sources.scratch import stored
 
@@ -45,7 +45,7 @@ def quote_correction_errors(silver: DataFrame, min_training_rows: int = 20) -> D
         "if(fitted, (n * xy - x * y) / (n * xx - x * x), 1) AS slope",
         "if(fitted, (y - slope * x) / n, 0) AS intercept",
     )
-    days = join_on(tests, lines, _DAY, "left").groupBy(*_DAY, "training_rows", "fitted").agg(
+    days = lookup(tests, stored(lines, "lines"), _DAY, ["created_ts"]).groupBy(*_DAY, "training_rows", "fitted").agg(
         F.count("*").alias("test_rows"),
         F.expr("avg(abs(intercept + slope * quote - minutes)) AS model_mae"),
         F.expr("avg(abs(quote - minutes)) AS quote_mae"),

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.joins import fits_broadcast, lookup
 from tiffin.sources.scratch import stored
 
 LINKS_PER_BATCH = 1_000_000
@@ -29,17 +30,18 @@ def with_components(nodes: DataFrame, links: DataFrame, links_per_batch: int = L
     links = _distinct_links(links)
     while not links.isEmpty():
         leaders = stored(_leaders(links, len(levels), links_per_batch), "leaders")
-        levels.append(leaders)
-        links = _distinct_links(_follow(_follow(links, "a", leaders), "b", leaders))
+        fits = fits_broadcast(leaders)
+        levels.append((leaders, fits))
+        links = _distinct_links(_follow(links, ["a", "b"], leaders, fits))
 
     labelled = nodes.withColumn("component", F.col("node"))
     if not levels:
         return labelled
     # The last level is the smallest, so the levels are chained from there.
-    roots = levels.pop()
-    for leaders in reversed(levels):
-        roots = _follow(leaders, "leader", roots)
-    return stored(_follow(labelled, "component", roots), "components")
+    roots, fits = levels.pop()
+    for leaders, own_fits in reversed(levels):
+        roots, fits = _follow(leaders, ["leader"], roots, fits), own_fits
+    return stored(_follow(labelled, ["component"], roots, fits), "components")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -83,8 +85,11 @@ def _leaders(links: DataFrame, seed: int, links_per_batch: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("leader", "draw").alias("leader"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders. Adaptive execution splits the rows of a hub."""
-    moves = leaders.select(F.col("node").alias("_from"), F.col("leader").alias("_to"))
-    joined = rows.join(moves, F.col(column) == F.col("_from"), "left")
-    return joined.withColumn(column, F.coalesce("_to", column)).drop("_from", "_to")
+def _follow(rows: DataFrame, columns: list[str], leaders: DataFrame, fits: bool) -> DataFrame:
+    """Replace the nodes in some columns by their leaders. The rows of a hub are not gathered."""
+    moved = rows
+    for column in columns:
+        moves = leaders.select(F.col("node").alias(column), F.col("leader").alias("_to"))
+        moved = lookup(moved, moves, [column], spread_by=rows.columns, fits=fits, counted_in=rows)
+        moved = moved.withColumn(column, F.coalesce("_to", column)).select(*rows.columns)
+    return moved

@@ -5,10 +5,12 @@ A side is broadcast only once it has been measured as small enough, and is other
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from tiffin.operators.frames import stack
+
 BROADCAST_BYTES = 64 * 1024**2
 # A key with fewer rows than this is never worth splitting.
 LEAST_ROWS_PER_SALT = 100
@@ -61,41 +63,91 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup(
-    facts: DataFrame, attributes: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    attributes: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    *,
+    fits: bool | None = None,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join many facts to a few rows of attributes per key; a null key matches nothing.
 
-    The attributes are measured first, so they should be stored. If they fit they are broadcast, and
-    the facts stay where they are. Otherwise this is a ``salted_join``.
+    The attributes are measured first, so they should be stored, unless the caller knows whether a broadcast
+    ``fits``. If it does, the facts stay where they are. Otherwise this is a ``salted_join``.
     """
-    if fits_broadcast(attributes):
+    if fits_broadcast(attributes) if fits is None else fits:
         return facts.join(F.broadcast(attributes), list(keys), how)
-    return salted_join(facts, attributes, keys, spread_by, how)
+    return salted_join(facts, attributes, keys, spread_by, how, counted_in)
 
 
 def salted_join(
-    facts: DataFrame, attributes: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    attributes: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join, inner or left, in which no key brings a task much more than an even share of the facts.
 
     The keys of the facts are counted first. A key gets one salt for every share that it holds, its facts
-    are dealt to the salts by the ``spread_by`` columns, and only its attributes are repeated. A null key
-    matches nothing, and is spread like any other.
+    are dealt to the salts by the ``spread_by`` columns, and only its attributes are repeated. Facts with a
+    null key match nothing, and go around the join.
+
+    That reads the facts several times. For costly ones, ``counted_in`` names cheaper rows with the same
+    keys; the facts are then read once, and null is spread like any other key.
     """
-    key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in keys))
-    counts = facts.groupBy(key.alias("_hot_key")).agg(F.count("*").alias("_rows"))
-    even_share = counts.agg(F.sum("_rows")).scalar() / shuffle_partitions(facts.sparkSession)
-    salts = F.ceil(F.col("_rows") / F.greatest(even_share, F.lit(LEAST_ROWS_PER_SALT)))
-    # Fewer keys than there are partitions can hold more than an even share.
-    hot = counts.select("_hot_key", salts.alias("_salts")).where(F.col("_salts") > 1).toArrow()
+    if counted_in is None:
+        keyless = F.greatest(F.lit(False), *map(F.isnull, keys))
+        keyed = facts.where(~keyless)
+        joined = salted_join(keyed, attributes, keys, spread_by, how, counted_in=keyed)
+        return stack(joined, facts.where(keyless)) if how == "left" else joined
+
+    salts = _Salts(counted_in, keys)
     # Spark's estimate knows neither of compression nor of the repeats, and could choose a broadcast.
-    if not hot.num_rows:
-        return facts.join(attributes.hint("merge"), list(keys), how)
+    return salts.dealt(facts, spread_by).join(salts.repeated(attributes).hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.join(F.broadcast(facts.sparkSession.createDataFrame(hot)), key == F.col("_hot_key"), "left")
-        return marked.withColumn(_SALT, salt).drop("_hot_key", "_salts")
 
-    count = F.coalesce("_salts", F.lit(1))
-    repeated = salted(attributes, F.explode(F.sequence(F.lit(0), count - 1))).hint("merge")
-    return salted(facts, F.pmod(F.xxhash64(*spread_by), count)).join(repeated, [*keys, _SALT], how).drop(_SALT)
+def lookup_nested(
+    facts: DataFrame, of_group: DataFrame, of_member: DataFrame, group: str, member: str, counted_in: DataFrame
+) -> DataFrame:
+    """Left-join facts to one row per ``group`` and to one row per ``group`` and ``member``, in one shuffle.
+
+    As joins on different keys, that would take two. Instead all three meet in one partitioning, salted as
+    in ``salted_join``, where windows hand the attributes to the facts. The attributes' keys are never null.
+    """
+    salts = _Salts(counted_in, [group])
+    rows = stack(salts.dealt(stack(facts.withColumn("_fact", F.lit(True)), of_member), [member]), salts.repeated(of_group))
+    # A group's own row has no member and sorts first; a member's row is no fact and sorts before its facts.
+    for attributes, window in (
+        (of_group, Window.partitionBy(group, _SALT).orderBy(member, "_fact")),
+        (of_member, Window.partitionBy(group, _SALT, member).orderBy("_fact")),
+    ):
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = rows.withColumns({name: F.first(name).over(so_far) for name in attributes.drop(group, member).columns})
+    return rows.where("_fact").drop("_fact", _SALT)
+
+
+class _Salts:
+    """How many salts each key of some rows gets: one for every even share of them that it holds."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+        counts = rows.groupBy(self._key.alias("_hot_key")).agg(F.count("*").alias("_rows"))
+        even_share = counts.agg(F.sum("_rows")).scalar() / shuffle_partitions(rows.sparkSession)
+        salts = F.ceil(F.col("_rows") / F.greatest(even_share, F.lit(LEAST_ROWS_PER_SALT))).alias("_salts")
+        # Fewer keys than there are partitions can hold more than an even share, which bounds this broadcast.
+        self._hot = rows.sparkSession.createDataFrame(counts.select("_hot_key", salts).where("_salts > 1").toArrow())
+        self._count = F.coalesce("_salts", F.lit(1))
+
+    def dealt(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        return self._with_salt(rows, F.pmod(F.xxhash64(*spread_by), self._count))
+
+    def repeated(self, rows: DataFrame) -> DataFrame:
+        return self._with_salt(rows, F.explode(F.sequence(F.lit(0), self._count - 1)))
+
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(self._hot), self._key == F.col("_hot_key"), "left")
+        return marked.withColumn(_SALT, salt).drop("_hot_key", "_salts")

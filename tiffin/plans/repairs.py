@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.values import joined_names
-from tiffin.operators.joins import join_on, matching
+from tiffin.operators.joins import lookup
 from tiffin.plans.silver import is_rejected
 from tiffin.schemas import SILVER_FIELDS
+from tiffin.sources.scratch import stored
 
 # Each repair, and the column that it fills.
 _REPAIRED_COLUMNS = {
@@ -14,6 +15,8 @@ _REPAIRED_COLUMNS = {
     "sibling_customer": "customer_id",
     "sibling_value": "order_value_usd",
 }
+# What tells the rows of a placeholder order id apart.
+_SPREAD_BY = ("kafka_offset", "customer_id", "order_value_usd")
 
 
 def with_cures(rejected: DataFrame, valid: DataFrame) -> DataFrame:
@@ -26,15 +29,16 @@ def with_cures(rejected: DataFrame, valid: DataFrame) -> DataFrame:
     def agreed(column: str) -> Column:
         return F.when(F.min(column) == F.max(column), F.min(column))
 
-    siblings = matching(valid, rejected.select("order_id").distinct(), ["order_id"])
+    rejected = stored(rejected.distinct(), "rejected")
+    siblings = lookup(valid, rejected.select("order_id").distinct(), ["order_id"], _SPREAD_BY, "inner")
     known = siblings.groupBy("order_id").agg(
         agreed("customer_id").alias("sibling_customer"), agreed("order_value_usd").alias("sibling_value")
     )
     millis = F.when(F.col("event_ts").rlike(r"\A[0-9]{13}\z"), F.col("event_ts").try_cast("bigint"))
-    offered = join_on(rejected.distinct(), known, ["order_id"], "left").withColumn(
+    offered = lookup(rejected, stored(known, "siblings"), ["order_id"], _SPREAD_BY).withColumn(
         "epoch_time", F.timestamp_millis(millis)
     )
-    return offered.withColumns(
+    return offered.select(*rejected.columns, *_REPAIRED_COLUMNS).withColumns(
         {repair: F.when(F.isnull(column), F.col(repair)) for repair, column in _REPAIRED_COLUMNS.items()}
     )
 

@@ -21,7 +21,7 @@ from tiffin.quality.expectations import lag_minutes
 from tiffin.quality.gate import MAX_LAG_MINUTES
 
 REFRESH_INTERVAL = timedelta(minutes=30)
-_COMPARED_TEXTS = ("status", "restaurant_id", "driver_id", "customer_id")
+_COMPARED_TEXTS = ("status", "restaurant_id", "driver_id", "customer_id", "order_id")
 
 
 def broken_lifecycles(silver: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.frames import stack
-from tiffin.operators.joins import matching
+from tiffin.operators.joins import lookup
+from tiffin.sources.scratch import stored
 
 _COPIES = "_copies"
 
@@ -129,7 +130,10 @@ class Unique(Expectation):
 
     def violating_rows(self, rows: DataFrame) -> DataFrame:
         """Every row that shares its values with another."""
-        return matching(rows, _copies(rows, self.columns).where(F.col(_COPIES) > 1), self.columns)
+        # Inside a struct, null is a value that joins.
+        values = F.struct(*self.columns).alias("_values")
+        repeated = stored(_copies(rows, self.columns).where(F.col(_COPIES) > 1).select(values), "repeated")
+        return lookup(rows.select("*", values), repeated, ["_values"], rows.columns, "inner").drop("_values")
 
 
 @dataclass(frozen=True)

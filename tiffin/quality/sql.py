@@ -188,8 +188,8 @@ SPELLING_VARIANTS = r"""
 WITH counted AS (
     SELECT column_name, spelling, count(*) AS row_count,
            lower(regexp_replace(spelling, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS plain
-    FROM (SELECT unnest(['status', 'restaurant_id', 'driver_id', 'customer_id']) AS column_name,
-                 unnest([status, restaurant_id, driver_id, customer_id]) AS spelling FROM silver_orders)
+    FROM (SELECT unnest(['status', 'restaurant_id', 'driver_id', 'customer_id', 'order_id']) AS column_name,
+                 unnest([status, restaurant_id, driver_id, customer_id, order_id]) AS spelling FROM silver_orders)
     WHERE spelling IS NOT NULL GROUP BY 1, 2)
 SELECT column_name, spelling, row_count, first(spelling) OVER commonest AS usual_spelling,
        first(row_count) OVER commonest AS usual_rows
