@@ -97,8 +97,28 @@ def test_a_forecast_covers_known_restaurants_and_learns_nothing_from_its_week(sp
     forecast = demand.week_ahead(silver_of(spark, *past, *week, event("beyond", when=at(days=7))), at())
     assert tuples(forecast.where("actual_orders > 0").drop("forecast_orders")) == [("r1", at(), 2)]
     assert_same_rows(forecast, demand.week_ahead(silver_of(spark, *past), at()), ignore=["actual_orders"])
-    totals = tuples(forecast.groupBy("restaurant_id").agg(F.count("*"), F.round(F.sum("forecast_orders"), 9)))
-    assert totals == [("quiet", 168, 0.0), ("r1", 168, 0.5)]
+    assert tuples(forecast.groupBy("restaurant_id").count()) == [("quiet", 168), ("r1", 168)]
+
+
+@pytest.mark.parametrize(
+    ("days_ago", "weekly"),
+    [(range(1, 8), 70), (range(1, 4), 70), (range(1, 25), 70), (range(15, 22), 70 * 0.25 / (1 + 0.5 + 0.25))],
+    ids=["one week", "three days", "over three weeks", "only the week before the last two"],
+)
+def test_a_forecast_spreads_all_orders_over_the_time_observed(spark, days_ago, weekly):
+    orders = [event(f"o{day}-{n}", when=at(hours=n, days=-day)) for day in days_ago for n in range(10)]
+    forecast = demand.week_ahead(silver_of(spark, *orders), at(), half_life_weeks=1)
+    assert forecast.agg(F.sum("forecast_orders")).first()[0] == pytest.approx(weekly, rel=0.01)
+
+
+def test_long_deliveries_and_long_quotes_are_learnt_from_in_full(spark, lake):
+    def order(name, created, quote):
+        return event(name, when=at(created), eta_minutes=quote), event(name, "DELIVERED", at(created + quote))
+
+    past = [row for n in range(40) for row in order(f"o{n}", -1440, (100, 200)[n % 2])]
+    silver = silver_of(spark, *past, *order("long", 0, 100), *order("longer", 0, 200))
+    scored = delivery_time.train_and_score(silver, at(), lake.model_root("model"))
+    assert dict(tuples(scored, "order_id", "predicted_minutes")) == pytest.approx({"long": 100, "longer": 200}, rel=0.3)
 
 
 @pytest.mark.parametrize(
@@ -135,16 +155,20 @@ def test_training_without_examples_says_so(spark, lake):
         delivery_time.train_and_score(silver_of(spark, event()), at(), lake.model_root("model"))
 
 
-def test_the_search_saves_the_candidate_with_the_least_error(spark, small_data, lake):
-    silver = read(spark, small_data, SILVER)
-    trials = search.search(lake, silver, [at(days=6.5), TRAINING_CUTOFF]).toPandas()
-    assert len(trials) == 2 * len(search.CANDIDATES) == lake.table(search.TRIAL_LOG).read().count()
-    best = trials[trials["is_best"]].set_index("fold_no")
+def test_the_search_saves_the_best_candidate_with_its_error_on_a_period_that_had_no_say(spark, small_data, lake):
+    silver, root = read(spark, small_data, SILVER), lake.model_root(delivery_time.DELIVERY_TIME_MODEL)
+    trials = search.search(lake, silver, [at(days=6.5), at(days=10), TRAINING_CUTOFF]).toPandas()
+    assert len(trials) == 2 * len(search.CANDIDATES) + 1 == lake.table(search.TRIAL_LOG).read().count()
+    best = trials[trials["is_best"]].set_index("fold_no").sort_index()
     assert set(best["overall_mae_minutes"]) == {trials["overall_mae_minutes"].min()}
+    assert list(best["held_out"]) == [False, False, True]
+    chosen_on = np.average(best.loc[:2, "mae_minutes"], weights=best.loc[:2, "test_rows"])
+    assert best.loc[3, "overall_mae_minutes"] == pytest.approx(chosen_on)
 
-    model = EventModel.load(spark, newest_model(spark, lake.model_root(delivery_time.DELIVERY_TIME_MODEL)))
+    model = EventModel.load(spark, newest_model(spark, root))
     scored = model.predict(new_orders(silver).where(F.col("event_ts") >= TRAINING_CUTOFF))
-    assert delivery_time.error_figures(scored)["mae_minutes"] == pytest.approx(best.loc[2, "mae_minutes"])
+    for figures in (delivery_time.error_figures(scored), saved_figures(spark, root)):
+        assert figures["mae_minutes"] == pytest.approx(best.loc[3, "mae_minutes"])
 
 
 def test_least_squares_against_numpy(spark, awkward_data):

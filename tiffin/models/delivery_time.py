@@ -19,8 +19,7 @@ from tiffin.sources.scratch import stored
 DELIVERY_TIME_MODEL = "delivery_time"
 REMAINING_TIME_MODEL = "remaining_time"
 
-# A longer time is a delivery that was confirmed late. It is learnt from as if it took this long.
-LONGEST_MINUTES = 120.0
+# No prediction is shown as less than this.
 SHORTEST_MINUTES = 1.0
 
 
@@ -30,9 +29,12 @@ def ridge(strength: float = 0.01) -> LinearRegression:
 
 
 def delivered_before(events: DataFrame, cutoff: datetime) -> DataFrame:
-    """The events whose delivery was known at the cutoff, with the minutes until it as ``label``."""
+    """The events whose delivery was known at the cutoff, with the logarithm of the minutes until it as ``label``.
+
+    On that scale a delivery that was confirmed hours late counts in full without dominating the fit.
+    """
     known = events.where(F.isnotnull("minutes") & (F.col("delivered_ts") < cutoff))
-    return known.withColumn("label", F.least("minutes", F.lit(LONGEST_MINUTES)))
+    return known.withColumn("label", F.log1p("minutes"))
 
 
 def encode_orders(silver: DataFrame, orders: DataFrame, cutoff: datetime) -> tuple[Encoding, DataFrame]:
@@ -43,7 +45,7 @@ def encode_orders(silver: DataFrame, orders: DataFrame, cutoff: datetime) -> tup
 
 def predicted_minutes() -> Column:
     """A model's raw ``prediction`` as a time that can be shown."""
-    return F.greatest("prediction", F.lit(SHORTEST_MINUTES))
+    return F.greatest(F.expm1("prediction"), F.lit(SHORTEST_MINUTES))
 
 
 def error_figures(scored: DataFrame) -> dict[str, float | None]:

@@ -2,35 +2,43 @@
 
 from collections import Counter
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.domain import CREATED, status_is
 from tiffin.functions.times import HOUR, elapsed, shifted
-from tiffin.functions.values import sum_where
 
 WEEK_HOURS = 168
+# Records are taken to begin once this share of the orders is in, so a few wrong clocks do not stretch them.
+_EARLY_STRAYS = 0.005
 
 
-def week_ahead(silver: DataFrame, start: datetime, history_weeks: int = 2) -> DataFrame:
+def week_ahead(silver: DataFrame, start: datetime, half_life_weeks: float = 4) -> DataFrame:
     """Forecast every hour of the week from ``start``, with the actual orders beside it.
 
-    A restaurant's forecast is its mean weekly volume times the share of a week that falls in that
-    hour. The shares are pooled over all restaurants, since most have too few orders to show a
-    pattern of their own. Only orders before ``start`` are learnt from.
+    A restaurant's forecast is its weekly volume times the share of a week that falls in that hour. The
+    volume is all its orders before ``start`` over the time for which it has been observed, both weighing
+    less as they age. The shares are pooled over all restaurants, since most have too few orders to show
+    a pattern of their own.
     """
     created = silver.where(status_is(CREATED) & F.isnotnull("restaurant_id"))
     orders = created.select("restaurant_id", F.floor(elapsed(F.lit(start), "event_ts", HOUR)).alias("hour"))
-    hour = F.col("hour")
-    in_history = hour.between(-history_weeks * WEEK_HOURS, -1)
-
-    by_hour_of_week = orders.where(in_history).groupBy(F.pmod(hour, F.lit(WEEK_HOURS))).count()
-    shares = _weekly_shares(dict(by_hour_of_week.collect()))
+    hour, fade = F.col("hour"), 0.5 ** (1 / half_life_weeks)
+    history = dict(sorted(orders.where(hour < 0).groupBy(hour).count().collect()))
+    recorded_days = _recorded_days(history)
+    shares = _weekly_shares(history, recorded_days)
+    weeks, days = divmod(recorded_days, 7)
+    # Part of a week counts by the share of the orders that falls in it.
+    since_records_began = (1 - fade**weeks) / (1 - fade) + fade**weeks * sum(shares[WEEK_HOURS - 24 * days :])
 
     counts = orders.where(hour < WEEK_HOURS).groupBy("restaurant_id", "hour").agg(F.count("*").alias("orders"))
+    weeks_ago = F.floor((-1 - hour) / WEEK_HOURS)
+    since_first_order = (1 - F.pow(F.lit(fade), F.max(weeks_ago) + 1)) / (1 - fade)
+    observed = F.least(since_first_order, F.lit(since_records_began))
     volumes = counts.where(hour < 0).groupBy("restaurant_id").agg(
-        (sum_where(in_history, "orders") / history_weeks).alias("weekly")
+        (F.sum(F.col("orders") * F.pow(F.lit(fade), weeks_ago)) / observed).alias("weekly")
     )
     week = volumes.select("restaurant_id", "weekly", F.posexplode(F.lit(shares)).alias("hour", "share"))
     return week.join(counts.where(hour >= 0), ["restaurant_id", "hour"], "left").select(
@@ -41,10 +49,22 @@ def week_ahead(silver: DataFrame, start: datetime, history_weeks: int = 2) -> Da
     )
 
 
-def _weekly_shares(orders_by_hour: dict[int, int]) -> list[float]:
-    """Each hour's share of the week, as its day's share times its time of day's; no share is 0."""
-    days, times = Counter(range(7)), Counter(range(24))
-    for hour, orders in orders_by_hour.items():
-        days[hour // 24] += orders
+def _recorded_days(history: dict[int, int]) -> int:
+    strays = _EARLY_STRAYS * sum(history.values())
+    first_hour = next((hour for hour, orders in zip(history, accumulate(history.values())) if orders > strays), -1)
+    return -(first_hour // 24)
+
+
+def _weekly_shares(history: dict[int, int], recorded_days: int) -> list[float]:
+    """Each hour's share of the week, as its day's share times its time of day's; no share is 0.
+
+    A weekday counts by its mean over the times that it was recorded, and as average if it never was.
+    """
+    totals, times = Counter(range(7)), Counter(range(24))
+    for hour, orders in history.items():
+        totals[hour // 24 % 7] += orders
         times[hour % 24] += orders
-    return [days[hour // 24] / days.total() * times[hour % 24] / times.total() for hour in range(WEEK_HOURS)]
+    recorded = Counter(day % 7 for day in range(-recorded_days, 0))
+    average = sum(totals[day] for day in recorded) / recorded_days
+    days = [totals[day] / recorded[day] if day in recorded else average for day in range(7)]
+    return [days[hour // 24] / sum(days) * times[hour % 24] / times.total() for hour in range(WEEK_HOURS)]

@@ -29,9 +29,9 @@ from tiffin.sources.scratch import stored
 # The columns of an event that a model reads.
 EVENT_COLUMNS = ("order_id", "status", "restaurant_id", "event_ts", "eta_minutes", "order_value_usd", "lat", "lng")
 
-# Quotes and distances beyond these limits are faults of the sender, and count as unknown.
-PLAUSIBLE_QUOTE_MINUTES = (5, 90)
-PLAUSIBLE_KM = 30
+# Quotes and distances enter as logarithms. Their pull grows up to about this far from the mean and then
+# fades, so that a sender's fault, such as a position on another continent, ends up counting as average.
+FADE_BEYOND = 1.5
 # A restaurant's means are shrunk as if it had this many more, average, events.
 PRIOR_EVENTS = 5
 DAILY_HARMONICS = 4
@@ -114,7 +114,7 @@ class Encoding:
             "ln(1 + greatest(order_value_usd, 0))",
             *(f"{wave}({n} * turn)" for n in range(1, DAILY_HARMONICS + 1) for wave in ("sin", "cos")),
             *self.settings.extra,
-            *(f"{name} - {name}_mean" for name in ("quote", "km")),
+            *(f"({gap}) / (1 + pow(({gap}) / {FADE_BEYOND}, 8))" for gap in ("quote - quote_mean", "km - km_mean")),
             *(f"({name}_sum - {name}_count * {name}_mean) / ({name}_count + {PRIOR_EVENTS})" for name in _PROFILED),
         ]
         own = ", ".join(f"coalesce({term}, 0D)" for term in terms)
@@ -182,10 +182,4 @@ def save_figures(spark: SparkSession, path: str, figures: Mapping[str, object])
 
 def _measured(placed: DataFrame) -> DataFrame:
     km = great_circle_km("lat", "lng", "home_lat", "home_lng")
-    quote = F.col("eta_minutes")
-    return placed.withColumns(
-        {
-            "quote": F.when(quote.between(*PLAUSIBLE_QUOTE_MINUTES), quote),
-            "km": F.when(usable_position() & (km <= PLAUSIBLE_KM), km),
-        }
-    )
+    return placed.withColumns({"quote": F.ln("eta_minutes"), "km": F.when(usable_position(), F.log1p(km))})

@@ -36,8 +36,8 @@ def eta_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eta_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trial of a search over model families and settings, on two weekly folds."""
-    cutoffs = [TRAINING_CUTOFF - WEEK, TRAINING_CUTOFF]
+    """Every trial of a search over model families and settings, on two folds, with the last week held out."""
+    cutoffs = [TRAINING_CUTOFF - WEEK, TRAINING_CUTOFF - WEEK / 2, TRAINING_CUTOFF]
     return search.search(Lake.scratch(spark), read(spark, data_dir, SILVER), cutoffs)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
-from itertools import zip_longest
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
@@ -28,6 +28,7 @@ _TRIAL_FIELDS = {
     "test_rows": "bigint",
     "mae_minutes": "double",
     "overall_mae_minutes": "double",
+    "held_out": "boolean",
     "is_best": "boolean",
 }
 
@@ -62,30 +63,35 @@ CANDIDATES = (
 def search(
     lake: Lake, silver: DataFrame, cutoffs: Sequence[datetime], candidates: Sequence[Candidate] = CANDIDATES
 ) -> DataFrame:
-    """Try every candidate on every fold, save the best as the delivery-time model, and return the trials.
+    """Try every candidate on the folds, save the best as the delivery-time model, and return the trials.
 
-    A fold trains on the deliveries before its cutoff, and tests on the orders created from then to
-    the next cutoff. The best candidate has the least mean absolute error over all folds' tests; it
-    is saved as the last fold trained it. The trials are also appended to the lake's log of them.
+    A fold trains on the deliveries before its cutoff, and tests on the orders created from then to the
+    next cutoff. The best candidate has the least mean absolute error over all folds but the last. That one
+    is held out: it trains the saved model and gives its error, which the choice has therefore not flattered.
+    The trials are also appended to the lake's log of them.
     """
+    if len(cutoffs) < 2:
+        raise ValueError("a search needs a fold to choose on and a later one to hold out")
     spark = silver.sparkSession
     orders = stored(new_orders(silver), "orders")
     cutoffs = sorted(cutoffs)
-    folds = [_run_fold(silver, orders, start, end, candidates) for start, end in zip_longest(cutoffs, cutoffs[1:])]
-    trials = list(zip(*folds))
+    known = orders.where(F.col("delivered_ts") < cutoffs[-1])
+    trials = list(zip(*(_run_fold(silver, known, start, end, candidates) for start, end in pairwise(cutoffs))))
     errors = [_overall_error(own) for own in trials]
     best = errors.index(min(errors))
+    (final,) = _run_fold(silver, orders, cutoffs[-1], None, [candidates[best]])
+    trials[best] += (final,)
 
     rows = [
-        (*candidate.described(), fold + 1, cutoffs[fold], trial.test_rows, trial.mae_minutes, error, place == best)
+        (*candidate.described(), fold + 1, cutoffs[fold], *trial[1:], error, trial is final, place == best)
         for place, (candidate, error) in enumerate(zip(candidates, errors))
         for fold, trial in enumerate(trials[place])
     ]
     tried = small_frame(spark, rows, _TRIAL_FIELDS)
     lake.table(TRIAL_LOG).append(tried.withColumn("searched_at", F.current_timestamp()))
-    path = trials[best][-1].model.save(lake.model_root(DELIVERY_TIME_MODEL))
+    path = final.model.save(lake.model_root(DELIVERY_TIME_MODEL))
     family, settings = candidates[best].described()
-    save_figures(spark, path, {"family": family, "settings": settings, "mae_minutes": errors[best]})
+    save_figures(spark, path, {"family": family, "settings": settings, "mae_minutes": final.mae_minutes})
     return tried
 
 

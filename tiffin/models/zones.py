@@ -1,8 +1,7 @@
 """Delivery zones: k-means on the order addresses of every restaurant at once.
 
-A task clusters a bounded number of spots per restaurant: its addresses, or, if it has more orders than
-a grid has cells, their means on that grid. Lloyd's steps over all addresses, as joins and aggregates,
-then confirm those centres or move them until they hold.
+A task clusters a bounded number of spots per restaurant: the means of its addresses on a grid. Lloyd's
+steps over all addresses, as joins and aggregates, then confirm those centres or move them until they hold.
 """
 
 import numpy as np
@@ -47,8 +46,7 @@ def _first_centres(orders: DataFrame, zones: int) -> DataFrame:
     """Per restaurant, the sorted ``centres`` of a clustering of its spots."""
 
     def grid_line(axis: str) -> Column:
-        line = F.expr(f"floor(try_divide({axis} - low.{axis}, high.{axis} - low.{axis}) * {GRID_SIDE})")
-        return F.when(F.col("all_orders") > GRID_SIDE**2, line).otherwise(F.col(axis))
+        return F.expr(f"floor(try_divide({axis} - low.{axis}, high.{axis} - low.{axis}) * {GRID_SIDE})")
 
     def cluster(grid: pa.Table) -> pa.Table:
         lat, lng, counts = (grid[name].to_numpy() for name in ("lat", "lng", "orders"))
@@ -72,7 +70,6 @@ def _first_centres(orders: DataFrame, zones: int) -> DataFrame:
         return pa.table({"restaurant_id": grid["restaurant_id"][:1], "centres": [named]})
 
     boxes = orders.groupBy("restaurant_id").agg(
-        F.count("*").alias("all_orders"),
         F.expr("struct(min(lat) AS lat, min(lng) AS lng) AS low"),
         F.expr("struct(max(lat) AS lat, max(lng) AS lng) AS high"),
     )
