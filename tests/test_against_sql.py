@@ -138,8 +138,10 @@ def test_on_the_ends_of_the_calendar_and_the_log(spark, tmp_path, query):
     assert_same_rows(query(spark, data_dir), run_sql(dict(STATED)[query], data_dir))
 
 
-def test_nearby_drivers_with_small_cubes_and_every_cell_crowded(spark, awkward_data, monkeypatch):
-    monkeypatch.setattr(supply, "RADII_PER_SIDE", 1)
+@pytest.mark.parametrize("radii_per_side", [1, supply.RADII_PER_SIDE])
+def test_nearby_drivers_with_every_cell_crowded(spark, awkward_data, monkeypatch, radii_per_side):
+    monkeypatch.setattr(supply, "RADII_PER_SIDE", radii_per_side)
+    monkeypatch.setattr(supply, "CROWDED_ORDERS", 0)
     monkeypatch.setattr(supply, "ORDERS_PER_SHARE", 1)
     found = features.nearby_driver_supply(spark, awkward_data)
     assert_same_rows(found, run_sql(features_sql.DRIVERS_NEAR_ORDERS, awkward_data))

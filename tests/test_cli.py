@@ -1,5 +1,6 @@
 """The command line, on a lake that it builds from a few made-up messages."""
 
+import shutil
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -9,8 +10,10 @@ from tests.builders import add_file, at, bronze_of, event, landed, message, rule
 from tests.support import assert_same_rows, tuples
 from tiffin import catalog, cli
 from tiffin.jobs import exchange
-from tiffin.schemas import MESSAGE_FIELDS, RULE_FIELDS
+from tiffin.models.delivery_time import REMAINING_TIME_MODEL, train_remaining_time
+from tiffin.schemas import BRONZE_FIELDS, MESSAGE_FIELDS, RULE_FIELDS
 from tiffin.sources.extracts import SILVER, read
+from tiffin.sources.lake import Lake
 from tiffin.sources.scratch import shared_folder
 
 
@@ -33,7 +36,7 @@ def one_order(folder, created):
 def test_a_day_in_the_life_of_a_lake(spark, lake, run, tmp_path, capsys):
     source = one_order(tmp_path, created=at())
     assert run("bronze", "--source", source, "--topic", "orders", "--drain") == 0
-    assert run("silver", "--drain", "--max-files", 10) == 0
+    assert run("silver", "--drain", "--batch-mb", 10) == 0
     assert run("gate", "--at", "2026-03-02T13:00", "--unique", "order_id") == 1
     assert run("refresh", "--at", "2026-03-02T13:31") == 1
     assert capsys.readouterr().err.splitlines()[-2:] == [
@@ -59,8 +62,8 @@ def test_a_day_in_the_life_of_a_lake(spark, lake, run, tmp_path, capsys):
     assert tuples(spark.read.parquet(str(tmp_path / "counts"))) == [(3, 2)]
 
     capsys.readouterr()
-    assert run("unused", "--keep-versions", 1) == 0
-    assert f"{lake.silver.path}/versions/000000000001.json" in capsys.readouterr().out.splitlines()
+    assert run("unused") == 0
+    assert f"file://{lake.silver.path}/commits/000000000/000000000001.json" in capsys.readouterr().out.splitlines()
 
 
 def test_reports_and_live_views_are_started_by_name(spark, lake, run, small_data, tmp_path):
@@ -96,7 +99,41 @@ def test_tables_come_in_and_go_out_in_other_formats(spark, lake, run, tmp_path):
     assert run("gold") == run("export", "eta_model_features", tmp_path / "out", "--format", "orc") == 0
     exported = spark.read.orc(str(tmp_path / "out"))
     assert tuples(exported, "order_id") == [("o1",), ("o2",)]
-    assert_same_rows(exported, exchange.views(lake)["stg_eta_model_features"])
+    assert_same_rows(exported, exchange.views(lake)["eta_model_features"])
+
+
+def test_a_file_added_to_a_merged_folder_is_merged_and_the_others_are_not_again(spark, lake, run, tmp_path):
+    for arrived in ([landed("o1"), landed(None)], [landed("o2"), landed(None)], []):
+        assert run("merge", add_file(tmp_path / "backlog", arrived, BRONZE_FIELDS)) == 0
+    assert tuples(lake.silver.read(), "order_id") == [("o1",), ("o2",)]
+    assert lake.quarantine.read().count() == 2
+
+
+def test_a_corrected_step_reaches_the_live_views_once(spark, lake, run, small_data, tmp_path):
+    clean = Lake(spark, str(tmp_path / "clean"))
+    train_remaining_time(read(spark, small_data, SILVER), at(days=14), lake.model_root(REMAINING_TIME_MODEL))
+    shutil.copytree(lake.model_root(REMAINING_TIME_MODEL), clean.model_root(REMAINING_TIME_MODEL))
+    first = [landed("o1"), landed("o1", "ACCEPTED", at(5)), landed("o1", "PICKED_UP", at(40))]
+    first += [landed("o1", "DELIVERED", at(80)), landed("slow", when=at(70))]
+    corrections = [
+        landed("o1", eta_minutes=55, restaurant_id="r2", _ingested_at=at(90)),
+        landed("o1", "PICKED_UP", at(40), driver_id="d2", _ingested_at=at(90)),
+        landed("o1", "DELIVERED", at(80), _ingested_at=at(90)),
+        landed("slow", when=at(70), eta_minutes=55, _ingested_at=at(90)),
+    ]
+    for arrived in (first, corrections, [landed("next day", when=at(days=1))]):
+        assert run("merge", add_file(tmp_path / "backlog", arrived, BRONZE_FIELDS)) == 0
+        for view in catalog.SILVER_VIEWS:
+            assert run("live", view.name, "--drain") == 0
+
+    clean.silver.upsert(lake.silver.read())
+    for view in catalog.SILVER_VIEWS:
+        view(clean).drain(clean.silver.change_stream())
+        assert_same_rows(view(lake).read(), view(clean).read())
+    live = {view.name: view(lake).read() for view in catalog.SILVER_VIEWS}
+    assert tuples(live["delivery_times"], "restaurant_id", "eta_minutes") == [("r2", 55)]
+    assert tuples(live["overdue_orders"], "order_id", "due_ts") == [("slow", at(70 + 55 + 15))]
+    assert tuples(live["driver_sessions"], "driver_id", "event_count") == [("d1", 1), ("d1", 1), ("d2", 1)]
 
 
 def test_silver_is_adopted_in_place_only_if_its_files_fit(spark, lake, run, tmp_path):

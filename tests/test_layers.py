@@ -8,11 +8,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import at, bronze_of, event, landed, silver_of
-from tests.support import assert_same_rows, in_order, tuples
+from tests.support import assert_same_rows, changed_settings, in_order, tuples
 from tiffin.domain import EVENT_ORDER, STEP_KEY
-from tiffin.jobs import gold, marts, recovery
+from tiffin.jobs import exchange, gold, marts, recovery
 from tiffin.jobs.merge import merge_bronze, upsert_valid
 from tiffin.jobs.refresh import refresh, refresh_changes
+from tiffin.jobs.upkeep import merge_small_files
 from tiffin.plans.bronze import widened
 from tiffin.plans.gold import eta_features, eta_features_of, hourly_metrics
 from tiffin.plans.marts import daily_performance, feature_facts
@@ -147,23 +148,62 @@ def test_a_restart_of_the_mart_undoes_its_drift(spark, lake):
 def test_a_partial_refresh_rewrites_only_the_touched_days(spark, lake):
     lake.silver.overwrite(silver_of(spark, *(event(f"o{day}", when=at(days=day)) for day in range(3))))
     gold.build_hourly_metrics(lake)
-    untouched = [folder for folder in lake.hourly_metrics.version().folders if folder.endswith("03-03")]
+    untouched = [file for file in lake.hourly_metrics.last_commit().files if "03-03/" in file]
     upsert_valid(lake, bronze_of(spark, landed("o0", when=at(days=2), restaurant_id=None)))
 
     assert tuples(gold.refresh_changed_hours(lake)) == [(None, at(days=2)), ("r1", at(days=0))]
-    assert untouched and set(untouched) < set(lake.hourly_metrics.version().folders)
+    assert untouched and set(untouched) < set(lake.hourly_metrics.last_commit().files)
     assert gold.refresh_changed_hours(lake).isEmpty()
     assert_same_rows(lake.hourly_metrics.read().drop("window_date"), hourly_metrics(lake.silver.read()))
 
 
+def test_merging_the_files_of_silver_touches_no_hour(spark, lake):
+    lake.silver.overwrite(silver_of(spark, *(event(f"o{hour}", when=at(hours=hour)) for hour in range(32))).repartition(32))
+    gold.build_hourly_metrics(lake)
+    upsert_valid(lake, bronze_of(spark, landed("new", when=at(days=5))))
+    merge_small_files(lake.silver)
+    assert len(lake.silver.last_commit().files) == 1
+    assert tuples(gold.refresh_changed_hours(lake)) == [("r1", at(days=5))]
+
+
+def test_an_event_beyond_the_year_9999_does_not_stop_later_refreshes(spark, lake):
+    merge_bronze(lake, bronze_of(spark, landed("o1"), landed("far", event_ts="9999-12-31T23:00:00-05:00")))
+    for run in (refresh, refresh, refresh_changes):
+        run(lake, at(), look_back=timedelta(hours=1))
+    assert tuples(lake.feature_mart.read(), "order_id") == [("far",), ("o1",)]
+
+
+@pytest.mark.parametrize("database", ["", "served"])
+def test_gold_and_the_marts_are_served_by_name_after_each_refresh(spark, lake, database):
+    reader = spark.newSession() if database else spark
+    with changed_settings(spark, {exchange.DATABASE: database}):
+        for day in range(2):
+            lake.silver.upsert(silver_of(spark, event(f"o{day}", when=at(days=day))))
+            (refresh_changes if day else refresh)(lake, at(days=day))
+            for name, rows in exchange.views(lake).items():
+                if not name.endswith("_orders"):
+                    assert_same_rows(reader.table(f"{database}.{name}".lstrip(".")), rows)
+        assert reader.table(f"{database}.stg_restaurant_ops_metrics".lstrip(".")).count() == 2
+
+
+@pytest.mark.parametrize("database", ["", "staged"])
+def test_staging_leaves_out_events_without_an_order_and_hours_without_orders(spark, lake, database):
+    with changed_settings(spark, {exchange.DATABASE: database}):
+        gold.build_gold(lake, silver_of(spark, event("o1"), event(None, when=at(hours=1))))
+    features, metrics = (spark.table(f"{database}.{name}".lstrip(".")) for name in exchange.STAGING_VIEWS)
+    assert lake.eta_features.read().count() == lake.hourly_metrics.read().count() == 2
+    assert tuples(features) == [("o1", "r1", None, 30, 0, 2, 0.8, at())]
+    assert tuples(metrics) == [("r1", at(), at(60), 1, 20.0, 0, 0.0, 30.0)]
+
+
 def test_a_failed_gate_names_its_checks_and_leaves_gold_alone(spark, lake):
     lake.silver.overwrite(silver_of(spark, event("o1"), event("o1", "ACCEPTED")))
     refresh(lake, at=at(60))
-    before = {name: table.version() for name, table in lake.named_tables().items() if isinstance(table, Table)}
+    before = {name: table.last_commit() for name, table in lake.named_tables().items() if isinstance(table, Table)}
     lake.silver.upsert(silver_of(spark, event("o2", order_value_usd=10000.01)))
     with pytest.raises(QualityError, match="quality_gate failed: between:order_value_usd, freshness:event_ts"):
         refresh(lake, at=at(61))
-    assert [name for name, old in before.items() if lake.named_tables()[name].version() != old] == ["silver_orders"]
+    assert [name for name, old in before.items() if lake.named_tables()[name].last_commit() != old] == ["silver_orders"]
 
 
 def test_refreshing_only_the_changes_gives_the_same_metrics_and_marts(spark, lake):
@@ -177,13 +217,13 @@ def test_refreshing_only_the_changes_gives_the_same_metrics_and_marts(spark, lak
         second_run(target, at(70), look_back=timedelta(hours=1))
     for name in ("hourly_metrics", "feature_mart", "daily_mart"):
         assert_same_rows(getattr(lake, name).read(), getattr(rebuilt, name).read())
-    assert lake.eta_features.version().number == 1
+    assert lake.eta_features.last_commit().number == 1
 
-    published = lake.hourly_metrics.version(), lake.feature_mart.version()
+    published = lake.hourly_metrics.last_commit(), lake.feature_mart.last_commit()
     lake.silver.upsert(silver_of(spark, event("dear", when=at(75), order_value_usd=10001.0)))
     with pytest.raises(QualityError, match="quality_gate failed: between:order_value_usd"):
         refresh_changes(lake, at(75))
-    assert (lake.hourly_metrics.version(), lake.feature_mart.version()) == published
+    assert (lake.hourly_metrics.last_commit(), lake.feature_mart.last_commit()) == published
 
 
 def test_failed_mart_tests_end_the_refresh_after_the_marts_are_written(spark, lake):
@@ -250,6 +290,13 @@ def test_widening_reads_whole_texts_and_keeps_bronze_as_it_is(spark):
         widened(bronze, {"status": "string"})
 
 
+def test_widening_takes_only_json_strings_for_a_text_field(spark):
+    notes = ['"5"', "5", "true", '{"a": 1}', "[]", "null"]
+    bronze = bronze_of(spark, *(landed(raw_value=f'{{"note": {note}, "tip": {n}}}') for n, note in enumerate(notes)))
+    found = tuples(widened(bronze, {"tip": "int", "note": "string"}), "tip", "note")
+    assert found == [(0, "5"), *((n, None) for n in range(1, len(notes)))]
+
+
 def test_gold_gains_a_column_and_keeps_no_row_of_the_run_before(spark, lake):
     gold.build_gold(lake, silver_of(spark, event(when=at(days=1))))
     gold.build_gold(lake, silver_of(spark, event()), {"top_value": F.max("order_value_usd")})

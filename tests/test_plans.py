@@ -1,13 +1,15 @@
 """Properties of the physical plans that small data would never reveal."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, bronze_of
+from tests.builders import at, bronze_of, event, silver_of
 from tests.support import changed_settings
-from tiffin.features.supply import drivers_near_orders
+from tiffin.features.point_in_time import facts_at_event
+from tiffin.features.supply import drivers_near_orders, in_grid
 from tiffin.jobs.gold import build_gold
 from tiffin.jobs.marts import staging_views
 from tiffin.operators import joins
@@ -32,6 +34,21 @@ def plan_of(spark, capsys):
     return explained
 
 
+@pytest.fixture
+def plain_session(spark, as_if_large):
+    """A session without the library's settings, and without adaptive execution to make up for skew."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def assert_balanced(rows):
+    # Using every column keeps the optimizer from dropping a join.
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), *map(F.max, rows.columns)).collect()
+    assert max(task.rows for task in tasks) <= 0.4 * sum(task.rows for task in tasks)
+
+
 def test_landing_parses_once_and_shuffles_nothing(spark, small_data, plan_of):
     plan = plan_of(to_quarantine(to_bronze(read(spark, small_data, MESSAGES))))
     assert plan.count("from_json") == 1
@@ -53,15 +70,51 @@ def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, monkeypatch,
     assert join in plan_of(joins.lookup(facts, attributes, ["key"], spread_by=["id"]))
 
 
-def test_a_batch_finds_its_keys_without_shuffling_the_table(spark, lake, plan_of):
-    table = lake.table("keyed", keys=("id",))
-    for _ in range(2):
-        table.upsert(spark.range(100_000))
-    batch = spark.range(3)
-    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
-        plan = plan_of(table.read_part(lambda rows: joins.matching(rows, batch, ["id"]), like=batch))
-    assert plan.count("FileScan") == 1
-    assert "Exchange hashpartitioning" not in plan[plan.index("BroadcastHashJoin") :]
+@pytest.mark.usefixtures("as_if_large")
+def test_an_upsert_leaves_other_files_alone_and_silver_stays_a_plain_scan(spark, lake, plan_of):
+    lake.silver.upsert(silver_of(spark, event("old")))
+    untouched = set(lake.silver.last_commit().files)
+    for quote in (30, 55):
+        lake.silver.upsert(silver_of(spark, event("corrected", eta_minutes=quote)))
+    assert untouched < set(lake.silver.last_commit().files)
+    plan = plan_of(lake.silver.read())
+    assert plan.count("FileScan") == 1 and not re.search("Exchange|Join|Window", plan)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_salts_follow_the_counts_and_null_keys_go_around_the_join(spark, plan_of):
+    facts = spark.range(12_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key")
+    attributes = spark.range(-1, 12_000).selectExpr("id AS key", "2 * id AS value")
+    joined = joins.lookup(facts, attributes, ["key"], spread_by=["id"])
+    assert joined.where("value <=> 2 * key").count() == 12_000
+    assert re.search(r"Union.*SortMergeJoin.*Filter [^\n]*\n[^\n]*Range", plan_of(joined), re.DOTALL)
+    # Half of the keyed facts are four even shares of eight, so only that key's attributes are repeated, thrice.
+    assert joins._Salts(facts.dropna(), ["key"]).repeated(attributes).count() == attributes.count() + 3
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_features_shuffle_events_twice_at_most_and_never_join_them_to_themselves(spark, small_data, plan_of):
+    silver = read(spark, small_data, SILVER)
+    gold = plan_of(eta_features(silver))
+    assert gold.count("SortMergeJoin") == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(restaurant_id#\d+, _salt", gold)) == 1
+    assert "SortMergeJoin" not in plan_of(facts_at_event(silver))
+
+
+def test_the_rows_that_the_supply_count_shuffles_grow_in_step_with_a_citys_density(spark):
+    def shuffled(events):
+        city_hour = spark.range(events).selectExpr(
+            "string(id) AS order_id",
+            "if(id % 4 = 0, 'CREATED', 'ACCEPTED') AS status",
+            "string(id div 8) AS driver_id",
+            "10 + rand(1) / 10 AS lat",
+            "20 + rand(2) / 10 AS lng",
+            "timestamp_seconds(int(rand(3) * 3600)) AS event_ts",
+        )
+        return sum(side.count() for side in in_grid(city_hour, 2.0, timedelta(minutes=10)))
+
+    # A little over ten times, since fewer parts of the denser city are without an order.
+    assert shuffled(100_000) <= 13 * shuffled(10_000)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -70,7 +123,8 @@ def test_the_marts_join_by_hour_and_never_read_the_raw_text(spark, small_data, p
     plan = plan_of(feature_facts(eta_features(silver), hourly_metrics(silver)))
     assert re.search(r"SortMergeJoin \[restaurant_id#\d+, window_start#\d+\]", plan)
     assert not any("raw_value" in columns for columns in re.findall(r"ReadSchema: (.*)", plan))
-    assert not re.search("Cartesian|NestedLoop|Python|BroadcastExchange", plan)
+    assert not re.search("Cartesian|NestedLoop|Python", plan)
+    assert all("_hot_key" in join for join in re.findall("BroadcastHashJoin.*", plan))
 
 
 def test_time_filters_reach_the_files_of_gold(spark, small_data, lake, plan_of):
@@ -80,10 +134,9 @@ def test_time_filters_reach_the_files_of_gold(spark, small_data, lake, plan_of):
     assert re.search(r"PartitionFilters: \[.*window_date#\d+ >", plan_of(metrics.where("window_date > '2026-03-20'")))
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("job", [eta_features, drivers_near_orders])
-def test_one_restaurant_driver_and_address_do_not_meet_in_one_task(spark, job):
-    silver = spark.range(6000).selectExpr(
+def test_one_restaurant_driver_and_address_do_not_meet_in_one_task(plain_session, job):
+    silver = plain_session.range(6000).selectExpr(
         "string(id div 2) AS order_id",
         "if(id % 2 = 0, 'CREATED', 'DELIVERED') AS status",
         "'hot' AS restaurant_id",
@@ -93,31 +146,19 @@ def test_one_restaurant_driver_and_address_do_not_meet_in_one_task(spark, job):
         "20D AS lng",
         "timestamp_millis(id) AS event_ts",
     )
-    rows = job(silver)
-    # Using every column keeps the optimizer from dropping a join.
-    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), *map(F.max, rows.columns)).collect()
-    assert max(task.rows for task in tasks) <= 0.4 * sum(task.rows for task in tasks)
+    assert_balanced(job(silver))
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "job",
     [Unique(("order_id",)).violating_rows, lambda bronze: with_cures(to_quarantine(bronze), valid_events(bronze))],
     ids=["failing rows", "repairs"],
 )
-def test_the_rows_of_a_placeholder_order_are_split_in_a_join(spark, plan_of, job):
-    bronze = spark.range(40_000).selectExpr(
+def test_the_rows_of_a_placeholder_order_are_split_in_a_join(plain_session, job):
+    bronze = plain_session.range(40_000).selectExpr(
         "if(id % 3 > 0, 'pending', string(id)) AS order_id",
         "if(id % 2 = 0, string(id), NULL) AS customer_id",
         "double(id) AS order_value_usd",
         "'2026-03-02' AS event_ts",
     )
-    bronze = stack(bronze, bronze_of(spark))
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
-    }
-    with changed_settings(spark, small_partitions):
-        rows = job(bronze)
-        rows.collect()
-    assert "skew=true" in plan_of(rows)
+    assert_balanced(job(stack(bronze, bronze_of(plain_session))))

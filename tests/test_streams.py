@@ -9,22 +9,28 @@ from pyspark.sql import functions as F
 
 from tests.builders import add_file, at, bronze_of, event, frame, landed, message, silver_of
 from tests.support import assert_same_rows, changed_settings, records, run_sql, tuples
+from tiffin.domain import EVENT_ORDER, LANDING_ORDER
+from tiffin.features.serving import publish_lookups
+from tiffin.jobs.upkeep import unused_files
+from tiffin.models.delivery_time import REMAINING_TIME_MODEL, train_remaining_time
+from tiffin.plans.silver import to_quarantine, to_silver
 from tiffin.schemas import BRONZE_FIELDS, MESSAGE_FIELDS, SILVER_FIELDS
-from tiffin.sources import streams
+from tiffin.sources import replay, streams
 from tiffin.sources.extracts import BRONZE, MESSAGES, SILVER, read
+from tiffin.sources.lake import Lake
 from tiffin.sources.landing import files_per_day
 from tiffin.sources.replay import Replay, Spans
 from tiffin.sources.scratch import shared_folder
 from tiffin.sources.table import Table
-from tiffin.streaming import queries, sql
+from tiffin.streaming import queries, runner, sql
 from tiffin.streaming.medallion import run_to_marts, start_bronze, start_silver
-from tiffin.streaming.messages import DistinctMessages
+from tiffin.streaming.messages import DistinctMessages, HotKeys
 from tiffin.streaming.metrics import HourlyMetrics, RejectMonitor, SlidingCancelRate, TooLateEvents
 from tiffin.streaming.orders import DeliveryTimes, OrderState, OverdueOrders
-from tiffin.streaming.progress import offset_lag
+from tiffin.streaming.progress import offset_lag, progress_report, recording
 from tiffin.streaming.runner import start
+from tiffin.streaming.scoring import EnrichedEvents, RemainingTimes
 from tiffin.streaming.sessions import DriverSessions
-from tiffin.streaming.steps import NewSteps
 
 
 def forget_last_commit(checkpoint: Path) -> None:
@@ -51,22 +57,22 @@ def test_kafka_records_take_the_names_of_archived_messages(spark):
     archived = frame(spark, [message(landed())], MESSAGE_FIELDS)
     from_kafka = archived.toDF("key", "value", "topic", "partition", "offset", "timestamp")
     assert_same_rows(streams.as_messages(from_kafka.withColumn("timestampType", F.lit(0))), archived)
-    options = streams.kafka_options("broker:9092", "orders")
+    options = streams.kafka_options("broker:9092", "orders", cores=4)
     assert (options["startingOffsets"], options["failOnDataLoss"]) == ("earliest", "false")
-    assert int(options["maxRecordsPerPartition"]) > 0
+    assert int(options["maxOffsetsPerTrigger"]) >= 4 * int(options["maxRecordsPerPartition"]) > 0
     with pytest.raises(ValueError, match="needs a topic"):
         streams.message_stream(spark, "kafka://broker:9092", None)
     assert offset_lag('{"orders": {"0": 5}}', '{"orders": {"0": 7, "1": 3}}') == 5
     assert offset_lag('{"logOffset": 1}', None) is None
 
 
-@pytest.mark.parametrize(("newest_event_wins", "kept"), [(False, at(0)), (True, at(5))])
-def test_silver_passes_empty_rejected_and_repeated_batches(spark, lake, tmp_path, newest_event_wins, kept):
+@pytest.mark.parametrize(("order", "kept"), [(None, at(0)), (LANDING_ORDER, at(0)), (EVENT_ORDER, at(5))])
+def test_silver_passes_empty_rejected_and_repeated_batches(spark, lake, tmp_path, order, kept):
     scratch_before = set(Path(shared_folder(spark)).glob("tiffin/*"))
 
     def drain():
         bronze = streams.parquet_stream(spark, source, BRONZE_FIELDS)
-        start_silver(lake, lake.checkpoints, None, bronze, newest_event_wins=newest_event_wins).awaitTermination()
+        start_silver(lake, lake.checkpoints, None, bronze, only_newer_by=order).awaitTermination()
 
     rejected, correction = landed(None), landed("o1", when=at(0), _ingested_at=at(9))
     for batch in ([], [rejected], [landed("o1", when=at(5))], [correction, rejected]):
@@ -109,7 +115,38 @@ def test_compaction_keeps_every_row_and_aims_at_the_file_size(spark, lake, tmp_p
     assert_same_rows(lake.bronze.read(), expected)
     first, second, untouched = (files for _, files in tuples(files_per_day(lake.bronze.read_dated())))
     assert (first, second) == (2, 1) and untouched > 2
-    assert len(lake.bronze.unused_paths()) == 2
+    assert {Path(file).parent.name[-5:] for file in unused_files(lake) if "orders/" in file} == {"03-02", "03-03"}
+
+
+def test_a_row_that_lands_on_a_compacted_day_is_read_and_never_listed_as_unused(spark, lake, tmp_path):
+    def land(*rows):
+        source = streams.parquet_stream(spark, add_file(tmp_path / "bronze", rows, BRONZE_FIELDS), BRONZE_FIELDS)
+        start(lake.bronze.appender(source), lake.checkpoints, every=None).awaitTermination()
+
+    land(landed("o1"), landed("o2"))
+    assert lake.bronze.compact(before=date.max) == [date(2026, 3, 2)]
+    land(landed("late"))
+    for compacted in ([date(2026, 3, 2)], []):
+        for file in unused_files(lake):
+            Path(file.removeprefix("file://")).unlink(missing_ok=True)
+        assert tuples(lake.bronze.read(), "order_id") == [("late",), ("o1",), ("o2",)]
+        assert lake.bronze.compact(before=date.max) == compacted
+
+
+def test_a_backlog_drains_in_bounded_batches_of_which_each_is_recorded(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_MERGE", 4)
+    # The files come newest first, and the first two hold one landing.
+    files = [[landed("o1", when=at(minute)), landed(f"o{minute}"), landed(None)] for minute in (9, 9, 5, 2)]
+    for rows in files:
+        source = add_file(tmp_path / "bronze", rows, BRONZE_FIELDS)
+    with changed_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}), recording(lake):
+        backlog = streams.parquet_stream(spark, source, BRONZE_FIELDS, batch_bytes=1)
+        start_silver(lake, lake.checkpoints, None, backlog).awaitTermination()
+
+    assert tuples(progress_report(lake), "batch_id", "input_rows") == [(number, 3) for number in range(4)]
+    assert_same_rows(lake.silver.read(), to_silver(spark.read.parquet(source)))
+    assert_same_rows(lake.quarantine.read(), to_quarantine(spark.read.parquet(source)))
+    assert len(lake.silver.last_commit().files) == 1
 
 
 def stop(*_, **__):
@@ -196,18 +233,58 @@ def test_state_has_a_partition_per_core_unless_the_session_names_a_number(spark,
     assert partitions == (3 if named else spark.sparkContext.defaultParallelism)
 
 
-def test_new_steps_feed_the_views_that_count_each_step_once(spark, lake, tmp_path):
-    steps, sessions = NewSteps(lake), DriverSessions(lake)
-    accepted = landed("o1", "ACCEPTED")
-    for batch in ([accepted, accepted, landed(None)], [landed("o1", "ACCEPTED", at(1)), landed("o1", None, at(2))]):
-        steps.drain(streams.parquet_stream(spark, add_file(tmp_path / "bronze", batch, BRONZE_FIELDS), BRONZE_FIELDS))
-        sessions.drain(steps.stream())
-    assert tuples(sessions.read(), "session_start", "last_event_ts", "event_count") == [(at(0), at(2), 2)]
-
-
-def test_gold_matches_the_pinned_silver_while_the_streams_move_on(spark, small_data):
+@pytest.mark.parametrize(("view_type", "table"), [(HotKeys, MESSAGES), (EnrichedEvents, BRONZE), (RemainingTimes, SILVER)])
+def test_a_view_that_stopped_before_noting_a_batch_counts_it_once(spark, lake, awkward_data, tmp_path, view_type, table):
+    undisturbed, silver = Lake.scratch(spark), read(spark, awkward_data, SILVER)
+    rows = read(spark, awkward_data, table)
+    for target in (lake, undisturbed):
+        if view_type is EnrichedEvents:
+            publish_lookups(target, silver)
+        if view_type is RemainingTimes:
+            train_remaining_time(silver, at(days=14), target.model_root(REMAINING_TIME_MODEL))
+    for half in (records(rows)[::2], records(rows)[1::2]):
+        stream = streams.parquet_stream(spark, add_file(tmp_path / "input", half, dict(rows.dtypes)), dict(rows.dtypes))
+        view_type(lake).drain(stream)
+        forget_last_commit(Path(lake.checkpoints, view_type.name))
+        view_type(lake).drain(stream)
+    view_type(undisturbed).drain(stream)
+    assert not view_type(lake).read().isEmpty()
+    assert_same_rows(view_type(lake).read(), view_type(undisturbed).read())
+
+
+def test_the_live_metrics_read_only_the_days_that_a_batch_touches(spark, lake, tmp_path):
+    def arrive(*rows):
+        view.drain(streams.parquet_stream(spark, add_file(tmp_path / "bronze", rows, BRONZE_FIELDS), BRONZE_FIELDS))
+
+    view = HourlyMetrics(lake)
+    arrive(landed("old"), landed("pending"), landed("moved", when=at(days=1)))
+    arrive(landed("pending", when=at(days=2)))
+    first_day = {path: path.read_bytes() for path in Path(lake.root).rglob(f"day={at().timestamp() // 86400:.0f}/*.parquet")}
+    for path in first_day:
+        path.write_bytes(b"made unreadable for this test")
+    arrive(landed("pending", when=at(days=3)), landed("moved", when=at(days=3)))
+    for path, content in first_day.items():
+        path.write_bytes(content)
+    assert first_day and tuples(view.read(), "window_start", "order_count") == [(at(), 1), (at(days=3), 2)]
+
+
+def test_an_order_is_forgotten_once_its_creation_and_its_ending_have_landed(spark, lake, tmp_path):
+    view, strays = OverdueOrders(lake), []
+    for arrived in (
+        [event("overtaken", "DELIVERED", at(0)), event("slow", when=at(0))],
+        [event("overtaken", when=at(-30), _ingested_at=at(60))],
+        [event("slow", "DELIVERED", at(90))],
+    ):
+        view.drain(streams.parquet_stream(spark, add_file(tmp_path / "silver", arrived, SILVER_FIELDS), SILVER_FIELDS))
+        strays.append(tuples(view.side_table("strays").read(), "order_id"))
+    assert strays == [[("overtaken",)], [("slow",)], []]
+    assert tuples(view.read(), "order_id") == [("slow",)]
+
+
+def test_gold_matches_the_pinned_silver_while_the_streams_move_on(spark, small_data, monkeypatch):
+    monkeypatch.setattr(replay, "BATCH_ROWS_PER_CORE", 50)
     runs = records(queries.refresh_beside_live_streams(spark, small_data).orderBy("run_no"))
-    assert len(runs) >= 2
+    assert len(runs) == 2
     assert runs[0]["silver_rows"] == runs[0]["feature_rows"] == read(spark, small_data, SILVER).count()
     assert runs[1]["silver_rows"] > runs[0]["silver_rows"]
     assert all(run["consistent"] and run["silver_version_after"] > run["silver_version"] for run in runs)
@@ -222,3 +299,4 @@ def test_progress_accounts_for_every_message(spark, awkward_data):
         assert own[-1]["backlog_rows"] == 0
     first = next(batch for batch in batches if batch["stream_name"] == "bronze")
     assert first["backlog_rows"] == messages - first["input_rows"] > 0
+    assert any(batch["backlog_rows"] > 0 for batch in batches if batch["stream_name"] == "silver")

@@ -1,6 +1,5 @@
-"""Lake tables: upserts, repeated and failed writes, snapshots and compaction."""
+"""Lake tables: upserts, repeated and failed writes, Silver's changes and upkeep."""
 
-import shutil
 from pathlib import Path
 from random import Random
 
@@ -9,9 +8,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import at, event, frame, silver_of
 from tests.support import in_order, tuples
-from tiffin.sources import table as table_module
+from tiffin.jobs.upkeep import merge_small_files, unused_files
 from tiffin.sources.files import Folder
 from tiffin.sources.scratch import ScratchFolder, scratch_scope, shared_folder, stored
 from tiffin.sources.table import Batch
@@ -43,7 +42,7 @@ def test_a_repeated_batch_is_passed_over(lake, rows):
 
 def test_a_reader_keeps_its_state(table, rows):
     table.upsert(rows(("a", 1)))
-    reading, first = table.read(), table.version()
+    reading, first = table.read(), table.last_commit()
     table.upsert(rows(("a", 2)))
     table.overwrite(rows(("b", 3)))
     assert tuples(reading) == tuples(table.read(first)) == [("a", 1)]
@@ -69,12 +68,12 @@ def test_files_of_a_write_that_was_never_published_are_not_read(table, rows, mon
     assert tuples(table.read()) == [("a", 1), ("c", 3)]
 
 
-def test_a_second_writer_of_the_same_version_fails(table, rows, monkeypatch):
+def test_a_second_writer_of_the_same_commit_fails(table, rows, monkeypatch):
     table.upsert(rows(("a", 1)))
-    stale = table.version()
+    stale = table.last_commit()
     table.upsert(rows(("a", 2)))
     with monkeypatch.context() as patched, pytest.raises(FileExistsError):
-        patched.setattr(table, "version", lambda: stale)
+        patched.setattr(table, "last_commit", lambda: stale)
         table.upsert(rows(("a", 3)))
     assert tuples(table.read()) == [("a", 2)]
 
@@ -88,96 +87,88 @@ def test_new_columns_are_appended_and_types_are_kept(table, rows):
         table.upsert(rows(("c", 3)).withColumn("value", F.lit("text")))
 
 
-def test_upserts_and_removals_agree_with_a_dictionary_through_compactions(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_WRITES", 3)
+def test_upserts_and_removals_agree_with_a_dictionary_through_merges_of_files(table, rows):
     draw, expected = Random(0), {f"k{n}": n for n in range(3000)}
     table.upsert(rows(*expected.items()))
     for step in range(9):
         changes = {key: draw.choice([None, step]) for key in draw.sample(["k0", "k1", "k2", "k3", "new", None], 3)}
-        table.upsert(rows(*changes.items()).coalesce(1), remove_if=F.isnull("value"))
+        table.upsert(rows(*changes.items()).dropna(subset="value"), removing=rows(*changes.items()))
+        if step % 4 == 0:
+            merge_small_files(table)
+            assert len(table.last_commit().files) == 1
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert tuples(table.read()) == in_order(expected.items())
-        assert len(table.version().folders) <= 3
-    table.compact()
-    assert len(table.version().folders) == 1
-    assert tuples(table.read()) == in_order(expected.items())
 
 
-def test_a_stream_of_small_writes_never_rewrites_a_large_one(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_WRITES", 2)
-    monkeypatch.setattr(table_module, "LARGE_WRITE_BYTES", 10_000)
-    keys = [Random(n).randbytes(16).hex() for n in range(3000)]
-    for value in range(3):
-        table.upsert(rows(*((key, value) for key in keys)))
-    large = table.version().folders
-    assert len(large) == 3
-    for value in range(3, 8):
-        table.upsert(rows((keys[0], value)).coalesce(1))
-        assert table.version().folders[:3] == large and len(table.version().folders) <= 5
-    assert tuples(table.read().groupBy("value").count()) == [(2, 2999), (7, 1)]
-
-
-def test_a_part_holds_the_newest_rows_of_the_chosen_keys(table, rows):
-    def chosen():
-        return tuples(table.read_part(lambda held: held.where("NOT key <=> 'other'"), like=rows()))
-
-    assert chosen() == []
-    table.upsert(rows(("kept", 1), ("changed", 1), ("removed", 1), (None, 1), ("other", 1)))
-    table.upsert(rows(("changed", 2), ("removed", None), (None, 2), ("other", 2)), remove_if=F.isnull("value"))
-    assert chosen() == [(None, 2), ("changed", 2), ("kept", 1)]
-
-
-def test_a_snapshot_is_copied_only_if_rows_may_have_been_replaced(table, rows):
-    table.upsert(rows(("a", 1), ("b", 1)))
-    assert set(table.snapshot(["value"]).inputFiles()) == set(table.read().inputFiles())
-    table.upsert(rows(("a", 2)))
-    snapshot = table.snapshot(["value"])
-    assert tuples(snapshot) == [(1,), (2,)]
-    assert set(snapshot.inputFiles()).isdisjoint(table.read().inputFiles())
+def test_small_writes_never_rewrite_a_large_file_that_lacks_their_keys(table, rows):
+    table.upsert(rows(*((Random(n).randbytes(16).hex(), 0) for n in range(3000))).coalesce(1))
+    (large,) = table.last_commit().files
+    for key, value in (("a", 1), ("b", 2), ("a", 2)):
+        table.upsert(rows((key, value)))
+    merge_small_files(table, small_bytes=10_000)
+    assert table.last_commit().files[0] == large and len(table.last_commit().files) == 2
+    assert tuples(table.read().groupBy("value").count()) == [(0, 3000), (2, 2)]
 
 
-def test_adopted_files_are_read_in_place_and_never_changed(table, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_WRITES", 1)
-    elsewhere = tmp_path / "elsewhere"
+def test_adopted_files_are_read_in_place_and_never_changed(lake, rows, tmp_path):
+    table, elsewhere = lake.table("silver/adopting", keys=("key",)), tmp_path / "else where"
     rows(("a", 1), ("b", 1), ("c", 1)).write.parquet(str(elsewhere))
     files = {path: path.read_bytes() for path in elsewhere.iterdir()}
     table.adopt(str(elsewhere), {"key": "string", "value": "int"})
     assert not Path(table.path, "data").exists()
 
-    table.upsert(rows(("a", 2)))
-    table.upsert(rows(("b", None)), remove_if=F.isnull("value"))
+    table.upsert(rows(("a", 2)), removing=rows(("b", None)))
     assert tuples(table.read()) == [("a", 2), ("c", 1)]
-    table.compact()
+    merge_small_files(table)
     assert tuples(table.read()) == [("a", 2), ("c", 1)]
-    assert not any("elsewhere" in path for path in [*table.read().inputFiles(), *table.unused_paths(1)])
+    assert not any("where/" in path for path in [*table.read().inputFiles(), *unused_files(lake)])
     assert {path: path.read_bytes() for path in elsewhere.iterdir()} == files
 
 
 def test_replacing_partitions_also_empties_them_and_leaves_the_others(lake, rows):
-    table = lake.table("by_key", partition_by="key")
+    table = lake.table("by key", partition_by="key")
     table.overwrite(rows(("a", 1), ("b", 1), ("c", 1)))
     untouched = {name for name in table.read().inputFiles() if "key=c" in name}
-    table.replace_partitions(rows(("a", 2)), ["a", "b"])
+    table.replace_files(table.files_of(lambda held: held.where("key < 'c'")), rows(("a", 2)))
     assert tuples(table.read()) == [("a", 2), ("c", 1)]
     assert untouched < set(table.read().inputFiles())
 
 
-def test_changes_hold_the_new_rows_and_those_they_replaced(table, rows):
-    table.upsert(rows(("a", 1), ("b", 1)))
-    old = table.version()
-    table.upsert(rows(("a", 2), ("c", 2)))
-    assert tuples(table.changes(old, table.version())) == [("a", 1), ("a", 2), ("c", 2)]
+def test_silver_takes_only_strictly_newer_or_unknown_steps_if_asked_to(spark, lake):
+    def steps(**minutes):
+        return silver_of(spark, *(event(order, None, at(minute), eta_minutes=len(minutes)) for order, minute in minutes.items()))
+
+    lake.silver.upsert(steps(older=5, same=5, newer=5))
+    lake.silver.upsert(steps(older=4, same=5, newer=6, unknown=0), only_newer_by=["event_ts"])
+    assert tuples(lake.silver.read(), "order_id", "eta_minutes") == [("newer", 4), ("older", 3), ("same", 3), ("unknown", 4)]
 
 
-def test_the_kept_versions_survive_the_removal_of_unused_paths(table, rows):
-    for value in range(4):
-        table.overwrite(rows(("a", value)))
-    unused = [Path(path) for path in table.unused_paths(keep_versions=2)]
-    assert len(unused) == 4
-    for path in unused:
-        shutil.rmtree(path) if path.is_dir() else path.unlink()
-    assert tuples(table.read(table.version(3))) == [("a", 2)]
-    assert tuples(table.read()) == [("a", 3)]
+def test_silver_records_each_change_once_with_what_it_replaced(spark, lake, monkeypatch):
+    silver = lake.silver
+    silver.upsert(silver_of(spark, event("a"), event("b")))
+    second = silver_of(spark, event("a", when=at(1)), event("c", when=at(2)))
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(silver, "_commit", lambda *_, **__: 1 / 0)
+        silver.upsert(second, Batch("job", 0))
+    silver.upsert(second, Batch("job", 0))
+    changes = silver.changes(1, silver.last_commit())
+    assert tuples(changes, "order_id", F.col("replaced.event_ts").alias("before")) == [("a", at(0)), ("c", None)]
+
+    silver.overwrite(second)
+    with pytest.raises(ValueError, match="replaced as a whole"):
+        silver.changes(2, silver.last_commit())
+
+
+def test_a_table_survives_the_removal_of_unused_files(lake, rows):
+    table = lake.table("live/view", keys=("key",))
+    table.upsert(rows(("kept", 0)))
+    for value in range(3):
+        table.upsert(rows(("a", value)))
+    for file in unused_files(lake):
+        Path(file.removeprefix("file://")).unlink()
+    assert len(list(Path(table.path).rglob("*.parquet"))) == len(table.last_commit().files)
+    assert len(list(Path(table.path).rglob("*.json"))) == 1
+    assert tuples(table.read()) == [("a", 2), ("kept", 0)]
 
 
 def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark, rows):

@@ -28,7 +28,6 @@ from tiffin.streaming.orders import DeliveryTimes, OrderState, OverdueOrders
 from tiffin.streaming.progress import progress_report
 from tiffin.streaming.scoring import EnrichedEvents, RemainingTimes
 from tiffin.streaming.sessions import DriverSessions
-from tiffin.streaming.steps import NewSteps
 
 
 def _on_silver(report: Callable[[DataFrame], DataFrame]) -> Callable[[Lake], DataFrame]:
@@ -107,9 +106,9 @@ TRAINERS: dict[str, Callable[[Lake, datetime], DataFrame | None]] = {
 
 # The live views, by the stream that they read.
 MESSAGE_VIEWS = (DistinctMessages, HotKeys)
-BRONZE_VIEWS = (NewSteps, HourlyMetrics, RejectMonitor, OrderState, EnrichedEvents)
-STEP_VIEWS = (SlidingCancelRate, DeliveryTimes, OverdueOrders, DriverSessions, RemainingTimes)
-LIVE_VIEWS = {view.name: view for view in (*MESSAGE_VIEWS, *BRONZE_VIEWS, *STEP_VIEWS)}
+BRONZE_VIEWS = (HourlyMetrics, RejectMonitor, OrderState, EnrichedEvents)
+SILVER_VIEWS = (SlidingCancelRate, DeliveryTimes, OverdueOrders, DriverSessions, RemainingTimes)
+LIVE_VIEWS = {view.name: view for view in (*MESSAGE_VIEWS, *BRONZE_VIEWS, *SILVER_VIEWS)}
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

@@ -15,13 +15,13 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin import catalog
-from tiffin.domain import EVENT_ORDER, STEP_KEY
+from tiffin.domain import EVENT_ORDER, LANDING_ORDER, STEP_KEY
 from tiffin.features import monitoring, serving
-from tiffin.jobs import exchange, recovery
+from tiffin.jobs import exchange, recovery, upkeep
 from tiffin.jobs import gold as gold_jobs
 from tiffin.jobs import marts as mart_jobs
 from tiffin.jobs import refresh as refresh_jobs
-from tiffin.jobs.merge import merge_bronze
+from tiffin.jobs.merge import merge_new_files
 from tiffin.plans import history
 from tiffin.plans.gold import MODEL_FEATURES
 from tiffin.quality import gate as checks
@@ -30,10 +30,8 @@ from tiffin.session import build_session
 from tiffin.sources.lake import Lake
 from tiffin.sources.scratch import scratch_scope
 from tiffin.sources.streams import message_stream
-from tiffin.sources.table import Batch, Table
 from tiffin.streaming import medallion, progress
 from tiffin.streaming.runner import wait_for
-from tiffin.streaming.steps import NewSteps
 from tiffin.streaming.view import LIVE_INTERVAL
 
 Option = tuple[tuple[str, ...], dict]
@@ -93,27 +91,29 @@ RESULT = (
 def bronze(spark: SparkSession, args: Namespace) -> None:
     """Land every message in Bronze, unchanged, so that all later layers can be rebuilt."""
     lake = Lake(spark, args.lake)
-    stream = medallion.start_bronze(args.source, args.topic, lake, args.checkpoints or lake.checkpoints, args.every)
-    progress.record_progress(stream, lake, progress.BRONZE_STREAM)
+    with progress.recording(lake):
+        stream = medallion.start_bronze(args.source, args.topic, lake, args.checkpoints or lake.checkpoints, args.every)
+        wait_for([stream])
 
 
 @command(
     LAKE,
     *trigger(medallion.SILVER_INTERVAL),
     NEWEST_EVENT,
-    option("--max-files", type=int, help="the most Bronze files in one batch, for catching up"),
+    option("--batch-mb", type=int, help="the size of the Bronze files in one batch (default: 32 per core)"),
 )
 def silver(spark: SparkSession, args: Namespace) -> None:
     """Follow Bronze: upsert valid events into Silver, and quarantine the others with their reasons."""
     lake = Lake(spark, args.lake)
-    stream = medallion.start_silver(
-        lake,
-        args.checkpoints or lake.checkpoints,
-        args.every,
-        max_files=args.max_files,
-        newest_event_wins=args.newest_event_wins,
-    )
-    progress.record_progress(stream, lake, progress.SILVER_STREAM)
+    with progress.recording(lake):
+        stream = medallion.start_silver(
+            lake,
+            args.checkpoints or lake.checkpoints,
+            args.every,
+            batch_bytes=args.batch_mb and args.batch_mb * 1024**2,
+            only_newer_by=EVENT_ORDER if args.newest_event_wins else LANDING_ORDER,
+        )
+        wait_for([stream])
 
 
 @command(
@@ -198,7 +198,7 @@ def rules(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command(
     LAKE,
-    option("path", help="a table with Bronze's columns; a folder that was merged before is passed over"),
+    option("path", help="a table with Bronze's columns; files that were merged before are passed over"),
     FORMAT,
     NEWEST_EVENT,
 )
@@ -206,7 +206,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a backlog of Bronze rows from outside the lake into Silver and quarantine."""
     lake = Lake(spark, args.lake)
     backlog = exchange.read_bronze(lake, args.path, args.format)
-    merge_bronze(lake, backlog, Batch(args.path, 0), EVENT_ORDER if args.newest_event_wins else None)
+    merge_new_files(lake, backlog, EVENT_ORDER if args.newest_event_wins else None)
 
 
 @command(LAKE, option("path", help="a table with Bronze's columns"), FORMAT, *RESULT)
@@ -247,7 +247,7 @@ def widen(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     LAKE,
-    option("--before", type=date.fromisoformat, required=True, help="the first day that may still get rows"),
+    option("--before", type=date.fromisoformat, required=True, help="the first day to leave as it is"),
     option("--file-mb", type=int, default=512, help="the size to aim for (default: %(default)s)"),
 )
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -257,16 +257,15 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 @command(LAKE, option("table", choices=["silver_orders", "quarantine_orders", "fct_eta_features"]))
 def fold(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite all writes of a table as one, so that reading it is a plain scan again. Stop its writer first."""
-    Lake(spark, args.lake).named_tables()[args.table].compact()
+    """Rewrite a table's small files as few large ones. Stop its writer first; streams do this themselves."""
+    upkeep.merge_small_files(Lake(spark, args.lake).named_tables()[args.table])
 
 
-@command(LAKE, option("--keep-versions", type=int, default=1000, help="per table (default: %(default)s)"))
+@command(LAKE)
 def unused(spark: SparkSession, args: Namespace) -> None:
-    """Print the paths that a retention job may remove. Nothing is removed."""
-    for table in Lake(spark, args.lake).named_tables().values():
-        for path in table.unused_paths(args.keep_versions) if isinstance(table, Table) else table.unused_paths():
-            print(path)
+    """Print the files that a retention job may remove once the running readers have ended. Nothing is removed."""
+    for path in upkeep.unused_files(Lake(spark, args.lake)):
+        print(path)
 
 
 @command(LAKE)
@@ -286,7 +285,7 @@ def publish_features(spark: SparkSession, args: Namespace) -> None:
     TOPIC,
 )
 def live(spark: SparkSession, args: Namespace) -> None:
-    """Keep one live view current. Those that read order steps need the view new_steps running too."""
+    """Keep one live view current. Those that follow Silver's changes need the Silver stream running too."""
     lake = Lake(spark, args.lake)
     view = catalog.LIVE_VIEWS[args.view]
     if view in catalog.MESSAGE_VIEWS:
@@ -294,7 +293,7 @@ def live(spark: SparkSession, args: Namespace) -> None:
             raise SystemExit(f"{args.view} reads messages and needs --source")
         rows = message_stream(spark, args.source, args.topic)
     else:
-        rows = lake.bronze.stream() if view in catalog.BRONZE_VIEWS else NewSteps(lake).stream()
+        rows = lake.bronze.stream() if view in catalog.BRONZE_VIEWS else lake.silver.change_stream()
     wait_for(view(lake).start(rows, args.checkpoints, args.every))
 
 

@@ -1,5 +1,7 @@
 """The lake's doors to other tools: SQL views over it, and copies in any format that Spark has."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,29 +10,52 @@ from tiffin.schemas import BRONZE_FIELDS, SILVER_FIELDS
 from tiffin.sources.lake import Lake
 from tiffin.sources.table import Table
 
-# Each staging view, the Gold table that it shows, and how.
-STAGING_VIEWS = {
-    "stg_eta_model_features": ("eta_model_features", staged_features),
-    "stg_restaurant_ops_metrics": ("restaurant_ops_metrics", staged_metrics),
-}
+STAGING_VIEWS = {"stg_eta_model_features": staged_features, "stg_restaurant_ops_metrics": staged_metrics}
+# The Spark setting that names the catalog database in which Gold and the marts are served.
+DATABASE = "spark.tiffin.database"
+
+# The columns that only serve the lake's own bookkeeping.
+_HIDDEN = {"restaurant_ops_metrics": ["window_date"], "eta_model_features": ["status"]}
 
 # Tables that were landed straight from Kafka's columns still carry Kafka's names.
 _KAFKA_NAMES = {"partition": "kafka_partition", "offset": "kafka_offset"}
 
 
-def views(lake: Lake) -> dict[str, DataFrame]:
-    """Every table that exists and the staging views over Gold, by name and as they are now.
-
-    The columns that only serve the lake's own bookkeeping are left out.
-    """
-    bookkeeping = {"restaurant_ops_metrics": ["window_date"], "eta_model_features": ["status"]}
+def views(lake: Lake, names: Collection[str] | None = None) -> dict[str, DataFrame]:
+    """All or some of the tables that exist and the staging views over them, by name and as they are now."""
     tables = {
-        name: table.read().drop(*bookkeeping.get(name, []))
-        for name, table in lake.named_tables().items()
+        name: table.read().drop(*_HIDDEN.get(name, []))
+        for name, table in lake.named_tables(names).items()
         if table.exists()
     }
-    staged = {view: stage(tables[source]) for view, (source, stage) in STAGING_VIEWS.items() if source in tables}
-    return tables | staged
+    return tables | {name: stage(tables[stage.source]) for name, stage in STAGING_VIEWS.items() if stage.source in tables}
+
+
+def serve(lake: Lake, name: str) -> None:
+    """Point a table's name, and that of its staging view, at what was just written.
+
+    With ``spark.tiffin.database`` set, they are views in that database of Spark's catalog, which every
+    session on the same metastore can query. Otherwise they are temporary views of this session.
+    """
+    spark, named = lake.spark, views(lake, [name])
+    database = spark.conf.get(DATABASE, None)
+    if not database:
+        for view, rows in named.items():
+            rows.createOrReplaceTempView(view)
+        return
+
+    table, columns = lake.named_tables([name])[name], named[name].dtypes
+    if files := ",".join(file.removeprefix(table.data_uri) for file in table.last_commit().files):
+        scan = f"parquet.`{table.data_uri}{{{files}}}` WITH ('mergeSchema' = 'true')"
+        query = f"SELECT {', '.join(column for column, _ in columns)} FROM {scan}"
+    else:
+        query = f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {column}' for column, kind in columns)} LIMIT 0"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+    for view in named.keys() & STAGING_VIEWS.keys():
+        stage = STAGING_VIEWS[view]
+        query = f"SELECT {', '.join(stage.columns)} FROM {database}.{name} WHERE {stage.condition}"
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS {query}")
 
 
 def create_views(lake: Lake) -> None:
@@ -61,7 +86,7 @@ def adopt_silver(lake: Lake, path: str) -> None:
     """Start the lake's Silver from Parquet files with its columns, which stay where they are.
 
     Nothing is copied, so this takes no longer for years of orders than for a day. The files must not
-    change or go until Silver has been folded in full or rebuilt.
+    change or go until Silver has been rebuilt.
     """
     found = dict(lake.spark.read.parquet(path).dtypes)
     unfit = [f"{name} {kind}" for name, kind in SILVER_FIELDS.items() if found.get(name) != kind]

@@ -1,6 +1,6 @@
 """Writing the Gold tables, in full or only where Silver has changed."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import DAY, EPOCH, period_number, shifted, utc_date
+from tiffin.jobs.exchange import serve
+from tiffin.operators.frames import stack
 from tiffin.operators.overlap import side_by_side
-from tiffin.plans.gold import HOUR_KEY, SOURCE_COLUMNS, eta_features, hourly_metrics, with_hour
+from tiffin.plans.gold import HOUR_KEY, eta_features, hourly_metrics, with_hour
 from tiffin.quality.gate import check_silver, require
-from tiffin.schemas import SILVER_FIELDS
 from tiffin.sources.lake import Lake
 from tiffin.sources.scratch import stored
-from tiffin.sources.table import Version
+from tiffin.sources.silver import REPLACED
+from tiffin.sources.table import Commit
 
 GATE_STEP = "quality_gate"
 
@@ -27,8 +29,7 @@ def build_gold(
     That is the lake's Silver as it is now, unless other rows are given. ``extra_metrics`` adds
     columns to the hourly table.
     """
-    columns = tuple(SILVER_FIELDS) if extra_metrics else SOURCE_COLUMNS
-    _write_gold(lake, *_pinned(lake, silver, columns), extra_metrics)
+    _write_gold(lake, *_pinned(lake, silver), extra_metrics)
 
 
 def build_gated_gold(lake: Lake, at: datetime | str | None = None, silver: DataFrame | None = None) -> None:
@@ -36,48 +37,43 @@ def build_gated_gold(lake: Lake, at: datetime | str | None = None, silver: DataF
 
     A failed gate raises ``QualityError`` before anything is written, so the last good Gold stays.
     """
-    silver, version = _pinned(lake, silver, gated_columns(at))
+    silver, commit = _pinned(lake, silver)
     require(GATE_STEP, check_silver(silver, at))
-    _write_gold(lake, silver, version)
-
-
-def gated_columns(at: datetime | str | None) -> list[str]:
-    """The columns of Silver that Gold and a gate with this check time read."""
-    clock = [at] if isinstance(at, str) else []
-    return list(dict.fromkeys([*SOURCE_COLUMNS, "customer_id", *clock]))
+    _write_gold(lake, silver, commit)
 
 
 def build_hourly_metrics(lake: Lake) -> None:
     """Overwrite the hourly metrics alone, which is all that the daily mart needs."""
-    version = lake.silver.version()
-    _write_metrics(lake, lake.silver.read(version), version.number)
+    _write_metrics(lake, *_pinned(lake, None))
 
 
 def refresh_changed_hours(
-    lake: Lake, extra_metrics: Mapping[str, Column] | None = None, up_to: Version | None = None
+    lake: Lake, extra_metrics: Mapping[str, Column] | None = None, up_to: Commit | None = None
 ) -> DataFrame:
     """Rewrite only the days of the hourly metrics that Silver's changes since their last build touch.
 
     Returns the touched restaurant hours: those that gained a row, and those that held a row that
-    was replaced. The metrics note which version of Silver they reflect, so a run that stopped is
-    made good by the next, and a repeated run finds nothing to do. ``up_to`` is the version of Silver
+    was replaced. The metrics note which commit of Silver they reflect, so a run that stopped is
+    made good by the next, and a repeated run finds nothing to do. ``up_to`` is the commit of Silver
     to catch up with, by default the newest.
     """
     silver, metrics = lake.silver, lake.hourly_metrics
-    built_from, now = metrics.version().built_from, up_to or silver.version()
+    built_from, now = metrics.last_commit().built_from, up_to or silver.last_commit()
     if built_from is None:
         raise ValueError("the hourly metrics were not built from this lake's Silver; build them in full first")
 
-    changes = silver.changes(silver.version(built_from), now)
-    touched = stored(with_hour(changes).select(*HOUR_KEY).distinct(), "touched")
-    # A sender's clock may name any year, so a day is collected as its number and text, not as a date.
-    day = period_number("window_start", DAY), utc_date("window_start").cast("string")
-    days = dict(touched.select(*day).distinct().collect())
+    changes = silver.changes(built_from, now)
+    events = stack(changes, changes.dropna(subset=REPLACED).select(f"{REPLACED}.*"))
+    touched = stored(with_hour(events).select(*HOUR_KEY).distinct(), "touched")
+    # A sender's clock may name any year, so a day is collected as its number, not as a date.
+    days = [day for (day,) in touched.select(period_number("window_start", DAY)).distinct().collect()]
     if days:
         # The plain comparison reaches the Parquet reader, which then skips the older files.
         recent = silver.read(now).where(F.col("event_ts") >= shifted(F.lit(EPOCH), DAY, min(days)))
         rows = hourly_metrics(recent.where(period_number("event_ts", DAY).isin(*days)), extra_metrics)
-        metrics.replace_partitions(metrics.in_even_files(with_window_date(rows)), days.values(), built_from=now.number)
+        files = metrics.files_of(lambda hours: hours.where(F.unix_date("window_date").isin(*days)))
+        metrics.replace_files(files, metrics.in_even_files(with_window_date(rows)), built_from=now.number)
+        serve(lake, "restaurant_ops_metrics")
     return touched
 
 
@@ -86,23 +82,25 @@ def with_window_date(windows: DataFrame) -> DataFrame:
     return windows.withColumn("window_date", utc_date("window_start"))
 
 
-def _pinned(lake: Lake, silver: DataFrame | None, columns: Sequence[str]) -> tuple[DataFrame, int | None]:
-    """Silver rows that no stream can change any more, and their version if they are the lake's."""
+def _pinned(lake: Lake, silver: DataFrame | None) -> tuple[DataFrame, int | None]:
+    """Silver rows that no stream can change any more, and their commit if they are the lake's."""
     if silver is not None:
         return silver, None
-    version = lake.silver.version()
-    return lake.silver.snapshot(columns, version), version.number
+    commit = lake.silver.last_commit()
+    return lake.silver.read(commit), commit.number
 
 
-def _write_gold(lake: Lake, silver: DataFrame, version: int | None, extra: Mapping[str, Column] | None = None) -> None:
+def _write_gold(lake: Lake, silver: DataFrame, commit: int | None, extra: Mapping[str, Column] | None = None) -> None:
     """The counts behind the features are taken while the metrics are being written."""
-    write_metrics = partial(_write_metrics, lake, silver, version, extra)
+    write_metrics = partial(_write_metrics, lake, silver, commit, extra)
     _, features = side_by_side(lake.spark, write_metrics, partial(eta_features, silver))
-    lake.eta_features.overwrite(features, built_from=version)
+    lake.eta_features.overwrite(features, built_from=commit)
+    serve(lake, "eta_model_features")
 
 
 def _write_metrics(
-    lake: Lake, silver: DataFrame, version: int | None, extra: Mapping[str, Column] | None = None
+    lake: Lake, silver: DataFrame, commit: int | None, extra: Mapping[str, Column] | None = None
 ) -> None:
     table = lake.hourly_metrics
-    table.overwrite(table.in_even_files(with_window_date(hourly_metrics(silver, extra))), built_from=version)
+    table.overwrite(table.in_even_files(with_window_date(hourly_metrics(silver, extra))), built_from=commit)
+    serve(lake, "restaurant_ops_metrics")

@@ -3,10 +3,12 @@
 from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.frames import greatest_instant
+from tiffin.functions.times import micros, utc_date
+from tiffin.jobs.exchange import serve
+from tiffin.operators.frames import greatest_micros
 from tiffin.operators.joins import join_on
 from tiffin.plans.marts import (
     daily_performance,
@@ -17,25 +19,30 @@ from tiffin.plans.marts import (
     staged_metrics,
 )
 from tiffin.sources.lake import Lake
-from tiffin.sources.table import Version
 
 # The high-water mark of a mart that has no rows yet.
 EMPTY_MARK = datetime(1900, 1, 1, tzinfo=UTC)
 
 
-def staging_views(lake: Lake) -> tuple[DataFrame, DataFrame]:
-    """The features and the hourly metrics as the marts see them, over Gold as it is now."""
-    return staged_features(lake.eta_features.read()), staged_metrics(lake.hourly_metrics.read())
+def staging_views(lake: Lake, extra: Mapping[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The features and the hourly metrics as the marts see them, over Gold as it is now.
+
+    The marts also get the ``extra`` metrics, the status that breaks ties, and the day that skips files.
+    """
+    features = staged_features(lake.eta_features.read(), "status")
+    return features, staged_metrics(lake.hourly_metrics.read(), *(extra or {}).values(), "window_date")
 
 
 def rebuild_feature_mart(lake: Lake, extra: Mapping[str, str] | None = None, half_open: bool = False) -> None:
     """Overwrite the feature mart with every event, not only the latest of each order."""
-    lake.feature_mart.overwrite(feature_facts(*staging_views(lake), extra, half_open))
+    lake.feature_mart.overwrite(feature_facts(*staging_views(lake, extra), extra, half_open))
+    serve(lake, "fct_eta_features")
 
 
 def restart_feature_mart(lake: Lake) -> None:
     """Overwrite the feature mart with the latest event of each order, which undoes all drift."""
     lake.feature_mart.overwrite(_fresh_order_facts(lake))
+    serve(lake, "fct_eta_features")
 
 
 def update_feature_mart(
@@ -48,9 +55,10 @@ def update_feature_mart(
     gains them without being rewritten.
     """
     mark = _high_water_mark(lake, look_back)
-    features, metrics = staging_views(lake)
-    recent_hours = metrics.where(F.col("window_date") >= mark.date())
+    features, metrics = staging_views(lake, extra)
+    recent_hours = metrics.where(F.col("window_date") >= utc_date(mark))
     lake.feature_mart.upsert(order_facts(features.where(F.col("event_ts") > mark), recent_hours, extra))
+    serve(lake, "fct_eta_features")
 
 
 def advance_feature_mart(lake: Lake, silver: DataFrame, look_back: timedelta = timedelta(0)) -> None:
@@ -59,11 +67,13 @@ def advance_feature_mart(lake: Lake, silver: DataFrame, look_back: timedelta = t
     Features are built only for the events that the mart takes, and Gold is neither read nor written.
     """
     lake.feature_mart.upsert(recent_order_facts(silver, _high_water_mark(lake, look_back)))
+    serve(lake, "fct_eta_features")
 
 
 def build_daily_mart(lake: Lake) -> None:
     """Overwrite the daily restaurant mart."""
     lake.daily_mart.overwrite(daily_performance(staged_metrics(lake.hourly_metrics.read())))
+    serve(lake, "dim_restaurant_daily_performance")
 
 
 def feature_mart_drift(lake: Lake, tolerance: float = 1e-9) -> DataFrame:
@@ -93,13 +103,12 @@ def feature_mart_drift(lake: Lake, tolerance: float = 1e-9) -> DataFrame:
     return compared.where(F.isnotnull("finding"))
 
 
-def restated_days(lake: Lake, published: Version) -> DataFrame:
-    """The rows of an earlier version of the daily mart that late or corrected events have since changed.
+def restated_days(lake: Lake, before: DataFrame) -> DataFrame:
+    """The rows of an earlier reading of the daily mart that late or corrected events have since changed.
 
     A day is ``revised``, or ``withdrawn`` if no event is left in it. New days restate nothing.
     """
     key = ["restaurant_id", "order_date"]
-    before = lake.daily_mart.read(published)
     figures = F.struct(*before.drop(*key).columns)
     now = lake.daily_mart.read().select(*key, figures.alias("now"))
     compared = join_on(before.select(*key, figures.alias("before")), now, key, "left")
@@ -114,10 +123,10 @@ def restated_days(lake: Lake, published: Version) -> DataFrame:
     )
 
 
-def _high_water_mark(lake: Lake, look_back: timedelta) -> datetime:
+def _high_water_mark(lake: Lake, look_back: timedelta) -> Column:
     mart = lake.feature_mart
-    newest = greatest_instant(mart.read(), "event_ts") if mart.exists() else None
-    return EMPTY_MARK if newest is None else newest - look_back
+    newest = greatest_micros(mart.read(), "event_ts") if mart.exists() else None
+    return F.lit(EMPTY_MARK) if newest is None else F.timestamp_micros(F.lit(newest - micros(look_back)))
 
 
 def _fresh_order_facts(lake: Lake) -> DataFrame:

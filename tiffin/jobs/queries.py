@@ -53,14 +53,14 @@ def gold_metrics_partial_refresh(spark: SparkSession, data_dir: str) -> DataFram
 
 def stg_eta_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Gold and return the staging view of its features, as SQL users see it."""
-    return exchange.views(_lake_with_gold(spark, data_dir))["stg_eta_model_features"]
+    return exchange.views(_lake_with_gold(spark, data_dir), ["eta_model_features"])["stg_eta_model_features"]
 
 
 def stg_restaurant_ops_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hourly metrics and return their staging view, as SQL users see it."""
     lake = lake_with_silver(spark, data_dir)
     gold.build_hourly_metrics(lake)
-    return exchange.views(lake)["stg_restaurant_ops_metrics"]
+    return exchange.views(lake, ["restaurant_ops_metrics"])["stg_restaurant_ops_metrics"]
 
 
 def fct_eta_features_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def daily_mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with_silver(spark, data_dir)
     gold.build_hourly_metrics(lake)
     marts.build_daily_mart(lake)
-    published = lake.daily_mart.version()
+    published = lake.daily_mart.read()
     upsert_valid(lake, read(spark, data_dir, BRONZE))
     gold.refresh_changed_hours(lake)
     marts.build_daily_mart(lake)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from tiffin.domain import LANDING_ORDER, STEP_KEY
 from tiffin.jobs.gold import build_gated_gold
-from tiffin.jobs.merge import newer_than_stored
 from tiffin.operators.latest import latest_per_key
 from tiffin.plans.bronze import parsed_from_raw, widened
 from tiffin.plans.repairs import split_by_outcome, with_cures
@@ -52,7 +51,7 @@ def recover_rejected(lake: Lake, bronze: DataFrame) -> DataFrame:
 def apply_recovered(lake: Lake) -> None:
     """Upsert the recovered rows into Silver, except where it holds a row of the step that landed later."""
     recovered = latest_per_key(lake.table(RECOVERED).read(), STEP_KEY, LANDING_ORDER)
-    lake.silver.upsert(newer_than_stored(lake, recovered, LANDING_ORDER))
+    lake.silver.upsert(recovered, only_newer_by=LANDING_ORDER)
 
 
 def widen_bronze(lake: Lake, bronze: DataFrame, added: Mapping[str, str]) -> Table:

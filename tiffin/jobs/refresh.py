@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.jobs.gold import GATE_STEP, build_gated_gold, gated_columns, refresh_changed_hours
+from tiffin.jobs.gold import GATE_STEP, build_gated_gold, refresh_changed_hours
 from tiffin.jobs.marts import advance_feature_mart, build_daily_mart, update_feature_mart
 from tiffin.operators.frames import small_frame, stack
 from tiffin.operators.overlap import side_by_side
@@ -38,10 +38,10 @@ def refresh_changes(lake: Lake, at: datetime | str | None = None, look_back: tim
     The hourly metrics and both marts come out the same, but only changed days and new events are
     built. Gold's feature table, in which every row depends on all others, waits for the next full run.
     """
-    version = lake.silver.version()
-    silver = lake.silver.snapshot(gated_columns(at), version)
+    commit = lake.silver.last_commit()
+    silver = lake.silver.read(commit)
     require(GATE_STEP, check_silver(silver, at))
-    refresh_changed_hours(lake, up_to=version)
+    refresh_changed_hours(lake, up_to=commit)
     _write_and_test_marts(lake, partial(advance_feature_mart, lake, silver, look_back))
 
 

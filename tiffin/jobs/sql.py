@@ -24,7 +24,7 @@ FULL_FEATURE_MART = f"WITH {STORED_SILVER}, {FACTS} SELECT * EXCLUDE (status, wi
 
 DAILY_MART = f"WITH {STORED_SILVER}, {HOURLY}, {DAILY} FROM daily"
 
-STAGED_FEATURES = f"{ETA_FEATURES} WHERE order_id IS NOT NULL"
+STAGED_FEATURES = f"SELECT * EXCLUDE (event_ts), event_ts FROM ({ETA_FEATURES}) WHERE order_id IS NOT NULL"
 
 STAGED_METRICS = f"{HOURLY_METRICS} WHERE order_count > 0"
 

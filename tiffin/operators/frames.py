@@ -19,9 +19,14 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], fields: Mapping[s
     return spark.createDataFrame(pa.table(columns), ddl(fields))
 
 
+def greatest_micros(rows: DataFrame, column: str) -> int | None:
+    """The greatest value of a timestamp column as microseconds since 1970, which hold any year; None without one."""
+    return rows.agg(F.unix_micros(F.max(column))).first()[0]
+
+
 def greatest_instant(rows: DataFrame, column: str) -> datetime | None:
-    """The greatest value of a timestamp column, in UTC; None if it has no value."""
-    greatest = rows.agg(F.unix_micros(F.max(column))).first()[0]
+    """``greatest_micros`` as a time in UTC, for the log's own clocks. An event's may lie beyond what Python holds."""
+    greatest = greatest_micros(rows, column)
     return None if greatest is None else EPOCH + timedelta(microseconds=greatest)
 
 

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import join_on
-
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in the order columns; null sorts first.
@@ -27,9 +25,3 @@ def last_rows_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     newest_first = Window.partitionBy(*keys).orderBy(*(F.desc(name) for name in order))
     numbered = rows.withColumn("_place", F.row_number().over(newest_first))
     return numbered.where(F.col("_place") <= count).drop("_place")
-
-
-def newer_than(rows: DataFrame, held: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows whose key is not held yet, or is held in a strictly older version."""
-    versions = held.select(*keys, F.struct(*order).alias("_held"))
-    return join_on(rows, versions, keys, "left_anti", also=F.col("_held") >= F.struct(*order))

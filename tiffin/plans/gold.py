@@ -18,15 +18,14 @@ from tiffin.domain import (
 )
 from tiffin.functions.times import HOUR, floor_to, shifted
 from tiffin.operators.frames import stack
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import fits_broadcast, lookup, lookup_nested
 from tiffin.operators.latest import last_rows_per_key
 from tiffin.operators.ordered import trailing
 from tiffin.operators.overlap import side_by_side
 from tiffin.sources.scratch import stored
 
-# The columns of Silver that a feature row copies, and all that Gold is built from.
+# The columns of Silver that a feature row copies.
 DESCRIBED_COLUMNS = ("order_id", "restaurant_id", "driver_id", "eta_minutes", "event_ts")
-SOURCE_COLUMNS = (*DESCRIBED_COLUMNS, "status", "order_value_usd")
 
 HOUR_KEY = ("restaurant_id", "window_start")
 DELIVERY_ORDER = ("event_ts", "order_id")
@@ -131,7 +130,11 @@ def _bearing_on(events: DataFrame, deliveries: DataFrame) -> DataFrame:
 def _with_features(events: DataFrame, silver: DataFrame, find_rates: Callable[[], DataFrame]) -> DataFrame:
     """Rates and loads each take passes of their own over Silver, which run at the same time."""
     rates, (driver_load, restaurant_backlog) = side_by_side(silver.sparkSession, find_rates, lambda: loads(silver))
-    events = events.select(*DESCRIBED_COLUMNS, "status").join(rates, _RATE_KEY, "left")
-    events = lookup(events, driver_load, ["driver_id"], spread_by=STEP_KEY)
-    events = lookup(events, restaurant_backlog, ["restaurant_id"], spread_by=STEP_KEY)
+    events = events.select(*DESCRIBED_COLUMNS, "status")
+    # The driver comes first, straight from the scan, so that the many events without one go around its join.
+    driven = lookup(events, driver_load, ["driver_id"], spread_by=STEP_KEY)
+    if fits_broadcast(restaurant_backlog):
+        events = driven.join(rates, _RATE_KEY, "left").join(F.broadcast(restaurant_backlog), "restaurant_id", "left")
+    else:
+        events = lookup_nested(driven, restaurant_backlog, rates, "restaurant_id", "order_id", counted_in=events)
     return events.fillna(FEATURE_DEFAULTS).select(*DESCRIBED_COLUMNS, *MODEL_FEATURES, "status")

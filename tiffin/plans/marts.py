@@ -1,15 +1,15 @@
 """The marts that consumers read, and the staging views through which they see Gold."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import DAY, HOUR, floor_to
 from tiffin.functions.values import round_stable
 from tiffin.operators.latest import latest_per_key
-from tiffin.plans.gold import DESCRIBED_COLUMNS, MODEL_FEATURES, eta_features_of, hourly_metrics, with_hour
+from tiffin.plans.gold import DESCRIBED_COLUMNS, HOUR_KEY, MODEL_FEATURES, eta_features_of, hourly_metrics, with_hour
 
 # Mart columns that come from the hourly metrics, and the metric behind each.
 HOUR_FEATURES = {
@@ -20,14 +20,28 @@ NUMERIC_FACTS = ("eta_minutes", *MODEL_FEATURES, *HOUR_FEATURES)
 FACT_COLUMNS = ("order_id", "restaurant_id", "driver_id", *NUMERIC_FACTS, "event_ts")
 
 
-def staged_features(features: DataFrame) -> DataFrame:
-    """The Gold features that belong to an order."""
-    return features.where(F.isnotnull("order_id"))
+class Staging(NamedTuple):
+    """A view that fixes the columns of a Gold table, and the rows that the marts may rely on."""
 
+    source: str
+    columns: tuple[str, ...]
+    condition: str
 
-def staged_metrics(metrics: DataFrame) -> DataFrame:
-    """The Gold hours in which something happened."""
-    return metrics.where(F.col("order_count") > 0)
+    def __call__(self, gold: DataFrame, *further: str) -> DataFrame:
+        return gold.where(self.condition).select(*dict.fromkeys([*self.columns, *further]))
+
+
+# The features that belong to an order, and the hours in which something happened.
+staged_features = Staging(
+    "eta_model_features",
+    ("order_id", "restaurant_id", "driver_id", "eta_minutes", *MODEL_FEATURES, "event_ts"),
+    "order_id IS NOT NULL",
+)
+staged_metrics = Staging(
+    "restaurant_ops_metrics",
+    (*HOUR_KEY, "window_end", "order_count", "avg_order_value", "canceled_count", "cancel_rate", "avg_eta_minutes"),
+    "order_count > 0",
+)
 
 
 def feature_facts(
@@ -50,10 +64,10 @@ def order_facts(features: DataFrame, metrics: DataFrame, extra: Mapping[str, str
     return feature_facts(latest_events(features), metrics, extra, half_open=True)
 
 
-def recent_order_facts(silver: DataFrame, after: datetime) -> DataFrame:
+def recent_order_facts(silver: DataFrame, after: Column) -> DataFrame:
     """The ``order_facts`` of the events after an instant, without building Gold for the events before."""
     events = latest_events(silver.where(F.col("event_ts") > after).select(*DESCRIBED_COLUMNS, "status"))
-    hours = hourly_metrics(silver.where(F.col("event_ts") >= floor_to(F.lit(after), HOUR)))
+    hours = hourly_metrics(silver.where(F.col("event_ts") >= floor_to(after, HOUR)))
     return feature_facts(staged_features(eta_features_of(events, silver)), staged_metrics(hours), half_open=True)
 
 

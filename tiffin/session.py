@@ -1,6 +1,7 @@
 """The Spark session that the jobs run in."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,3 +48,22 @@ def build_session(name: str, overrides: Mapping[str, str] | None = None) -> Spar
         if not given.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Give the streams started in a block those ``SQL_SETTINGS`` that their session leaves open, whoever built it.
+
+    On a single machine they also get a shuffle partition per core. Spark cannot merge the partitions of a
+    stream's state and commits each in every batch, so its default of 200 makes even a small batch slow.
+    """
+    context = spark.sparkContext
+    local = {"spark.sql.shuffle.partitions": context.defaultParallelism} if context.master.startswith("local") else {}
+    left_open = {key: value for key, value in (SQL_SETTINGS | local).items() if not spark.conf.get(key, None)}
+    for key, value in left_open.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)

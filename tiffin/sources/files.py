@@ -4,8 +4,20 @@ They go through the session's Hadoop file systems, so a path may be any URI that
 """
 
 import uuid
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def plain_uri(encoded: str) -> str:
+    """An address as Spark reports it, in one spelling that Spark also accepts as a path."""
+    parts = urlsplit(encoded)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The files behind a scan, in ascending order."""
+    return sorted(map(plain_uri, rows.inputFiles()))
 
 
 class Folder:
@@ -22,7 +34,7 @@ class Folder:
 
     def uri(self) -> str:
         """The folder's full address, which means the same in every working directory."""
-        return self._files.makeQualified(self._at("")).toString()
+        return plain_uri(self._files.makeQualified(self._at("")).toUri().toString())
 
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
@@ -39,10 +51,6 @@ class Folder:
         found = self._files.globStatus(self._at(pattern))
         return found[-1].getPath().getName() if found else None
 
-    def size(self, name: str) -> int:
-        """The bytes of all files below a name."""
-        return self._files.getContentSummary(self._at(name)).getLength()
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

@@ -1,12 +1,25 @@
 """The layout of a lake under its root."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
-from tiffin.domain import STEP_KEY
+from tiffin.sources.files import Folder
 from tiffin.sources.landing import LandingTable
 from tiffin.sources.scratch import ScratchFolder
+from tiffin.sources.silver import SilverTable
 from tiffin.sources.table import Table
 
+_PROPERTIES = {
+    "bronze_orders": "bronze",
+    "silver_orders": "silver",
+    "quarantine_orders": "quarantine",
+    "restaurant_ops_metrics": "hourly_metrics",
+    "eta_model_features": "eta_features",
+    "fct_eta_features": "feature_mart",
+    "dim_restaurant_daily_performance": "daily_mart",
+}
+
 
 class Lake:
     """The tables under one root, which may be any path or URI that Spark can write."""
@@ -27,17 +40,15 @@ class Lake:
         """The folder that holds one saved model per training run."""
         return f"{self.root}/models/{name}"
 
-    def named_tables(self) -> dict[str, Table | LandingTable]:
-        """The layers and marts, by the names under which SQL and the command line know them."""
-        return {
-            "bronze_orders": self.bronze,
-            "silver_orders": self.silver,
-            "quarantine_orders": self.quarantine,
-            "restaurant_ops_metrics": self.hourly_metrics,
-            "eta_model_features": self.eta_features,
-            "fct_eta_features": self.feature_mart,
-            "dim_restaurant_daily_performance": self.daily_mart,
-        }
+    def named_tables(self, names: Iterable[str] | None = None) -> dict[str, Table | LandingTable]:
+        """All or some of the layers and marts, by the names under which SQL and the command line know them."""
+        return {name: getattr(self, _PROPERTIES[name]) for name in names or _PROPERTIES}
+
+    def all_tables(self) -> list[Table]:
+        """Every table that has been written, those of live views and models included."""
+        folder = Folder(self.spark, self.root)
+        names = (f"{area}/{name}" for area in folder.names("*") for name in folder.names(f"{area}/*"))
+        return [self.table(name) for name in names if folder.last_name(f"{name}/commits/*/*.json")]
 
     @property
     def checkpoints(self) -> str:
@@ -49,8 +60,8 @@ class Lake:
         return LandingTable(self.spark, f"{self.root}/bronze/orders")
 
     @property
-    def silver(self) -> Table:
-        return self.table("silver/orders", keys=STEP_KEY)
+    def silver(self) -> SilverTable:
+        return SilverTable(self.spark, f"{self.root}/silver/orders")
 
     @property
     def quarantine(self) -> Table:

@@ -1,6 +1,5 @@
 """The Bronze table, which one stream appends to and other streams follow."""
 
-import math
 from datetime import date
 from itertools import accumulate
 
@@ -9,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tiffin.functions.times import utc_date
-from tiffin.operators.frames import stack
+from tiffin.operators.frames import small_frame, stack
 from tiffin.schemas import BRONZE_FIELDS, ddl
-from tiffin.sources.files import Folder
+from tiffin.sources.files import Folder, input_files
 from tiffin.sources.streams import parquet_stream
-from tiffin.sources.table import Table, Version
+from tiffin.sources.table import Commit, Table
 
 DEFAULT_FILE_BYTES = 512 * 1024**2
 _STORED_FIELDS = {**BRONZE_FIELDS, "ingest_date": "date"}
@@ -23,7 +22,8 @@ class LandingTable:
     """Bronze as Spark's streaming file sink writes it: exactly once, partitioned by landing day.
 
     The sink's files are never changed, since a following stream would take rewritten files for new
-    rows. Compaction copies finished days to a second table, which batch readers then prefer.
+    rows. Compaction copies files to a second table and notes which ones. Batch readers take that
+    table in their place, and every other file from the sink, whichever day it lands on.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -37,10 +37,10 @@ class LandingTable:
         dated = bronze.withColumn("ingest_date", utc_date("_ingested_at"))
         return dated.writeStream.format("parquet").partitionBy("ingest_date").option("path", self.path)
 
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        """Bronze as a stream. Without ``max_files``, a batch is made of whole landing batches."""
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """Bronze as a stream in landing order. The rows of one landing may be spread over several batches."""
         self._folder.create()
-        return parquet_stream(self.spark, self.path, _STORED_FIELDS, max_files).drop("ingest_date")
+        return parquet_stream(self.spark, self.path, _STORED_FIELDS, batch_bytes).drop("ingest_date")
 
     def exists(self) -> bool:
         """Whether any rows have landed."""
@@ -52,37 +52,45 @@ class LandingTable:
 
     def read_dated(self) -> DataFrame:
         """All landed rows with their ``ingest_date``; a filter on it skips the other days' files."""
-        version = self.compacted.version()
-        fresh = self._uncompacted(version)
-        return stack(fresh, self.compacted.read(version)) if version.folders else fresh
+        last = self.compacted.last_commit()
+        if not last.number:
+            return self._scan([self.path])
+        return stack(self._scan(self._uncompacted(last)), self.compacted.read(last))
 
     def compact(self, before: date, file_bytes: int = DEFAULT_FILE_BYTES) -> list[date]:
-        """Rewrite the days before a date as files of about ``file_bytes``, and return those days.
+        """Rewrite what has landed on the days before a date as files of about ``file_bytes``; return those days.
 
-        The stream must have moved on from these days. Each day is compacted once, every new file is
-        written by a task of its own, and readers switch to all of them in one step.
+        Every new file is written by a task of its own, and readers switch to all of them in one step.
+        Rows that land on such a day afterwards are read as they are until the next compaction takes them.
         """
-        fresh = self._uncompacted(self.compacted.version()).where(F.col("ingest_date") < before)
-        wanted = {
-            day: min(files, math.ceil(self._folder.size(f"ingest_date={day}") / file_bytes))
-            for day, files in sorted(files_per_day(fresh).collect())
-        }
+        last, root = self.compacted.last_commit(), f"{self._folder.uri()}/"
+        files = [file for file in self._uncompacted(last) if file < f"{root}ingest_date={before}"]
+        if not files:
+            return []
+        fresh = self._scan(files)
+        sizes = fresh.select("ingest_date", "_metadata.file_name", "_metadata.file_size").distinct()
+        needed = F.least(F.count("*"), F.ceil(F.sum("file_size") / file_bytes))
+        wanted = dict(sorted(sizes.groupBy("ingest_date").agg(needed).collect()))
         if wanted:
             place = F.array_position(F.lit(list(wanted)), F.col("ingest_date")) - 1
             first_file = F.lit([0, *accumulate(wanted.values())])[place]
             file = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit([*wanted.values()])[place])
             dealt = fresh.repartitionById(sum(wanted.values()), (first_file + file).cast("int"))
-            self.compacted.replace_partitions(dealt.sortWithinPartitions("ingest_date", "_ingested_at"), wanted)
+            taken = [*(last.built_from or ()), *(file.removeprefix(root) for file in files)]
+            self.compacted.replace_files([], dealt.sortWithinPartitions("ingest_date", "_ingested_at"), built_from=taken)
         return list(wanted)
 
-    def unused_paths(self) -> list[str]:
-        """The folders of small files that only a stream still needs, until it has passed their day."""
-        return [f"{self.path}/ingest_date={day}" for day in sorted(self.compacted.version().partition_values())]
+    def compacted_files(self, last: Commit | None = None) -> list[str]:
+        """The small files that only a stream still needs, until it has passed them."""
+        root = self._folder.uri()
+        return [f"{root}/{name}" for name in (last or self.compacted.last_commit()).built_from or ()]
 
-    def _uncompacted(self, compacted: Version) -> DataFrame:
-        done = [date.fromisoformat(day) for day in compacted.partition_values()]
-        landed = self.spark.read.schema(ddl(_STORED_FIELDS)).parquet(self.path)
-        return landed.where(~F.col("ingest_date").isin(done))
+    def _uncompacted(self, last: Commit) -> list[str]:
+        return sorted(set(input_files(self._scan([self.path]))) - set(self.compacted_files(last)))
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl(_STORED_FIELDS)).option("basePath", self.path)
+        return reader.parquet(*paths) if paths else small_frame(self.spark, [], _STORED_FIELDS)
 
 
 def files_per_day(dated: DataFrame) -> DataFrame:

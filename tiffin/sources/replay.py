@@ -58,8 +58,9 @@ class Replay:
         self._folder.create("released/start")
 
     @property
-    def finished(self) -> bool:
-        return self._released == self._spans.count
+    def remaining(self) -> int:
+        """The number of spans that are still held back."""
+        return self._spans.count - self._released
 
     def stream(self) -> DataFrame:
         """The released rows, as a stream."""
@@ -75,7 +76,7 @@ class Replay:
 
     def play(self, drain: Callable[[DataFrame], object]) -> None:
         """Release the remaining spans, let ``drain`` run a job over the stream after each, and drop the copy."""
-        while not self.finished:
+        while self.remaining:
             self.release()
             drain(self.stream())
         self._folder.remove()

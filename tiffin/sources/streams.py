@@ -9,6 +9,9 @@ from tiffin.schemas import MESSAGE_FIELDS, ddl
 
 KAFKA_SCHEME = "kafka://"
 MESSAGES_PER_TASK = 100_000
+# A backlog is taken in batches of at most this much per core, so that a failure repeats little of it.
+BATCH_MESSAGES_PER_CORE = 500_000
+BATCH_BYTES_PER_CORE = 32 * 1024**2
 
 # Kafka's column names, and the names that archived messages carry.
 _MESSAGE_NAMES = {
@@ -21,16 +24,14 @@ _MESSAGE_NAMES = {
 
 
 def parquet_stream(
-    spark: SparkSession, path: str, fields: Mapping[str, str], max_files: int | None = None
+    spark: SparkSession, path: str, fields: Mapping[str, str], batch_bytes: int | None = None
 ) -> DataFrame:
-    """Follow the Parquet files under a folder or glob, taking at most ``max_files`` per batch."""
-    reader = spark.readStream.schema(ddl(fields))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    """Follow the Parquet files under a folder or glob, oldest first and about ``batch_bytes`` at a time."""
+    batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(ddl(fields)).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
-def kafka_options(servers: str, topic: str | None) -> dict[str, str]:
+def kafka_options(servers: str, topic: str | None, cores: int) -> dict[str, str]:
     """Read a topic from its start, and carry on where the broker no longer has some offsets.
 
     Messages are keyed by restaurant, so one log partition may hold a large share of a batch. Its
@@ -44,6 +45,7 @@ def kafka_options(servers: str, topic: str | None) -> dict[str, str]:
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
         "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
+        "maxOffsetsPerTrigger": str(BATCH_MESSAGES_PER_CORE * cores),
     }
 
 
@@ -58,7 +60,7 @@ def message_stream(spark: SparkSession, source: str, topic: str | None) -> DataF
     An archive may be read without a topic; that gives all of its messages.
     """
     if source.startswith(KAFKA_SCHEME):
-        options = kafka_options(source.removeprefix(KAFKA_SCHEME), topic)
+        options = kafka_options(source.removeprefix(KAFKA_SCHEME), topic, spark.sparkContext.defaultParallelism)
         return as_messages(spark.readStream.format("kafka").options(**options).load())
     messages = parquet_stream(spark, source, MESSAGE_FIELDS)
     return messages if topic is None else messages.where(F.col("topic") == topic)

@@ -1,41 +1,28 @@
-"""A Parquet table that can be overwritten, appended to and upserted while it is being read.
+"""A Parquet table whose writes take effect whole and only once.
 
-Every write goes to a new folder, and then a small version file names the folders that now make up
-the table. So a job that stops midway changes nothing, a reader keeps the state that it started
-with, and an upsert costs as much as its batch, not as much as the table.
+Every write goes to a new folder, and a small commit marker then lists the files that make up the
+table. So a job that stops midway changes nothing, a reader keeps the files that it started with, and
+reading is a plain scan. A table has one writer at a time, and never deletes a file.
 
-    <table>/data/write_id=<version>-<random>/[<partition>=<value>/]*.parquet
-    <table>/versions/<version>.json
-
-A table has one writer at a time. Nothing is ever deleted: ``unused_paths`` tells a retention job
-what may go.
+    <table>/data/write_id=<commit>-<random>/[<partition>=<value>/]*.parquet
+    <table>/commits/<thousands>/<commit>.json
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from itertools import groupby, takewhile
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tiffin.operators.frames import small_frame, stack
-from tiffin.operators.joins import join_on, matching
+from tiffin.operators.joins import matching, not_matching
 from tiffin.schemas import ddl
-from tiffin.sources.files import Folder
+from tiffin.sources.files import Folder, input_files, plain_uri
 from tiffin.sources.scratch import stored
 
-# A table folds its newest writes once it has more than this many small ones in a row. It leaves
-# large ones alone, so that no batch of a stream has to wait for a rewrite of the whole table.
-MAX_WRITES = 32
-LARGE_WRITE_BYTES = 16 * 1024**3
-
-_WRITE = "write_id"
-_REMOVED = "_removed"
-
 
 class Batch(NamedTuple):
     """Names a write, so that a table can pass over it when it comes again. Numbers only rise."""
@@ -45,24 +32,23 @@ class Batch(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Version:
-    """One state of a table. Version 0 is the table before its first write."""
+class Commit:
+    """A table's columns and files after a write. Number 0 is the table before its first."""
 
     number: int = 0
     fields: dict[str, str] = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
+    files: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
-    built_from: int | None = None
+    last_overwrite: int = 0
+    # The writing job's own note of how much of its input the table reflects.
+    built_from: Any = None
 
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
 
-    def partition_values(self) -> set[str]:
-        return {folder.rpartition("=")[2] for folder in self.folders if "/" in folder}
-
 
 class Table:
-    """A table at a path. A later write replaces the rows of earlier writes with the same ``keys``."""
+    """A table at a path, whose rows can be upserted by ``keys``."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), partition_by: str | None = None):
         self.spark = spark
@@ -70,54 +56,40 @@ class Table:
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self.data_uri = f"{self._folder.uri()}/data/"
 
-    def version(self, number: int | None = None) -> Version:
-        """The newest version, or an earlier one by its number."""
-        name = self._folder.last_name("versions/*.json") if number is None else f"{number:012d}.json"
-        return Version(**json.loads(self._folder.read_text(f"versions/{name}"))) if name else Version()
+    def last_commit(self) -> Commit:
+        for thousands in reversed(self._folder.names("commits/*")):
+            if name := self._folder.last_name(f"commits/{thousands}/*.json"):
+                commit = Commit(**json.loads(self._folder.read_text(f"commits/{thousands}/{name}")))
+                return replace(commit, files=[file if "://" in file else self.data_uri + file for file in commit.files])
+        return Commit()
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self.last_commit().number > 0
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the newest. Later writes do not affect the result."""
-        version = version or self.version()
-        if not version.number:
+    def read(self, commit: Commit | None = None, files: Sequence[str] | None = None) -> DataFrame:
+        """The rows as of now, or of a commit in hand; all, or those of some files. Later writes do not affect them."""
+        commit = commit or self.last_commit()
+        if not commit.number:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._live(self._newest(version, version.folders), version)
+        files = commit.files if files is None else files
+        if not files:
+            return small_frame(self.spark, [], commit.fields)
+        options = {"basePath": self.data_uri} if self.partition_by else {}
+        return self.spark.read.schema(ddl(commit.fields)).options(**options).parquet(*files).select(*commit.fields)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The rows of the table; before its first write, no rows with the columns of ``like``."""
-        version = self.version()
-        return self.read(version) if version.number else small_frame(self.spark, [], _fields(like.schema))
-
-    def read_part(self, choose: Callable[[DataFrame], DataFrame], like: DataFrame) -> DataFrame:
-        """The rows of ``read_or_empty`` that a filter keeps. The table is scanned, but not shuffled.
-
-        The filter runs before replaced rows are sorted out. So with a row it has to keep the later
-        rows of the same key, as every filter on key columns does.
-        """
-        version = self.version()
-        return self._part(version, choose) if version.number else self.read_or_empty(like)
-
-    def snapshot(self, columns: Sequence[str], version: Version | None = None) -> DataFrame:
-        """Some columns of a version, for a job that scans them several times.
+        return self.read() if self.exists() else small_frame(self.spark, [], dict(like.dtypes))
 
-        If upserts may have replaced rows, those are sorted out once, and not anew in every scan.
-        """
-        version = version or self.version()
-        rows = self.read(version).select(*columns)
-        return stored(rows, "snapshot") if self.keys and len(_by_write(version.folders)) > 1 else rows
-
-    def changes(self, old: Version, new: Version) -> DataFrame:
-        """The rows written after the old version, and the rows that they replaced.
-
-        Rows that an overwrite or a compaction rewrote in between are included as well.
-        """
-        added = self._scan(new, [folder for folder in new.folders if folder not in old.folders])
-        dropped = self._scan(old, [folder for folder in old.folders if folder not in new.folders])
-        replaced = [self._part(old, lambda rows: matching(rows, added, self.keys))] if self.keys else []
-        return stack(self._live(added, new), self._live(dropped, old), *replaced)
+    def files_of(self, choose: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The files that hold a row which a filter keeps. Only the columns that it tests are read."""
+        commit = self.last_commit()
+        if not commit.files:
+            return []
+        chosen = choose(self.read(commit).withColumn("_file", F.col("_metadata.file_path")))
+        return [plain_uri(file) for (file,) in chosen.select("_file").distinct().collect()]
 
     def in_even_files(self, rows: DataFrame) -> DataFrame:
         """Arrange rows for a write: one file for a small partition, many tasks for a large one."""
@@ -125,154 +97,60 @@ class Table:
 
     def adopt(self, path: str, fields: Mapping[str, str]) -> None:
         """Replace all rows by those of Parquet files elsewhere, without copying or ever changing them."""
-        if self.partition_by:
-            raise ValueError(f"{self.path} is partitioned, and can hold only files that it wrote itself")
-        self._commit(self.version(), dict(fields), [Folder(self.spark, path).uri()])
+        last, files = self.last_commit(), input_files(self.spark.read.schema(ddl(fields)).parquet(path))
+        self._commit(last, None, fields=dict(fields), files=files, last_overwrite=last.number + 1)
 
-    def overwrite(self, rows: DataFrame, batch: Batch | None = None, built_from: int | None = None) -> None:
-        """Replace all rows and columns. ``built_from`` notes the version of the table they came from."""
-        current = self.version()
-        if not current.holds(batch):
-            self._commit(current, _fields(rows.schema), self._write(current, rows), batch, built_from)
+    def overwrite(self, rows: DataFrame, batch: Batch | None = None, built_from: Any = None) -> None:
+        """Replace all rows and columns."""
+        last = self.last_commit()
+        if not last.holds(batch):
+            written = {"fields": dict(rows.dtypes), "files": self._write(last, rows), "built_from": built_from}
+            self._commit(last, batch, last_overwrite=last.number + 1, **written)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. Columns that are new go last, and are null in the rows already stored."""
-        current = self.version()
-        if current.holds(batch):
-            return
-        fields = self._widened(current, rows.drop(_REMOVED))
-        folders = [*current.folders, *self._write(current, rows)]
-        self._commit(current, fields, folders, batch)
-        self._fold_small_writes(_by_write(folders))
-
-    def upsert(self, rows: DataFrame, batch: Batch | None = None, remove_if: Column | None = None) -> None:
-        """Replace or add one row per key; null matches null. A row that meets ``remove_if`` deletes its key."""
-        if not self.keys:
-            raise ValueError(f"{self.path} has no key to upsert by")
-        if remove_if is not None:
-            rows = rows.withColumn(_REMOVED, F.when(remove_if, True))
-        self.append(rows, batch)
-
-    def replace_partitions(self, rows: DataFrame, values: Iterable, built_from: int | None = None) -> None:
-        """Replace the partitions with these values, also where no row is left. Others are not read."""
-        current = self.version()
-        replaced = {f"{self.partition_by}={value}" for value in values}
-        kept = [folder for folder in current.folders if folder.partition("/")[2] not in replaced]
-        fields = self._widened(current, rows)
-        self._commit(current, fields, [*kept, *self._write(current, rows)], built_from=built_from)
-
-    def compact(self, keep: int = 0) -> None:
-        """Fold all writes but the oldest ``keep`` into one, without changing what readers see."""
-        current = self.version()
-        kept = [folder for write in _by_write(current.folders)[:keep] for folder in write]
-        rows = self._newest(current, current.folders[len(kept) :]).drop(_WRITE)
-        # A removal has to be remembered for as long as an older write may hold its key.
-        rows = rows if kept else self._live(rows, current)
-        folded = self._write(current, self.in_even_files(rows))
-        self._commit(current, current.fields, [*kept, *folded], built_from=current.built_from)
+        self.replace_files([], rows, batch)
 
-    def unused_paths(self, keep_versions: int) -> list[str]:
-        """The folders and version files that none of the newest ``keep_versions`` versions needs."""
-        if keep_versions < 1:
-            raise ValueError("the newest version has to be kept")
-        names = self._folder.names("versions/*.json")
-        kept = [self.version(int(name.removesuffix(".json"))) for name in names[-keep_versions:]]
-        needed = {folder.partition("/")[0] for version in kept for folder in version.folders}
-        # A write that is numbered beyond the newest version may still be under way.
-        under_way = f"{_WRITE}={kept[-1].number + 1 if kept else 0:012d}"
-        writes = [name for name in self._folder.names("data/*") if name not in needed and name < under_way]
-        return [
-            *(f"{self.path}/data/{name}" for name in writes),
-            *(f"{self.path}/versions/{name}" for name in names[:-keep_versions]),
-        ]
-
-    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        fields = {**version.fields, _REMOVED: "boolean", _WRITE: "string"}
-        own = [f"{self.path}/data/{folder}" for folder in folders if _is_own(folder)]
-        parts = [
-            self.spark.read.schema(ddl(fields)).parquet(adopted).withColumn(_WRITE, F.lit(""))
-            for adopted in folders
-            if not _is_own(adopted)
-        ]
-        if own:
-            parts.append(self.spark.read.schema(ddl(fields)).option("basePath", f"{self.path}/data").parquet(*own))
-        return stack(*parts) if parts else small_frame(self.spark, [], fields)
-
-    def _part(self, version: Version, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        # A key has one row per write at most, so this window is always small.
-        newest = F.max(_WRITE).over(Window.partitionBy(*self.keys))
-        chosen = choose(self._scan(version, version.folders)).withColumn("_newest", newest)
-        return self._live(chosen.where(F.col(_WRITE) == F.col("_newest")), version)
-
-    def _newest(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        """The rows of these folders that no later one among them replaces.
-
-        The oldest write is the large one and replaces nothing. It is only checked against the keys
-        of the others, so it is not shuffled while those are small enough for Spark to broadcast.
-        The newest write is not checked at all.
-        """
-        writes = _by_write(folders)
-        if not self.keys or len(writes) < 2:
-            return self._scan(version, folders)
-        earlier, later = folders[: -len(writes[-1])], folders[len(writes[0]) :]
-        replacing = self._scan(version, later).select(*self.keys, F.col(_WRITE).alias("_later"))
-        replaced = F.col("_later") > F.col(_WRITE)
-        standing = join_on(self._scan(version, earlier), replacing, self.keys, "left_anti", also=replaced)
-        return stack(standing, self._scan(version, writes[-1]))
-
-    def _live(self, rows: DataFrame, version: Version) -> DataFrame:
-        return (rows.where(F.isnull(_REMOVED)) if self.keys else rows).select(*version.fields)
-
-    def _widened(self, current: Version, rows: DataFrame) -> dict[str, str]:
-        incoming = _fields(rows.schema)
-        retyped = [name for name, kind in incoming.items() if current.fields.get(name, kind) != kind]
-        if retyped:
+    def replace_files(
+        self, files: Sequence[str], rows: DataFrame, batch: Batch | None = None, built_from: Any = None
+    ) -> None:
+        """Put rows in the place of some files. Columns that are new go last, and are null in the other files."""
+        last, incoming = self.last_commit(), dict(rows.dtypes)
+        if retyped := [name for name, kind in incoming.items() if last.fields.get(name, kind) != kind]:
             raise ValueError(f"{self.path} stores these columns with another type: {', '.join(retyped)}")
-        return {**current.fields, **incoming}
+        if not last.holds(batch):
+            now = sorted({*last.files, *self._write(last, rows)} - set(files))
+            self._commit(last, batch, fields=last.fields | incoming, files=now, built_from=built_from or last.built_from)
 
-    def _write(self, current: Version, rows: DataFrame) -> list[str]:
-        name = f"{_WRITE}={current.number + 1:012d}-{uuid.uuid4().hex[:8]}"
-        target = f"{self.path}/data/{name}"
-        if not self.partition_by:
-            rows.write.parquet(target)
-            return [name]
-        rows.write.partitionBy(self.partition_by).parquet(target)
-        return [f"{name}/{partition}" for partition in self._folder.names(f"data/{name}/*=*")]
-
-    def _commit(
+    def upsert(
         self,
-        current: Version,
-        fields: dict[str, str],
-        folders: list[str],
+        rows: DataFrame,
         batch: Batch | None = None,
-        built_from: int | None = None,
+        *,
+        removing: DataFrame | None = None,
+        within: Column | str = "true",
     ) -> None:
-        batches = current.batches | ({batch.writer: batch.number} if batch else {})
-        version = Version(current.number + 1, fields, folders, batches, built_from)
-        self._folder.publish_text(f"versions/{version.number:012d}.json", json.dumps(asdict(version)))
+        """Replace or add one row per key; null matches null. Only the files that hold such a key are rewritten.
 
-    def _fold_small_writes(self, writes: list[list[str]]) -> None:
-        """Fold a long run of small writes, but for its oldest ones where each outweighs all that follow."""
-        if len(writes) <= MAX_WRITES:
+        The keys of ``removing`` are taken out unless a row brings them back. ``within`` is a filter that all
+        stored rows with any of these keys meet, which spares the search other partitions.
+        """
+        last = self.last_commit()
+        if last.holds(batch):
             return
-        own = takewhile(lambda write: _is_own(write[0]), reversed(writes))
-        measured = (sum(self._folder.size(f"data/{folder}") for folder in write) for write in own)
-        sizes = list(takewhile(lambda size: size < LARGE_WRITE_BYTES, measured))
-        if len(sizes) > MAX_WRITES:
-            while len(sizes) > MAX_WRITES // 2 + 1 and sizes[-1] > sum(sizes[:-1]):
-                sizes.pop()
-            self.compact(keep=len(writes) - len(sizes))
-
-
-def _is_own(folder: str) -> bool:
-    """Whether the table wrote a folder itself, and did not adopt it."""
-    return folder.startswith(f"{_WRITE}=")
-
-
-def _fields(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
-
-
-def _by_write(folders: Sequence[str]) -> list[list[str]]:
-    """The folders grouped by the write that made them, oldest first."""
-    return [list(group) for _, group in groupby(folders, key=lambda folder: folder.partition("/")[0])]
+        rows = stored(rows, "upsert") if last.files else rows
+        keys = (rows if removing is None else stack(rows, removing.select(*self.keys))).select(*self.keys)
+        files = self.files_of(lambda held: matching(held.where(within), keys, self.keys))
+        if files:
+            rows = stack(rows, not_matching(self.read(last, files), keys, self.keys))
+        self.replace_files(files, self.in_even_files(rows) if self.partition_by else rows, batch)
+
+    def _write(self, last: Commit, rows: DataFrame) -> list[str]:
+        target = f"{self.data_uri}write_id={last.number + 1:012d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(target, partitionBy=self.partition_by)
+        return input_files(self.spark.read.schema(rows.schema).parquet(target))
+
+    def _commit(self, last: Commit, batch: Batch | None, **changes: Any) -> None:
+        commit = replace(last, number=last.number + 1, batches=last.batches | dict([batch] if batch else []), **changes)
+        # The table's own files are noted without its address, so that a lake can be moved.
+        marker = asdict(commit) | {"files": [file.removeprefix(self.data_uri) for file in commit.files]}
+        self._folder.publish_text(f"commits/{commit.number // 1000:09d}/{commit.number:012d}.json", json.dumps(marker))

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tiffin.functions.times import floor_to, shifted
 from tiffin.operators.frames import greatest_instant, small_frame, stack
+from tiffin.operators.joins import not_matching
 from tiffin.schemas import MESSAGE_FIELDS
+from tiffin.sources.scratch import stored
 from tiffin.sources.table import Batch
-from tiffin.streaming.runner import batch_writer
 from tiffin.streaming.view import LiveView
 
 RETRY_MEMORY = timedelta(minutes=60)
-_CONTENT = ("msg_key", "msg_value")
 _SEND_ORDER = ("msg_ts", "topic", "msg_partition", "msg_offset")
 _COUNTER_FIELDS = {"msg_key": "binary", "messages": "bigint", "forgiven": "bigint", "total_messages": "bigint"}
 
@@ -30,30 +30,33 @@ class DistinctMessages(LiveView):
     columns = tuple(MESSAGE_FIELDS)
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {self.name: batch_writer(rows, self._update)}
+        return {self.name: self.batch_writer(rows, self._update)}
 
     def _update(self, messages: DataFrame, batch: Batch) -> None:
         memory = self.side_table("memory")
-        bodies = messages.where(F.isnotnull("msg_value"))
-        sightings = bodies.select(*_CONTENT, F.col("msg_ts").alias("last_ts"))
+        # Copies are recognised by a digest, so a body is neither a shuffle key nor remembered.
+        digest = F.struct(F.sha2("msg_key", 256).alias("key"), F.sha2("msg_value", 256).alias("value"))
+        bodies = messages.where(F.isnotnull("msg_value")).select(digest.alias("digest"), *_SEND_ORDER)
+        sightings = bodies.select("digest", F.col("msg_ts").alias("last_ts"))
         remembered = memory.read_or_empty(like=sightings)
 
         # Of the copies in one period of the memory's length, only the first can be kept.
-        bursts = bodies.groupBy(*_CONTENT, floor_to("msg_ts", RETRY_MEMORY).alias("period")).agg(
+        bursts = bodies.groupBy("digest", floor_to("msg_ts", RETRY_MEMORY).alias("period")).agg(
             F.min(F.struct(*_SEND_ORDER)).alias("first"), F.max("msg_ts").alias("last_ts")
         )
-        copies = Window.partitionBy(*_CONTENT).orderBy(F.asc_nulls_first("period"))
+        copies = Window.partitionBy("digest").orderBy(F.asc_nulls_first("period"))
         silenced = F.col("first.msg_ts") <= shifted(F.lag("last_ts").over(copies), RETRY_MEMORY)
         judged = stack(bursts, remembered).withColumn("silenced", silenced)
         firsts = judged.where("period IS NOT NULL AND silenced IS NOT TRUE")
-        kept = stack(firsts.select(*_CONTENT, "first.*"), messages.where(F.isnull("msg_value")))
+        retries = stored(not_matching(bodies.drop("digest"), firsts.select("first.*"), _SEND_ORDER), "retries")
+        kept = not_matching(messages, retries, _SEND_ORDER)
         texts = "string(msg_key) AS kafka_key", "string(msg_value) AS raw_value"
         self.table.append(kept.selectExpr("topic", "msg_partition", "msg_offset", "msg_ts", *texts), batch)
 
         now = greatest_instant(messages, "msg_ts")
         if now is not None:
             recent = stack(remembered, sightings).where(F.col("last_ts") >= now - RETRY_MEMORY)
-            memory.overwrite(recent.groupBy(*_CONTENT).agg(F.max("last_ts").alias("last_ts")), batch)
+            memory.overwrite(recent.groupBy("digest").agg(F.max("last_ts").alias("last_ts")), batch)
 
 
 class HotKeys(LiveView):
@@ -71,7 +74,7 @@ class HotKeys(LiveView):
     hot_share = 0.01
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {self.name: batch_writer(rows.where(F.isnotnull("msg_key")), self._update)}
+        return {self.name: self.batch_writer(rows.where(F.isnotnull("msg_key")), self._update)}
 
     def read(self) -> DataFrame:
         estimates = self.table.read().selectExpr(

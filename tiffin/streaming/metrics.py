@@ -2,21 +2,22 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tiffin.domain import CANCELED, LANDING_ORDER, STEP_KEY, status_is
-from tiffin.functions.times import shifted
+from tiffin.functions.times import DAY, period_number, shifted
+from tiffin.functions.values import sum_where
 from tiffin.operators.frames import stack
-from tiffin.operators.joins import join_on, matching, not_matching
-from tiffin.operators.latest import latest_per_key
+from tiffin.operators.joins import matching, not_matching
 from tiffin.plans.gold import HOUR_KEY, hourly_metrics, with_hour
 from tiffin.plans.silver import CHECKED_COLUMNS, faults, is_rejected, valid_events, with_event_time
+from tiffin.schemas import SILVER_FIELDS
 from tiffin.sources.scratch import stored
+from tiffin.sources.silver import CHANGE_FIELDS
 from tiffin.sources.table import Batch
-from tiffin.streaming.runner import batch_writer
-from tiffin.streaming.view import LANDING_SLACK, AppendOnlyView, LiveView, interval
+from tiffin.streaming.view import LANDING_SLACK, AppendOnlyView, LiveView, interval, weighted_events
 
 CANCEL_RATE_LATENESS = timedelta(hours=2)
 
@@ -24,71 +25,83 @@ CANCEL_RATE_LATENESS = timedelta(hours=2)
 class HourlyMetrics(LiveView):
     """Gold's hourly metrics, kept current straight from the Bronze stream.
 
-    A correction may come at any time and move an event to another hour or restaurant, so the row
-    that counts for each order step is kept in a side table. Each batch recomputes, from those rows,
-    the hours that its steps are or were in. Nothing is subtracted, so no rounding error builds up.
+    A correction may come at any time and move an event to another hour or restaurant. Spark's keyed state
+    holds the row that counts for each order step, and the days that it has been on. A side table files the
+    same rows by day, and each batch recomputes from it the hours that its steps are or were in. So a batch
+    reads only the days that it touches, and since nothing is subtracted, no rounding error builds up.
     """
 
     name = "restaurant_ops_metrics"
     columns = (*CHECKED_COLUMNS, "status", "restaurant_id", "eta_minutes", *LANDING_ORDER)
     keys = HOUR_KEY
+    partition_by = "day"
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {self.name: batch_writer(with_hour(valid_events(rows)).drop("customer_id"), self._update)}
-
-    def _update(self, events: DataFrame, batch: Batch) -> None:
-        # With the hour in its key, the table can be searched by step and by hour without a shuffle.
-        steps = self.side_table("steps", (*HOUR_KEY, *STEP_KEY))
-        arrived = stored(latest_per_key(events, STEP_KEY, LANDING_ORDER), "arrived")
-        held = steps.read_part(lambda rows: matching(rows, arrived, STEP_KEY), like=arrived).select(
-            *STEP_KEY, F.struct(*LANDING_ORDER).alias("old_version"), F.struct(*HOUR_KEY).alias("old_hour")
+        counted = F.struct("restaurant_id", "event_ts", "order_value_usd", "eta_minutes")
+        steps = valid_events(rows).groupBy(*STEP_KEY).agg(
+            F.max_by(counted, F.struct(*LANDING_ORDER)).alias("current"),
+            F.collect_set(period_number("event_ts", DAY)).alias("days"),
         )
-        is_newer = F.isnull("old_version") | (F.col("old_version") < F.struct(*LANDING_ORDER))
-        newer = stored(join_on(arrived, held, STEP_KEY, "left").where(is_newer).drop("old_version"), "newer")
-        added = newer.drop("old_hour")
-        moved_away = newer.where(F.col("old_hour") != F.struct(*HOUR_KEY)).select("old_hour.*", *STEP_KEY)
-        changes = stack(added, moved_away)
-        touched = changes.select(*HOUR_KEY).distinct()
-
-        in_touched_hours = steps.read_part(lambda rows: matching(rows, touched, HOUR_KEY), like=arrived)
-        counted = stack(not_matching(in_touched_hours, added, STEP_KEY), added)
-        hours = join_on(touched, hourly_metrics(counted), HOUR_KEY, "left")
+        changed = with_hour(steps.select(*STEP_KEY, "current.*", "days"))
+        return {self.name: self.batch_writer(changed, self._update).outputMode("update")}
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("day")
+
+    def _update(self, changed: DataFrame, batch: Batch) -> None:
+        # A step that has been on several days is filed under none, or a placeholder id would touch them all.
+        changed = stored(changed.withColumn("day", F.when(F.size("days") == 1, F.col("days")[0])), "changed")
+        steps = self.side_table("steps", STEP_KEY, partition_by="day")
+        filed = steps.read_or_empty(like=changed.drop("days"))
+        where_filed = _on_days(not_matching(changed, filed.where(F.isnull("day")), STEP_KEY), F.explode("days"))
+        before = matching(filed.where(where_filed), changed, STEP_KEY)
+
+        touched = stored(stack(before, changed).select(*HOUR_KEY).distinct(), "touched")
+        day = period_number("window_start", DAY)
+        on_touched_days = _on_days(touched, day)
+        others = not_matching(matching(filed.where(on_touched_days), touched, HOUR_KEY), changed, STEP_KEY)
+        hours = hourly_metrics(stack(others, changed)).withColumn("day", day)
         # The steps go last: until they are written, a repeated batch still finds the hours they left.
-        self.table.upsert(hours, batch, remove_if=F.isnull("order_count"))
-        steps.upsert(changes, batch, remove_if=F.isnull("event_ts"))
+        self.table.upsert(hours, batch, removing=touched, within=on_touched_days)
+        steps.upsert(changed.drop("days"), batch, within=where_filed)
+
+
+def _on_days(rows: DataFrame, day: Column) -> Column:
+    """A partition filter for the days of some rows, and for what is filed under none."""
+    return F.isnull("day") | F.col("day").isin([number for (number,) in rows.select(day).distinct().collect()])
 
 
 class TooLateEvents(AppendOnlyView):
     """The Silver events that landed too long after they happened to count in the sliding cancel rate."""
 
     name = "too_late_events"
-    columns = (*STEP_KEY, "restaurant_id", "event_ts", "_ingested_at")
+    columns = tuple(SILVER_FIELDS)
 
     def derive(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("_ingested_at") > shifted("event_ts", CANCEL_RATE_LATENESS))
+        return rows.where(F.col("_ingested_at") > shifted("event_ts", CANCEL_RATE_LATENESS)).select(*self.columns)
 
 
 class SlidingCancelRate(LiveView):
     """Each restaurant's cancel rate over the hours that start every quarter, with an alert flag.
 
-    It reads Silver events in landing order, and sets the late ones aside as ``TooLateEvents``.
+    It follows Silver's changes, and sets the late ones aside as ``TooLateEvents``. A correction takes the
+    event that it replaces out of its windows, as long as those are open.
     """
 
     name = "sliding_cancel_rate"
-    columns = TooLateEvents.columns
+    columns = tuple(CHANGE_FIELDS)
     keys = HOUR_KEY
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         delay = interval(CANCEL_RATE_LATENESS + LANDING_SLACK)
-        timely = rows.where(F.col("_ingested_at") <= shifted("event_ts", CANCEL_RATE_LATENESS))
-        events = timely.select("restaurant_id", "status", "event_ts").withWatermark("event_ts", delay)
+        events = weighted_events(rows, ["restaurant_id"], CANCEL_RATE_LATENESS).withWatermark("event_ts", delay)
         # One sender whose clock runs ahead would push that watermark past timely rows. Spark obeys
         # the least of a query's watermarks, so a branch without rows holds it to the landing time.
         landings = rows.select(F.col("_ingested_at").alias("event_ts")).withWatermark("event_ts", delay)
         held_back = stack(events, landings.where(F.isnull("event_ts")))
 
         counts = held_back.groupBy("restaurant_id", F.window("event_ts", "60 minutes", "15 minutes")).agg(
-            F.count("*").alias("order_count"), F.count_if(status_is(CANCELED)).alias("canceled_count")
+            F.sum("weight").alias("order_count"), sum_where(status_is(CANCELED), "weight").alias("canceled_count")
         )
         windows = counts.selectExpr(
             "restaurant_id",
@@ -96,11 +109,14 @@ class SlidingCancelRate(LiveView):
             "window.end AS window_end",
             "order_count",
             "canceled_count",
-            "canceled_count / order_count AS cancel_rate",
+            "try_divide(canceled_count, order_count) AS cancel_rate",
             "canceled_count >= 2 AND cancel_rate >= 0.25 AS alert",
         )
         return {self.name: self.upserter(windows), **TooLateEvents(self.lake).writers(rows)}
 
+    def read(self) -> DataFrame:
+        return self.table.read().where(F.col("order_count") > 0)
+
 
 class RejectMonitor(LiveView):
     """Per sender and hour of landing, the Bronze rows that break each rule, with a flag on bursts."""

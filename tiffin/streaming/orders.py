@@ -20,10 +20,12 @@ from tiffin.domain import (
 from tiffin.functions.times import MINUTE, elapsed, shifted
 from tiffin.operators.frames import greatest_instant, stack
 from tiffin.operators.joins import matching
+from tiffin.operators.latest import latest_per_key
 from tiffin.plans.orders import lifecycle_events
 from tiffin.plans.silver import CHECKED_COLUMNS, valid_events
+from tiffin.sources.scratch import stored
+from tiffin.sources.silver import REPLACED
 from tiffin.sources.table import Batch
-from tiffin.streaming.runner import batch_writer, cached
 from tiffin.streaming.view import LANDING_SLACK, AppendOnlyView, LiveView, interval
 
 LONGEST_DELIVERY = timedelta(hours=4)
@@ -65,20 +67,23 @@ class OrderState(LiveView):
 class DeliveryTimes(AppendOnlyView):
     """Each order's actual minutes and quote error, as soon as creation and delivery have both landed.
 
-    It reads Silver events in landing order. Either event waits a day for the other and is then let go.
+    It follows Silver's changes. Either event waits a day for the other and is then let go. A correction
+    within that time appends a further pair, and reading gives each order's newest.
     """
 
     name = "delivery_times"
-    columns = (*STEP_KEY, "restaurant_id", "driver_id", "eta_minutes", "event_ts", "_ingested_at")
+    columns = (*STEP_KEY, "restaurant_id", "driver_id", "eta_minutes", "event_ts", *LANDING_ORDER, REPLACED)
 
     def derive(self, rows: DataFrame) -> DataFrame:
-        landed = rows.withWatermark("_ingested_at", interval(LANDING_SLACK))
+        versions = rows.withColumns({"version": F.struct(*LANDING_ORDER), "corrects": F.isnotnull(REPLACED)})
+        landed = versions.withWatermark("_ingested_at", interval(LANDING_SLACK))
 
         def side(status: str, *columns: str) -> DataFrame:
             # A filter that names the landing time stays above the watermark. So every event moves
             # the clock, and state is let go also while one of the two statuses fails to arrive.
             chosen = F.struct("status", "_ingested_at") == F.struct(F.lit(status).alias("status"), "_ingested_at")
-            return landed.where(chosen).select("order_id", "event_ts", "_ingested_at", *columns).alias(status.lower())
+            common = "order_id", "event_ts", "_ingested_at", "version", "corrects"
+            return landed.where(chosen).select(*common, *columns).alias(status.lower())
 
         # Spark lets state go by the first bound, which has an hour to spare because intervals follow
         # the session's daylight saving. The second bound is exact.
@@ -91,7 +96,7 @@ class DeliveryTimes(AppendOnlyView):
         ]
         minutes = elapsed("created.event_ts", "delivered.event_ts")
         pairs = side(CREATED, "restaurant_id", "eta_minutes").join(side(DELIVERED, "driver_id"), together)
-        return pairs.where((minutes > 0) & (minutes <= LONGEST_DELIVERY / MINUTE)).select(
+        return pairs.where(_plausible(minutes) | F.expr("created.corrects OR delivered.corrects")).select(
             "created.order_id",
             "restaurant_id",
             "driver_id",
@@ -100,62 +105,80 @@ class DeliveryTimes(AppendOnlyView):
             "eta_minutes",
             minutes.alias("actual_minutes"),
             (minutes - F.col("eta_minutes")).alias("overrun_minutes"),
+            F.array("created.version", "delivered.version").alias("versions"),
         )
 
+    def read(self) -> DataFrame:
+        newest = latest_per_key(super().read(), ["order_id"], ["versions"])
+        return newest.where(_plausible(F.col("actual_minutes"))).drop("versions")
+
+
+def _plausible(minutes: Column) -> Column:
+    return (minutes > 0) & (minutes <= LONGEST_DELIVERY / MINUTE)
+
 
 class OverdueOrders(LiveView):
     """One alert for each order of which no ending had landed by its quote plus a grace period.
 
-    It reads Silver events in landing order, with the landing time as its clock. Created orders are
-    ``watched`` until their deadline passes or their ending lands, so that table holds only the orders
-    under way. Events of other orders are kept as ``strays``, since their creation may still arrive.
+    It follows Silver's changes, with the landing time as its clock. Created orders are ``watched`` until
+    their deadline passes or their ending lands, and until then a corrected quote moves the deadline. Any
+    other order of which the creation or the ending is still to come is kept among the ``strays``, and is
+    forgotten once both have landed.
     """
 
     name = "overdue_orders"
-    columns = (*STEP_KEY, "restaurant_id", "eta_minutes", "event_ts", "_ingested_at")
+    columns = (*STEP_KEY, "restaurant_id", "eta_minutes", "event_ts", *LANDING_ORDER, REPLACED)
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {self.name: batch_writer(rows, self._update)}
+        return {self.name: self.batch_writer(rows, self._update)}
 
     def _update(self, events: DataFrame, batch: Batch) -> None:
-        watched, strays = self.side_table("watched"), self.side_table("strays")
-        past_due = (F.col("due_ts") < F.lit(greatest_instant(events, "_ingested_at"))).eqNullSafe(True)
+        watched, strays = self.side_table("watched"), self.side_table("strays", ("order_id",))
         heard = _heard_of(events)
-        overtaking = matching(strays.read_or_empty(like=heard), events.where(status_is(CREATED)), ["order_id"])
-        known = stack(heard, watched.read_or_empty(like=heard), overtaking)
-        merged = known.groupBy("order_id").agg(*(F.min(name).alias(name) for name in heard.columns[1:]))
+        known = stack(heard, watched.read_or_empty(heard), matching(strays.read_or_empty(heard), heard, ["order_id"]))
+        combined = ((F.min if name.endswith("_at") else F.max)(name).alias(name) for name in heard.columns[1:])
+        orders = stored(known.groupBy("order_id").agg(*combined), "orders")
 
         def landed_in_time(column: str) -> Column:
-            return (F.col(column) <= F.col("due_ts")).eqNullSafe(True)
+            return (F.col(column) <= F.col("creation.due_ts")).eqNullSafe(True)
 
         last_status = (
             F.when(landed_in_time("picked_up_at"), PICKED_UP)
             .when(landed_in_time("accepted_at"), ACCEPTED)
             .otherwise(CREATED)
         )
-        with cached(merged) as orders:
-            overdue = orders.where(past_due & ~landed_in_time("ended_at")).withColumn("last_status", last_status)
-            self.table.append(overdue.select("order_id", "restaurant_id", "created_ts", "due_ts", "last_status"), batch)
-            strays.append(orders.where(F.isnull("due_ts")), batch)
-            watched.overwrite(orders.where(F.isnotnull("due_ts") & ~past_due & ~landed_in_time("ended_at")), batch)
+        past_due = (F.col("creation.due_ts") < F.lit(greatest_instant(events, "_ingested_at"))).eqNullSafe(True)
+        under_way = F.isnotnull("created_at") & ~F.col("alerted") & ~landed_in_time("ended_at")
+        alerts = orders.where(under_way & past_due).select("order_id", "creation.*", last_status.alias("last_status"))
+        self.table.append(alerts.drop("version"), batch)
+        watched.overwrite(orders.where(under_way & ~past_due), batch)
 
+        any_step = F.isnotnull(F.coalesce("accepted_at", "picked_up_at", "ended_at"))
+        incomplete = F.when(F.isnull("created_at"), any_step).otherwise(F.col("alerted") & F.isnull("ended_at"))
+        judged = orders.withColumn("alerted", F.col("alerted") | under_way & past_due)
+        # The strays go last: until they are written, a repeated batch still finds what had overtaken a creation.
+        strays.upsert(judged.where(incomplete), batch, removing=orders)
 
-def _heard_of(events: DataFrame) -> DataFrame:
-    """What each event tells of its order's deadline and later steps. Such rows combine by their minimum."""
 
-    def landed(*statuses: str) -> Column:
-        return F.when(status_is(*statuses), F.col("_ingested_at"))
+def _heard_of(changes: DataFrame) -> DataFrame:
+    """What each change tells of its order. Such rows combine by their first landings and their newest creation."""
+
+    def first_landed(*statuses: str) -> Column:
+        return F.when(status_is(*statuses) & F.isnull(REPLACED), F.col("_ingested_at"))
 
     allowed = F.coalesce("eta_minutes", F.lit(ON_TIME_MINUTES)).cast("bigint") + GRACE_MINUTES
-    at_creation = {
-        "restaurant_id": F.col("restaurant_id"),
-        "created_ts": F.col("event_ts"),
-        "due_ts": F.greatest("_ingested_at", shifted("event_ts", MINUTE, allowed)),
-    }
-    return lifecycle_events(events).select(
+    creation = F.struct(
+        F.struct(*LANDING_ORDER).alias("version"),
+        "restaurant_id",
+        F.col("event_ts").alias("created_ts"),
+        F.greatest("_ingested_at", shifted("event_ts", MINUTE, allowed)).alias("due_ts"),
+    )
+    return lifecycle_events(changes).select(
         "order_id",
-        *(F.when(status_is(CREATED), value).alias(name) for name, value in at_creation.items()),
-        landed(ACCEPTED).alias("accepted_at"),
-        landed(PICKED_UP).alias("picked_up_at"),
-        landed(*ENDINGS).alias("ended_at"),
+        F.when(status_is(CREATED), creation).alias("creation"),
+        F.lit(False).alias("alerted"),
+        first_landed(CREATED).alias("created_at"),
+        first_landed(ACCEPTED).alias("accepted_at"),
+        first_landed(PICKED_UP).alias("picked_up_at"),
+        first_landed(*ENDINGS).alias("ended_at"),
     )

@@ -76,13 +76,12 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, duration and backlog of every batch while both streams work through the messages."""
     lake = Lake.scratch(spark)
     messages = read(spark, data_dir, MESSAGES)
-    replay = Replay(messages, "msg_ts")
-    while not replay.finished:
-        replay.release()
-        landing = start_bronze(replay.source, None, lake, lake.checkpoints, every=None)
-        progress.record_progress(landing, lake, progress.BRONZE_STREAM)
-        merging = start_silver(lake, lake.checkpoints, every=None)
-        progress.record_progress(merging, lake, progress.SILVER_STREAM)
+    replay = Replay(messages, "msg_ts", min_batches=4)
+    with progress.recording(lake), drills.both_streams(lake, replay.source) as (bronze, silver):
+        while replay.remaining:
+            replay.release()
+            bronze.processAllAvailable()
+        silver.processAllAvailable()
     return progress.progress_report(lake, messages.count())
 
 
@@ -150,7 +149,7 @@ def stream_eta_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(view: LiveView, rows: DataFrame, clock: str = "_ingested_at") -> DataFrame:
-    Replay(rows.select(*view.columns), clock).play(view.drain)
+    Replay(view.chosen(rows), clock).play(view.drain)
     return view.read()
 
 

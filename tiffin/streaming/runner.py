@@ -1,15 +1,17 @@
 """Starting streams: where progress is kept, how often batches run, and how a batch is named."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tiffin.jobs.upkeep import merge_small_files
 from tiffin.sources.scratch import scratch_scope
-from tiffin.sources.table import Batch
+from tiffin.sources.table import Batch, Table
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# After every so many batches, a stream merges the small files of the tables that it writes.
+BATCHES_PER_MERGE = 100
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -18,24 +20,6 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return triggered.option("checkpointLocation", checkpoint).start()
 
 
-@contextmanager
-def fitted_partitions(spark: SparkSession) -> Iterator[None]:
-    """On a single machine that names no number of shuffle partitions, start streams with one per core.
-
-    Spark cannot merge the partitions of a stream's state, and commits each in every batch. Its default
-    of 200 makes even a small batch take tens of seconds on a few cores.
-    """
-    context = spark.sparkContext
-    if spark.conf.get(_PARTITIONS, None) or not context.master.startswith("local"):
-        yield
-        return
-    spark.conf.set(_PARTITIONS, context.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_PARTITIONS)
-
-
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all of the streams have ended. If one fails, stop the others and raise its error."""
     running = list(queries)
@@ -47,8 +31,10 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def batch_writer(rows: DataFrame, write: Callable[[DataFrame, Batch], None]) -> DataStreamWriter:
-    """A writer that hands each batch to a function, under a name that tables can recognise.
+def batch_writer(
+    rows: DataFrame, write: Callable[[DataFrame, Batch], None], tables: Iterable[Table] = ()
+) -> DataStreamWriter:
+    """A writer that hands each batch to a function, under a name that the ``tables`` it writes can recognise.
 
     After a stop Spark delivers the unfinished batch again, with the same name. Passing it on to
     every table write makes the job exactly-once. The name includes the query's id, which lasts as
@@ -61,13 +47,16 @@ def batch_writer(rows: DataFrame, write: Callable[[DataFrame, Batch], None]) ->
             raise RuntimeError("the streaming query's id is not visible; PYSPARK_PIN_THREAD must not be false")
         with scratch_scope():
             write(batch_rows, Batch(query_id, number))
+        if (number + 1) % BATCHES_PER_MERGE == 0:
+            for table in tables:
+                merge_small_files(table)
 
     return rows.writeStream.foreachBatch(run)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch in the cache while several writes use it."""
+    """Keep a batch in the cache while several writes use it. What a lost executor held is read again."""
     # Compressing rows that are read back at once doubles the cost. The session is the stream's own copy.
     rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
     rows.persist()

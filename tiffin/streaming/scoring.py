@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tiffin.domain import LOG_POSITION, OPEN_STATUSES, STEP_KEY, status_is
+from tiffin.domain import LANDING_ORDER, LOG_POSITION, OPEN_STATUSES, STEP_KEY, status_is
 from tiffin.features.serving import DRIVER_LOOKUP, RESTAURANT_LOOKUP
 from tiffin.models.delivery_time import REMAINING_TIME_MODEL, predicted_minutes
 from tiffin.models.event_model import EVENT_COLUMNS, EventModel, newest_model
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import fits_broadcast, lookup
+from tiffin.operators.latest import latest_per_key
 from tiffin.plans.gold import FEATURE_DEFAULTS, MODEL_FEATURES
+from tiffin.sources.lake import Lake
 from tiffin.sources.table import Batch
-from tiffin.streaming.runner import batch_writer
 from tiffin.streaming.view import AppendOnlyView, LiveView
 
 
@@ -24,12 +25,22 @@ class EnrichedEvents(LiveView):
     name = "enriched_events"
     columns = (*LOG_POSITION, *STEP_KEY, "restaurant_id", "driver_id", "eta_minutes")
 
+    def __init__(self, lake: Lake):
+        super().__init__(lake)
+        # Per lookup table, the commit that was last measured and whether it fits a broadcast.
+        self._measured: dict[str, tuple[int, bool]] = {}
+
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {self.name: batch_writer(rows.where(F.isnotnull("order_id") & status_is(*OPEN_STATUSES)), self._append)}
+        open_orders = rows.where(F.isnotnull("order_id") & status_is(*OPEN_STATUSES))
+        return {self.name: self.batch_writer(open_orders, self._append)}
 
     def _append(self, events: DataFrame, batch: Batch) -> None:
-        for table, key in ((DRIVER_LOOKUP, "driver_id"), (RESTAURANT_LOOKUP, "restaurant_id")):
-            events = lookup(events, self.lake.table(table).read(), [key], spread_by=LOG_POSITION)
+        for name, key in ((DRIVER_LOOKUP, "driver_id"), (RESTAURANT_LOOKUP, "restaurant_id")):
+            commit = self.lake.table(name).last_commit()
+            features = self.lake.table(name).read(commit)
+            if name not in self._measured or self._measured[name][0] != commit.number:
+                self._measured[name] = commit.number, fits_broadcast(features)
+            events = lookup(events, features, [key], spread_by=LOG_POSITION, fits=self._measured[name][1])
         self.table.append(events.fillna(FEATURE_DEFAULTS).select(*self.columns, *MODEL_FEATURES), batch)
 
 
@@ -37,13 +48,17 @@ class RemainingTimes(AppendOnlyView):
     """The minutes left until delivery, predicted at each Silver event of an open order.
 
     It starts with the newest model that ``train_remaining_time`` saved in the lake, and keeps no state.
+    A corrected step is scored anew, and reading gives each step's newest prediction.
     """
 
     name = "remaining_times"
-    columns = EVENT_COLUMNS
+    columns = (*EVENT_COLUMNS, *LANDING_ORDER)
 
     def derive(self, rows: DataFrame) -> DataFrame:
         spark = self.lake.spark
         model = EventModel.load(spark, newest_model(spark, self.lake.model_root(REMAINING_TIME_MODEL)))
         scored = model.predict(rows.where(status_is(*OPEN_STATUSES)))
-        return scored.select(*STEP_KEY, "event_ts", predicted_minutes().alias("predicted_remaining"))
+        return scored.select(*STEP_KEY, "event_ts", predicted_minutes().alias("predicted_remaining"), *LANDING_ORDER)
+
+    def read(self) -> DataFrame:
+        return latest_per_key(super().read(), STEP_KEY, LANDING_ORDER).drop(*LANDING_ORDER)

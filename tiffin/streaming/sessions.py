@@ -8,16 +8,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tiffin.domain import DELIVERED, status_is
 from tiffin.functions.times import SECOND, elapsed, floor_to, shifted
-from tiffin.functions.values import sum_where
 from tiffin.operators.frames import stack
-from tiffin.operators.joins import matching
+from tiffin.operators.joins import lookup, matching
 from tiffin.sources.scratch import stored
+from tiffin.sources.silver import REPLACED
 from tiffin.sources.table import Batch
-from tiffin.streaming.runner import batch_writer
-from tiffin.streaming.view import LiveView
+from tiffin.streaming.view import LiveView, weighted_events
 
 SESSION_GAP = timedelta(minutes=60)
 SESSION_LATENESS = timedelta(hours=24)
+_TOTALS = ("event_count", "deliveries", "delivered_value")
 
 
 class DriverSessions(LiveView):
@@ -25,39 +25,68 @@ class DriverSessions(LiveView):
 
     A streaming session window would show a session only once it can no longer change, a day after
     it ended. So each batch is merged into the stored sessions instead: open ones are visible at
-    once, and those that a late event bridges are replaced by one.
+    once, and those that a late event bridges are replaced by one. A correction may also split a
+    session, so its driver's sessions from there on are formed anew from a ledger of the events.
     """
 
     name = "driver_sessions"
-    columns = ("driver_id", "status", "order_value_usd", "event_ts", "_ingested_at")
+    columns = ("driver_id", "status", "order_value_usd", "event_ts", "_ingested_at", REPLACED)
     keys = ("driver_id", "session_start")
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        timely = F.col("_ingested_at") <= shifted("event_ts", SESSION_LATENESS)
-        return {self.name: batch_writer(rows.where(F.isnotnull("driver_id") & timely), self._update)}
+        events = weighted_events(rows, ["driver_id", "order_value_usd"], SESSION_LATENESS).dropna(subset="driver_id")
+        delivered = F.when(status_is(DELIVERED), F.col("order_value_usd")).alias("delivered")
+        return {self.name: self.batch_writer(events.select("driver_id", "event_ts", delivered, "weight"), self._update)}
 
     def _update(self, events: DataFrame, batch: Batch) -> None:
-        # Events in one period of the gap's length share a session, so the busiest driver has few pieces.
-        pieces = events.groupBy("driver_id", floor_to("event_ts", SESSION_GAP).alias("period")).agg(
-            F.min("event_ts").alias("session_start"),
-            F.max("event_ts").alias("last_event_ts"),
-            F.count("*").alias("event_count"),
-            F.count_if(status_is(DELIVERED)).alias("deliveries"),
-            sum_where(status_is(DELIVERED), "order_value_usd").alias("delivered_value"),
-        )
-        pieces = stored(pieces.drop("period"), "pieces")
-        # A stored session only ever grows, so a filter on its end keeps its later rows too.
+        ledger = self.side_table("events")
+        ledger.append(events, batch)
+        held = standing = self.table.read_or_empty(like=_pieces(events))
+        withdrawn = events.where(F.col("weight") < 0)
+        undone = held.limit(0)
+        if not withdrawn.isEmpty():
+            marks = stored(_redo_marks(withdrawn, held), "marks")
+
+            def part(rows: DataFrame, time: str, redone: bool) -> DataFrame:
+                marked = lookup(rows, marks, ["driver_id"], [time])
+                return marked.where((F.col(time) >= F.col("redo_from")).eqNullSafe(True) == redone).drop("redo_from")
+
+            recent = ledger.read().where(F.col("event_ts") >= marks.agg(F.min("redo_from")).scalar())
+            entries = stack(part(events, "event_ts", False), part(recent, "event_ts", True))
+            events = entries.groupBy(*events.drop("weight").columns).agg(F.sum("weight").alias("weight"))
+            standing, undone = (part(held, "session_start", redone) for redone in (False, True))
+
+        pieces = stored(_pieces(events.where(F.col("weight") > 0)), "pieces")
         in_reach = F.col("last_event_ts") >= pieces.agg(shifted(F.min("session_start"), -SESSION_GAP)).scalar()
-        recent = self.table.read_part(lambda rows: matching(rows.where(in_reach), pieces, ["driver_id"]), like=pieces)
-        held = recent.withColumn("stored_start", F.col("session_start"))
-
-        open_for = F.make_interval(secs=elapsed("session_start", shifted("last_event_ts", SESSION_GAP), SECOND))
-        sessions = stack(pieces, held).groupBy("driver_id", F.session_window("session_start", open_for)).agg(
-            F.min("session_start").alias("start"),
-            F.max("last_event_ts").alias("last_event_ts"),
-            *(F.sum(name).alias(name) for name in ("event_count", "deliveries", "delivered_value")),
-            F.collect_list("stored_start").alias("stored_starts"),
-        )
-        keyed = sessions.withColumn("session_start", F.explode(F.array_union(F.array("start"), "stored_starts")))
-        marked = keyed.withColumn("event_count", F.when(F.col("session_start") == F.col("start"), F.col("event_count")))
-        self.table.upsert(marked.select(*pieces.columns), batch, remove_if=F.isnull("event_count"))
+        reached = matching(standing.where(in_reach), pieces, ["driver_id"])
+        self.table.upsert(_joined_up(stack(pieces, reached)), batch, removing=stack(reached, undone))
+
+
+def _redo_marks(withdrawn: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per driver with a withdrawn event, the start of the first session that this affects."""
+    first = withdrawn.groupBy("driver_id").agg(F.min("event_ts").alias("first_withdrawn"))
+    affected_start = F.when(F.col("last_event_ts") >= F.col("first_withdrawn"), F.col("session_start"))
+    redo_from = F.min(F.least("first_withdrawn", affected_start)).alias("redo_from")
+    return first.join(matching(sessions, first, ["driver_id"]), "driver_id", "left").groupBy("driver_id").agg(redo_from)
+
+
+def _pieces(events: DataFrame) -> DataFrame:
+    """Events in one period of the gap's length share a session, so the busiest driver has few pieces."""
+    pieces = events.groupBy("driver_id", floor_to("event_ts", SESSION_GAP).alias("period")).agg(
+        F.min("event_ts").alias("session_start"),
+        F.max("event_ts").alias("last_event_ts"),
+        F.sum("weight").alias("event_count"),
+        F.sum(F.nvl2("delivered", "weight", F.lit(0))).alias("deliveries"),
+        F.zeroifnull(F.sum(F.col("weight") * F.col("delivered"))).alias("delivered_value"),
+    )
+    return pieces.drop("period")
+
+
+def _joined_up(pieces: DataFrame) -> DataFrame:
+    open_for = F.make_interval(secs=elapsed("session_start", shifted("last_event_ts", SESSION_GAP), SECOND))
+    sessions = pieces.groupBy("driver_id", F.session_window("session_start", open_for)).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("last_event_ts").alias("last_event_ts"),
+        *(F.sum(name).alias(name) for name in _TOTALS),
+    )
+    return sessions.select(*pieces.columns)

@@ -1,15 +1,19 @@
 """The common shape of the live views: jobs that keep one table current from one stream."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tiffin.functions.times import micros
+from tiffin.functions.times import micros, shifted
+from tiffin.session import stream_settings
 from tiffin.sources.lake import Lake
-from tiffin.sources.table import Table
-from tiffin.streaming.runner import fitted_partitions, start, wait_for
+from tiffin.sources.silver import REPLACED, as_new_steps
+from tiffin.sources.table import Batch, Table
+from tiffin.streaming.runner import batch_writer, start, wait_for
 
 LIVE_INTERVAL = "30 seconds"
 
@@ -23,16 +27,37 @@ def interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
+def weighted_events(changes: DataFrame, columns: Sequence[str], lateness: timedelta) -> DataFrame:
+    """Silver's changes as events with a ``weight``: 1 for a new row, and -1 for the row that it replaced.
+
+    Each has ``status``, ``event_ts`` and the ``columns``. A change neither adds nor takes back an event that
+    happened more than ``lateness`` before the change landed.
+    """
+
+    def entry(prefix: str, weight: int) -> Column:
+        timely = F.greatest("_ingested_at", f"{prefix}_ingested_at") <= shifted(f"{prefix}event_ts", lateness)
+        values = (F.col(prefix + name).alias(name) for name in ("event_ts", *columns))
+        return F.when(timely, F.struct(*values, F.lit(weight).alias("weight")))
+
+    return changes.select("status", F.inline(F.array_compact(F.array(entry("", 1), entry(f"{REPLACED}.", -1)))))
+
+
 class LiveView(ABC):
     """Keeps ``live/<name>`` in a lake up to date, and resumes from its checkpoint after a stop."""
 
     name: str
     columns: tuple[str, ...]
     keys: tuple[str, ...] = ()
+    partition_by: str | None = None
 
     def __init__(self, lake: Lake):
         self.lake = lake
-        self.table = lake.table(f"live/{self.name}", self.keys)
+        self.table = lake.table(f"live/{self.name}", self.keys, self.partition_by)
+        self._tables = {"": self.table}
+
+    def chosen(self, rows: DataFrame) -> DataFrame:
+        """The view's ``columns``. To one that follows Silver's changes, plain Silver rows are new steps."""
+        return (rows if REPLACED in rows.columns else as_new_steps(rows)).select(*self.columns)
 
     @abstractmethod
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
@@ -42,8 +67,8 @@ class LiveView(ABC):
         self, rows: DataFrame, checkpoint_root: str | None = None, every: str | None = LIVE_INTERVAL
     ) -> list[StreamingQuery]:
         root = checkpoint_root or self.lake.checkpoints
-        writers = self.writers(rows.select(*self.columns))
-        with fitted_partitions(rows.sparkSession):
+        writers = self.writers(self.chosen(rows))
+        with stream_settings(rows.sparkSession):
             return [start(writer, f"{root}/{name}", every) for name, writer in writers.items()]
 
     def drain(self, rows: DataFrame) -> None:
@@ -53,20 +78,24 @@ class LiveView(ABC):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def side_table(self, suffix: str, keys: tuple[str, ...] = ()) -> Table:
+    def side_table(self, suffix: str, keys: tuple[str, ...] = (), partition_by: str | None = None) -> Table:
         """A table in which the view keeps what it has to remember between batches."""
-        return self.lake.table(f"live/{self.name}_{suffix}", keys)
+        self._tables[suffix] = self.lake.table(f"live/{self.name}_{suffix}", keys, partition_by)
+        return self._tables[suffix]
+
+    def batch_writer(self, rows: DataFrame, write: Callable[[DataFrame, Batch], None]) -> DataStreamWriter:
+        return batch_writer(rows, write, self._tables.values())
 
     def upserter(self, aggregate: DataFrame) -> DataStreamWriter:
         """A writer that upserts the groups of a streaming aggregate that each batch changes.
 
         A repeated batch is written again, to no effect: Spark saves its state only as rows are consumed.
         """
-        return aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: self.table.upsert(rows))
+        return self.batch_writer(aggregate, lambda rows, _: self.table.upsert(rows)).outputMode("update")
 
 
 class AppendOnlyView(LiveView):
-    """A view whose rows never change, kept as a plain Parquet folder by Spark's exactly-once sink."""
+    """A view that only ever gains rows, kept as a plain Parquet folder by Spark's exactly-once sink."""
 
     @abstractmethod
     def derive(self, rows: DataFrame) -> DataFrame:
