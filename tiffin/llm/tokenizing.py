@@ -125,7 +125,10 @@ def _cuts_between_words(definition: dict) -> bool:
 
 def _fragments(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Where to cut: at each text, before a word's space, around its line break, and before its stop or comma."""
-    visible_next = np.frombuffer(data[1:].tobytes().translate(_VISIBLE), bool)
+    visible = np.append(np.frombuffer(data.tobytes().translate(_VISIBLE), bool), False)
+    # The next text does not follow the white space that a text ends in.
+    visible[text_bounds] = False
+    visible_next = visible[1:-1]
     here, following = data[:-1], data[1:]
     line_break = (here == ord("\n")) & visible_next
     ascii_letter = (here | 0x20) - np.uint8(ord("a")) < 26
