@@ -49,7 +49,6 @@ def warc_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("payload", 256).alias("payload_digest"),
         "record_type",
         "refers_to",
-        "url",
     )
 
 
