@@ -27,7 +27,7 @@ from tiffin.llm.sketches import band_keys, shingle_sets, sketch
 from tiffin.llm.tasks import map_batches, map_groups, text_portions
 from tiffin.operators.joins import fits_broadcast, lookup, salted_join
 from tiffin.operators.ordered import running
-from tiffin.sources.scratch import stored
+from tiffin.sources.scratch import stored, stored_alone
 
 _LINK = "a bigint, b bigint"
 # What a text weighs in a block besides its shingles, which bounds the number of short texts in one.
@@ -49,7 +49,7 @@ class Similarity:
     block_shingles: int = 1 << 20
 
     def miss_probability(self, similarity: float) -> float:
-        """About how likely two texts of a similarity share no bucket; two in a million at the default threshold."""
+        """About how likely two texts of a similarity share no bucket; two in 100,000 at the default threshold."""
         return (1 - similarity**self.rows_per_band) ** self.bands
 
 
@@ -62,7 +62,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketched = stored(_sketched(rows, similarity, with_sets=False), "sketches")
-    groups = _groups(rows, sketched, similarity)
+    groups = stored_alone(docs.sparkSession, lambda: _groups(rows, sketched, similarity), "groups")
     return with_groups(sketched.select("doc_id", "n_shingles"), groups, "doc_id")
 
 
