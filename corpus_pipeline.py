@@ -9,6 +9,8 @@ other. Repeated rows are treated alike up to the mixing, texts of any length are
 rows give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from tiffin.llm.packing import cut_into_pieces, pack
 from tiffin.llm.queries import read_table
 from tiffin.llm.tokenizing import tokenizer_file, with_token_counts
 from tiffin.llm.toxicity import train_toxicity, with_toxicity
-from tiffin.sources.scratch import stored
+from tiffin.sources.scratch import stored_alone
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -70,5 +72,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored_alone(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
