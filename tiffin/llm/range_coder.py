@@ -6,7 +6,7 @@ weighted sum, and learns the weights for every combination of confidences from w
 of it starts afresh in each block, so a block decodes on its own.
 
 A block is cut into stripes that advance in step, each with a range coder of its own, while they
-share the models. That turns a serial algorithm into operations on arrays. Only integers are used, so
+share the models. That turns a serial algorithm into operations on arrays. All arithmetic is exact, so
 every machine computes the same probabilities.
 
 Layout, little-endian: CRC-32 of the rest; number of ids, stripes and vocabulary size; CRC-32 of the
@@ -19,7 +19,8 @@ import zlib
 import numpy as np
 
 MAX_VOCABULARY = 1 << 19
-STRIPE_IDS = 1024
+# Not a power of two, which would make turning stripes into steps thrash the processor's cache.
+STRIPE_IDS = 1000
 
 _HEADER = struct.Struct("<4I")
 _FREQUENCY_BITS, _WEIGHT_BITS = 20, 8
@@ -27,7 +28,7 @@ _PROBABILITY_BITS = _FREQUENCY_BITS + _WEIGHT_BITS
 # A stripe's range is at most 2^62 wide, and is widened by a digit once it falls below 2^30.
 _FULL_WIDTH, _LEAST_WIDTH, _DIGIT_BITS = 1 << 62, 1 << 30, 32
 _DIGIT = (1 << _DIGIT_BITS) - 1
-# A context's slot holds, from the top: the step that wrote it, the confidence and the predicted id.
+# A context's slot holds in 31 bits, from the top: the step that wrote it, the confidence and the predicted id.
 _ID_BITS, _CONFIDENCE_BITS = 19, 2
 _SURE = (1 << _CONFIDENCE_BITS) - 1
 _PAIR_SLOTS = 1 << 18
@@ -43,7 +44,7 @@ class _Mixture:
     def __init__(self, vocabulary_size: int, stripes: int):
         self._step = 0
         self._counts = np.zeros(vocabulary_size, np.int64)
-        self._slots = np.zeros(vocabulary_size + _PAIR_SLOTS, np.int64)
+        self._slots = np.zeros(vocabulary_size + _PAIR_SLOTS, np.int32)
         # Row 0 is for order 1 and row 1 for order 2, here and in the predictions.
         self._contexts = np.zeros((2, stripes), np.int64)
         self._contexts[1] = vocabulary_size
@@ -53,12 +54,12 @@ class _Mixture:
     def predict(self) -> None:
         if self._step & (self._step - 1) == 0 or self._step % 128 == 0:
             self._rescale()
-        slots = self._slots.take(self._contexts)
+        slots = self._slots.take(self._contexts, mode="wrap")
         self._guess = slots & (1 << _ID_BITS) - 1
         self._confidence = slots >> _ID_BITS & _SURE
         agree = self._guess[0] == self._guess[1]
-        self._case = (self._confidence[0] << _CONFIDENCE_BITS | self._confidence[1]) << 1 | agree
-        self._weight = self._weights.take(self._case, axis=1)
+        self._case = ((self._confidence[0] << _CONFIDENCE_BITS | self._confidence[1]) << 1 | agree).astype(np.intp)
+        self._weight = self._weights.take(self._case, axis=1, mode="wrap")
         self._base_weight = (1 << _WEIGHT_BITS) - self._weight[0] - self._weight[1]
         # Order 0 spreads its weight over the frequencies of all ids, while a guess puts all of its own on one.
         self._weight <<= _FREQUENCY_BITS
@@ -66,33 +67,33 @@ class _Mixture:
     def id_at(self, target: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the targets: take out the guesses' weights, and invert order 0."""
         if self._inverse is None:
-            self._inverse = np.repeat(np.arange(len(self._mass), dtype=np.int32), self._mass)
+            self._inverse = np.repeat(np.arange(len(self._mass), dtype=np.min_scalar_type(len(self._mass))), self._mass)
         into = target - self._base_weight * self._below.take(self._guess)
         in_order = self._guess[0] <= self._guess[1]
         into[1] -= self._weight[0] * in_order
         into[0] -= self._weight[1] * ~in_order
         passed = np.minimum(np.maximum(into, 0, out=into), self._weight, out=into)
-        return self._inverse.take((target - passed[0] - passed[1]) // self._base_weight).astype(np.int64)
+        # At these sizes a floating-point division rounds down exactly, and is much the faster.
+        return self._inverse.take(((target - passed[0] - passed[1]) / self._base_weight).astype(np.intp))
 
     def learn(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Adapt to the ids that came, and return the start and size of the intervals that they had."""
-        right = self._guess == ids
+        right, index = self._guess == ids, ids.astype(np.intp)
         before, on = self._weight * (self._guess < ids), self._weight * right
-        start = self._base_weight * self._below.take(ids) + before[0] + before[1]
-        size = self._base_weight * self._mass.take(ids) + on[0] + on[1]
+        start = self._base_weight * self._below.take(index, mode="wrap") + before[0] + before[1]
+        size = self._base_weight * self._mass.take(index, mode="wrap") + on[0] + on[1]
 
         self._step += 1
-        np.add.at(self._counts, ids, 1)
-        np.add.at(self._outcomes.reshape(-1), (self._case << 1 | right[1]) << 1 | right[0], 1)
+        np.add.at(self._counts, index, 1)
+        np.add.at(self._outcomes.reshape(-1), self._case << 2 | right[1] * np.uint8(2) + right[0], 1)
         # A wrong guess loses confidence, and is replaced once it has none left.
-        confidence = np.minimum(self._confidence + right + right - 1, _SURE)
-        slots = np.where(confidence < 0, ids, confidence << _ID_BITS | self._guess)
-        slots |= self._step << _ID_BITS + _CONFIDENCE_BITS
+        confidence = np.minimum(self._confidence + right * np.int32(2) - 1, _SURE)
+        kept = confidence << _ID_BITS | self._guess
+        slots = kept + (ids - kept) * (confidence < 0) | self._step << _ID_BITS + _CONFIDENCE_BITS
         # Taking the greatest settles stripes that write one slot, whatever their order.
         np.maximum.at(self._slots, self._contexts.reshape(-1), slots.reshape(-1))
-        pair = (self._contexts[0] << _ID_BITS | ids) * 0x9E3779 >> 19
-        self._contexts[1] = (pair & _PAIR_SLOTS - 1) + len(self._counts)
-        self._contexts[0] = ids
+        self._contexts[1] = (self._contexts[0] * 0x9E3B + index * 0x2545 & _PAIR_SLOTS - 1) + len(self._counts)
+        self._contexts[0] = index
         return start, size
 
     def _rescale(self) -> None:
@@ -100,11 +101,12 @@ class _Mixture:
         counts = self._counts if self._step else np.ones_like(self._counts)
         unseen_share = (np.count_nonzero(counts) << _FREQUENCY_BITS) // (2 * counts.sum())
         floor = max(unseen_share // len(counts), 1)
-        self._mass = floor + counts * ((1 << _FREQUENCY_BITS) - floor * len(counts)) // counts.sum()
-        self._below = np.cumsum(self._mass) - self._mass
+        self._mass = (floor + counts * ((1 << _FREQUENCY_BITS) - floor * len(counts)) // counts.sum()).astype(np.int32)
+        self._below = np.cumsum(self._mass, dtype=np.int32) - self._mass
         self._inverse = None
         _, first, second, both = self._outcomes.T
-        self._weights = (np.stack([first, second + both]) << _WEIGHT_BITS) // (self._outcomes.sum(axis=1) + 2)
+        shares = (np.stack([first, second + both]) << _WEIGHT_BITS) // (self._outcomes.sum(axis=1) + 2)
+        self._weights = shares.astype(np.int32)
 
 
 def encode_block(ids: np.ndarray, vocabulary_size: int) -> bytes:
@@ -114,7 +116,7 @@ def encode_block(ids: np.ndarray, vocabulary_size: int) -> bytes:
     ids = np.ascontiguousarray(ids, "<u4")
     stripes = max(-(-len(ids) // STRIPE_IDS), 1)
     steps = -(-len(ids) // stripes)
-    by_step = np.pad(ids, (0, stripes * steps - len(ids))).reshape(stripes, steps).T.copy()
+    by_step = np.pad(ids, (0, stripes * steps - len(ids))).reshape(stripes, steps).T.astype(np.int32, "C")
 
     model = _Mixture(vocabulary_size, stripes)
     width = np.full(stripes, _FULL_WIDTH)
@@ -123,7 +125,7 @@ def encode_block(ids: np.ndarray, vocabulary_size: int) -> bytes:
     place = np.arange(stripes, 2 * stripes)
     for step_ids in by_step:
         model.predict()
-        start, size = model.learn(step_ids.astype(np.int64))
+        start, size = model.learn(step_ids)
         unit = width >> _PROBABILITY_BITS
         np.add.at(sums, place, unit * start)
         width = unit * size
@@ -154,12 +156,12 @@ def decode_block(block: bytes) -> np.ndarray:
     width = np.full(stripes, _FULL_WIDTH)
     place = np.cumsum(lengths) - lengths + 1
     offset = digits[place - 1] << _DIGIT_BITS | digits[place]
-    by_step = np.empty((-(-count // stripes), stripes), "<u4")
+    by_step = np.empty((-(-count // stripes), stripes), np.int32)
     for step_ids in by_step:
         model.predict()
         unit = width >> _PROBABILITY_BITS
-        step_ids[:] = found = model.id_at(offset // unit)
-        start, size = model.learn(found)
+        step_ids[:] = model.id_at(offset // unit)
+        start, size = model.learn(step_ids)
         offset -= unit * start
         width = unit * size
         narrow = np.flatnonzero(width < _LEAST_WIDTH)
@@ -167,7 +169,7 @@ def decode_block(block: bytes) -> np.ndarray:
         place[narrow] = following = place[narrow] + 1
         offset[narrow] = offset[narrow] << _DIGIT_BITS | digits[following]
 
-    ids = by_step.T.ravel()[:count]
+    ids = by_step.T.astype("<u4", "C").ravel()[:count]
     if zlib.crc32(ids) != checksum:
         raise CorruptBlock("the ids of a block do not match their checksum")
     return ids

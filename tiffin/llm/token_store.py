@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.arrays import bounds_of, to_binary
+from tiffin.llm.arrays import PORTION_BYTES, bounds_of, to_binary
 from tiffin.llm.range_coder import CorruptBlock, decode_block, encode_block
 from tiffin.llm.tasks import create_file, map_batches, new_folder, open_file, text_portions
 from tiffin.llm.tokenizing import ID_TYPE, Encoder, encoder_of, share_tokenizer
@@ -49,7 +49,7 @@ def write_tokens(
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = text_portions(batches)
+        waiting = text_portions(batches, 2 * PORTION_BYTES)
         for number, first in enumerate(waiting):
             name = f"part-{TaskContext.get().partitionId():07}-{number:05}.tokens"
             with create_file(f"{folder}/{name}") as stream:

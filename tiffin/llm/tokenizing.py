@@ -7,6 +7,7 @@ exactly those of encoding the whole text. Names of special tokens in a text are
 
 import json
 import os
+import secrets
 from functools import lru_cache
 from pathlib import Path
 
@@ -15,15 +16,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from tiffin.llm.arrays import bounds_of, from_binary, take_rows, to_binary
+from tiffin.llm.arrays import from_binary, portions, to_binary
 from tiffin.llm.tasks import text_function
 
 ID_TYPE = np.dtype("<u4")
 # A worker keeps the ids of this many bytes of fragments; any others are encoded whenever they occur.
 REMEMBERED_BYTES = 16 * 1024**2
-_FRAGMENTS_PER_CALL = 2048
+_CALL_BYTES = 8 * 1024
 
 # Tokenizers that never join characters across the places where ``_fragments`` cuts, by their first step.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -72,21 +73,21 @@ class Encoder:
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._may_cut = _cuts_between_words(json.loads(definition))
-        self._known = pa.array([], pa.binary())
-        self._ids = np.empty(0, ID_TYPE)
-        self._bounds = np.zeros(1, np.int64)
+        self._known = self._known_ids = pa.array([], pa.binary())
+        # Many fragments go to the library as one text, apart by a token that no text has.
+        self._separator = f"\0{secrets.token_urlsafe(9)}"
+        self._tokenizer.add_tokens([AddedToken(self._separator, normalized=False)])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text followed by ``end_id``, as a ragged array. A null text is empty."""
         data, text_bounds = from_binary(texts)
         cuts = _fragments(data, text_bounds) if self._may_cut else np.unique(text_bounds)
         coded = to_binary(data, cuts).dictionary_encode()
-        ids, bounds = self._ids_of(coded.dictionary)
-        places, fragment_bounds = take_rows(bounds, coded.indices.to_numpy().astype(np.intp))
-        id_bounds = fragment_bounds[np.searchsorted(cuts, text_bounds)]
-        return np.insert(ids[places], id_bounds[1:], end_id), id_bounds + np.arange(len(id_bounds))
+        ids, fragment_bounds = from_binary(self._ids_of(coded.dictionary).take(coded.indices), ID_TYPE)
+        bounds = fragment_bounds[np.searchsorted(cuts, text_bounds)]
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _ids_of(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
         asked = pc.fill_null(pc.index_in(self._known, fragments), -1).to_numpy()
         found = np.flatnonzero(asked >= 0)
         rows = np.full(len(fragments), -1)
@@ -95,18 +96,17 @@ class Encoder:
         rows[missing] = len(self._known) + np.arange(len(missing))
 
         new = fragments.take(missing)
-        id_parts, bound_parts = [self._ids], [self._bounds]
-        for first in range(0, len(new), _FRAGMENTS_PER_CALL):
-            some = new.slice(first, _FRAGMENTS_PER_CALL).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some))
-            id_parts.append(np.array(encoding.ids, ID_TYPE))
-            bound_parts.append(bound_parts[-1][-1] + np.cumsum(lengths))
-        ids, bounds = np.concatenate(id_parts), np.concatenate(bound_parts)
+        ids = pa.concat_arrays([self._known_ids, *(self._ask_library(new[part]) for part in portions(new, _CALL_BYTES))])
         if self._known.nbytes + new.nbytes <= REMEMBERED_BYTES:
-            self._known, self._ids, self._bounds = pa.concat_arrays([self._known, new]), ids, bounds
-        places, taken = take_rows(bounds, rows)
-        return ids[places], taken
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(rows)
+
+    def _ask_library(self, fragments: pa.Array) -> pa.Array:
+        text = self._separator.join([*fragments.cast(pa.string()).to_numpy(zero_copy_only=False), ""])
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(self._separator))
+        return to_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(fragments))))
 
 
 def _cuts_between_words(definition: dict) -> bool:
@@ -124,16 +124,15 @@ def _cuts_between_words(definition: dict) -> bool:
 
 
 def _fragments(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Where to cut: at each text, before a word's space, around its line break, and before its stop or comma."""
+    """Where to cut: at each text, before a word's space, around its line break, and where its ASCII letters end."""
     visible = np.append(np.frombuffer(data.tobytes().translate(_VISIBLE), bool), False)
     # The next text does not follow the white space that a text ends in.
     visible[text_bounds] = False
     visible_next = visible[1:-1]
-    here, following = data[:-1], data[1:]
-    line_break = (here == ord("\n")) & visible_next
-    ascii_letter = (here | 0x20) - np.uint8(ord("a")) < 26
+    line_break = (data[:-1] == ord("\n")) & visible_next
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
     cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = line_break | (here == ord(" ")) & visible_next
-    cut[1:-1] |= line_break | ascii_letter & ((following == ord(".")) | (following == ord(",")))
+    cut[:-2] = line_break | (data[:-1] == ord(" ")) & visible_next
+    cut[1:-1] |= line_break | letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     cut[text_bounds] = True
     return np.flatnonzero(cut)
