@@ -113,7 +113,7 @@ def test_a_corrected_step_reaches_the_live_views_once(spark, lake, run, small_da
     clean = Lake(spark, str(tmp_path / "clean"))
     train_remaining_time(read(spark, small_data, SILVER), at(days=14), lake.model_root(REMAINING_TIME_MODEL))
     shutil.copytree(lake.model_root(REMAINING_TIME_MODEL), clean.model_root(REMAINING_TIME_MODEL))
-    first = [landed("o1"), landed("o1", "ACCEPTED", at(5)), landed("o1", "PICKED_UP", at(40))]
+    first = [landed("o1", eta_minutes=70), landed("o1", "ACCEPTED", at(5)), landed("o1", "PICKED_UP", at(40))]
     first += [landed("o1", "DELIVERED", at(80)), landed("slow", when=at(70))]
     corrections = [
         landed("o1", eta_minutes=55, restaurant_id="r2", _ingested_at=at(90)),
