@@ -19,7 +19,11 @@ PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string(
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 
 # The syllables of three invented languages.
-SYLLABLES = {"aa": "ka ri to mu ne sa lo pi".split(), "bb": "schu berg ün sto wa zel".split(), "cc": "да ло ми ру не".split()}
+SYLLABLES = {
+    "aa": "ka ri to mu ne sa lo pi".split(),
+    "bb": "schu berg ün sto wa zel".split(),
+    "cc": "да ло ми ру не".split(),
+}
 
 
 def prose(draw: Random, words: int, language: str = "aa") -> str:
@@ -67,7 +71,8 @@ def plain_ids(name: str, texts: Iterable[str | None], end_id: int) -> list[list[
     """What the library gives for each whole text."""
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     tokenizer.encode_special_tokens = True
-    return [[*found.ids, end_id] for found in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    return [[*encoding.ids, end_id] for encoding in encodings]
 
 
 def smallest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:

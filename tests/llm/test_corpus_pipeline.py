@@ -23,8 +23,9 @@ def test_each_stage_removes_its_own_cases_and_leaves_the_others(spark, tmp_path)
     draw = Random(0)
     texts = [(prose(draw, 80, language), language) for language in [*SYLLABLES] * 80]
     # The insult is a made-up word.
-    rows = [(n, text + " grobnak" * (n < 60), language, f"src{n % 2 * n % 7}") for n, (text, language) in enumerate(texts)]
-    rows += [(300, None, "aa"), (301, ""), (302, "1234 ..."), (303, "漢字"), (304, LONG_TEXT, "aa", "src0"), (None, prose(draw, 50))]
+    rows = [(n, text + " grobnak" * (n < 60), lang, f"src{n % 2 * n % 7}") for n, (text, lang) in enumerate(texts)]
+    rows += [(300, None, "aa"), (301, ""), (302, "1234 ..."), (303, "漢字")]
+    rows += [(304, LONG_TEXT, "aa", "src0"), (None, prose(draw, 50))]
     rows += [(305, rows[100][1].upper().lower()), (306, rows[101][1] + " ka"), rows[102]]
     data_dir = corpus_folder(tmp_path, rows, [(n, int(n < 60)) for n in range(0, 240, 2)])
 

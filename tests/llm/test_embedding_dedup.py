@@ -28,7 +28,8 @@ def test_groups_far_larger_than_a_window_or_a_block_get_all_their_links(spark, t
     chain = [alone[:1]]
     for _ in range(12):
         chain.append(turned(random, chain[-1], 0.93))
-    groups = [turned(random, alone[[n] * size], cosine) for n, size, cosine in ((1, 150, 1), (2, 150, 0.99), (2, 60, 0.94))]
+    around = (1, 150, 1), (2, 150, 0.99), (2, 60, 0.94)
+    groups = [turned(random, alone[[centre] * size], cosine) for centre, size, cosine in around]
     vectors = np.vstack([alone, *chain, *groups, turned(random, alone[3:20], 0.8999)])
     rows = list(zip(random.permutation(len(vectors)).tolist(), vectors.tolist()))
     found = near_duplicate_vectors(frame(spark, rows, EMBEDDINGS), window=32, recall=0.9999, block_rows=40)
@@ -51,7 +52,8 @@ def test_lone_pairs_at_the_threshold_are_found_wherever_partitions_end(spark):
     }
     with changed_settings(spark, many_borders):
         assert tuples(near_duplicate_vectors(vectors, window=64, recall=0.95)) == found
-    assert passes_needed(10, 0.9, 64, 0.95) == 1 < passes_needed(10**4, 0.9, 64, 0.95) < passes_needed(10**9, 0.9, 64, 0.95)
+    few, more, most = (passes_needed(count, 0.9, 64, 0.95) for count in (10, 10**4, 10**9))
+    assert 1 == few < more < most
 
 
 def test_odd_vectors_link_with_nothing_or_as_stated(spark):

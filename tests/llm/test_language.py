@@ -26,9 +26,10 @@ def plain_scores(word):
         counts = defaultdict(Counter)
         for _, text, language in EXAMPLES:
             counts[language].update(feature for seen in text.split() for feature in features_of(seen, length))
-        if known := [feature for feature in features_of(word, length) if any(feature in own for own in counts.values())]:
+        if known := [own for own in features_of(word, length) if any(own in seen for seen in counts.values())]:
             penalty = min(min(own.values()) / own.total() for own in counts.values()) / 10
-            gains = ([math.log(max(own[feature] / own.total(), penalty) / penalty) for feature in known] for own in counts.values())
+            frequencies = ([own[feature] / own.total() for feature in known] for own in counts.values())
+            gains = ([math.log(max(frequency / penalty, 1)) for frequency in own] for own in frequencies)
             return [sum(own) / len(known) for own in gains]
     return [0] * len(SYLLABLES)
 

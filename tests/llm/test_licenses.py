@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, data_folder, frame, run_sql, table
 from tests.support import assert_same_rows, tuples
 from tiffin.llm import queries, sql
+from tiffin.llm.__main__ import main
 from tiffin.llm.licenses import NOTICES, Template, with_licenses
 
 
@@ -23,7 +24,8 @@ def test_names_at_the_edges_of_texts_and_close_together(spark, tmp_path):
     data_dir = data_folder(tmp_path, documents=table(enumerate(texts)))
     expected = run_sql(sql.NAMED_LICENSES, data_dir, "documents")
     assert expected["n_base"].to_pylist() == [0, 0, 3, 0, 0, 0, 0, 2, 0, 0]
-    assert_same_rows(queries.license_scan(spark, data_dir), expected, ignore=["labels", "score"])
+    main(["license_scan", "--data", data_dir, "--output", f"{data_dir}/scanned"])
+    assert_same_rows(spark.read.parquet(f"{data_dir}/scanned"), expected, ignore=["labels", "score"])
 
 
 def test_every_notice_is_found_even_at_the_end_of_a_long_text(spark):

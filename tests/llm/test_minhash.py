@@ -74,15 +74,18 @@ def test_the_query_on_usual_documents(spark, small_data):
 @pytest.mark.usefixtures("as_if_large")
 def test_groups_over_many_blocks_are_those_of_all_pairs(spark, families):
     sets = [shingles_of(text, 2) for text in families]
-    groups = smallest_reachable(range(len(sets)), ((a, b) for a, b in combinations(range(len(sets)), 2) if are_similar(sets[a], sets[b])))
+    links = ((a, b) for a, b in combinations(range(len(sets)), 2) if are_similar(sets[a], sets[b]))
+    groups = smallest_reachable(range(len(sets)), links)
     found = near_duplicates(frame(spark, enumerate(families)), Similarity(shingle_words=2, block_shingles=4000))
     assert tuples(found) == [(n, len(sets[n]), group, n == group) for n, group in sorted(groups.items())]
 
 
 def test_no_candidate_is_lost_where_a_bucket_is_the_only_one_that_two_texts_share(spark, families):
     similarity = replace(Similarity(shingle_words=2, block_shingles=1000), bands=1, rows_per_band=1)
-    sets, buckets = [shingles_of(text, 2) for text in families], band_keys(sketch(*shingle_sets(pa.array(families), 2), 1), 1)
-    links = ((a, b) for a, b in combinations(range(len(sets)), 2) if buckets[a] == buckets[b] and are_similar(sets[a], sets[b]))
+    sets = [shingles_of(text, 2) for text in families]
+    buckets = band_keys(sketch(*shingle_sets(pa.array(families), 2), bins=1), bands=1)
+    candidates = ((a, b) for a, b in combinations(range(len(sets)), 2) if buckets[a] == buckets[b])
+    links = ((a, b) for a, b in candidates if are_similar(sets[a], sets[b]))
     found = near_duplicates(frame(spark, enumerate(families)), similarity)
     assert dict(tuples(found, "doc_id", "component_id")) == smallest_reachable(range(len(sets)), links)
 

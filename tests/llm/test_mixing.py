@@ -11,7 +11,12 @@ from tiffin.llm import queries, recipe
 from tiffin.llm.mixing import Mixture, leaf_budgets, mix
 
 FIELDS = "doc_id long, domain string, lang string, source string, n_tokens long"
-SUPPLY = {("web", "en", "big"): 10_000, ("web", "en", "small"): 50, ("web", "fr", "big"): 100, ("books", "en", "one"): 1000}
+SUPPLY = {
+    ("web", "en", "big"): 10_000,
+    ("web", "en", "small"): 50,
+    ("web", "fr", "big"): 100,
+    ("books", "en", "one"): 1000,
+}
 WEIGHTS = {("web",): 3, ("books",): 1, ("web", "en"): 2}
 
 
@@ -52,12 +57,14 @@ def test_each_leaf_gives_a_seeded_prefix_of_exactly_its_budget(spark):
         assert len(set(doc_ids)) == len(doc_ids) and doc_ids != read.get((leaf, epoch + 1))
         assert (leaf, epoch + 1) not in read or set(doc_ids) == {row[0] for row in rows if row[1:4] == leaf}
     assert {epoch for _, epoch in read} == {0, 1, 2}
-    assert tuples(mix(docs.repartition(3), mixture), *columns) == mixed != tuples(mix(docs, replace(mixture, seed=1)), *columns)
+    assert tuples(mix(docs.repartition(3), mixture), *columns) == mixed
+    assert tuples(mix(docs, replace(mixture, seed=1)), *columns) != mixed
 
 
 def test_odd_rows_and_no_rows(spark):
     rows = [(None, 5), (1, 5), (1, 5), (2, None), (3, 0), (4, 10**12)]
-    docs = spark.createDataFrame([(doc_id, None, None, None, n, "x", "x") for doc_id, n in rows], f"{FIELDS}, row string, start string")
+    rows = [(doc_id, None, None, None, n_tokens, "x", "x") for doc_id, n_tokens in rows]
+    docs = spark.createDataFrame(rows, f"{FIELDS}, row string, start string")
     found = tuples(mix(docs, Mixture()), "doc_id", "row", "epoch", "tokens_taken")
     assert found == [(None, "x", 0, 5), (1, "x", 0, 5), (1, "x", 0, 5), (4, "x", 0, 10**12)]
     assert mix(docs.limit(0), Mixture(tokens=10)).isEmpty()

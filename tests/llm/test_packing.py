@@ -74,7 +74,7 @@ def test_configurations_find_the_perfect_packing_that_best_fit_misses():
 def test_the_query_packs_every_token_into_nearly_the_fewest_sequences(spark, small_data):
     docs = pq.read_table(f"{small_data}/documents.parquet").sort_by("doc_id")
     expected = [
-        (doc_id, start // 4096, start, len(ids[start : start + 4096]), zlib.crc32(np.array(ids[start : start + 4096], "<u4")))
+        (doc_id, start // 4096, start, len(piece := np.array(ids[start : start + 4096], "<u4")), zlib.crc32(piece))
         for doc_id, ids in zip(docs["doc_id"].to_pylist(), plain_ids(WORD_PAIRS, docs["text"].to_pylist(), 1))
         for start in range(0, len(ids), 4096)
     ]
@@ -87,7 +87,8 @@ def test_the_query_packs_every_token_into_nearly_the_fewest_sequences(spark, sma
 @pytest.mark.usefixtures("as_if_large")
 def test_sequences_hold_the_pieces_of_odd_rows_and_of_one_common_length(spark):
     rows = [*ODD_DOCUMENTS, (7, "a " * 63), (8, "a " * 64), *((n, "a few words") for n in range(10, 600))]
-    pieces = cut_into_pieces(frame(spark, rows, clashing="piece length ids"), tokenizer_file(WORD_PAIRS), 1, capacity=64)
+    docs = frame(spark, rows, clashing="piece length ids")
+    pieces = cut_into_pieces(docs, tokenizer_file(WORD_PAIRS), 1, capacity=64)
     packed = pack(pieces, capacity=64)
     assert max(filled_sequences(packed)) == 64
 
@@ -103,5 +104,5 @@ def test_pieces_that_fit_nowhere_are_kept_without_a_place(spark):
     rows = [(n, 0, length, "clash", "clash") for n, length in enumerate([None, 0, 11, 10])]
     pieces = spark.createDataFrame(rows, "doc_id long, piece int, length int, row string, offset string")
     found = tuples(pack(pieces, capacity=10), "length", "row", "sequence_id", "offset")
-    assert found == [(None, "clash", None, None), (0, "clash", None, None), (10, "clash", 0, 0), (11, "clash", None, None)]
+    assert found == [(length, "clash", *((0, 0) if length == 10 else (None, None))) for length in (None, 0, 10, 11)]
     assert pack(cut_into_pieces(frame(spark, []), tokenizer_file(WORD_PAIRS), 1)).isEmpty()

@@ -32,7 +32,8 @@ def test_each_order_learns_what_only_it_can(order):
     random = np.random.default_rng(order)
     first, second = random.integers(16, size=(2, 40_000))
     # Each random id holds 4 bits. The last of a row follows from the one or two before it.
-    rows, needed_bits = [([first], 4), ([first, first + 16], 2), ([first, second + 16, (first + second) % 16 + 32], 8 / 3)][order]
+    rows = [[first], [first, first + 16], [first, second + 16, (first + second) % 16 + 32]][order]
+    needed_bits = 4 * max(order, 1) / len(rows)
     ids = np.column_stack(rows).ravel()
     bits, frequencies_alone = 8 * len(encode_block(ids, 50_257)) / len(ids), np.log2(16 * len(rows))
     assert needed_bits <= bits <= frequencies_alone + (-1 if order else 0.3)
@@ -67,7 +68,8 @@ def test_odd_rows_come_back_in_order_across_blocks_and_files(spark, tmp_path):
     assert in_order(ids) == in_order(zip(doc_ids, plain_ids(BYTE_PAIRS, texts, 60_000)))
 
     files = sorted(Path(store).glob("*.tokens"))
-    assert len(files) > 2 and tuples(read_manifest(spark, store), "n_bytes") == in_order((f.stat().st_size,) for f in files)
+    assert len(files) > 2
+    assert tuples(read_manifest(spark, store), "file", "n_bytes") == [(f.name, f.stat().st_size) for f in files]
     with pytest.raises(FileExistsError):
         write_tokens(docs, store, tokenizer_file(BYTE_PAIRS), end_id=0)
     files[0].write_bytes(b"\xff" * 8 + files[0].read_bytes()[8:])

@@ -29,7 +29,8 @@ def test_a_query_stops_reading_once_no_outsider_can_qualify():
 
 
 def test_the_query_on_usual_vectors(spark, medium_data):
-    assert_same_rows(queries.exact_top_k(spark, medium_data), run_sql(sql.BEST_INNER_PRODUCTS, medium_data, "embeddings"))
+    expected = run_sql(sql.BEST_INNER_PRODUCTS, medium_data, "embeddings")
+    assert_same_rows(queries.exact_top_k(spark, medium_data), expected)
 
 
 def test_small_blocks_full_of_ties_and_copies(spark, tmp_path):

@@ -16,7 +16,9 @@ from tiffin.llm.warc import read_captures, write_archive
 
 # Payloads at and just below the size from which copies are revisits; the first imitates a record's framing.
 SHARED, TOO_SHORT = "\r\n\r\nWARC/1.1\r\n".ljust(98, "x") + "é", "y" * 99
-CRAWL = [(n, f"https://{'abc'[n % 3]}.example.org/{n % 20}", [SHARED, TOO_SHORT, f"page {n}"][n % 5 % 3]) for n in range(300)]
+CRAWL = [
+    (n, f"https://{'abc'[n % 3]}.example.org/{n % 20}", [SHARED, TOO_SHORT, f"page {n}"][n % 5 % 3]) for n in range(300)
+]
 
 
 def found(spark, archive, *prefixes):
@@ -32,7 +34,8 @@ def test_the_query_on_copies_and_odd_pages(spark, tmp_path):
     odd = [(300, None, None), (301, "", ""), (302, "no url\r\nX:  y", LONG_TEXT), (None, "http://a/", SHARED)]
     odd += [CRAWL[0], CRAWL[3], (3, CRAWL[3][1], "same id and URL, other page"), (-1, None, LONG_TEXT)]
     pages = table(CRAWL + odd, PAGES)
-    data_dir = data_folder(tmp_path, pages=pages.append_column("digest", pages["url"]).append_column("key", pages["url"]))
+    clashing = pages.append_column("digest", pages["url"]).append_column("key", pages["url"])
+    data_dir = data_folder(tmp_path, pages=clashing)
     assert_same_rows(queries.warc_archive(spark, data_dir), run_sql(sql.ARCHIVED_PAGES, data_dir, "pages"))
 
 

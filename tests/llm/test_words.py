@@ -17,7 +17,8 @@ from tiffin.llm import tokenizing
 from tiffin.llm.arrays import portions
 from tiffin.llm.words import ALPHANUMERIC, NOT_SPACE, character_grams, letter_words, split_words, word_hashes
 
-_PARTS = [*" \n\r\t\x0b\x1c\x85\xa0 　\0\x7f", *"aZé́ßЖ漢7.,'-@[`{“🙂", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+_BLANKS = " \n\r\t\x0b\x1c\x85\xa0\u2003\u3000\0\x7f"
+_PARTS = [*_BLANKS, *"aZé\u0301ßЖ漢7.,'-@[`{“🙂", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 columns = st.lists(st.none() | st.lists(st.sampled_from(_PARTS), max_size=25).map("".join), max_size=6)
 many_columns = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 
@@ -63,7 +64,9 @@ def both_tokenizers(name, adds_space):
     return tokenizing.Encoder(json.dumps(definition)), plain
 
 
-@pytest.mark.parametrize("kind", [("byte_bpe_50k.json", False), ("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+@pytest.mark.parametrize(
+    "kind", [("byte_bpe_50k.json", False), ("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)]
+)
 @many_columns
 @given(columns)
 def test_fragments_give_the_ids_of_whole_texts(kind, texts):

@@ -105,7 +105,8 @@ def train_languages(examples: DataFrame, longest_gram: int = 4, max_entries: int
         for words in text_portions(batches):
             whole = _WORD, np.arange(words.num_rows), word_hashes(words["text"])
             for length, word, features in (whole, *character_grams(words["text"], longest_gram)):
-                found = pa.table(words.drop_columns("text").take(word)).append_column("feature", [features.view(np.int64)])
+                found = pa.table(words.drop_columns("text").take(word))
+                found = found.append_column("feature", [features.view(np.int64)])
                 sums = found.group_by(["lang", "feature"], use_threads=False).aggregate([("count", "sum")])
                 sums = sums.rename_columns({"count_sum": "count"})
                 yield from sums.append_column("length", [np.full(len(sums), length, np.int32)]).to_batches()
@@ -114,7 +115,9 @@ def train_languages(examples: DataFrame, longest_gram: int = 4, max_entries: int
     labelled = examples.select(F.col("lang").cast("string"), "text").dropna()
     words = map_batches(labelled, count_words, "lang string, text string, count bigint")
     features = map_batches(
-        words.groupBy("lang", "text").agg(total), count_features, "lang string, feature bigint, count bigint, length int"
+        words.groupBy("lang", "text").agg(total),
+        count_features,
+        "lang string, feature bigint, count bigint, length int",
     )
     counts = stored(features.groupBy("lang", "length", "feature").agg(total), "features")
     totals = stored(counts.groupBy("lang", "length").agg(F.sum("count").alias("total")), "totals")
@@ -129,7 +132,8 @@ def train_languages(examples: DataFrame, longest_gram: int = 4, max_entries: int
     language = pc.index_in(kept["lang"], pa.array(languages, pa.string())).to_numpy()
     feature, log_frequency = kept["feature"].to_numpy(), np.log(kept["frequency"].to_numpy())
     of_length = (kept["length"].to_numpy() == length for length in range(longest_gram + 1))
-    return LanguageModel(languages, [_Frequencies(feature[own], language[own], log_frequency[own]) for own in of_length])
+    frequencies = [_Frequencies(feature[own], language[own], log_frequency[own]) for own in of_length]
+    return LanguageModel(languages, frequencies)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -40,14 +40,14 @@ NOTICES = (
     Template("mit", "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software"),
     Template("apache-2.0", "Licensed under the {Apache License, Version 2.0}"),
     Template("gpl-2.0", "licensed under the {GNU General Public License, version 2}"),
-    Template("gpl-2.0", "{GNU General Public License} as published by the Free Software Foundation, {either version 2}"),
+    Template("gpl-2.0", "{GNU General Public License} as published by the Free Software Foundation {either version 2}"),
     Template("gpl-3.0", "licensed under the {GNU General Public License, version 3}"),
-    Template("gpl-3.0", "{GNU General Public License} as published by the Free Software Foundation, {either version 3}"),
+    Template("gpl-3.0", "{GNU General Public License} as published by the Free Software Foundation {either version 3}"),
     Template("lgpl", "GNU {Lesser General Public License}"),
     Template("agpl", "GNU {Affero General Public License}"),
     Template("mpl-2.0", "subject to the terms of the {Mozilla Public License}, v. {2.0}"),
-    Template("bsd", "{Redistribution and use in source and binary forms}, with or without modification, {are permitted}"),
-    Template("isc", "{Permission to use, copy, modify}, and/or distribute this software {for any purpose} with or without fee"),
+    Template("bsd", "{Redistribution and use in source and binary forms} with or without modification {are permitted}"),
+    Template("isc", "{Permission to use, copy, modify}, and/or distribute this software {for any purpose}"),
     Template("unlicense", "This is {free and unencumbered software} released into the {public domain}"),
     Template("cc0", "{CC0 1.0} Universal"),
     Template("cc-by", "Licensed under {CC BY 4.0}"),

@@ -38,7 +38,9 @@ def initial_weights(inputs: int, hidden: int, random: np.random.Generator) -> We
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-def forward(weights: Weights, inputs: np.ndarray, present: np.ndarray, training: bool = False) -> tuple[np.ndarray, Trace]:
+def forward(
+    weights: Weights, inputs: np.ndarray, present: np.ndarray, training: bool = False
+) -> tuple[np.ndarray, Trace]:
     """The windows' logits. Attention passes over the steps that are not ``present``, which are padding."""
     steps, _, windows = inputs.shape
     hidden = weights["recurrent"].shape[2]

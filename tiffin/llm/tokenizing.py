@@ -96,7 +96,8 @@ class Encoder:
         rows[missing] = len(self._known) + np.arange(len(missing))
 
         new = fragments.take(missing)
-        ids = pa.concat_arrays([self._known_ids, *(self._ask_library(new[part]) for part in portions(new, _CALL_BYTES))])
+        new_ids = (self._ask_library(new[part]) for part in portions(new, _CALL_BYTES))
+        ids = pa.concat_arrays([self._known_ids, *new_ids])
         if self._known.nbytes + new.nbytes <= REMEMBERED_BYTES:
             self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
         return ids.take(rows)

@@ -60,7 +60,8 @@ def top_k(
         ).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
 
     tiles = dealt(queries, *blocks).unionByName(dealt(candidates, *reversed(blocks)))
-    winners = map_groups(tiles, [*blocks], lambda tile: _search(tile, k), "query_id bigint, vec_id bigint, score bigint")
+    schema = "query_id bigint, vec_id bigint, score bigint"
+    winners = map_groups(tiles, [*blocks], lambda tile: _search(tile, k), schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return winners.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
