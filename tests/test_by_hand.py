@@ -64,7 +64,8 @@ def test_order_funnel_daily(expect):
 
 
 def test_order_performance_totals(expect):
-    grains = [("restaurant_day", "r1", MONDAY), ("restaurant", "r1", None), ("day", None, MONDAY), ("total", None, None)]
+    grains = [("restaurant_day", "r1", MONDAY), ("restaurant", "r1", None)]
+    grains += [("day", None, MONDAY), ("total", None, None)]
     expect(analytics.order_performance_totals, [(*grain, 3, 1, 1 / 3, 2, 30.0, 30.0) for grain in grains])
 
 
@@ -74,7 +75,8 @@ def test_eta_accuracy_by_restaurant(expect):
 
 
 def test_eta_revision_accuracy(expect):
-    expect(analytics.eta_revision_accuracy, [("r1", "CREATED", 1, 0.0, 10.0, 10.0), ("r1", "ACCEPTED", 1, 4.0, 6.0, 6.0)])
+    rows = [("r1", "CREATED", 1, 0.0, 10.0, 10.0), ("r1", "ACCEPTED", 1, 4.0, 6.0, 6.0)]
+    expect(analytics.eta_revision_accuracy, rows)
 
 
 def test_restaurant_rolling_metrics(expect):
@@ -139,7 +141,7 @@ def test_closed_hour_metrics_as_of(expect):
 
 
 def test_fct_eta_features_point_in_time(expect):
-    silver = [event("a", "ACCEPTED", at(0), eta_minutes=20), event("b", "DELIVERED", at(1)), event("c", "CANCELED", at(60))]
+    silver = [event("a", "ACCEPTED", eta_minutes=20), event("b", "DELIVERED", at(1)), event("c", "CANCELED", at(60))]
     rows = [
         ("a", "r1", "d1", 20, 0, 0, 0.8, None, None, at(0), "ACCEPTED"),
         ("b", "r1", "d1", 30, 1, 1, 0.8, None, None, at(1), "DELIVERED"),
@@ -193,7 +195,8 @@ def test_eta_feature_correlations(spark, tmp_path):
 
 def test_layer_reconciliation(expect):
     first = landed("a")
-    bronze = [first, first, landed("a", when=at(1), order_value_usd=7.0), landed(None), landed("b", order_value_usd=None)]
+    rejected = [landed(None), landed("b", order_value_usd=None)]
+    bronze = [first, first, landed("a", when=at(1), order_value_usd=7.0), *rejected]
     expect(quality.layer_reconciliation, [(MONDAY, "orders", 0, 5, 2, 2, 1, 1, 7.0)], bronze=bronze)
 
 
@@ -243,7 +246,8 @@ def test_freshness_history(expect):
 def test_gold_hour_settling(expect):
     silver = [event("a"), event("b", _ingested_at=at(hours=7)), event("c", when=at(hours=1))]
     pending = {0: 1, 1: 1, 6: 0, 24: 0, 48: 0, 96: 0}
-    expect(quality.gold_hour_settling, [(MONDAY, wait, 2, n, 3, n, n / 3) for wait, n in pending.items()], silver=silver)
+    rows = [(MONDAY, wait, 2, late, 3, late, late / 3) for wait, late in pending.items()]
+    expect(quality.gold_hour_settling, rows, silver=silver)
 
 
 def test_hourly_volume_anomalies(expect):

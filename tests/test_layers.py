@@ -158,7 +158,8 @@ def test_a_partial_refresh_rewrites_only_the_touched_days(spark, lake):
 
 
 def test_merging_the_files_of_silver_touches_no_hour(spark, lake):
-    lake.silver.overwrite(silver_of(spark, *(event(f"o{hour}", when=at(hours=hour)) for hour in range(32))).repartition(32))
+    hours = [event(f"o{hour}", when=at(hours=hour)) for hour in range(32)]
+    lake.silver.overwrite(silver_of(spark, *hours).repartition(32))
     gold.build_hourly_metrics(lake)
     upsert_valid(lake, bronze_of(spark, landed("new", when=at(days=5))))
     merge_small_files(lake.silver)

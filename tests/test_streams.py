@@ -233,8 +233,10 @@ def test_state_has_a_partition_per_core_unless_the_session_names_a_number(spark,
     assert partitions == (3 if named else spark.sparkContext.defaultParallelism)
 
 
-@pytest.mark.parametrize(("view_type", "table"), [(HotKeys, MESSAGES), (EnrichedEvents, BRONZE), (RemainingTimes, SILVER)])
-def test_a_view_that_stopped_before_noting_a_batch_counts_it_once(spark, lake, awkward_data, tmp_path, view_type, table):
+@pytest.mark.parametrize(
+    ("view_type", "table"), [(HotKeys, MESSAGES), (EnrichedEvents, BRONZE), (RemainingTimes, SILVER)]
+)
+def test_a_view_that_gets_a_batch_again_counts_it_once(spark, lake, awkward_data, tmp_path, view_type, table):
     undisturbed, silver = Lake.scratch(spark), read(spark, awkward_data, SILVER)
     rows = read(spark, awkward_data, table)
     for target in (lake, undisturbed):
@@ -259,7 +261,8 @@ def test_the_live_metrics_read_only_the_days_that_a_batch_touches(spark, lake, t
     view = HourlyMetrics(lake)
     arrive(landed("old"), landed("pending"), landed("moved", when=at(days=1)))
     arrive(landed("pending", when=at(days=2)))
-    first_day = {path: path.read_bytes() for path in Path(lake.root).rglob(f"day={at().timestamp() // 86400:.0f}/*.parquet")}
+    files = Path(lake.root).rglob(f"day={at().timestamp() // 86400:.0f}/*.parquet")
+    first_day = {path: path.read_bytes() for path in files}
     for path in first_day:
         path.write_bytes(b"made unreadable for this test")
     arrive(landed("pending", when=at(days=3)), landed("moved", when=at(days=3)))

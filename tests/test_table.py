@@ -136,11 +136,13 @@ def test_replacing_partitions_also_empties_them_and_leaves_the_others(lake, rows
 
 def test_silver_takes_only_strictly_newer_or_unknown_steps_if_asked_to(spark, lake):
     def steps(**minutes):
-        return silver_of(spark, *(event(order, None, at(minute), eta_minutes=len(minutes)) for order, minute in minutes.items()))
+        rows = (event(order, None, at(minute), eta_minutes=len(minutes)) for order, minute in minutes.items())
+        return silver_of(spark, *rows)
 
     lake.silver.upsert(steps(older=5, same=5, newer=5))
     lake.silver.upsert(steps(older=4, same=5, newer=6, unknown=0), only_newer_by=["event_ts"])
-    assert tuples(lake.silver.read(), "order_id", "eta_minutes") == [("newer", 4), ("older", 3), ("same", 3), ("unknown", 4)]
+    held = dict(tuples(lake.silver.read(), "order_id", "eta_minutes"))
+    assert held == {"older": 3, "same": 3, "newer": 4, "unknown": 4}
 
 
 def test_silver_records_each_change_once_with_what_it_replaced(spark, lake, monkeypatch):

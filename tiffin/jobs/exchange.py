@@ -28,7 +28,8 @@ def views(lake: Lake, names: Collection[str] | None = None) -> dict[str, DataFra
         for name, table in lake.named_tables(names).items()
         if table.exists()
     }
-    return tables | {name: stage(tables[stage.source]) for name, stage in STAGING_VIEWS.items() if stage.source in tables}
+    staged = {name: stage(tables[stage.source]) for name, stage in STAGING_VIEWS.items() if stage.source in tables}
+    return tables | staged
 
 
 def serve(lake: Lake, name: str) -> None:

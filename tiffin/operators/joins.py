@@ -119,7 +119,8 @@ def lookup_nested(
     in ``salted_join``, where windows hand the attributes to the facts. The attributes' keys are never null.
     """
     salts = _Salts(counted_in, [group])
-    rows = stack(salts.dealt(stack(facts.withColumn("_fact", F.lit(True)), of_member), [member]), salts.repeated(of_group))
+    members = stack(facts.withColumn("_fact", F.lit(True)), of_member)
+    rows = stack(salts.dealt(members, [member]), salts.repeated(of_group))
     # A group's own row has no member and sorts first; a member's row is no fact and sorts before its facts.
     for attributes, window in (
         (of_group, Window.partitionBy(group, _SALT).orderBy(member, "_fact")),

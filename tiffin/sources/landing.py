@@ -77,7 +77,8 @@ class LandingTable:
             file = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit([*wanted.values()])[place])
             dealt = fresh.repartitionById(sum(wanted.values()), (first_file + file).cast("int"))
             taken = [*(last.built_from or ()), *(file.removeprefix(root) for file in files)]
-            self.compacted.replace_files([], dealt.sortWithinPartitions("ingest_date", "_ingested_at"), built_from=taken)
+            in_order = dealt.sortWithinPartitions("ingest_date", "_ingested_at")
+            self.compacted.replace_files([], in_order, built_from=taken)
         return list(wanted)
 
     def compacted_files(self, last: Commit | None = None) -> list[str]:

@@ -35,7 +35,9 @@ class SilverTable(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, STEP_KEY)
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None, *, only_newer_by: Sequence[str] | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, batch: Batch | None = None, *, only_newer_by: Sequence[str] | None = None
+    ) -> None:
         """Replace or add one row per step, and record the changes.
 
         The steps are looked for in the key columns alone, and only the files that hold one are read further
@@ -69,7 +71,7 @@ class SilverTable(Table):
         return reader.parquet(*paths) if paths else small_frame(self.spark, [], CHANGE_FIELDS)
 
     def change_stream(self) -> DataFrame:
-        """All changes in the order of their commits. A batch is made of whole commits, which keeps the landing order."""
+        """All changes in the order of their commits. A batch holds whole commits, which keeps the landing order."""
         self._folder.create(f"changes/{0:012d}/start")
         return self.spark.readStream.schema(ddl(CHANGE_FIELDS)).parquet(f"{self.path}/changes/[0-9]*/*")
 

@@ -119,7 +119,8 @@ class Table:
             raise ValueError(f"{self.path} stores these columns with another type: {', '.join(retyped)}")
         if not last.holds(batch):
             now = sorted({*last.files, *self._write(last, rows)} - set(files))
-            self._commit(last, batch, fields=last.fields | incoming, files=now, built_from=built_from or last.built_from)
+            built_from = built_from or last.built_from
+            self._commit(last, batch, fields=last.fields | incoming, files=now, built_from=built_from)
 
     def upsert(
         self,
