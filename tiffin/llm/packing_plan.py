@@ -79,20 +79,21 @@ def best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -
     basis = np.diag(capacity // sizes).astype(float)
     # Equal demands would make most pivots degenerate; nudging them apart keeps the method from stalling.
     nudged = demands / demands.max() * (1 + 1e-7 * np.sqrt(np.arange(1, len(sizes) + 1)))
-    inverse = np.linalg.inv(basis)
+    # The inverse is updated pivot by pivot. A threaded solver can hang in a process that has forked, as PySpark's has.
+    inverse = np.diag(1 / basis.diagonal())
     for _ in range(_PIVOTS_PER_GROUP * len(sizes)):
         prices = inverse.sum(axis=0)
         entering = _most_valuable(sizes, prices, capacity)
         if prices @ entering <= 1 + _TOLERANCE:
             break
-        direction = inverse @ entering
+        direction = (inverse * entering).sum(axis=1)
         shrinking = np.flatnonzero(direction > _TOLERANCE)
-        leaving = shrinking[np.argmin((inverse @ nudged)[shrinking] / direction[shrinking])]
+        leaving = shrinking[np.argmin((inverse[shrinking] * nudged).sum(axis=1) / direction[shrinking])]
         basis[:, leaving] = entering
         pivot_row = inverse[leaving] / direction[leaving]
         inverse -= np.outer(direction, pivot_row)
         inverse[leaving] = pivot_row
-    counts = np.floor(np.linalg.solve(basis, demands) + 1e-6)
+    counts = np.floor((inverse * demands).sum(axis=1) + 1e-6)
     return [(column.astype(np.int64), int(count)) for column, count in zip(basis.T, counts) if count > 0]
 
 
