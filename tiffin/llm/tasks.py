@@ -20,11 +20,15 @@ from tiffin.operators.joins import shuffle_partitions
 from tiffin.sources.files import Folder
 from tiffin.sources.scratch import shared_folder
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied = WeakSet()
 
 
-def supply_code(spark: SparkSession) -> None:
-    """Make the library importable on executors that do not have it installed; once per application."""
+def _prepare(spark: SparkSession) -> None:
+    """Bound the batches that tasks get, unless the session does; and make the library importable on executors."""
+    # Executor and worker each keep buffers of the largest batch so far, outside the heap.
+    if not spark.conf.get(_BATCH_BYTES, None):
+        spark.conf.set(_BATCH_BYTES, PORTION_BYTES * 7 // 8)
     if spark.sparkContext in _supplied:
         return
     packed = io.BytesIO()
@@ -46,7 +50,7 @@ def text_function(
     spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], result_type: str, portion_bytes: int = PORTION_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function from a kernel that maps a portion of texts to one value each."""
-    supply_code(spark)
+    _prepare(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[part]) for part in portions(texts, portion_bytes)] or [kernel(texts)])
@@ -57,13 +61,13 @@ def text_function(
 def map_batches(
     rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | pa.Schema
 ) -> DataFrame:
-    supply_code(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(kernel, from_arrow_schema(schema) if isinstance(schema, pa.Schema) else schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply a kernel to each group. The caller has to have bounded the groups' size."""
-    supply_code(rows.sparkSession)
+    _prepare(rows.sparkSession)
     # Adaptive execution would merge partitions by their bytes, which say little about a kernel's work.
     dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
     return dealt.groupBy(*keys).applyInArrow(lambda group: kernel(group), schema)

@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm import recurrent
-from tiffin.llm.arrays import bounds_of, owners, reduce_rows, take_rows
+from tiffin.llm.arrays import bounds_of, owners, portions, reduce_rows, take_rows
 from tiffin.llm.sketches import shingle_sets
 from tiffin.llm.tasks import text_function
-from tiffin.llm.words import ALPHANUMERIC, Words, character_grams, split_words, word_hashes
+from tiffin.llm.words import ALPHANUMERIC, Words, character_grams, joined, split_words, word_hashes
 from tiffin.operators.frames import small_frame, stack
 from tiffin.sources.scratch import stored
 
@@ -32,7 +32,8 @@ from tiffin.sources.scratch import stored
 _INNER_GRAMS, _LONGEST_STEM = (4, 5), 9
 _WRONG_LABELS = 0.05
 _WINDOWS_AT_ONCE = 1024
-_WORDS_AT_ONCE = 50_000
+_WORDS_AT_ONCE = 10_000
+_SAMPLE_BYTES_AT_ONCE = 512 * 1024
 
 
 @dataclass(frozen=True)
@@ -150,11 +151,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
     """A model from a sample of texts, and whether each is toxic."""
     random = np.random.default_rng(training.seed)
-    # Near copies, which mostly share their least shingle, would make the chance words of one text look telling.
-    least_shingle = reduce_rows(np.minimum, *shingle_sets(texts, width=5))
-    originals = np.unique(least_shingle + toxic.astype(np.uint64), return_index=True)[1]
-    words, toxic = split_words(texts.take(originals), ALPHANUMERIC), toxic[originals]
-
+    words, toxic = _without_near_copies(texts, toxic)
     features, texts_with = _vocabulary(words, toxic, training.least_texts)
     spelling, windows = _spell(words.distinct, features), _Windows(words, training.window, training.stride)
     # A text of the sample is shown the counts of the others only, just as a new text will be.
@@ -181,6 +178,15 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
     return ToxicityModel(features, embeddings, network, training.window, training.stride)
 
 
+def _without_near_copies(texts: pa.Array, toxic: np.ndarray) -> tuple[Words, np.ndarray]:
+    """Near copies, which mostly share their least shingle, would make the chance words of one text look telling."""
+    parts, least_shingle = list(portions(texts, _SAMPLE_BYTES_AT_ONCE)), toxic.astype(np.uint64)
+    for part in parts:
+        least_shingle[part] += reduce_rows(np.minimum, *shingle_sets(texts[part], width=5))
+    is_first = ~pd.Index(least_shingle).duplicated()
+    return joined([split_words(texts[part].filter(is_first[part]), ALPHANUMERIC) for part in parts]), toxic[is_first]
+
+
 def _descend(
     network: recurrent.Weights,
     counted: Sequence[np.ndarray],
@@ -244,7 +250,7 @@ def _in_parts(words: pa.Array) -> list[pa.Array]:
 
 def _spell(words: pa.Array, features: pd.Index) -> _Spelling:
     parts = [
-        (features.get_indexer(part.own), features.get_indexer(part.grams), np.diff(part.bounds))
+        (features.get_indexer(part.own), features.get_indexer(part.grams).astype(np.int32), np.diff(part.bounds))
         for part in map(_hashed, _in_parts(words))
     ]
     own, grams, counts = map(np.concatenate, zip(*parts))
@@ -253,8 +259,11 @@ def _spell(words: pa.Array, features: pd.Index) -> _Spelling:
 
 def _vocabulary(words: Words, toxic: np.ndarray, least_texts: int) -> tuple[pd.Index, np.ndarray]:
     """The features that enough texts have, and how many clean and how many toxic texts have each."""
-    parts = (pd.unique(np.append(part.own, part.grams)) for part in map(_hashed, _in_parts(words.distinct)))
-    features = pd.Index(pd.unique(np.concatenate(list(parts))))
+    hashes = np.empty(0, np.int64)
+    for part in map(_hashed, _in_parts(words.distinct)):
+        hashes = np.sort(np.concatenate([hashes, part.own, part.grams]))
+        hashes = np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
+    features = pd.Index(hashes)
     spelling, texts_with = _spell(words.distinct, features), np.zeros((2, len(features)))
     for label, own_words in zip(toxic, np.split(words.index, words.bounds[1:-1])):
         text = spelling.take(pd.unique(own_words))

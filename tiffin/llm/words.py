@@ -1,6 +1,6 @@
 """Cutting a portion of texts into words, so that further work is done once per distinct word."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +38,14 @@ def split_words(texts: pa.Array, word_bytes: bytes) -> Words:
     return Words(coded.dictionary.cast(pa.string()), index, np.searchsorted(starts, bounds))
 
 
+def joined(parts: Sequence[Words]) -> Words:
+    """The words of several portions of texts, as if they had been split at once."""
+    coded = pa.chunked_array([part.distinct for part in parts], pa.string()).combine_chunks().dictionary_encode()
+    numbers = np.split(coded.indices.to_numpy(), np.cumsum([len(part.distinct) for part in parts]))
+    index = np.concatenate([np.empty(0, np.int32), *(own[part.index] for own, part in zip(numbers, parts))])
+    return Words(coded.dictionary, index, bounds_of([count for part in parts for count in np.diff(part.bounds)]))
+
+
 def letter_words(texts: pa.Array) -> Words:
     """The runs of letters of any script, with their accents, in lower case."""
     rough = split_words(texts, _ALPHABETIC)
