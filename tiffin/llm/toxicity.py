@@ -31,6 +31,7 @@ from tiffin.sources.scratch import stored
 # Character n-grams are taken anywhere in a word, and longer ones as well at its start, where stems are.
 _INNER_GRAMS, _LONGEST_STEM = (4, 5), 9
 _WRONG_LABELS = 0.05
+_STUTTERING = 0.15
 _WINDOWS_AT_ONCE = 1024
 _WORDS_AT_ONCE = 10_000
 _SAMPLE_BYTES_AT_ONCE = 512 * 1024
@@ -159,6 +160,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
     learned = np.zeros((training.learned_dimensions, len(features) + 1), np.float32)
     network = recurrent.initial_weights(2 * (len(counted[0]) + len(learned)), training.hidden_size, random)
     optimiser, label = recurrent.Adam(network), toxic[windows.text]
+    hints = spelling.inputs(counted[0]).sum(axis=0)
 
     def suspicion(embeddings: Sequence[np.ndarray], trained: bool) -> np.ndarray:
         inputs = spelling.inputs(embeddings)
@@ -172,8 +174,12 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
         for step in range(training.steps):
             batch = np.concatenate([random.choice(pool, training.batch_size // len(pools)) for pool in pools])
             rate = training.learning_rate * (1 - step / training.steps)
-            gradients = _descend(network, counted, learned, spelling, windows.words_of(batch), label[batch], rate)
-            optimiser.step(gradients, rate)
+            shown = windows.words_of(batch)
+            # Some clean windows are shown as their worst word over and over, so that faint hints do not add up.
+            stuttering = ~label[batch] & (random.random(len(batch)) < _STUTTERING)
+            worst_word = np.take_along_axis(shown, hints[shown].argmax(axis=0)[None], axis=0)
+            shown = np.where(stuttering & (shown >= 0), worst_word, shown)
+            optimiser.step(_descend(network, counted, learned, spelling, shown, label[batch], rate), rate)
     embeddings = np.vstack([_evidence(texts_with), learned])
     return ToxicityModel(features, embeddings, network, training.window, training.stride)
 
