@@ -103,7 +103,8 @@ def _groups(rows: DataFrame, sketched: DataFrame, similarity: Similarity) -> Dat
 
     # Sets are as large as their texts, so they are made again for the few candidates instead of being kept for all.
     texts = lookup(rows, blocks.select("doc_id"), ["doc_id"], ["text"], "inner")
-    sets = stored(_sketched(texts, similarity, with_sets=True), "sets")
+    # Blocks are cut by id, so the repeats of one row would all end up in one.
+    sets = stored(_sketched(texts.distinct(), similarity, with_sets=True), "sets")
 
     def settle(tiles: DataFrame) -> DataFrame:
         loaded = tiles.join(sets.hint("merge"), "doc_id")
