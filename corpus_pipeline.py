@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but
-the last return a subset of the rows with the columns of the documents; any other column is dropped. Each
+the last return a subset of the rows with all their columns unchanged, whatever these are named. Each
 result is written as Parquet to the shared folder, so a lost executor costs part of one stage at most.
 
 Null and empty texts are not toxic, but go for having no language. Null is a language or source like any
@@ -24,31 +24,38 @@ from tiffin.llm.tokenizing import tokenizer_file, with_token_counts
 from tiffin.llm.toxicity import train_toxicity, with_toxicity
 from tiffin.sources.scratch import stored_alone
 
-COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
+    """The text and the columns that a stage needs, with all others in a struct where no result can clash with them."""
+    return docs.select("text", *needed, F.struct(*docs.drop("text").columns).alias("aside"))
+
+
+def _restored(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    return kept.select("text", "aside.*").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what a model of the folder's labelled documents does not find toxic."""
     model = train_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    scored = with_toxicity(docs.select(*COLUMNS), model)
-    return scored.where(F.col("toxicity") < recipe.TOXIC_FROM_SCORE).select(*COLUMNS)
+    scored = with_toxicity(_set_aside(docs), model)
+    return _restored(scored.where(F.col("toxicity") < recipe.TOXIC_FROM_SCORE), docs)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what is clearly in one of the languages that the documents themselves are marked with."""
-    identified = with_language(docs.select(*COLUMNS), train_languages(docs))
-    return identified.where(F.col("lang_score") >= recipe.LEAST_LANGUAGE_SCORE).select(*COLUMNS)
+    identified = with_language(_set_aside(docs), train_languages(docs))
+    return _restored(identified.where(F.col("lang_score") >= recipe.LEAST_LANGUAGE_SCORE), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of texts that share 80% or more of their five-word shingles."""
-    return without_near_duplicates(docs.select(*COLUMNS))
+    return without_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep whole documents, each at most once, so that domains, languages and sources have their target weights."""
-    counted = with_token_counts(docs.select(*COLUMNS), tokenizer_file(recipe.TOKENIZER))
-    return mix(counted.withColumn("domain", recipe.domain_of("source")), recipe.WITHOUT_REPEATS).select(*COLUMNS)
+    counted = with_token_counts(_set_aside(docs, "doc_id", "lang", "source"), tokenizer_file(recipe.TOKENIZER))
+    return _restored(mix(counted.withColumn("domain", recipe.domain_of("source")), recipe.WITHOUT_REPEATS), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
