@@ -34,8 +34,8 @@ def test_each_stage_removes_its_own_cases_and_leaves_the_others(spark, tmp_path)
         before, docs = docs, stored(stage(spark, docs, data_dir), name)
         removed[name] = {doc_id for (doc_id,) in set(tuples(before, "doc_id")) - set(tuples(docs, "doc_id"))}
         if name != "sequence_packing":
-            assert docs.columns == list(corpus_pipeline.COLUMNS)
-            assert docs.exceptAll(before.select(*docs.columns)).isEmpty()
+            assert docs.columns == before.columns
+            assert docs.exceptAll(before).isEmpty()
     assert removed.pop("source_mixing")
     assert removed == {
         "toxicity": set(range(60)),

@@ -74,10 +74,17 @@ def map_groups(rows: DataFrame, keys: list[str], kernel: Callable[[pa.Table], pa
 
 
 def text_portions(batches: Iterator[pa.RecordBatch], limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
-    """Batches with a ``text`` column, cut to a bounded size."""
+    """Batches with a ``text`` column, joined or cut to about ``limit`` bytes."""
+    held, size = [], 0
     for batch in batches:
-        for part in portions(batch["text"], limit):
-            yield batch[part]
+        for portion in (batch[part] for part in portions(batch["text"], limit)):
+            if held and size + portion.nbytes > limit:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+            held.append(portion)
+            size += portion.nbytes
+    if held:
+        yield pa.concat_batches(held)
 
 
 def new_folder(spark: SparkSession, path: str) -> str:
