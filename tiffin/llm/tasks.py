@@ -1,6 +1,8 @@
 """Running this package's NumPy kernels in Spark tasks, and the files that such tasks read and write."""
 
+import ctypes
 import io
+import platform
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -46,6 +48,14 @@ def _prepare(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def _then_release(results: Iterator) -> Iterator:
+    """After a task, hand freed memory back. Workers are reused, and would keep the peak of each operator in turn."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def text_function(
     spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], result_type: str, portion_bytes: int = PORTION_BYTES
 ) -> Callable[[Column | str], Column]:
@@ -55,14 +65,18 @@ def text_function(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[part]) for part in portions(texts, portion_bytes)] or [kernel(texts)])
 
-    return F.arrow_udf(apply, result_type)
+    def apply_to_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _then_release(map(apply, batches))
+
+    return F.arrow_udf(apply_to_all, result_type)
 
 
 def map_batches(
     rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | pa.Schema
 ) -> DataFrame:
     _prepare(rows.sparkSession)
-    return rows.mapInArrow(kernel, from_arrow_schema(schema) if isinstance(schema, pa.Schema) else schema)
+    fields = from_arrow_schema(schema) if isinstance(schema, pa.Schema) else schema
+    return rows.mapInArrow(lambda batches: _then_release(kernel(batches)), fields)
 
 
 def map_groups(rows: DataFrame, keys: list[str], kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

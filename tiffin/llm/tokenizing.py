@@ -67,13 +67,15 @@ class Encoder:
     """A tokenizer, with the fragments that it has encoded so far."""
 
     def __init__(self, definition: str):
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._may_cut = _cuts_between_words(json.loads(definition))
-        self._known = self._known_ids = pa.array([], pa.binary())
+        self._known = self._known_ids = pa.chunked_array([], pa.binary())
         # Many fragments go to the library as one text, apart by a token that no text has.
         self._separator = f"\0{secrets.token_urlsafe(9)}"
         self._tokenizer.add_tokens([AddedToken(self._separator, normalized=False)])
@@ -88,18 +90,18 @@ class Encoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _ids_of(self, fragments: pa.Array) -> pa.Array:
-        asked = pc.fill_null(pc.index_in(self._known, fragments), -1).to_numpy()
-        found = np.flatnonzero(asked >= 0)
-        rows = np.full(len(fragments), -1)
-        rows[asked[found]] = found
-        missing = np.flatnonzero(rows < 0)
-        rows[missing] = len(self._known) + np.arange(len(missing))
+        asked = pc.index_in(self._known, fragments)
+        found = asked.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(fragments)), found)
+        rows = np.empty(len(fragments), np.intp)
+        rows[np.append(found, missing)] = np.arange(len(fragments))
 
         new = fragments.take(missing)
-        new_ids = (self._ask_library(new[part]) for part in portions(new, _CALL_BYTES))
-        ids = pa.concat_arrays([self._known_ids, *new_ids])
-        if self._known.nbytes + new.nbytes <= REMEMBERED_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        answers = [self._ask_library(new[part]) for part in portions(new, _CALL_BYTES)]
+        new_ids = pa.chunked_array(answers, pa.binary()).combine_chunks()
+        ids = pa.concat_arrays([*self._known_ids.filter(asked.is_valid()).chunks, new_ids])
+        if len(new) and self._known.nbytes + new.nbytes <= REMEMBERED_BYTES:
+            self._known, self._known_ids = _extended(self._known, new), _extended(self._known_ids, new_ids)
         return ids.take(rows)
 
     def _ask_library(self, fragments: pa.Array) -> pa.Array:
@@ -110,6 +112,12 @@ class Encoder:
         return to_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(fragments))))
 
 
+def _extended(column: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+    """A column with more values. Only a small last chunk is copied, which keeps the chunks few."""
+    *chunks, last = column.chunks or [more[:0]]
+    return pa.chunked_array([*chunks, *([last, more] if last.nbytes > 1024**2 else [pa.concat_arrays([last, more])])])
+
+
 def _cuts_between_words(definition: dict) -> bool:
     """Whether ``_fragments`` is known to be safe for a tokenizer. Any other is given whole texts."""
     normalizer, splitter = definition.get("normalizer"), definition.get("pre_tokenizer") or {}
