@@ -24,6 +24,9 @@ from tiffin.sources.scratch import shared_folder
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied = WeakSet()
+_HAS_GLIBC = platform.libc_ver()[0] == "glibc"
+# By glibc's numbers for them: how much free memory a process keeps, and up to what size an array comes from it.
+_KEEPING_OPTIONS = {-1: 256 * 1024**2, -3: 32 * 1024**2}
 
 
 def _prepare(spark: SparkSession) -> None:
@@ -52,10 +55,18 @@ def _then_release(results: Iterator) -> Iterator:
     """After a task, hand freed memory back. Workers are reused, and would keep the peak of each operator in turn."""
     yield from results
     pa.default_memory_pool().release_unused()
-    if platform.libc_ver()[0] == "glibc":
+    if _HAS_GLIBC:
         ctypes.CDLL(None).malloc_trim(0)
 
 
+def _keeping_memory(results: Iterator) -> Iterator:
+    """Reuse freed memory instead, for a kernel that would spend much of its time having fresh pages mapped."""
+    if _HAS_GLIBC:
+        for option, size in _KEEPING_OPTIONS.items():
+            ctypes.CDLL(None).mallopt(option, size)
+    yield from results
+
+
 def text_function(
     spark: SparkSession, kernel: Callable[[pa.Array], pa.Array], result_type: str, portion_bytes: int = PORTION_BYTES
 ) -> Callable[[Column | str], Column]:
@@ -72,11 +83,15 @@ def text_function(
 
 
 def map_batches(
-    rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | pa.Schema
+    rows: DataFrame,
+    kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str | pa.Schema,
+    keep_memory: bool = False,
 ) -> DataFrame:
     _prepare(rows.sparkSession)
     fields = from_arrow_schema(schema) if isinstance(schema, pa.Schema) else schema
-    return rows.mapInArrow(lambda batches: _then_release(kernel(batches)), fields)
+    run = _keeping_memory if keep_memory else _then_release
+    return rows.mapInArrow(lambda batches: run(kernel(batches)), fields)
 
 
 def map_groups(rows: DataFrame, keys: list[str], kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

@@ -60,7 +60,8 @@ def write_tokens(
     order = "doc_id", F.xxhash64("text")
     rows = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
     earlier_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    manifest = map_batches(rows, write, _FILES).withColumn("start", F.zeroifnull(F.sum("n_tokens").over(earlier_files)))
+    files = map_batches(rows, write, _FILES, keep_memory=True)
+    manifest = files.withColumn("start", F.zeroifnull(F.sum("n_tokens").over(earlier_files)))
     manifest.write.parquet(f"{folder}/_manifest")
 
 
@@ -83,7 +84,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     files = read_manifest(spark, path).select("file", "start")
     one_each = files.repartition(max(files.count(), 1))
-    return map_batches(one_each, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return map_batches(one_each, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary", keep_memory=True)
 
 
 def _write_file(
