@@ -12,7 +12,7 @@ from urllib.parse import quote
 from weakref import WeakSet
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -135,11 +135,37 @@ def open_file(uri: str) -> pa.NativeFile:
 def create_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all. A task that is run again replaces its own file."""
     storage, path = _locate(uri)
-    folder, _, name = path.rpartition("/")
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}.draft"
-    with storage.open_output_stream(draft, compression=None, buffer_size=1024**2) as stream:
+    attempt = uuid.uuid4().hex
+    with open_draft(f"{uri}.{attempt}") as stream:
         yield stream
-    storage.move(draft, path)
+    storage.move(_draft_of(f"{path}.{attempt}"), path)
+
+
+def open_draft(uri: str) -> pa.NativeFile:
+    """Write a file that stays hidden unless ``publish_drafts`` is given its name."""
+    storage, path = _locate(uri)
+    return storage.open_output_stream(_draft_of(path), compression=None, buffer_size=1024**2)
+
+
+def publish_drafts(rows: DataFrame, folder: str) -> None:
+    """Show the drafts in a folder that the rows name as their ``file``. A task that is run again does no harm."""
+
+    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = _locate(folder)
+        for batch in batches:
+            for path in (f"{root}/{name}" for name in batch["file"].to_pylist()):
+                if storage.get_file_info(path).type == FileType.NotFound:
+                    storage.move(_draft_of(path), path)
+            yield batch
+
+    # An object store renames by copying, so all cores take part.
+    names = rows.select("file").distinct().repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    map_batches(names, publish, "file string").write.format("noop").mode("overwrite").save()
+
+
+def _draft_of(path: str) -> str:
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/.{name}.draft"
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:

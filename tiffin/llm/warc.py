@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import PORTION_BYTES
 from tiffin.llm.capture_index import LINES_PER_BLOCK, IndexReader, search, url_key, write_index
-from tiffin.llm.tasks import create_file, map_batches, new_folder
+from tiffin.llm.tasks import map_batches, new_folder, open_draft, publish_drafts
 from tiffin.llm.warc_records import REVISIT, gzip_member, info_record, page_record, parse_record
 from tiffin.operators.joins import lookup, shuffle_partitions
 from tiffin.sources.files import Folder
@@ -68,6 +68,9 @@ def write_archive(
     greater ones revisit it. Rows that tie for that id, and rows without an id, are responses too. A null
     html is empty, a null or empty URL is ``about:blank``, and payloads of any size are kept whole. Other
     columns are ignored, and no rows give an archive in which nothing is found.
+
+    Only the files of task attempts that succeeded become visible, so a reader that takes every ``.warc.gz``
+    of the folder meets each record once, also after the loss of an executor.
     """
     folder = new_folder(pages.sparkSession, path)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -80,7 +83,7 @@ def write_archive(
             task = TaskContext.get()
             name = f"pages-{task.partitionId():07}-{number:05}-{task.taskAttemptId()}.warc.gz"
             written = []
-            with create_file(f"{folder}/{name}") as stream:
+            with open_draft(f"{folder}/{name}") as stream:
                 stream.write(gzip_member(info_record(name, date), compression_level))
                 for page in chain([first], waiting):
                     member = gzip_member(page_record(page, date), compression_level)
@@ -94,6 +97,7 @@ def write_archive(
             yield pa.RecordBatch.from_pylist(written, _WRITTEN)
 
     written = stored(map_batches(_with_originals(pages, least_shared_bytes), write, _WRITTEN), "records")
+    publish_drafts(written, folder)
     write_index(_index_entries(written), folder, lines_per_block)
 
 
