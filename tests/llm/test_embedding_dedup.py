@@ -56,6 +56,16 @@ def test_lone_pairs_at_the_threshold_are_found_wherever_partitions_end(spark):
     assert 1 == few < more < most
 
 
+@pytest.mark.parametrize("outlier", [1, 300], ids=["even components", "one large component"])
+def test_pairs_closer_to_the_threshold_than_any_rounding_are_decided_exactly(spark, outlier):
+    random = np.random.default_rng(2)
+    originals = random.normal(size=(60, 256)) * np.where(np.eye(60, 256), outlier, 1) + np.eye(60, 256) * outlier
+    cosines = 0.9 + np.resize([1e-12, -1e-12, 1e-4, -1e-4], (60, 1))
+    vectors = np.vstack([originals, turned(random, originals, cosines)])
+    found = near_duplicate_vectors(frame(spark, enumerate(vectors.tolist()), EMBEDDINGS)).where("NOT kept")
+    assert tuples(found) == [(60 + n, 1, n, False) for n in range(0, 60, 2)]
+
+
 def test_odd_vectors_link_with_nothing_or_as_stated(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     usable = [(10, [1.0, 0.0]), (10, [1.0, 0.0]), (11, [1e300]), (12, [1e-300, 0.0, 0.0]), (13, [-1.0]), (None, [1.0])]

@@ -5,6 +5,10 @@ the vectors by the sides that they take of a series of random hyperplanes, so th
 be close, and compares each with a fixed number of neighbours. The verified pairs of all passes are
 united into groups. A pass is one sort, and costs the same however many copies a vector has.
 
+The sorts carry each vector at one byte a component, with the angle by which that rounding turned it. By
+the triangle inequality this proves or rules out nearly every pair. The few that lie too close to the
+threshold are decided on the full vectors, so the rounding has no effect on the result.
+
 Windows connect a large group without seeing all of its pairs. So the links within each group are
 counted afterwards, exactly, and without listing them.
 """
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.arrays import roots, to_matrix
+from tiffin.llm.arrays import from_binary, roots, to_binary, to_lists, to_matrix
 from tiffin.llm.linking import smallest_reachable, with_groups
 from tiffin.llm.tasks import map_batches, map_groups
 from tiffin.llm.vectors import is_finite
@@ -28,7 +32,9 @@ from tiffin.sources.scratch import stored
 
 _HASH_BITS = 62
 _ORDER = "pass", "key", "vec_id"
-# Passes that share a shuffle, which then holds as many copies of the vectors.
+_HASHED = "vec_id bigint, code binary, error float, pass int, key bigint, waiting boolean"
+_COMPARED = f"{_HASHED}, b bigint, proven boolean"
+# Passes that share a shuffle, which then holds as many copies of the rounded vectors.
 _PASSES_AT_ONCE = 8
 _ROWS_PER_PRODUCT = 256
 # How far, in radians, an angle must be from a limit for rounding errors not to matter.
@@ -59,8 +65,9 @@ def near_duplicate_vectors(
 
     passes = range(passes_needed(vectors.count(), threshold, window, recall))
     waves = (passes[first : first + _PASSES_AT_ONCE] for first in passes[::_PASSES_AT_ONCE])
-    links = stack(*(_window_links(vectors, wave, threshold, window, seed) for wave in waves))
-    groups = smallest_reachable(links, "vec_id")
+    pairs = stack(*(_window_pairs(vectors, wave, threshold, window, seed) for wave in waves))
+    proven, doubtful = (pairs.where(F.col("proven") == is_proven).select("a", "b") for is_proven in (True, False))
+    groups = smallest_reachable(stack(proven, _verified(doubtful, vectors, threshold)), "vec_id")
 
     members = stored(lookup(vectors, groups, ["vec_id"], ["vec_id"], "inner"), "members")
     counted = with_groups(rows.select("vec_id"), _count_links(members, threshold, block_rows), "vec_id")
@@ -87,62 +94,98 @@ def _scaled(vectors: pa.Array, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
     return matrix, np.linalg.norm(matrix, axis=1)
 
 
-def _window_links(vectors: DataFrame, passes: Sequence[int], threshold: float, window: int, seed: int) -> DataFrame:
-    """Links that connect every vector with those of its ``window`` predecessors that are similar enough.
+def _rounded(matrix: np.ndarray, norms: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
+    """As ``code``, each vector at one byte a component; as ``error``, the angle between the two."""
+    codes = np.rint(matrix * (127 / np.abs(matrix).max(axis=1, keepdims=True)))
+    chord = np.linalg.norm(codes / np.linalg.norm(codes, axis=1, keepdims=True) - matrix / norms[:, None], axis=1)
+    return {
+        "code": to_binary(codes.astype(np.int8).ravel(), np.arange(len(codes) + 1) * codes.shape[1]),
+        "error": (2 * np.arcsin(chord / 2)).astype(np.float32),
+    }
+
+
+def _window_pairs(vectors: DataFrame, passes: Sequence[int], threshold: float, window: int, seed: int) -> DataFrame:
+    """Pairs that connect every vector with those of its ``window`` predecessors that are, or may be, similar enough.
 
     A partition's first rows have predecessors in earlier partitions. So each partition also hands on its
     first and last rows, and these few are sorted and compared once more.
     """
-    fields = f"{vectors.schema.toDDL()}, pass int, key bigint, waiting boolean"
 
     def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix, _ = _scaled(batch["embedding"])
+            matrix, norms = _scaled(batch["embedding"])
+            rounded = {"vec_id": batch["vec_id"], **_rounded(matrix, norms)}
             for number in passes:
                 key = (matrix @ _hyperplanes(seed, number, matrix.shape[1]) > 0) @ (1 << np.arange(_HASH_BITS))
                 added = {"pass": np.full(len(key), number, np.int32), "key": key, "waiting": np.ones(len(key), bool)}
-                yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | added)
+                yield pa.record_batch(rounded | added)
 
     def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows that are linked to another as ``b``, and with a null there, the rows to hand on."""
+        """Rows that are paired with another as ``b``, and with a null there, the rows to hand on."""
         held, seen = None, 0
         for batch in batches:
             rows = batch if held is None else pa.concat_batches([held, batch])
-            later, earlier = _similar_neighbours(rows, rows.num_rows - batch.num_rows, threshold, window)
-            linked = rows.take(later).append_column("b", rows["vec_id"].take(earlier))
-            yield linked.set_column(1, "embedding", pa.nulls(len(later), rows["embedding"].type))
+            later, earlier, proven = _similar_neighbours(rows, rows.num_rows - batch.num_rows, threshold, window)
+            paired = rows.set_column(1, "code", pa.nulls(rows.num_rows, rows["code"].type)).take(later)
+            yield paired.append_column("b", rows["vec_id"].take(earlier)).append_column("proven", pa.array(proven))
             yield _handed_on(batch[: max(window - seen, 0)], waiting=True)
             held, seen = rows[-window:], seen + batch.num_rows
         if seen > window:
             yield _handed_on(held[-(seen - window) :], waiting=False)
 
-    hashed = map_batches(vectors, hash_vectors, fields).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-    within = stored(map_batches(hashed, slide, f"{fields}, b bigint"), "windows")
-    borders = within.where(F.col("b").isNull()).drop("b").repartition("pass").sortWithinPartitions(*_ORDER)
-    found = within.unionByName(map_batches(borders, slide, f"{fields}, b bigint"))
-    return stored(found.select(F.col("vec_id").alias("a"), "b").dropna(), "links")
+    hashed = map_batches(vectors, hash_vectors, _HASHED).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+    within = stored(map_batches(hashed, slide, _COMPARED), "windows")
+    borders = within.where(F.col("b").isNull()).drop("b", "proven").repartition("pass").sortWithinPartitions(*_ORDER)
+    found = within.unionByName(map_batches(borders, slide, _COMPARED))
+    return stored(found.select(F.col("vec_id").alias("a"), "b", "proven").dropna(), "pairs")
 
 
 def _handed_on(rows: pa.RecordBatch, waiting: bool) -> pa.RecordBatch:
     marked = rows.drop_columns("waiting").append_column("waiting", pa.repeat(waiting, rows.num_rows))
-    return marked.append_column("b", pa.nulls(rows.num_rows, pa.int64()))
+    unpaired = marked.append_column("b", pa.nulls(rows.num_rows, pa.int64()))
+    return unpaired.append_column("proven", pa.nulls(rows.num_rows, pa.bool_()))
 
 
 def _similar_neighbours(rows: pa.RecordBatch, first: int, threshold: float, window: int) -> tuple[np.ndarray, ...]:
-    """A spanning forest of the similar pairs in the windows of the waiting rows from ``first`` on."""
-    matrix, norms = _scaled(rows["embedding"])
+    """Pairs in the windows of the waiting rows from ``first`` on, and whether each is proven to be similar.
+
+    The proven ones come as a spanning forest. A doubtful one is left out if that connects its ends already.
+    """
+    matrix, norms = _scaled(to_lists(*from_binary(rows["code"], np.int8)))
+    units, error, limit = matrix / norms[:, None], rows["error"].to_numpy().astype(np.float64), math.acos(threshold)
+    least_cosine = math.cos(min(limit + 2 * error.max(), math.pi)) - _SAFETY
     number, waiting = rows["pass"].to_numpy(), np.asarray(rows["waiting"])
-    later_parts, earlier_parts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    proven, doubtful = [np.empty((2, 0), np.int64)], [np.empty((2, 0), np.int64)]
     for start in range(first, rows.num_rows, _ROWS_PER_PRODUCT):
         own, near = slice(start, start + _ROWS_PER_PRODUCT), slice(max(start - window, 0), start + _ROWS_PER_PRODUCT)
-        later, earlier = np.nonzero(matrix[own] @ matrix[near].T / np.outer(norms[own], norms[near]) >= threshold)
-        later, earlier = later + own.start, earlier + near.start
+        cosines = units[own] @ units[near].T
+        close = np.nonzero(cosines >= least_cosine)
+        later, earlier = pairs = np.stack(close) + [[own.start], [near.start]]
         inside = (earlier < later) & (later - earlier <= window) & (number[later] == number[earlier]) & waiting[later]
-        later_parts.append(later[inside])
-        earlier_parts.append(earlier[inside])
-    root = roots(rows.num_rows, np.concatenate(later_parts), np.concatenate(earlier_parts))
+        pairs, excess = pairs[:, inside], np.arccos(cosines[close][inside].clip(-1, 1)) - limit
+        doubt = error[pairs].sum(axis=0) + _SAFETY
+        proven.append(pairs[:, excess < -doubt])
+        doubtful.append(pairs[:, np.abs(excess) <= doubt])
+    root, doubtful = roots(rows.num_rows, *np.hstack(proven)), np.hstack(doubtful)
     linked = np.flatnonzero(root != np.arange(rows.num_rows))
-    return linked, root[linked]
+    later, earlier = np.hstack([[linked, root[linked]], doubtful[:, np.not_equal(*root[doubtful])]])
+    return later, earlier, np.arange(len(later)) < len(linked)
+
+
+def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose full vectors reach the threshold."""
+
+    def keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix, norms = _scaled(batch["both"].flatten())
+            cosines = (matrix[::2] * matrix[1::2]).sum(axis=1) / (norms[::2] * norms[1::2])
+            yield batch.drop_columns("both").filter(cosines >= threshold)
+
+    distinct = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    ends = stored(distinct.withColumn("vec_id", F.explode(F.array("a", "b"))), "ends")
+    loaded = lookup(vectors, ends, ["vec_id"], ["vec_id"], "inner")
+    both = loaded.groupBy("a", "b").agg(F.collect_list("embedding").alias("both"))
+    return stored(map_batches(both, keep_similar, "a bigint, b bigint"), "verified")
 
 
 def _count_links(members: DataFrame, threshold: float, block_rows: int) -> DataFrame:
