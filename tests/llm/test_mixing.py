@@ -38,6 +38,17 @@ def test_siblings_make_up_for_a_shortage_before_ancestors_do(spark, mixture, bud
     assert {row[:3]: row[4] for row in tuples(leaf_budgets(docs, mixture))} == dict(zip(SUPPLY, budgets))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_siblings_that_span_many_tasks_fill_up_to_one_level(spark):
+    draw = Random(1)
+    rows = [(n, "web", "en", f"host{n}", draw.randint(1, 400)) for n in range(3000)]
+    mixture = Mixture(tokens=400_001, default_weight=0.1)
+    leaves = tuples(leaf_budgets(spark.createDataFrame(rows, FIELDS), mixture), "supply", "budget")
+    level = max(level for level in range(400) if sum(min(row[4], level) for row in rows) <= mixture.tokens)
+    assert len(leaves) == 3000 and sum(budget for _, budget in leaves) == mixture.tokens
+    assert all(min(supply, level) <= budget <= min(supply, level + 1) for supply, budget in leaves)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_each_leaf_gives_a_seeded_prefix_of_exactly_its_budget(spark):
     draw = Random(0)

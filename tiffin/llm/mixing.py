@@ -9,7 +9,7 @@ order, epoch after epoch, and takes the prefix that fills its budget.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.wide_rows import WideRows
@@ -17,6 +17,9 @@ from tiffin.operators.joins import lookup
 from tiffin.operators.ordered import running
 from tiffin.sources.scratch import stored
 
+# Sums of decimals are the same in any order, and so wherever tasks divide the siblings.
+_WEIGHT_TYPE = "decimal(24, 12)"
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -24,7 +27,8 @@ class Mixture:
 
     ``weights`` maps paths such as ``("web",)`` or ``("web", "en")`` to a weight among the node's
     siblings. A node that is not listed weighs ``default_weight``, and one that weighs 0 is left out.
-    The budget is ``tokens`` if given, and otherwise ``share`` times the tokens of the corpus.
+    Weights count to twelve decimals and lie below 10^12. The budget is ``tokens`` if given, and otherwise
+    ``share`` times the tokens of the corpus.
     """
 
     weights: Mapping[tuple[str | None, ...], float] = field(default_factory=dict)
@@ -88,7 +92,7 @@ def _weight(mixture: Mixture, depth: int) -> Column:
         for path, weight in mixture.weights.items()
         if len(path) == depth
     )
-    return F.coalesce(*listed, F.lit(float(mixture.default_weight)))
+    return F.coalesce(*listed, F.lit(float(mixture.default_weight))).cast(_WEIGHT_TYPE)
 
 
 def _budgets(rows: DataFrame, mixture: Mixture) -> DataFrame:
@@ -107,7 +111,7 @@ def _budgets(rows: DataFrame, mixture: Mixture) -> DataFrame:
             .agg(F.sum("supply").alias("supply"), F.sum("capacity").alias("capacity"))
             .withColumns({"parent": F.slice("path", 1, depth - 1), "weight": _weight(mixture, depth)})
         )
-        nodes = _share_out(children.join(parents, "parent"))
+        nodes = _share_out(lookup(children, stored(parents, "parents"), ["parent"], ["path"], "inner"))
     return nodes
 
 
@@ -115,22 +119,27 @@ def _share_out(children: DataFrame) -> DataFrame:
     """Give siblings, one row each, a ``budget`` in proportion to their weights but within their capacities.
 
     In order of capacity per weight, the siblings that run dry come first. The others split what is left;
-    rounding their running total makes whole tokens that add up.
+    rounding their running total makes whole tokens that add up. The siblings are spread over tasks, since
+    a language may have as many sources as the web has hosts.
     """
-    in_order = Window.partitionBy("parent").orderBy(F.try_divide("capacity", "weight"), "path")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    siblings = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    tokens_left = F.col("to_share") - F.zeroifnull(F.sum("capacity").over(before))
-    weight_left = F.sum("weight").over(siblings) - F.zeroifnull(F.sum("weight").over(before))
-    marked = children.withColumn("dry", F.col("capacity") * weight_left <= tokens_left * F.col("weight"))
-
-    rest = F.col("to_share") - F.sum(F.when(F.col("dry"), F.col("capacity")).otherwise(0)).over(siblings)
-    claims = F.sum(F.when(~F.col("dry"), F.col("weight")))
-
-    def handed_out(frame) -> Column:
-        return F.zeroifnull(F.rint(rest * (claims.over(frame) / claims.over(siblings)))).cast("bigint")
-
-    budget = F.when(F.col("dry"), F.col("capacity")).otherwise(handed_out(so_far) - handed_out(before))
-    return marked.select("path", "supply", F.least(budget, "capacity").alias("budget"))
+    swept = running(
+        children.withColumn("reach", F.try_divide("capacity", F.col("weight").cast("double"))),
+        ["parent"],
+        ["reach", "path"],
+        sums={"capacity_so_far": F.col("capacity"), "weight_so_far": F.col("weight")},
+        totals={"all_weight": F.col("weight")},
+    )
+    weight_after = F.col("all_weight") - F.col("weight_so_far")
+    weight_left = weight_after + F.col("weight")
+    tokens_left = F.col("to_share") - F.col("capacity_so_far") + F.col("capacity")
+    can_supply = F.col("capacity") * weight_left.cast("double") > tokens_left * F.col("weight").cast("double")
+    # Both only fall, so their greatest values are those at the first sibling that does not run dry.
+    left = F.max(tokens_left).alias("rest"), F.max(weight_left).alias("claims")
+    splits = stored(swept.where(can_supply).groupBy("parent").agg(*left), "splits")
+
+    def owed_to(weight: Column) -> Column:
+        return F.rint(F.col("rest") * (weight.cast("double") / F.col("claims").cast("double"))).cast("bigint")
+
+    share = F.when(weight_left <= F.col("claims"), owed_to(weight_left) - owed_to(weight_after))
+    budget = F.least(share, "capacity").alias("budget")
+    return lookup(swept, splits, ["parent"], ["path"]).select("path", "supply", budget)
