@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpus import EMBEDDINGS, data_folder, frame, run_sql, table
 from tests.support import assert_same_rows, changed_settings, tuples
-from tiffin.llm import queries, sql
+from tiffin.llm import embedding_dedup, queries, sql
 from tiffin.llm.embedding_dedup import near_duplicate_vectors, passes_needed
 
 
@@ -56,6 +56,29 @@ def test_lone_pairs_at_the_threshold_are_found_wherever_partitions_end(spark):
     assert 1 == few < more < most
 
 
+@pytest.mark.parametrize("pass_cost", [2048, 8], ids=["compared in blocks", "in further passes"])
+def test_lone_pairs_within_a_loose_cluster_are_found(spark, monkeypatch, pass_cost):
+    monkeypatch.setattr(embedding_dedup, "_COMPARISONS_PER_PASS", pass_cost, raising=False)
+    random = np.random.default_rng(3)
+    originals = turned(random, random.normal(size=(500, 63)), 1)
+    # A third of the rows have cosines of about 0.75 with each other, and of 0.905 with one partner.
+    aside = np.vstack([originals, turned(random, originals, 0.62)]) / 2
+    vectors = np.vstack([np.hstack([np.full((1000, 1), 0.75**0.5), aside]), random.normal(size=(2000, 64))])
+    found = tuples(near_duplicate_vectors(frame(spark, enumerate(vectors.tolist()), EMBEDDINGS), window=16))
+    groups = np.array([group for _, _, group, _ in found])
+    assert (groups[:500] == groups[500:1000]).mean() >= 0.99
+    assert groups[1000:].tolist() == list(range(1000, 3000))
+
+
+def test_a_single_link_between_two_crowds_of_copies_is_found(spark, tmp_path):
+    angles = np.repeat([0, 1e-4, np.arccos(0.9) + 0.5e-4, np.arccos(0.9) + 1.5e-4, 2], [100, 1, 1, 100, 100])
+    rows = list(enumerate(np.column_stack([np.cos(angles), np.sin(angles)]).tolist()))
+    rows = [(vec_id * 37 % 302, vector) for vec_id, vector in rows]
+    found = near_duplicate_vectors(frame(spark, rows, EMBEDDINGS), window=8, block_rows=40)
+    data_dir = data_folder(tmp_path, embeddings=table(rows, EMBEDDINGS))
+    assert_same_rows(found, run_sql(sql.SIMILAR_VECTORS, data_dir, "embeddings"))
+
+
 @pytest.mark.parametrize("outlier", [1, 300], ids=["even components", "one large component"])
 def test_pairs_closer_to_the_threshold_than_any_rounding_are_decided_exactly(spark, outlier):
     random = np.random.default_rng(2)

@@ -5,6 +5,10 @@ the vectors by the sides that they take of a series of random hyperplanes, so th
 be close, and compares each with a fixed number of neighbours. The verified pairs of all passes are
 united into groups. A pass is one sort, and costs the same however many copies a vector has.
 
+Where vectors crowd, a window spans less and a pass finds less. So each pass measures, for every vector, the
+chance that it missed a partner at the threshold. Vectors stay in further passes until that chance is small
+enough, or until it is cheaper to compare all that are left with each other.
+
 The sorts carry each vector at one byte a component, with the angle by which that rounding turned it. By
 the triangle inequality this proves or rules out nearly every pair. The few that lie too close to the
 threshold are decided on the full vectors, so the rounding has no effect on the result.
@@ -33,10 +37,12 @@ from tiffin.sources.scratch import stored
 _HASH_BITS = 62
 _ORDER = "pass", "key", "vec_id"
 _HASHED = "vec_id bigint, code binary, error float, pass int, key bigint, waiting boolean"
-_COMPARED = f"{_HASHED}, b bigint, proven boolean"
+_COMPARED = f"{_HASHED}, b bigint, proven boolean, shared int"
 # Passes that share a shuffle, which then holds as many copies of the rounded vectors.
 _PASSES_AT_ONCE = 8
 _ROWS_PER_PRODUCT = 256
+# Taking a vector through a pass is reckoned to cost as much as this many comparisons within blocks.
+_COMPARISONS_PER_PASS = 2048
 # How far, in radians, an angle must be from a limit for rounding errors not to matter.
 _SAFETY = 1e-6
 
@@ -51,8 +57,8 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """For every row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id it reaches) and ``kept``.
 
-    Vectors are linked if their cosine, in double precision, is ``threshold`` or more. There are as many
-    passes as it takes to find a lone pair at the threshold with about the probability ``recall``; closer
+    Vectors are linked if their cosine, in double precision, is ``threshold`` or more. A lone pair at the
+    threshold is found with the probability ``recall``, however crowded its surroundings are; closer
     pairs are found more surely. ``block_rows`` bounds the memory of a task and has no effect on the result.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has no id links with
@@ -63,11 +69,13 @@ def near_duplicate_vectors(
     usable = F.col("vec_id").isNotNull() & is_finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
     vectors = stored(rows.where(usable).groupBy("vec_id").agg(F.max("embedding").alias("embedding")), "vectors")
 
-    passes = range(passes_needed(vectors.count(), threshold, window, recall))
-    waves = (passes[first : first + _PASSES_AT_ONCE] for first in passes[::_PASSES_AT_ONCE])
-    pairs = stack(*(_window_pairs(vectors, wave, threshold, window, seed) for wave in waves))
+    pairs, crowded = _run_passes(vectors, threshold, window, recall, seed)
     proven, doubtful = (pairs.where(F.col("proven") == is_proven).select("a", "b") for is_proven in (True, False))
     groups = smallest_reachable(stack(proven, _verified(doubtful, vectors, threshold)), "vec_id")
+    if not crowded.isEmpty():
+        missed = _links_between_groups(with_groups(crowded, groups, "vec_id"), threshold, window, block_rows)
+        if not missed.isEmpty():
+            groups = smallest_reachable(stack(groups.toDF("a", "b").where("a != b"), missed), "vec_id")
 
     members = stored(lookup(vectors, groups, ["vec_id"], ["vec_id"], "inner"), "members")
     counted = with_groups(rows.select("vec_id"), _count_links(members, threshold, block_rows), "vec_id")
@@ -75,12 +83,57 @@ def near_duplicate_vectors(
 
 
 def passes_needed(n_vectors: int, threshold: float, window: int, recall: float) -> int:
-    """Two vectors meet in a pass if they agree on as many hashes as narrow all vectors down to a window."""
+    """The passes to start with: enough for evenly spread vectors, of which every hash tells half apart."""
     agree = 1 - math.acos(threshold) / math.pi
     meet = agree ** math.log2(max(n_vectors / window, 1))
     return 1 if meet >= recall else math.ceil(math.log(1 - recall) / math.log(1 - meet))
 
 
+def _run_passes(
+    vectors: DataFrame, threshold: float, window: int, recall: float, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs of all passes, and the vectors for which these fall short of ``recall``.
+
+    A pair has had its chance once either of its ends has, so those vectors need only meet each other.
+    """
+    agree = 1 - math.acos(threshold) / math.pi
+    crowded, pairs = vectors.withColumns({"depth": F.lit(0), "tries": F.lit(0)}), []
+    done, planned = 0, passes_needed(vectors.count(), threshold, window, recall)
+    while planned:
+        passes = range(done, done := done + planned)
+        waves = (passes[first : first + _PASSES_AT_ONCE] for first in range(0, planned, _PASSES_AT_ONCE))
+        found = stack(*(_window_pairs(crowded, wave, threshold, window, seed) for wave in waves))
+        pairs.append(found.where(F.col("proven").isNotNull()))
+        sums = {name: F.col(name) + F.col(f"more_{name}") for name in ("depth", "tries")}
+        measured = crowded.join(_depths(found, planned), "vec_id").withColumns(sums)
+        # Hyperplanes that thin a crowd quickly also part its pairs, so a single pass's depth would promise too much.
+        miss = F.pow(1 - F.pow(F.lit(agree), F.col("depth") / done), F.col("tries")).alias("miss")
+        crowded = stored(measured.select(*vectors.columns, *sums, miss).where(F.col("miss") > 1 - recall), "crowded")
+        planned = min(_passes_worth_running(crowded, done, recall), _PASSES_AT_ONCE)
+    return stack(*pairs), crowded.select(*vectors.columns)
+
+
+def _depths(found: DataFrame, n_passes: int) -> DataFrame:
+    """Per vector, its depths in these passes added up, and in how many of them there were hashes enough.
+
+    The depth is how many leading hashes a partner has to share to be met for sure: one more than do the rows a
+    whole window before and after the vector. A vector with neither such row has met all others, and is left out.
+    """
+    ends = found.where(F.col("shared").isNotNull()).withColumn("vec_id", F.explode(F.array("a", "b")))
+    by_pass = ends.groupBy("vec_id", "pass").agg((F.max("shared") + 1).alias("depth"))
+    sums = F.sum("depth").alias("more_depth"), F.count_if(F.col("depth") <= _HASH_BITS).alias("more_tries")
+    return by_pass.groupBy("vec_id").agg(*sums, F.count("*").alias("n_passes")).where(F.col("n_passes") == n_passes)
+
+
+def _passes_worth_running(crowded: DataFrame, done: int, recall: float) -> int:
+    """How many more passes save the most work, by sparing vectors the comparison with all crowded ones."""
+    wanted = F.greatest(F.ceil(done * (math.log(1 - recall) / F.log("miss") - 1)), F.lit(1)).alias("wanted")
+    affordable = F.col("wanted") * _COMPARISONS_PER_PASS < crowded.count()
+    counts = crowded.where("miss < 1").select(wanted).where(affordable).groupBy("wanted").count().collect()
+    passes, spared = np.array([(0, 0), *sorted(counts)]).T
+    return int(passes[np.argmax(spared.cumsum() - passes * _COMPARISONS_PER_PASS)])
+
+
 @lru_cache(maxsize=2 * _PASSES_AT_ONCE)
 def _hyperplanes(seed: int, number: int, dimensions: int) -> np.ndarray:
     """Drawn dimension by dimension, so that padding a vector does not change its hashes."""
@@ -109,6 +162,8 @@ def _window_pairs(vectors: DataFrame, passes: Sequence[int], threshold: float, w
 
     A partition's first rows have predecessors in earlier partitions. So each partition also hands on its
     first and last rows, and these few are sorted and compared once more.
+
+    The two ends of each window come as a pair too, with a null as ``proven`` and their ``shared`` leading hashes.
     """
 
     def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +181,9 @@ def _window_pairs(vectors: DataFrame, passes: Sequence[int], threshold: float, w
         for batch in batches:
             rows = batch if held is None else pa.concat_batches([held, batch])
             later, earlier, proven = _similar_neighbours(rows, rows.num_rows - batch.num_rows, threshold, window)
-            paired = rows.set_column(1, "code", pa.nulls(rows.num_rows, rows["code"].type)).take(later)
-            yield paired.append_column("b", rows["vec_id"].take(earlier)).append_column("proven", pa.array(proven))
+            yield _paired(rows, later, earlier, pa.array(proven), pa.nulls(len(later), pa.int32()))
+            later, shared = _shared_hashes(rows, window)
+            yield _paired(rows, later, later - window, pa.nulls(len(later), pa.bool_()), pa.array(shared, pa.int32()))
             yield _handed_on(batch[: max(window - seen, 0)], waiting=True)
             held, seen = rows[-window:], seen + batch.num_rows
         if seen > window:
@@ -135,15 +191,33 @@ def _window_pairs(vectors: DataFrame, passes: Sequence[int], threshold: float, w
 
     hashed = map_batches(vectors, hash_vectors, _HASHED).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
     within = stored(map_batches(hashed, slide, _COMPARED), "windows")
-    borders = within.where(F.col("b").isNull()).drop("b", "proven").repartition("pass").sortWithinPartitions(*_ORDER)
-    found = within.unionByName(map_batches(borders, slide, _COMPARED))
-    return stored(found.select(F.col("vec_id").alias("a"), "b", "proven").dropna(), "pairs")
+    borders = within.where(F.col("b").isNull()).drop("b", "proven", "shared")
+    found = within.unionByName(map_batches(borders.repartition("pass").sortWithinPartitions(*_ORDER), slide, _COMPARED))
+    return stored(found.select(F.col("vec_id").alias("a"), "b", "proven", "pass", "shared").dropna(subset="b"), "pairs")
+
+
+def _paired(
+    rows: pa.RecordBatch, later: np.ndarray, earlier: np.ndarray, proven: pa.Array, shared: pa.Array
+) -> pa.RecordBatch:
+    for name in ("code", "error", "key"):
+        rows = rows.set_column(rows.schema.get_field_index(name), name, pa.nulls(rows.num_rows, rows[name].type))
+    paired = rows.take(later).append_column("b", rows["vec_id"].take(earlier))
+    return paired.append_column("proven", proven).append_column("shared", shared)
 
 
 def _handed_on(rows: pa.RecordBatch, waiting: bool) -> pa.RecordBatch:
     marked = rows.drop_columns("waiting").append_column("waiting", pa.repeat(waiting, rows.num_rows))
     unpaired = marked.append_column("b", pa.nulls(rows.num_rows, pa.int64()))
-    return unpaired.append_column("proven", pa.nulls(rows.num_rows, pa.bool_()))
+    unpaired = unpaired.append_column("proven", pa.nulls(rows.num_rows, pa.bool_()))
+    return unpaired.append_column("shared", pa.nulls(rows.num_rows, pa.int32()))
+
+
+def _shared_hashes(rows: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The waiting rows that have a full window, and how many leading hashes each shares with its far end."""
+    number, key, waiting = rows["pass"].to_numpy(), rows["key"].to_numpy(), np.asarray(rows["waiting"])
+    later = window + np.flatnonzero((number[window:] == number[:-window]) & waiting[window:])
+    bit_length = np.searchsorted(1 << np.arange(_HASH_BITS), key[later] ^ key[later - window], side="right")
+    return later, _HASH_BITS - bit_length
 
 
 def _similar_neighbours(rows: pa.RecordBatch, first: int, threshold: float, window: int) -> tuple[np.ndarray, ...]:
@@ -188,6 +262,52 @@ def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFra
     return stored(map_batches(both, keep_similar, "a bigint, b bigint"), "verified")
 
 
+def _links_between_groups(crowded: DataFrame, threshold: float, window: int, block_rows: int) -> DataFrame:
+    """Links that connect any two groups in which some of these vectors reach the threshold, block by block.
+
+    A group that fills a window gets blocks of its own, which need not meet each other. The rest share theirs.
+    """
+    large = stored(crowded.groupBy("component_id").count().where(F.col("count") > window), "large")
+    sized = lookup(crowded, large, ["component_id"], ["vec_id"])
+    n_blocks = F.ceil(F.coalesce("count", F.lit(sized.where(F.isnull("count")).count())) / block_rows)
+    owner = F.when(F.col("count").isNotNull(), F.col("component_id"))
+    block = F.concat_ws("/", owner, F.pmod(F.xxhash64("vec_id"), n_blocks))
+    blocked = stored(sized.select("component_id", "embedding", owner.alias("owner"), block.alias("block")), "blocks")
+
+    def link(tile: pa.Table) -> pa.Table:
+        matrix, norms = _scaled(tile["embedding"])
+        ids, group = np.unique(tile["component_id"].to_numpy(), return_inverse=True)
+        low, high = (np.flatnonzero(tile["block"].to_numpy() == tile[side].to_numpy()) for side in ("low", "high"))
+        a, b = np.nonzero(matrix[low] @ matrix[high].T / np.outer(norms[low], norms[high]) >= threshold)
+        root = ids[roots(len(ids), group[low[a]], group[high[b]])]
+        return pa.table({"a": ids, "b": root}).filter(ids != root)
+
+    meetings = _blocks_within_reach(blocked, threshold)
+    sides = meetings.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    tiles = lookup(blocked, stored(sides, "meetings"), ["block"], ["embedding"], "inner")
+    return stored(map_groups(tiles, ["low", "high"], link, "a bigint, b bigint"), "missed")
+
+
+def _blocks_within_reach(blocked: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of blocks, ``low`` and ``high``, but for those of one group or that the triangle inequality keeps apart."""
+
+    def enclose(block: pa.Table) -> pa.Table:
+        matrix, norms = _scaled(block["embedding"])
+        units = matrix / norms[:, None]
+        radius = np.arccos((units @ units[0]).clip(-1, 1)).max()
+        ball = block.select(["block", "owner"])[:1].append_column("centre", pa.array([units[0].tolist()]))
+        return ball.append_column("radius", pa.array([radius]))
+
+    schema = "block string, owner bigint, centre array<double>, radius double"
+    balls = stored(map_groups(blocked, ["block"], enclose, schema), "balls")
+    both = balls.select(F.struct("*").alias("low")).crossJoin(balls.select(F.struct("*").alias("high")))
+    products = F.zip_with("low.centre", "high.centre", lambda x, y: F.zeroifnull(x * y))
+    reach = F.col("low.radius") + F.col("high.radius") + math.acos(threshold)
+    near = F.aggregate(products, F.lit(0.0), lambda x, y: x + y) >= F.cos(F.least(reach, F.pi())) - _SAFETY
+    unlinked = both.where("low.block <= high.block AND (low.owner = high.owner) IS NOT TRUE")
+    return unlinked.where(near).select(F.col("low.block").alias("low"), F.col("high.block").alias("high"))
+
+
 def _count_links(members: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Each member's ``component_id``, and as ``n_links`` how many others of its group reach the threshold.
 
