@@ -49,6 +49,23 @@ def test_a_small_model_keeps_its_bound_and_still_backs_off(spark):
     assert model.identify(texts).field("lang_pred").to_pylist() == list(SYLLABLES)
 
 
+def test_words_beyond_the_broadcast_score_as_in_a_model_that_fits(spark):
+    examples = frame(spark, [*EXAMPLES, (30, "schubergwazel", "aa")])
+    texts = ["schubergwazel", "xkarx xkarx schu", "xüx ka", "kakakakakaka wa", "漢字", "", None, EXAMPLES[1][1]]
+    docs = frame(spark, [*enumerate(texts), (0, texts[0])], clashing="row word lang_score")
+    whole, joined = (
+        tuples(with_language(docs, train_languages(examples, max_entries=bound)), "doc_id", "lang_pred", "lang_score")
+        for bound in (10**6, 300)
+    )
+    assert [row[:2] for row in joined] == [row[:2] for row in whole] and joined[0][1] == "aa"
+    assert [row[2] for row in joined] == pytest.approx([row[2] for row in whole], rel=1e-9)
+
+
+def test_a_model_within_its_bound_keeps_its_rarest_word(spark):
+    model = train_languages(frame(spark, [(1, "ka " * 1000 + "zelwa", "aa"), (2, "zel wa", "bb")]), max_entries=300)
+    assert model.identify(pa.array(["zelwa"])).field("lang_pred").to_pylist() == ["aa"]
+
+
 def test_the_query_is_right_on_held_out_documents(spark, small_data):
     found = queries.language_id(spark, small_data).toPandas().merge(pd.read_parquet(f"{small_data}/documents.parquet"))
     unseen = found[found["held_out"]]

@@ -7,18 +7,18 @@ A text belongs to the language in which its words score best.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.arrays import owners, reduce_rows, take_rows
+from tiffin.llm.arrays import owners, reduce_rows, take_rows, to_lists, to_matrix
 from tiffin.llm.tasks import map_batches, text_function, text_portions
-from tiffin.llm.words import character_grams, letter_words, word_hashes
+from tiffin.llm.wide_rows import WideRows
+from tiffin.llm.words import Words, character_grams, letter_words, word_hashes
 from tiffin.operators.joins import lookup
 from tiffin.sources.scratch import stored
 
@@ -32,18 +32,17 @@ _PENALTY = np.log(10)
 class _Frequencies:
     """The log frequencies of one kind of feature, in the languages that know each."""
 
-    def __init__(self, features: np.ndarray, languages: np.ndarray, log_frequencies: np.ndarray):
+    def __init__(self, features: np.ndarray, languages: np.ndarray, gains: np.ndarray):
         order = np.lexsort((languages, features))
-        distinct, first = np.unique(features[order], return_index=True)
-        self._features, self._bounds = pd.Index(distinct), np.append(first, len(order))
-        self._languages = languages[order].astype(np.int32)
-        # Scores are kept as the gain over the penalty, so a language that lacks a feature needs no entry.
-        self._gains = (log_frequencies[order] - log_frequencies.min(initial=0) + _PENALTY).astype(np.float32)
+        self._features, first = np.unique(features[order], return_index=True)
+        self._bounds, self._languages, self._gains = np.append(first, len(order)), languages[order], gains[order]
 
     def score(self, word: np.ndarray, features: np.ndarray, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """By language and word, the mean score of the word's known features; and which words have any."""
-        rows = self._features.get_indexer(features.view(np.int64))
-        word, rows = word[rows >= 0], rows[rows >= 0]
+        rows = np.searchsorted(self._features, features.view(np.int64))
+        found = rows < len(self._features)
+        found[found] = self._features[rows[found]] == features.view(np.int64)[found]
+        word, rows = word[found], rows[found]
         entries, bounds = take_rows(self._bounds, rows)
         cells = self._languages[entries] * np.int64(shape[1]) + word[owners(bounds)]
         known = np.bincount(word, minlength=shape[1])
@@ -53,10 +52,15 @@ class _Frequencies:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages in ascending order; and the frequencies of words, 1-grams, 2-grams and so on."""
+    """The learned languages in ascending order; and the frequencies of words, 1-grams, 2-grams and so on.
+
+    A model too large to broadcast has only its commonest features in ``frequencies``, and all in ``entries``.
+    Its methods then know just the former; ``with_language`` uses all.
+    """
 
     languages: list[str]
     frequencies: list[_Frequencies]
+    entries: DataFrame | None = None
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
         """By language and word. A word of which nothing is known scores 0 in all."""
@@ -73,11 +77,12 @@ class LanguageModel:
 
     def identify(self, texts: pa.Array) -> pa.Array:
         words = letter_words(texts)
-        counts = np.diff(words.bounds)
-        best, confidence = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        return self.decide(_totals(self.word_scores(words.distinct), words), np.diff(words.bounds))
+
+    def decide(self, totals: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """The language of texts, from their total scores by language and their numbers of words."""
+        best, confidence = np.full(len(counts), len(self.languages)), np.zeros(len(counts))
         if self.languages:
-            by_word = self.word_scores(words.distinct)
-            totals = np.stack([reduce_rows(np.add, scores[words.index], words.bounds) for scores in by_word])
             # The words of a text are far from independent, so their evidence is taken to grow with the root.
             evidence = totals[:, counts > 0] / np.sqrt(counts[counts > 0])
             best[counts > 0] = evidence.argmax(axis=0)
@@ -86,11 +91,17 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, confidence], ["lang_pred", "lang_score"])
 
 
+def _totals(by_word: np.ndarray, words: Words) -> np.ndarray:
+    """By language and text, the sum of its words' scores."""
+    sums = [reduce_rows(np.add, scores[words.index], words.bounds) for scores in by_word]
+    return np.reshape(sums, (len(by_word), len(words.bounds) - 1))
+
+
 def train_languages(examples: DataFrame, longest_gram: int = 4, max_entries: int = 5_000_000) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of all rows; those without a language or a letter teach nothing.
 
-    Every word of every row is counted. The model then keeps what is frequent enough for it to have at most
-    ``max_entries`` entries of about 24 bytes, which bounds its broadcast. Rarer words are scored by backoff.
+    Every word of every row is counted. The model keeps all that was counted. At most ``max_entries`` entries of
+    about 24 bytes are broadcast and the others are joined, so that bound has no effect on ``with_language``.
     """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,39 +112,54 @@ def train_languages(examples: DataFrame, longest_gram: int = 4, max_entries: int
             found = {"lang": languages.dictionary.take(pairs >> 32), "text": words.distinct.take(pairs & 0xFFFFFFFF)}
             yield pa.record_batch({**found, "count": counts})
 
+    total = F.sum("count").alias("count")
+    labelled = examples.select(F.col("lang").cast("string"), "text").dropna()
+    words = map_batches(labelled, count_words, "lang string, text string, count bigint")
+    features = _features_of(words.groupBy("lang", "text").agg(total), "lang", longest_gram)
+    counts = stored(features.groupBy("lang", "length", "feature").agg(total), "features")
+    totals = counts.groupBy("lang", "length").agg(F.sum("count").alias("total"), F.min("count").alias("least"))
+    totals = stored(totals, "totals")
+    languages = sorted(lang for (lang,) in totals.select("lang").distinct().collect())
+
+    # Scores are kept as the gain over the penalty, so a language that lacks a feature needs no entry.
+    rarest = F.min(F.col("least") / F.col("total")).over(Window.partitionBy("length"))
+    number = (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).cast("int")
+    totals = totals.withColumns({"rarest": rarest, "language": number})
+    frequency = (F.col("count") / F.col("total")).alias("frequency")
+    gain = (F.log(frequency) - F.log("rarest") + float(_PENALTY)).cast("float").alias("gain")
+    with_totals = lookup(counts, totals, ["lang", "length"], ["feature"])
+    entries = with_totals.select("length", "feature", "language", gain, frequency)
+
+    fits = counts.count() <= max_entries
+    held = (entries if fits else _commonest(entries, max_entries)).drop("frequency").toArrow()
+    of_length = (held.filter(pc.field("length") == length) for length in range(longest_gram + 1))
+    columns = ([own[name].to_numpy() for name in ("feature", "language", "gain")] for own in of_length)
+    return LanguageModel(languages, [_Frequencies(*own) for own in columns], None if fits else entries)
+
+
+def _features_of(counted: DataFrame, owner: str, longest_gram: int) -> DataFrame:
+    """From words as ``text`` with a ``count``, partial counts of their features by the ``owner`` column."""
+
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in text_portions(batches):
             whole = _WORD, np.arange(words.num_rows), word_hashes(words["text"])
             for length, word, features in (whole, *character_grams(words["text"], longest_gram)):
                 found = pa.table(words.drop_columns("text").take(word))
                 found = found.append_column("feature", [features.view(np.int64)])
-                sums = found.group_by(["lang", "feature"], use_threads=False).aggregate([("count", "sum")])
+                sums = found.group_by([owner, "feature"], use_threads=False).aggregate([("count", "sum")])
                 sums = sums.rename_columns({"count_sum": "count"})
                 yield from sums.append_column("length", [np.full(len(sums), length, np.int32)]).to_batches()
 
-    total = F.sum("count").alias("count")
-    labelled = examples.select(F.col("lang").cast("string"), "text").dropna()
-    words = map_batches(labelled, count_words, "lang string, text string, count bigint")
-    features = map_batches(
-        words.groupBy("lang", "text").agg(total),
-        count_features,
-        "lang string, feature bigint, count bigint, length int",
-    )
-    counts = stored(features.groupBy("lang", "length", "feature").agg(total), "features")
-    totals = stored(counts.groupBy("lang", "length").agg(F.sum("count").alias("total")), "totals")
+    return map_batches(counted, count_features, f"{owner} string, feature bigint, count bigint, length int")
 
-    # The frequencies of one language and length add up to 1, so few of them can reach the cut-off.
-    cut_off = totals.count() / max_entries
-    frequency = (F.col("count") / F.col("total")).alias("frequency")
-    with_totals = lookup(counts, totals, ["lang", "length"], ["feature"])
-    kept = with_totals.where(frequency >= cut_off).select("lang", "length", "feature", frequency).toArrow()
 
-    languages = sorted(pc.unique(kept["lang"]).to_pylist())
-    language = pc.index_in(kept["lang"], pa.array(languages, pa.string())).to_numpy()
-    feature, log_frequency = kept["feature"].to_numpy(), np.log(kept["frequency"].to_numpy())
-    of_length = (kept["length"].to_numpy() == length for length in range(longest_gram + 1))
-    frequencies = [_Frequencies(feature[own], language[own], log_frequency[own]) for own in of_length]
-    return LanguageModel(languages, frequencies)
+def _commonest(entries: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` entries. A feature comes with those of all its languages, or not at all."""
+    level = F.floor(16 * F.log2(F.max("frequency"))).alias("level")
+    features = stored(entries.groupBy("length", "feature").agg(level, F.count("*").alias("size")), "levels")
+    sizes = features.groupBy("level").agg(F.sum("size").alias("size")).toArrow().sort_by([("level", "descending")])
+    levels = sizes["level"].filter(sizes["size"].to_numpy().cumsum() <= limit).to_pylist()
+    return entries.join(features.where(F.col("level").isin(levels)).hint("merge"), ["length", "feature"], "left_semi")
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -143,8 +169,59 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is every text if no language was learned. Ties, as for an unknown script, go to the first language in
     ascending order, with the low score that an even split gives. Every row is kept with its other columns.
     """
+    if model.entries is not None:
+        rows = WideRows(docs, "texts")
+        return rows.attach(_identified_by_join(rows.narrow(text=F.col("text")), model), "inner")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     result_type = "lang_pred string, lang_score double"
     identify = text_function(docs.sparkSession, lambda texts: shared.value.identify(texts), result_type)
     identified = docs.withColumn("lang_pred", identify("text"))
     return identified.withColumns({name: F.col("lang_pred")[name] for name in ("lang_pred", "lang_score")})
+
+
+def _identified_by_join(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """The language of each ``row``. Words that are broadcast are scored in place, and the rest through a join."""
+    shared = texts.sparkSession.sparkContext.broadcast(replace(model, entries=None))
+    n_languages = len(model.languages)
+
+    def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in text_portions(batches):
+            words, edges = letter_words(portion["text"]), np.arange(portion.num_rows + 1)
+            shape, hashes = (n_languages, len(words.distinct)), word_hashes(words.distinct)
+            scores, known = shared.value.frequencies[_WORD].score(np.arange(len(hashes)), hashes, shape)
+            places = np.flatnonzero(~known[words.index])
+            rest = to_lists(words.distinct.take(words.index[places]), np.searchsorted(places, words.bounds))
+            totals = to_lists(_totals(scores, words).T.ravel(), edges * n_languages)
+            yield pa.record_batch({"row": portion["row"], "n": np.diff(words.bounds), "totals": totals, "rest": rest})
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            totals, added = to_matrix(batch["totals"], np.float64, n_languages).T, batch["added"].flatten()
+            text = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch["added"]).fill_null(0))
+            totals[added.field("language").to_numpy(), text] += added.field("score").to_numpy()
+            decided = shared.value.decide(totals, batch["n"].to_numpy())
+            yield pa.RecordBatch.from_struct_array(decided).append_column("row", batch["row"])
+
+    schema = "row bigint, n bigint, totals array<double>, rest array<string>"
+    common = stored(map_batches(texts, score_common, schema), "common")
+    rest = common.select("row", F.explode("rest").alias("word"))
+    scored = lookup(rest, _word_scores_by_join(rest.select("word").distinct(), model), ["word"], ["row"], "inner")
+    sums = scored.groupBy("row", "language").agg(F.sum("score").alias("score"))
+    added = sums.groupBy("row").agg(F.collect_list(F.struct("language", "score")).alias("added"))
+    both = common.drop("rest").join(added.hint("merge"), "row", "left")
+    return map_batches(both, decide, "lang_pred string, lang_score double, row bigint")
+
+
+def _word_scores_by_join(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """``word_scores`` from all of a model's entries, as a ``score`` by ``word`` and ``language``, without zeros."""
+    once = words.select("word", F.col("word").alias("text"), F.lit(1).cast("bigint").alias("count"))
+    features = stored(_features_of(once, "word", len(model.frequencies) - 1), "asked")
+    gains = model.entries.groupBy("length", "feature").agg(F.collect_list(F.struct("language", "gain")).alias("gains"))
+    known = lookup(features, gains, ["length", "feature"], ["word"], "inner", fits=False)
+
+    of_word = Window.partitionBy("word")
+    rank = F.rank().over(of_word.orderBy(F.col("length") != _WORD, F.desc("length")))
+    best = known.withColumn("rank", rank).where("rank = 1")
+    shares = best.withColumn("share", F.col("count") / F.sum("count").over(of_word))
+    by_language = shares.select("word", "share", F.inline("gains")).groupBy("word", "language")
+    return stored(by_language.agg(F.sum(F.col("share") * F.col("gain")).alias("score")), "scores")
