@@ -28,6 +28,15 @@ def test_a_query_stops_reading_once_no_outsider_can_qualify():
     assert np.flatnonzero(winners).tolist() == [0, 1, 2] and depths[0] < 900
 
 
+@pytest.mark.parametrize("dominant", [3, 20])
+def test_an_easy_query_reads_little_more_than_its_dominant_candidates(dominant):
+    candidates = np.random.default_rng(0).integers(0, 100, (900, 8))
+    candidates[-dominant:] += 1000
+    winners, depths = SortedLists(candidates).winners(np.ones((1, 8), np.int64), np.zeros((1, 900), bool), 3)
+    assert np.flatnonzero(winners).tolist() == sorted(np.argsort(-candidates.sum(axis=1), kind="stable")[:3])
+    assert depths[0] <= 2 * dominant
+
+
 def test_the_query_on_usual_vectors(spark, medium_data):
     expected = run_sql(sql.BEST_INNER_PRODUCTS, medium_data, "embeddings")
     assert_same_rows(queries.exact_top_k(spark, medium_data), expected)

@@ -106,22 +106,34 @@ class SortedLists:
         seen_values, seen = np.zeros((n_lists, n), exact_type), np.zeros((n_lists, n), bool)
         winners, depths = ~barred, np.zeros(len(queries), np.int64)
         reading, depth = np.flatnonzero(winners.sum(axis=1) > k), 0
+        squared_gains = np.zeros(n)
         while len(reading):
-            # Checking the bounds costs more than reading on, so each round reads two thirds of what is left.
-            stretch = slice(depth, depth := n - (n - depth) // 3)
+            # The depth doubles from k, so that easy queries stop early. Near the end, a third of what is left stays.
+            stretch = slice(depth, depth := min(max(2 * depth, k, 1), n - (n - depth) // 3))
             np.put_along_axis(seen_values, self._candidates[:, stretch], values[:, stretch], axis=1)
             np.put_along_axis(seen, self._candidates[:, stretch], True, axis=1)
+            gains = (self._values[:, stretch] - self._values[:, [-1]]).astype(np.float64)
+            squared_gains += np.bincount(self._candidates[:, stretch].ravel(), gains.ravel() ** 2, n)
 
             # An entry that was not read yet lies between the next one of its list and the last.
-            lower, upper = (
-                weights[reading] @ np.where(seen, seen_values, values[:, [limit]]) for limit in (-1, min(depth, n - 1))
-            )
+            last, following = values[:, [-1]], values[:, [min(depth, n - 1)]]
+
+            # By Cauchy-Schwarz no lower bound is above this ceiling. While more than k upper bounds are, a query
+            # cannot stop; a few candidates are enough to show that, and spare it the bounds of all the others.
+            own, few = weights[reading].astype(np.float64), slice(8 * k)
+            ceiling = own @ last + np.linalg.norm(own, axis=1, keepdims=True) * np.sqrt(squared_gains.max())
+            above = own @ np.where(seen[:, few], seen_values[:, few], following) - n > ceiling
+            hopeful = reading[((above & ~barred[reading, few]).sum(axis=1) <= k) | (depth == n)]
+            if not len(hopeful):
+                continue
+
+            lower, upper = (weights[hopeful] @ np.where(seen, seen_values, limit) for limit in (last, following))
             for bound in (lower, upper):
                 bound -= place.astype(exact_type)
-                bound[barred[reading]] = -beyond
+                bound[barred[hopeful]] = -beyond
             kth_lower = np.partition(lower, n - k, axis=1)[:, [n - k]]
             may_qualify = upper >= kth_lower
             settled = may_qualify.sum(axis=1) == k
-            winners[reading[settled]], depths[reading[settled]] = may_qualify[settled], depth
-            reading = reading[~settled]
+            winners[hopeful[settled]], depths[hopeful[settled]] = may_qualify[settled], depth
+            reading = np.setdiff1d(reading, hopeful[settled])
         return winners, depths
