@@ -3,6 +3,7 @@
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but
 the last return a subset of the rows with all their columns unchanged, whatever these are named. Each
 result is written as Parquet to the shared folder, so a lost executor costs part of one stage at most.
+A stage that trains a model hands that memory back once the model is broadcast, so the stages do not add up.
 
 Null and empty texts are not toxic, but go for having no language. Null is a language or source like any
 other. Repeated rows are treated alike up to the mixing, texts of any length are processed whole, and no
@@ -20,6 +21,7 @@ from tiffin.llm.minhash import without_near_duplicates
 from tiffin.llm.mixing import mix
 from tiffin.llm.packing import cut_into_pieces, pack
 from tiffin.llm.queries import read_table
+from tiffin.llm.tasks import release_memory
 from tiffin.llm.tokenizing import tokenizer_file, with_token_counts
 from tiffin.llm.toxicity import train_toxicity, with_toxicity
 from tiffin.sources.scratch import stored_alone
@@ -36,14 +38,16 @@ def _restored(kept: DataFrame, docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what a model of the folder's labelled documents does not find toxic."""
-    model = train_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    scored = with_toxicity(_set_aside(docs), model)
+    examples, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    scored = with_toxicity(_set_aside(docs), train_toxicity(examples, labels))
+    release_memory()
     return _restored(scored.where(F.col("toxicity") < recipe.TOXIC_FROM_SCORE), docs)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what is clearly in one of the languages that the documents themselves are marked with."""
     identified = with_language(_set_aside(docs), train_languages(docs))
+    release_memory()
     return _restored(identified.where(F.col("lang_score") >= recipe.LEAST_LANGUAGE_SCORE), docs)
 
 

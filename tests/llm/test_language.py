@@ -1,6 +1,7 @@
 """Language identification against a word-by-word version, and on held-out documents."""
 
 import math
+import pickle
 from collections import Counter, defaultdict
 from random import Random
 
@@ -66,6 +67,26 @@ def test_a_model_within_its_bound_keeps_its_rarest_word(spark):
     assert model.identify(pa.array(["zelwa"])).field("lang_pred").to_pylist() == ["aa"]
 
 
+def test_a_large_model_is_fetched_in_parts_and_packed_without_losing_a_word(spark, monkeypatch):
+    # Made up for the test: every number, spelled in letters, is a word that only one language has.
+    examples = spark.range(700_000).selectExpr(
+        "translate(string(id), '0123456789', 'abcdefghij') AS text", "string(id % 3) AS lang"
+    )
+    fetch, sizes = type(examples).toArrow, []
+    words = fetch(examples)["text"].combine_chunks()
+
+    def counted_fetch(rows):
+        fetched = fetch(rows)
+        sizes.append(len(fetched))
+        return fetched
+
+    monkeypatch.setattr(type(examples), "toArrow", counted_fetch)
+    model = train_languages(examples)
+    assert max(sizes) < len(words) / 2
+    assert len(pickle.dumps(model)) < 18 * sum(sizes)
+    assert (model.word_scores(words) > 0).T.nonzero()[1].tolist() == [n % 3 for n in range(len(words))]
+
+
 def test_the_query_is_right_on_held_out_documents(spark, small_data):
     found = queries.language_id(spark, small_data).toPandas().merge(pd.read_parquet(f"{small_data}/documents.parquet"))
     unseen = found[found["held_out"]]

@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.arrays import owners, reduce_rows, take_rows, to_lists, to_matrix
-from tiffin.llm.tasks import map_batches, text_function, text_portions
+from tiffin.llm.arrays import bounds_of, owners, reduce_rows, take_rows, to_lists, to_matrix
+from tiffin.llm.tasks import map_batches, release_memory, text_function, text_portions
 from tiffin.llm.wide_rows import WideRows
 from tiffin.llm.words import Words, character_grams, letter_words, word_hashes
 from tiffin.operators.joins import lookup
@@ -27,15 +27,28 @@ UNDETERMINED = "und"
 _WORD = 0
 # An unknown feature counts as this much rarer than the rarest that is known.
 _PENALTY = np.log(10)
+# Until they are packed, entries take several times their final size.
+_ENTRIES_AT_ONCE = 300_000
 
 
 class _Frequencies:
     """The log frequencies of one kind of feature, in the languages that know each."""
 
-    def __init__(self, features: np.ndarray, languages: np.ndarray, gains: np.ndarray):
+    def __init__(self, n_languages: int, n_entries: int):
+        """No features yet, in the narrowest types that can number so many languages and entries."""
+        self._features, self._bounds = np.empty(0, np.int64), np.zeros(1, np.min_scalar_type(-n_entries - 1))
+        self._languages, self._gains = np.empty(0, np.min_scalar_type(n_languages)), np.empty(0, np.float32)
+
+    def extend(self, entries: pa.Table) -> None:
+        """Add all entries of some features, which are greater than those so far."""
+        features, languages, gains = (entries[name].to_numpy() for name in ("feature", "language", "gain"))
         order = np.lexsort((languages, features))
-        self._features, first = np.unique(features[order], return_index=True)
-        self._bounds, self._languages, self._gains = np.append(first, len(order)), languages[order], gains[order]
+        features, sizes = np.unique(features, return_counts=True)
+        ends = len(self._gains) + bounds_of(sizes)[1:]
+        self._features = np.append(self._features, features)
+        self._bounds = np.append(self._bounds, ends.astype(self._bounds.dtype))
+        self._languages = np.append(self._languages, languages[order].astype(self._languages.dtype))
+        self._gains = np.append(self._gains, gains[order])
 
     def score(self, word: np.ndarray, features: np.ndarray, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """By language and word, the mean score of the word's known features; and which words have any."""
@@ -44,7 +57,7 @@ class _Frequencies:
         found[found] = self._features[rows[found]] == features.view(np.int64)[found]
         word, rows = word[found], rows[found]
         entries, bounds = take_rows(self._bounds, rows)
-        cells = self._languages[entries] * np.int64(shape[1]) + word[owners(bounds)]
+        cells = self._languages[entries].astype(np.int64) * shape[1] + word[owners(bounds)]
         known = np.bincount(word, minlength=shape[1])
         sums = np.bincount(cells, self._gains[entries], shape[0] * shape[1]).reshape(shape)
         return sums / np.maximum(known, 1), known > 0
@@ -101,7 +114,7 @@ def train_languages(examples: DataFrame, longest_gram: int = 4, max_entries: int
     """Learn from ``text`` and ``lang`` of all rows; those without a language or a letter teach nothing.
 
     Every word of every row is counted. The model keeps all that was counted. At most ``max_entries`` entries of
-    about 24 bytes are broadcast and the others are joined, so that bound has no effect on ``with_language``.
+    about 17 bytes are broadcast and the others are joined, so that bound has no effect on ``with_language``.
     """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,11 +143,25 @@ def train_languages(examples: DataFrame, longest_gram: int = 4, max_entries: int
     with_totals = lookup(counts, totals, ["lang", "length"], ["feature"])
     entries = with_totals.select("length", "feature", "language", gain, frequency)
 
-    fits = counts.count() <= max_entries
-    held = (entries if fits else _commonest(entries, max_entries)).drop("frequency").toArrow()
-    of_length = (held.filter(pc.field("length") == length) for length in range(longest_gram + 1))
-    columns = ([own[name].to_numpy() for name in ("feature", "language", "gain")] for own in of_length)
-    return LanguageModel(languages, [_Frequencies(*own) for own in columns], None if fits else entries)
+    n_entries = counts.count()
+    if n_entries <= max_entries:
+        return LanguageModel(languages, _packed(entries, n_entries, len(languages), longest_gram))
+    held = stored(_commonest(entries, max_entries), "commonest")
+    return LanguageModel(languages, _packed(held, max_entries, len(languages), longest_gram), entries)
+
+
+def _packed(entries: DataFrame, at_most: int, n_languages: int, longest_gram: int) -> list[_Frequencies]:
+    """Fetch all entries, range by range of their features. These are hashes, so the ranges are evenly filled."""
+    frequencies = [_Frequencies(n_languages, at_most) for _ in range(longest_gram + 1)]
+    parts = -(-at_most // _ENTRIES_AT_ONCE)
+    for part in range(parts):
+        low, high = (edge * 2**64 // parts - 2**63 for edge in (part, part + 1))
+        fetched = entries.where(F.col("feature").between(low, high - 1)).drop("frequency").toArrow()
+        for length, kind in enumerate(frequencies):
+            kind.extend(fetched.filter(pc.equal(fetched["length"], length)))
+        del fetched
+        release_memory()
+    return frequencies
 
 
 def _features_of(counted: DataFrame, owner: str, longest_gram: int) -> DataFrame:

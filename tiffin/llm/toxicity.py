@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tiffin.llm import recurrent
 from tiffin.llm.arrays import bounds_of, owners, portions, reduce_rows, take_rows
 from tiffin.llm.sketches import shingle_sets
-from tiffin.llm.tasks import text_function
+from tiffin.llm.tasks import release_memory, text_function
 from tiffin.llm.words import ALPHANUMERIC, Words, character_grams, joined, split_words, word_hashes
 from tiffin.operators.frames import small_frame, stack
 from tiffin.sources.scratch import stored
@@ -136,7 +136,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
             chosen.append((draw, toxic))
     wanted = F.broadcast(small_frame(docs.sparkSession, chosen, {"draw": "bigint", "toxic": "boolean"}))
     sample = texts.join(wanted, "draw").select("draw", "text", "toxic").distinct().toArrow().sort_by("draw")
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), training)
+    examples, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
+    del sample
+    release_memory()
+    return fit(examples, toxic, training)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -153,7 +156,9 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
     """A model from a sample of texts, and whether each is toxic."""
     random = np.random.default_rng(training.seed)
     words, toxic = _without_near_copies(texts, toxic)
+    release_memory()
     features, texts_with = _vocabulary(words, toxic, training.least_texts)
+    release_memory()
     spelling, windows = _spell(words.distinct, features), _Windows(words, training.window, training.stride)
     # A text of the sample is shown the counts of the others only, just as a new text will be.
     counted = [_evidence(texts_with, leaving_out=label) for label in (0, 1)]
