@@ -37,6 +37,13 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with instants in UTC."""
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()

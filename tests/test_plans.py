@@ -2,12 +2,14 @@
 
 import re
 from datetime import timedelta
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, bronze_of, event, silver_of
-from tests.support import changed_settings
+from tests.support import assert_same_rows, changed_settings, shuffled_bytes
+from tiffin.domain import EVENT_ORDER
 from tiffin.features.point_in_time import facts_at_event
 from tiffin.features.supply import drivers_near_orders, in_grid
 from tiffin.jobs.gold import build_gold
@@ -81,6 +83,27 @@ def test_an_upsert_leaves_other_files_alone_and_silver_stays_a_plain_scan(spark,
     assert plan.count("FileScan") == 1 and not re.search("Exchange|Join|Window", plan)
 
 
+def test_an_upsert_too_large_to_broadcast_shuffles_neither_kept_rows_nor_new_steps(spark, lake):
+    # The raw texts are made up for the test, and random so that a shuffle cannot compress them.
+    steps = [event(f"o{n}", raw_value=Random(n).randbytes(2000).hex()) for n in range(1500)]
+    held, new = steps[:1000], steps[1000:]
+    newer, older = ([step | {"event_ts": at(shift)} for step in held[shift + 1 :: 63]] for shift in (1, -1))
+    lake.silver.overwrite(silver_of(spark, *held).coalesce(2))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        before = shuffled_bytes(spark)
+        lake.silver.upsert(silver_of(spark, *newer, *older, *new), only_newer_by=EVENT_ORDER)
+        assert 0 < shuffled_bytes(spark) - before < sum(len(step["raw_value"]) for step in steps) / 10
+    expected = {step["order_id"]: step for step in [*steps, *newer]}
+    assert_same_rows(lake.silver.read(), silver_of(spark, *expected.values()))
+
+
+def test_an_upsert_of_older_events_rewrites_no_file(spark, lake):
+    lake.silver.upsert(silver_of(spark, event(when=at(5))))
+    files = set(lake.silver.last_commit().files)
+    lake.silver.upsert(silver_of(spark, event(when=at(4))), only_newer_by=EVENT_ORDER)
+    assert files <= set(lake.silver.last_commit().files) and lake.silver.read().count() == 1
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_salts_follow_the_counts_and_null_keys_go_around_the_join(spark, plan_of):
     facts = spark.range(12_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key")
