@@ -2,13 +2,14 @@
 
 from datetime import date
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import add_file, at, bronze_of, event, frame, landed, message, silver_of
-from tests.support import assert_same_rows, changed_settings, records, run_sql, tuples
+from tests.support import assert_same_rows, changed_settings, records, run_sql, shuffled_bytes, tuples
 from tiffin.domain import EVENT_ORDER, LANDING_ORDER
 from tiffin.features.serving import publish_lookups
 from tiffin.jobs.upkeep import unused_files
@@ -22,7 +23,7 @@ from tiffin.sources.landing import files_per_day
 from tiffin.sources.replay import Replay, Spans
 from tiffin.sources.scratch import shared_folder
 from tiffin.sources.table import Table
-from tiffin.streaming import queries, runner, sql
+from tiffin.streaming import drills, queries, runner, sql
 from tiffin.streaming.medallion import run_to_marts, start_bronze, start_silver
 from tiffin.streaming.messages import DistinctMessages, HotKeys
 from tiffin.streaming.metrics import HourlyMetrics, RejectMonitor, SlidingCancelRate, TooLateEvents
@@ -303,3 +304,16 @@ def test_progress_accounts_for_every_message(spark, awkward_data):
     first = next(batch for batch in batches if batch["stream_name"] == "bronze")
     assert first["backlog_rows"] == messages - first["input_rows"] > 0
     assert any(batch["backlog_rows"] > 0 for batch in batches if batch["stream_name"] == "silver")
+
+
+def test_batches_that_stop_and_resume_never_shuffle_the_stored_texts(spark, lake):
+    # The raw texts are made up for the test, and random so that a shuffle cannot compress them.
+    held = [event(f"o{n}", raw_value=Random(n).randbytes(4000).hex()) for n in range(500)]
+    corrections = [landed(f"o{n}", when=at(n), eta_minutes=55) for n in range(3)]
+    lake.silver.overwrite(silver_of(spark, *held).coalesce(1))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        before = shuffled_bytes(spark)
+        drills.crash_drill(lake, bronze_of(spark, *corrections, landed(None)))
+        assert 0 < shuffled_bytes(spark) - before < sum(len(step["raw_value"]) for step in held) / 10
+    assert tuples(lake.silver.read().groupBy("eta_minutes").count()) == [(30, 497), (55, 3)]
+    assert lake.quarantine.read().count() == 1
