@@ -44,6 +44,12 @@ def shuffled_bytes(spark: SparkSession) -> int:
     return context.statusStore().executorList(True).head().totalShuffleWrite()
 
 
+def last_plan(spark: SparkSession) -> str:
+    """The physical plan of what the session ran last, which may be a write."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with instants in UTC."""
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()

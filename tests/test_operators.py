@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.support import changed_settings, in_order, tuples
-from tiffin.operators import joins
+from tiffin.operators import joins, key_filter
 from tiffin.operators.components import with_components
 from tiffin.operators.joins import lookup, matching, not_matching
 from tiffin.operators.latest import last_rows_per_key, latest_per_key
@@ -104,6 +104,22 @@ def test_one_key_is_spread_over_many_tasks(spark):
     assert max(sizes) < 8000 / 5
 
 
+@pytest.mark.parametrize(("masks", "most_others"), [(2**20, 5), (16, 500), (1, 1000)])
+def test_a_key_filter_misses_no_key_however_full_it_is(spark, monkeypatch, masks, most_others):
+    monkeypatch.setattr(key_filter, "_MASKS", masks)
+    keys = spark.range(1100).selectExpr("nullif(id, 0) AS key", "nullif(id % 2, 0) AS part")
+    wanted = keys.where("key IS NULL OR key < 100")
+
+    narrower = wanted.withColumn("key", F.col("key").cast("int"))
+    found = tuples(key_filter.maybe_matching(keys, narrower, keys.columns))
+    assert set(tuples(wanted)) <= set(found) and len(found) == len(set(found)) <= 100 + most_others
+
+    rows = keys.union(wanted)
+    once, repeated = map(tuples, key_filter.split_by_repeats(rows, keys.columns))
+    assert in_order(once + repeated) == tuples(rows)
+    assert set(once).isdisjoint(tuples(wanted)) and len(repeated) <= 200 + most_others
+
+
 def test_latest_rows(spark):
     rows = skewed_rows(200)
     groups, given = by_key(rows).values(), frame(spark, rows + rows[:50], FIELDS)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import add_file, at, bronze_of, event, frame, landed, message, silver_of
-from tests.support import assert_same_rows, changed_settings, records, run_sql, shuffled_bytes, tuples
+from tests.support import assert_same_rows, changed_settings, last_plan, records, run_sql, shuffled_bytes, tuples
 from tiffin.domain import EVENT_ORDER, LANDING_ORDER
 from tiffin.features.serving import publish_lookups
 from tiffin.jobs.upkeep import unused_files
@@ -317,3 +317,35 @@ def test_batches_that_stop_and_resume_never_shuffle_the_stored_texts(spark, lake
         assert 0 < shuffled_bytes(spark) - before < sum(len(step["raw_value"]) for step in held) / 10
     assert tuples(lake.silver.read().groupBy("eta_minutes").count()) == [(30, 497), (55, 3)]
     assert lake.quarantine.read().count() == 1
+
+
+def test_batches_shuffle_neither_untouched_keys_nor_the_texts_of_steps_that_land_once(spark, lake):
+    # The long ids and raw texts are made up for the test, and random so that a shuffle cannot compress them.
+    texts = [Random(n).randbytes(2000).hex() for n in range(1000)]
+    held = [event(text) for text in texts[:500]]
+    new = [landed(f"o{n}", when=at(n % 3), raw_value=text) for n, text in enumerate(texts[500:])]
+    corrections = [landed(order, when=at(n), eta_minutes=55) for n in range(3) for order in (texts[n], f"o{n}")]
+    lake.silver.overwrite(silver_of(spark, *held).coalesce(1))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        before = shuffled_bytes(spark)
+        drills.crash_drill(lake, bronze_of(spark, *new, *corrections))
+        assert 0 < shuffled_bytes(spark) - before < sum(map(len, texts)) / 10
+    assert tuples(lake.silver.read().groupBy("eta_minutes").count()) == [(30, 994), (55, 6)]
+
+
+@pytest.mark.parametrize("codec", [None, "gzip"])
+def test_stopped_and_whole_batches_write_zstd_unless_the_session_names_a_codec(spark, tmp_path, codec):
+    session = spark.newSession()
+    if codec:
+        session.conf.set("spark.sql.parquet.compression.codec", codec)
+    rows = [landed(order, when=at(n)) for n in range(3) for order in ("o1", None)]
+    drills.crash_drill(Lake(session, str(tmp_path)), bronze_of(session, *rows))
+    assert {file.name.split(".")[-2] for file in tmp_path.rglob("*.parquet")} == {"gz" if codec else "zstd"}
+
+
+def test_a_replay_deals_rows_to_their_spans_without_sorting_them(spark):
+    rows = bronze_of(spark, *(landed(f"o{n}", when=at(n % 3)) for n in range(9))).coalesce(1)
+    copy = Replay(rows, "_ingested_at", 3)
+    assert "WriteFiles" in last_plan(spark) and "Sort" not in last_plan(spark)
+    copy.release()
+    assert tuples(spark.read.parquet(copy.source), "order_id") == [("o0",), ("o3",), ("o6",)]
