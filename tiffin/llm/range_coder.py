@@ -15,6 +15,8 @@ ids; each stripe's number of digits (16 bits); the stripes' digits (32 bits).
 
 import struct
 import zlib
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 
@@ -32,73 +34,128 @@ _DIGIT = (1 << _DIGIT_BITS) - 1
 _ID_BITS, _CONFIDENCE_BITS = 19, 2
 _SURE = (1 << _CONFIDENCE_BITS) - 1
 _PAIR_SLOTS = 1 << 18
+_STEPS_AT_ONCE, _ROWS_AT_ONCE = 4, 16
+
+# Operands of every step, as arrays: NumPy would convert a Python integer anew for each operation.
+_operand = partial(np.array, dtype=np.int32)
+_ID, _PREDICTION = _operand((1 << _ID_BITS) - 1), _operand((1 << _ID_BITS + _CONFIDENCE_BITS) - 1)
+_ONE_LEVEL, _TWO_LEVELS, _TOP_LEVEL = _operand(1 << _ID_BITS), _operand(2 << _ID_BITS), _operand(_SURE << _ID_BITS)
+_ID_SHIFT, _FREQUENCY_SHIFT, _SIGN_SHIFT = _operand(_ID_BITS), _operand(_FREQUENCY_BITS), _operand(31)
+_PAIR, _PAIR_FACTORS = _operand(_PAIR_SLOTS - 1), (_operand(0x9E3B), _operand(0x2545))
+_CERTAIN = _operand(1 << _PROBABILITY_BITS)
+_LEVELS, _OUTCOMES = np.array(_SURE + 1, np.uint8), np.array(4, np.uint8)
 
 
 class CorruptBlock(ValueError):
     """Stored bytes or decoded ids do not match their checksum."""
 
 
-class _Mixture:
-    """The models of one block. Each step calls ``predict``, in decoding ``id_at``, and then ``learn``."""
+class _Successors:
+    """Orders 1 and 2: the id that has lately followed each context. Row 0 is for order 1 and row 1 for order 2."""
 
     def __init__(self, vocabulary_size: int, stripes: int):
         self._step = 0
-        self._counts = np.zeros(vocabulary_size, np.int64)
+        self._first_pair = vocabulary_size
         self._slots = np.zeros(vocabulary_size + _PAIR_SLOTS, np.int32)
-        # Row 0 is for order 1 and row 1 for order 2, here and in the predictions.
-        self._contexts = np.zeros((2, stripes), np.int64)
+        self._contexts = np.zeros((2, stripes), np.intp)
         self._contexts[1] = vocabulary_size
+        self._previous = np.zeros(stripes, np.int32)
+
+    def predict(self) -> np.ndarray:
+        """Each stripe's predictions: a confidence above an id."""
+        predictions = self._slots.take(self._contexts, mode="wrap")
+        predictions &= _PREDICTION
+        return predictions
+
+    def learn(self, predictions: np.ndarray, ids: np.ndarray, right: np.ndarray) -> None:
+        """Adapt to the ids that came, given once for each order, and move on to the next contexts."""
+        self._step += 1
+        # A wrong guess loses confidence, and is replaced once it has none left.
+        slots = right.astype(np.int32)
+        slots *= _TWO_LEVELS
+        slots -= _ONE_LEVEL
+        slots += predictions
+        bound = slots >> _SIGN_SHIFT
+        bound &= ids
+        np.maximum(slots, bound, out=slots)
+        np.minimum(slots, np.add(ids, _TOP_LEVEL, out=bound), out=slots)
+        slots |= self._step << _ID_BITS + _CONFIDENCE_BITS
+        # Taking the greatest settles stripes that write one slot, whatever their order.
+        np.maximum.at(self._slots, self._contexts.ravel(), slots.ravel())
+
+        latest = ids[0]
+        pairs = self._previous * _PAIR_FACTORS[0]
+        pairs += latest * _PAIR_FACTORS[1]
+        pairs &= _PAIR
+        pairs += self._first_pair
+        self._contexts[0], self._contexts[1], self._previous = latest, pairs, latest
+
+
+class _Mixture:
+    """Order 0, and the weights of all three orders. Both stand still until ``learn`` ends a span of steps.
+
+    Each step calls ``weigh``, in decoding ``id_at``, and then ``intervals``.
+    """
+
+    def __init__(self, vocabulary_size: int):
+        self._counts = np.zeros(vocabulary_size, np.int64)
         # By confidences and agreement: how often no order was right, order 1 alone, order 2 alone, or both.
         self._outcomes = np.zeros((2 << 2 * _CONFIDENCE_BITS, 4), np.int64)
+        self._uncounted = []
+        self._rescale(np.ones_like(self._counts))
 
-    def predict(self) -> None:
-        if self._step & (self._step - 1) == 0 or self._step % 128 == 0:
-            self._rescale()
-        slots = self._slots.take(self._contexts, mode="wrap")
-        self._guess = slots & (1 << _ID_BITS) - 1
-        self._confidence = slots >> _ID_BITS & _SURE
-        agree = self._guess[0] == self._guess[1]
-        self._case = ((self._confidence[0] << _CONFIDENCE_BITS | self._confidence[1]) << 1 | agree).astype(np.intp)
-        self._weight = self._weights.take(self._case, axis=1, mode="wrap")
-        self._base_weight = (1 << _WEIGHT_BITS) - self._weight[0] - self._weight[1]
+    def weigh(self, predictions: np.ndarray) -> None:
+        self._guess = guess = predictions & _ID
+        confidence = (predictions >> _ID_SHIFT).astype(np.uint8)
+        case = confidence[0] * _LEVELS + confidence[1]
+        self._case = case + case + (guess[0] == guess[1]).view(np.uint8)
         # Order 0 spreads its weight over the frequencies of all ids, while a guess puts all of its own on one.
-        self._weight <<= _FREQUENCY_BITS
+        self._weight = weight = self._weights.take(self._case, axis=1, mode="wrap")
+        self._base_weight = _CERTAIN - weight[0]
+        self._base_weight -= weight[1]
+        self._base_weight >>= _FREQUENCY_SHIFT
 
     def id_at(self, target: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the targets: take out the guesses' weights, and invert order 0."""
         if self._inverse is None:
             self._inverse = np.repeat(np.arange(len(self._mass), dtype=np.min_scalar_type(len(self._mass))), self._mass)
-        into = target - self._base_weight * self._below.take(self._guess)
-        in_order = self._guess[0] <= self._guess[1]
-        into[1] -= self._weight[0] * in_order
-        into[0] -= self._weight[1] * ~in_order
-        passed = np.minimum(np.maximum(into, 0, out=into), self._weight, out=into)
-        # At these sizes a floating-point division rounds down exactly, and is much the faster.
-        return self._inverse.take(((target - passed[0] - passed[1]) / self._base_weight).astype(np.intp))
-
-    def learn(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Adapt to the ids that came, and return the start and size of the intervals that they had."""
-        right, index = self._guess == ids, ids.astype(np.intp)
-        before, on = self._weight * (self._guess < ids), self._weight * right
-        start = self._base_weight * self._below.take(index, mode="wrap") + before[0] + before[1]
-        size = self._base_weight * self._mass.take(index, mode="wrap") + on[0] + on[1]
+        guess, weight = self._guess, self._weight
+        into = self._below.take(guess, mode="wrap")
+        in_order = guess[0] <= guess[1]
+        for own, other_weight, other_first in ((into[0], weight[1], ~in_order), (into[1], weight[0], in_order)):
+            own *= self._base_weight
+            own += other_weight * other_first
+            np.minimum(own, target, out=own)
+            np.subtract(target, own, out=own)
+        passed = np.minimum(into, weight, out=into)
+        rest = target - passed[0]
+        rest -= passed[1]
+        return self._inverse.take(rest.view(np.uint32) // self._base_weight.view(np.uint32))
 
-        self._step += 1
-        np.add.at(self._counts, index, 1)
-        np.add.at(self._outcomes.reshape(-1), self._case << 2 | right[1] * np.uint8(2) + right[0], 1)
-        # A wrong guess loses confidence, and is replaced once it has none left.
-        confidence = np.minimum(self._confidence + right * np.int32(2) - 1, _SURE)
-        kept = confidence << _ID_BITS | self._guess
-        slots = kept + (ids - kept) * (confidence < 0) | self._step << _ID_BITS + _CONFIDENCE_BITS
-        # Taking the greatest settles stripes that write one slot, whatever their order.
-        np.maximum.at(self._slots, self._contexts.reshape(-1), slots.reshape(-1))
-        self._contexts[1] = (self._contexts[0] * 0x9E3B + index * 0x2545 & _PAIR_SLOTS - 1) + len(self._counts)
-        self._contexts[0] = index
-        return start, size
+    def intervals(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For ids given once for each order: the start and size of their intervals, and which guesses were right."""
+        right, index = self._guess == ids, ids[0].astype(np.intp)
+        outcome = right.view(np.uint8)
+        self._uncounted.append(self._case * _OUTCOMES + outcome[1] + outcome[1] + outcome[0])
+        return self._mixed(self._below, index, self._guess < ids), self._mixed(self._mass, index, right), right
+
+    def learn(self, ids: np.ndarray) -> None:
+        """Adapt to a span's ids, and to who was right about them."""
+        self._counts += np.bincount(ids.ravel(), minlength=len(self._counts))
+        outcomes, self._uncounted = np.concatenate(self._uncounted, axis=None), []
+        self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(self._outcomes.shape)
+        self._rescale(self._counts)
 
-    def _rescale(self) -> None:
+    def _mixed(self, base: np.ndarray, index: np.ndarray, guesses: np.ndarray) -> np.ndarray:
+        """Order 0's weighted share, plus the weights of the chosen guesses."""
+        total, weight = base.take(index, mode="wrap"), self._weight * guesses
+        total *= self._base_weight
+        total += weight[0]
+        total += weight[1]
+        return total
+
+    def _rescale(self, counts: np.ndarray) -> None:
         """Turn the counts so far into probabilities. Every id, and order 0 itself, keeps some."""
-        counts = self._counts if self._step else np.ones_like(self._counts)
         unseen_share = (np.count_nonzero(counts) << _FREQUENCY_BITS) // (2 * counts.sum())
         floor = max(unseen_share // len(counts), 1)
         self._mass = (floor + counts * ((1 << _FREQUENCY_BITS) - floor * len(counts)) // counts.sum()).astype(np.int32)
@@ -106,7 +163,42 @@ class _Mixture:
         self._inverse = None
         _, first, second, both = self._outcomes.T
         shares = (np.stack([first, second + both]) << _WEIGHT_BITS) // (self._outcomes.sum(axis=1) + 2)
-        self._weights = shares.astype(np.int32)
+        self._weights = shares.astype(np.int32) << _FREQUENCY_BITS
+
+
+def _for_both_orders(ids: np.ndarray) -> np.ndarray:
+    both = np.empty((2, *ids.shape), np.int32)
+    both[:] = ids
+    return both
+
+
+def _transposed(matrix: np.ndarray, dtype) -> np.ndarray:
+    """A copy made a few rows at a time, so that each is fetched from memory only once."""
+    result = np.empty(matrix.shape[::-1], dtype)
+    for row in range(0, len(matrix), _ROWS_AT_ONCE):
+        result[:, row : row + _ROWS_AT_ONCE] = matrix[row : row + _ROWS_AT_ONCE].T
+    return result
+
+
+def _spans(by_step: np.ndarray) -> list[np.ndarray]:
+    """The runs of steps after which the mixture adapts: short ones at first, while it has most to learn."""
+    return np.split(by_step, [step for step in range(1, len(by_step)) if step & (step - 1) == 0 or step % 128 == 0])
+
+
+def _intervals(by_step: np.ndarray, vocabulary_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The start and size of each step's intervals. A model takes a span at a time, so its tables stay in the cache."""
+    successors, mixture = _Successors(vocabulary_size, by_step.shape[1]), _Mixture(vocabulary_size)
+    for span in _spans(by_step):
+        predictions = np.empty((2, *span.shape), np.int32)
+        for step, ids in enumerate(map(_for_both_orders, span)):
+            predictions[:, step] = made = successors.predict()
+            successors.learn(made, ids, made & _ID == ids)
+        for step in range(0, len(span), _STEPS_AT_ONCE):
+            mixture.weigh(predictions[:, step : step + _STEPS_AT_ONCE])
+            starts, sizes, _ = mixture.intervals(_for_both_orders(span[step : step + _STEPS_AT_ONCE]))
+            yield from zip(starts.astype(np.uint64), sizes.astype(np.uint64))
+        if len(span):
+            mixture.learn(span)
 
 
 def encode_block(ids: np.ndarray, vocabulary_size: int) -> bytes:
@@ -116,22 +208,22 @@ def encode_block(ids: np.ndarray, vocabulary_size: int) -> bytes:
     ids = np.ascontiguousarray(ids, "<u4")
     stripes = max(-(-len(ids) // STRIPE_IDS), 1)
     steps = -(-len(ids) // stripes)
-    by_step = np.pad(ids, (0, stripes * steps - len(ids))).reshape(stripes, steps).T.astype(np.int32, "C")
+    by_step = _transposed(np.pad(ids, (0, stripes * steps - len(ids))).reshape(stripes, steps), np.int32)
 
-    model = _Mixture(vocabulary_size, stripes)
-    width = np.full(stripes, _FULL_WIDTH)
-    # A stripe's lower end is summed up in the place of its last digit; carries are settled at the end.
-    sums = np.zeros((steps + 2) * stripes, np.int64)
+    low, width = np.zeros(stripes, np.uint64), np.full(stripes, _FULL_WIDTH, np.uint64)
+    # A stripe's lower end is summed up for the place of its last digit; carries are settled at the end.
+    sums = np.zeros((steps + 2) * stripes, np.uint64)
     place = np.arange(stripes, 2 * stripes)
-    for step_ids in by_step:
-        model.predict()
-        start, size = model.learn(step_ids)
-        unit = width >> _PROBABILITY_BITS
-        np.add.at(sums, place, unit * start)
-        width = unit * size
-        narrow = np.flatnonzero(width < _LEAST_WIDTH)
+    for start, size in _intervals(by_step, vocabulary_size):
+        width >>= _PROBABILITY_BITS
+        start *= width
+        low += start
+        width *= size
+        (narrow,) = (width < _LEAST_WIDTH).nonzero()
         width[narrow] <<= _DIGIT_BITS
-        place[narrow] += stripes
+        finished = place[narrow]
+        sums[finished], low[narrow], place[narrow] = low[narrow], 0, finished + stripes
+    sums[place] = low
 
     lengths = place // stripes + 1
     sums = sums.reshape(-1, stripes)[: lengths.max()]
@@ -150,26 +242,32 @@ def decode_block(block: bytes) -> np.ndarray:
         raise CorruptBlock("the bytes of a block do not match their checksum")
     count, stripes, vocabulary_size, checksum = _HEADER.unpack_from(body)
     lengths = np.frombuffer(body, "<u2", stripes, _HEADER.size).astype(np.int64)
-    digits = np.frombuffer(body, "<u4", offset=_HEADER.size + 2 * stripes).astype(np.int64)
+    digits = np.frombuffer(body, "<u4", offset=_HEADER.size + 2 * stripes).astype(np.uint32)
 
-    model = _Mixture(vocabulary_size, stripes)
-    width = np.full(stripes, _FULL_WIDTH)
+    successors, mixture = _Successors(vocabulary_size, stripes), _Mixture(vocabulary_size)
+    width = np.full(stripes, _FULL_WIDTH, np.uint64)
     place = np.cumsum(lengths) - lengths + 1
-    offset = digits[place - 1] << _DIGIT_BITS | digits[place]
+    offset = digits[place - 1].astype(np.uint64) << _DIGIT_BITS | digits[place]
     by_step = np.empty((-(-count // stripes), stripes), np.int32)
-    for step_ids in by_step:
-        model.predict()
-        unit = width >> _PROBABILITY_BITS
-        step_ids[:] = model.id_at(offset // unit)
-        start, size = model.learn(step_ids)
-        offset -= unit * start
-        width = unit * size
-        narrow = np.flatnonzero(width < _LEAST_WIDTH)
-        width[narrow] <<= _DIGIT_BITS
-        place[narrow] = following = place[narrow] + 1
-        offset[narrow] = offset[narrow] << _DIGIT_BITS | digits[following]
+    for span in _spans(by_step):
+        for step_ids in span:
+            predictions = successors.predict()
+            mixture.weigh(predictions)
+            width >>= _PROBABILITY_BITS
+            step_ids[:] = mixture.id_at((offset // width).astype(np.int32))
+            both = _for_both_orders(step_ids)
+            start, size, right = mixture.intervals(both)
+            successors.learn(predictions, both, right)
+            offset -= width * start.astype(np.uint64)
+            width *= size.astype(np.uint64)
+            (narrow,) = (width < _LEAST_WIDTH).nonzero()
+            width[narrow] <<= _DIGIT_BITS
+            place[narrow] = following = place[narrow] + 1
+            offset[narrow] = offset[narrow] << _DIGIT_BITS | digits[following]
+        if len(span):
+            mixture.learn(span)
 
-    ids = by_step.T.astype("<u4", "C").ravel()[:count]
+    ids = _transposed(by_step, "<u4").ravel()[:count]
     if zlib.crc32(ids) != checksum:
         raise CorruptBlock("the ids of a block do not match their checksum")
     return ids

@@ -9,6 +9,7 @@ import json
 import os
 import secrets
 from functools import lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import AddedToken, Tokenizer
 
 from tiffin.llm.arrays import from_binary, portions, to_binary
+from tiffin.llm.fragment_cache import FragmentCache
 from tiffin.llm.tasks import text_function
 
 ID_TYPE = np.dtype("<u4")
 # A worker keeps the ids of this many bytes of fragments; any others are encoded whenever they occur.
 REMEMBERED_BYTES = 16 * 1024**2
 _CALL_BYTES = 8 * 1024
+_MODEL_CALL_BYTES, _WORDS_IN_A_RUN = 64 * 1024, 64
 
 # Tokenizers that never join characters across the places where ``_fragments`` cuts, by their first step.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -33,6 +36,13 @@ _ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _CHARACTER_STEPS = [{"type": "NFC"}, {"type": "Lowercase"}]
 # Bytes that cannot begin a white-space character in UTF-8.
 _VISIBLE = bytes(byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
+# A fragment that byte-level splitting leaves whole. Regex engines may disagree about the letters of later blocks.
+_ONE_WORD = r"^ ?[^\PL\x{800}-\x{10FFFF}]+$"
+# A byte-level vocabulary spells a printable byte as itself, and the others as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = np.array([256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)], "<u2")
+# The spelling of a byte that UTF-8 never uses.
+_WORD_END = "\xff"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -74,8 +84,10 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._may_cut = _cuts_between_words(json.loads(definition))
-        self._known = self._known_ids = pa.chunked_array([], pa.binary())
+        parsed = json.loads(definition)
+        self._may_cut = _cuts_between_words(parsed)
+        self._model = Tokenizer(self._tokenizer.model) if self._may_cut and _merges_bare_words(parsed) else None
+        self._short, self._long = FragmentCache(1, 16), FragmentCache(16, 64)
         # Many fragments go to the library as one text, apart by a token that no text has.
         self._separator = f"\0{secrets.token_urlsafe(9)}"
         self._tokenizer.add_tokens([AddedToken(self._separator, normalized=False)])
@@ -84,38 +96,51 @@ class Encoder:
         """The ids of each text followed by ``end_id``, as a ragged array. A null text is empty."""
         data, text_bounds = from_binary(texts)
         cuts = _fragments(data, text_bounds) if self._may_cut else np.unique(text_bounds)
-        coded = to_binary(data, cuts).dictionary_encode()
-        ids, fragment_bounds = from_binary(self._ids_of(coded.dictionary).take(coded.indices), ID_TYPE)
+        ids, fragment_bounds = from_binary(self._ids_of(to_binary(data, cuts)), ID_TYPE)
         bounds = fragment_bounds[np.searchsorted(cuts, text_bounds)]
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _ids_of(self, fragments: pa.Array) -> pa.Array:
-        asked = pc.index_in(self._known, fragments)
-        found = asked.drop_null().to_numpy()
-        missing = np.delete(np.arange(len(fragments)), found)
-        rows = np.empty(len(fragments), np.intp)
-        rows[np.append(found, missing)] = np.arange(len(fragments))
-
-        new = fragments.take(missing)
-        answers = [self._ask_library(new[part]) for part in portions(new, _CALL_BYTES)]
-        new_ids = pa.chunked_array(answers, pa.binary()).combine_chunks()
-        ids = pa.concat_arrays([*self._known_ids.filter(asked.is_valid()).chunks, new_ids])
-        if len(new) and self._known.nbytes + new.nbytes <= REMEMBERED_BYTES:
-            self._known, self._known_ids = _extended(self._known, new), _extended(self._known_ids, new_ids)
-        return ids.take(rows)
+        room = (REMEMBERED_BYTES - self._short.key_bytes - self._long.key_bytes) // 2
+        return self._short.results(fragments, lambda rest: self._long.results(rest, self._encode_new, room), room)
+
+    def _encode_new(self, fragments: pa.Array) -> pa.Array:
+        texts = fragments.cast(pa.string())
+        is_word = np.asarray(pc.match_substring_regex(texts, _ONE_WORD)) if self._model else np.zeros(len(texts), bool)
+        others, words = texts.filter(~is_word), texts.filter(is_word)
+        answers = [self._ask_library(others[part]) for part in portions(others, _CALL_BYTES)]
+        answers += [self._ask_model(words[part]) for part in portions(words, _MODEL_CALL_BYTES)]
+        rows = np.where(is_word, len(others) + np.cumsum(is_word), np.cumsum(~is_word)) - 1
+        return pa.chunked_array(answers, pa.binary()).combine_chunks().take(rows)
 
     def _ask_library(self, fragments: pa.Array) -> pa.Array:
-        text = self._separator.join([*fragments.cast(pa.string()).to_numpy(zero_copy_only=False), ""])
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE)
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(self._separator))
-        return to_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(fragments))))
+        text = self._separator.join([*fragments.to_numpy(zero_copy_only=False), ""])
+        return _ids_between(self._tokenizer, [text], self._separator)
 
+    def _ask_model(self, words: pa.Array) -> pa.Array:
+        """Single words need only the library's merges. Splitting them once more would cost it twice as much again."""
+        data, bounds = from_binary(words)
+        text = np.insert(_SPELLING.take(data), bounds[1:], ord(_WORD_END)).tobytes().decode("utf-16-le")
+        starts = (bounds + np.arange(len(bounds)))[:-1:_WORDS_IN_A_RUN].tolist()
+        return _ids_between(self._model, [text[a:b] for a, b in pairwise([*starts, len(text)])], _WORD_END)
 
-def _extended(column: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
-    """A column with more values. Only a small last chunk is copied, which keeps the chunks few."""
-    *chunks, last = column.chunks or [more[:0]]
-    return pa.chunked_array([*chunks, *([last, more] if last.nbytes > 1024**2 else [pa.concat_arrays([last, more])])])
+
+def _ids_between(tokenizer: Tokenizer, texts: list[str], separator: str) -> pa.Array:
+    """The ids of each fragment, from texts in which the token ``separator`` ends every fragment."""
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+    ends = np.flatnonzero(ids == tokenizer.token_to_id(separator))
+    return to_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+
+def _merges_bare_words(definition: dict) -> bool:
+    """Whether a word's ids are the merges of its bytes and nothing else, and no merge reaches over ``_WORD_END``."""
+    model = definition["model"]
+    if definition.get("normalizer") or definition["pre_tokenizer"]["type"] != "ByteLevel" or model.get("type") != "BPE":
+        return False
+    if any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))):
+        return False
+    return [token for token in model["vocab"] if _WORD_END in token] == [_WORD_END]
 
 
 def _cuts_between_words(definition: dict) -> bool:
