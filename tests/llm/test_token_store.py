@@ -27,6 +27,14 @@ def test_a_block_decodes_to_its_ids(count, vocabulary_size):
     assert np.array_equal(decode_block(encode_block(ids, vocabulary_size)), ids)
 
 
+@pytest.mark.parametrize("count, checksum", [(0, 3608097667), (1, 3935036864), (129, 747453126), (30_001, 2564625573)])
+def test_the_bytes_of_a_block_stay_as_existing_stores_have_them(count, checksum):
+    ids = np.arange(count) ** 2 // 97 % 300 * 167
+    block = encode_block(ids, 50_257)
+    assert zlib.crc32(block) == checksum
+    assert np.array_equal(decode_block(block), ids)
+
+
 @pytest.mark.parametrize("order", [0, 1, 2])
 def test_each_order_learns_what_only_it_can(order):
     random = np.random.default_rng(order)

@@ -3,6 +3,7 @@
 import json
 import re
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -13,8 +14,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tiffin.llm import tokenizing
+from tiffin.llm import fragment_cache, tokenizing
 from tiffin.llm.arrays import portions
+from tiffin.llm.fragment_cache import FragmentCache
 from tiffin.llm.words import ALPHANUMERIC, NOT_SPACE, character_grams, letter_words, split_words, word_hashes
 
 _BLANKS = " \n\r\t\x0b\x1c\x85\xa0\u2003\u3000\0\x7f"
@@ -81,3 +83,84 @@ def test_a_full_memory_changes_no_id(monkeypatch):
     encoder, plain = both_tokenizers("byte_bpe_50k.json", False)
     for text in ("never seen before", "seen before, never again"):
         assert encoder.encode(pa.array([text]), 0)[0].tolist() == [*plain.encode(text).ids, 0]
+
+
+def watched_encoder(*methods):
+    """A new encoder, and a list that gets every fragment which it hands to these methods."""
+    encoder, asked = tokenizing.Encoder(Path(tokenizing.tokenizer_file("byte_bpe_50k.json")).read_text()), []
+
+    def watch(method):
+        return lambda fragments: asked.extend(fragments.cast(pa.string()).to_pylist()) or method(fragments)
+
+    for name in methods:
+        setattr(encoder, name, watch(getattr(encoder, name)))
+    return encoder, asked
+
+
+def assert_plain_ids(encoder, text):
+    _, plain = both_tokenizers("byte_bpe_50k.json", False)
+    assert encoder.encode(pa.array([text]), 0)[0].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 0]
+
+
+def test_single_words_are_not_split_again():
+    encoder, asked = watched_encoder("_ask_library")
+    assert_plain_ids(encoder, "Plain words größer, слово 42")
+    assert asked == [",", " 42"]
+
+
+def test_a_new_word_of_known_parts_needs_no_encoding():
+    encoder, asked = watched_encoder("_ask_library", "_ask_model")
+    assert_plain_ids(encoder, " Fußball Maßband")
+    asked.clear()
+    assert_plain_ids(encoder, " Fußband")
+    assert asked == []
+
+
+def test_a_vocabulary_that_lacks_bytes_still_merges_across_them():
+    definition = json.loads(Path(tokenizing.tokenizer_file("byte_bpe_50k.json")).read_text())
+    definition["added_tokens"] = []
+    definition["model"] |= {"vocab": {"a": 0, "b": 1, "ab": 2, "\xff": 3}, "merges": [["a", "b"]]}
+    ids, _ = tokenizing.Encoder(json.dumps(definition)).encode(pa.array(["aéb"]), 0)
+    assert ids[:-1].tolist() == Tokenizer.from_str(json.dumps(definition)).encode("aéb").ids == [2]
+
+
+def test_every_character_of_one_or_two_bytes_is_split_as_the_library_does():
+    encoder, _ = both_tokenizers("byte_bpe_50k.json", False)
+    assert_plain_ids(encoder, "".join(f" {c} a{c}s é{c}é {c}'s'{c}\n{c}{c}" for c in map(chr, range(0x801))))
+
+
+@pytest.mark.parametrize("stem", ["", "x" * 20])
+def test_a_full_memory_learns_new_words_and_keeps_common_ones(monkeypatch, stem):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 16 * 1024)
+    encoder, asked = watched_encoder("_ask_library", "_ask_model")
+    # Made-up words, of which the rare ones fill the memory before the later ones first occur.
+    common, rare, later = (
+        [f" {stem}{''.join(word)}" for word in product(letters, repeat=3)] for letters in ("ab", "cdefghijklmno", "pqr")
+    )
+    for part in range(20):
+        assert_plain_ids(encoder, "".join(common + rare[part::20]))
+    for _ in range(40):
+        assert_plain_ids(encoder, "".join(common + later))
+    assert [asked.count(word) for word in common] == [1] * len(common)
+    assert encoder._short.key_bytes + encoder._long.key_bytes <= tokenizing.REMEMBERED_BYTES
+
+    asked.clear()
+    assert_plain_ids(encoder, "".join(common + later))
+    assert asked == []
+
+
+@pytest.mark.parametrize("width", [16, 32, 64])
+@pytest.mark.parametrize("slots", [16, 4096])
+def test_fragments_that_differ_only_at_their_end_keep_their_own_results(monkeypatch, width, slots):
+    monkeypatch.setattr(fragment_cache, "_FULL_BYTES", slots * width)
+    known = FragmentCache(1, width)
+    fragments = [bytes(length) + end for length in range(width + 2) for end in (b"", b"a", bytes([width]))]
+
+    def bracketed(some):
+        return pa.array([b"<%b>" % fragment for fragment in some.to_pylist()], pa.binary())
+
+    for stride in (1, 1, 2, 3, 1, 1):
+        column = pa.array(fragments[::stride] * 2)
+        assert known.results(column, bracketed, room=1024**2) == bracketed(column)
+        if stride > 1:
+            known.forget_rarer_half()

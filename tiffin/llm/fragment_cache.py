@@ -25,10 +25,10 @@ class FragmentCache:
         self._shortest, self._width = shortest, width
         self._masks = (np.tri(width + 1, width, -1, np.uint8) * np.uint8(255)).view(np.uint64)
         self._factors = scramble(np.arange(width // 8, dtype=np.uint64)) | np.uint64(1)
-        # A slot holds a row of the keys and results. Row 0 stands for none.
-        self._slots = np.zeros(_FULL_BYTES // width, np.int32)
-        self._keys = np.zeros((1, width // 8), np.uint64)
-        self._results = pa.array([b""], pa.binary())
+        self._clear()
+
+    def __len__(self) -> int:
+        return len(self._keys) - 1
 
     @property
     def key_bytes(self) -> int:
@@ -37,6 +37,9 @@ class FragmentCache:
     def results(self, fragments: pa.Array, compute: Callable[[pa.Array], pa.Array], room: int) -> pa.Array:
         """A result per fragment. ``compute`` gets each unknown one once, and ``room`` bytes of those are kept."""
         rows = self._find(fragments)
+        used = np.zeros(len(self._uses), bool)
+        used[rows] = True
+        self._uses += used
         unknown = np.flatnonzero(rows == 0)
         coded = fragments.take(unknown).dictionary_encode()
         computed = compute(coded.dictionary)
@@ -46,13 +49,27 @@ class FragmentCache:
             self._add(coded.dictionary, computed, room // self._width)
         return results
 
+    def forget_rarer_half(self) -> None:
+        """Keep the fragments that the most calls have asked for since the last time, and among equals the newest."""
+        kept = np.argsort(self._uses[1:], kind="stable")[len(self) // 2 :] + 1
+        keys, results = self._keys.take(kept, axis=0), self._results.take(kept)
+        self._clear()
+        self._store(keys, results)
+
+    def _clear(self) -> None:
+        # A slot holds a row of the keys, results and uses. Row 0 stands for none.
+        self._slots = np.zeros(_FULL_BYTES // self._width, np.int32)
+        self._keys = np.zeros((1, self._width // 8), np.uint64)
+        self._results = pa.array([b""], pa.binary())
+        self._uses = np.zeros(1, np.int32)
+
     def _find(self, fragments: pa.Array) -> np.ndarray:
         windows, starts, lengths = self._layout(fragments)
         rows = np.empty(len(fragments), np.int32)
         for first in range(0, len(rows), _LOOKUPS):
             part = slice(first, first + _LOOKUPS)
-            keys, slots = self._keyed(windows, starts[part], lengths[part])
-            rows[part] = self._probe(keys, slots)
+            keys = self._keys_of(windows, starts[part], lengths[part])
+            rows[part] = self._probe(keys, self._first_slots(keys))
         return rows
 
     def _probe(self, keys: np.ndarray, slots: np.ndarray, attempt: int = 1) -> np.ndarray:
@@ -68,12 +85,14 @@ class FragmentCache:
     def _add(self, fragments: pa.Array, results: pa.Array, most: int) -> None:
         windows, starts, lengths = self._layout(fragments)
         kept = np.flatnonzero((self._shortest <= lengths) & (lengths < self._width))[:most]
-        if not len(kept):
-            return
-        keys, slots = self._keyed(windows, starts[kept], lengths[kept])
-        rows = np.arange(len(kept), dtype=np.int32) + len(self._keys)
+        if len(kept):
+            self._store(self._keys_of(windows, starts[kept], lengths[kept]), results.take(kept))
+
+    def _store(self, keys: np.ndarray, results: pa.Array) -> None:
+        rows, slots = np.arange(len(keys), dtype=np.int32) + len(self._keys), self._first_slots(keys)
         self._keys = np.concatenate([self._keys, keys])
-        self._results = pa.concat_arrays([self._results, results.take(kept)])
+        self._results = pa.concat_arrays([self._results, results])
+        self._uses = np.pad(self._uses, (0, len(keys)))
         # A fragment that finds no free slot is computed again when it recurs.
         for attempt in range(1, _PROBES + 1):
             slots %= len(self._slots)
@@ -88,11 +107,14 @@ class FragmentCache:
         padded = np.concatenate([data, np.zeros(self._width, np.uint8)])
         return np.ndarray(len(data) + 1, f"V{self._width}", padded, strides=1), bounds[:-1], np.diff(bounds)
 
-    def _keyed(self, windows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The fragments' keys and first slots. One that is too long gets a length that no stored key has."""
+    def _keys_of(self, windows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The fragments' keys. One that is too long gets a length that no stored key has."""
         lengths = np.minimum(lengths, self._width)
         keys = windows[starts].view(np.uint64).reshape(len(starts), -1)
         keys &= self._masks.take(lengths, axis=0, mode="wrap")
         keys.view(np.uint8)[:, -1] = lengths
+        return keys
+
+    def _first_slots(self, keys: np.ndarray) -> np.ndarray:
         hashes = sum(column * factor for column, factor in zip(keys.T, self._factors))
-        return keys, (hashes >> 65 - len(self._slots).bit_length()).view(np.int64)
+        return (hashes >> 65 - len(self._slots).bit_length()).view(np.int64)

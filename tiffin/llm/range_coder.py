@@ -35,6 +35,7 @@ _ID_BITS, _CONFIDENCE_BITS = 19, 2
 _SURE = (1 << _CONFIDENCE_BITS) - 1
 _PAIR_SLOTS = 1 << 18
 _STEPS_AT_ONCE, _ROWS_AT_ONCE = 4, 16
+_COARSE_BITS = 5
 
 # Operands of every step, as arrays: NumPy would convert a Python integer anew for each operation.
 _operand = partial(np.array, dtype=np.int32)
@@ -91,6 +92,22 @@ class _Successors:
         self._contexts[0], self._contexts[1], self._previous = latest, pairs, latest
 
 
+class _Inverse:
+    """The id at each place of the cumulative frequencies. Most are read from a coarse table that stays in the cache."""
+
+    def __init__(self, mass: np.ndarray):
+        self._several = len(mass)
+        self._fine = np.repeat(np.arange(len(mass), dtype=np.min_scalar_type(self._several)), mass)
+        first = self._fine[:: 1 << _COARSE_BITS]
+        self._coarse = np.where(first == np.append(first[1:], self._fine[-1]), first, self._several)
+
+    def ids_at(self, places: np.ndarray) -> np.ndarray:
+        ids = self._coarse.take(places >> _COARSE_BITS)
+        (unclear,) = (ids == self._several).nonzero()
+        ids[unclear] = self._fine.take(places[unclear])
+        return ids
+
+
 class _Mixture:
     """Order 0, and the weights of all three orders. Both stand still until ``learn`` ends a span of steps.
 
@@ -118,7 +135,7 @@ class _Mixture:
     def id_at(self, target: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the targets: take out the guesses' weights, and invert order 0."""
         if self._inverse is None:
-            self._inverse = np.repeat(np.arange(len(self._mass), dtype=np.min_scalar_type(len(self._mass))), self._mass)
+            self._inverse = _Inverse(self._mass)
         guess, weight = self._guess, self._weight
         into = self._below.take(guess, mode="wrap")
         in_order = guess[0] <= guess[1]
@@ -130,7 +147,7 @@ class _Mixture:
         passed = np.minimum(into, weight, out=into)
         rest = target - passed[0]
         rest -= passed[1]
-        return self._inverse.take(rest.view(np.uint32) // self._base_weight.view(np.uint32))
+        return self._inverse.ids_at(rest.view(np.uint32) // self._base_weight.view(np.uint32))
 
     def intervals(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For ids given once for each order: the start and size of their intervals, and which guesses were right."""

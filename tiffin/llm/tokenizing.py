@@ -26,6 +26,9 @@ from tiffin.llm.tasks import text_function
 ID_TYPE = np.dtype("<u4")
 # A worker keeps the ids of this many bytes of fragments; any others are encoded whenever they occur.
 REMEMBERED_BYTES = 16 * 1024**2
+# Words change with language and source, so a full memory makes room after so many misses per fragment in it.
+_MISSES_UNTIL_STALE = 0.5
+_SHORT_KEY_BYTES, _LONG_KEY_BYTES = 16, 64
 _CALL_BYTES = 8 * 1024
 _MODEL_CALL_BYTES, _WORDS_IN_A_RUN = 64 * 1024, 64
 
@@ -87,7 +90,9 @@ class Encoder:
         parsed = json.loads(definition)
         self._may_cut = _cuts_between_words(parsed)
         self._model = Tokenizer(self._tokenizer.model) if self._may_cut and _merges_bare_words(parsed) else None
-        self._short, self._long = FragmentCache(1, 16), FragmentCache(16, 64)
+        self._joined = _joined_bytes(parsed["model"]["vocab"]) if self._model else None
+        self._short, self._long = FragmentCache(1, _SHORT_KEY_BYTES), FragmentCache(_SHORT_KEY_BYTES, _LONG_KEY_BYTES)
+        self._misses = 0
         # Many fragments go to the library as one text, apart by a token that no text has.
         self._separator = f"\0{secrets.token_urlsafe(9)}"
         self._tokenizer.add_tokens([AddedToken(self._separator, normalized=False)])
@@ -95,16 +100,27 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text followed by ``end_id``, as a ragged array. A null text is empty."""
         data, text_bounds = from_binary(texts)
-        cuts = _fragments(data, text_bounds) if self._may_cut else np.unique(text_bounds)
+        cuts = _fragments(data, text_bounds, self._joined) if self._may_cut else np.unique(text_bounds)
         ids, fragment_bounds = from_binary(self._ids_of(to_binary(data, cuts)), ID_TYPE)
         bounds = fragment_bounds[np.searchsorted(cuts, text_bounds)]
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def _room(self) -> int:
+        """The bytes of keys that each of the two caches may still take."""
+        return (REMEMBERED_BYTES - self._short.key_bytes - self._long.key_bytes) // 2
+
     def _ids_of(self, fragments: pa.Array) -> pa.Array:
-        room = (REMEMBERED_BYTES - self._short.key_bytes - self._long.key_bytes) // 2
+        if self._room() >= _LONG_KEY_BYTES:
+            self._misses = 0
+        elif self._misses > _MISSES_UNTIL_STALE * (len(self._short) + len(self._long)):
+            self._short.forget_rarer_half()
+            self._long.forget_rarer_half()
+            self._misses = 0
+        room = self._room()
         return self._short.results(fragments, lambda rest: self._long.results(rest, self._encode_new, room), room)
 
     def _encode_new(self, fragments: pa.Array) -> pa.Array:
+        self._misses += len(fragments)
         texts = fragments.cast(pa.string())
         is_word = np.asarray(pc.match_substring_regex(texts, _ONE_WORD)) if self._model else np.zeros(len(texts), bool)
         others, words = texts.filter(~is_word), texts.filter(is_word)
@@ -157,8 +173,34 @@ def _cuts_between_words(definition: dict) -> bool:
     return not splits and last.get("use_regex", True) and all(step in _CHARACTER_STEPS for step in normalizers)
 
 
-def _fragments(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Where to cut: at each text, before a word's space, around its line break, and where its ASCII letters end."""
+def _joined_bytes(vocabulary: dict[str, int]) -> np.ndarray:
+    """For every two bytes in a row, whether a token of a byte-level vocabulary can reach over both."""
+    pairs = {pair for token in vocabulary for pair in pairwise(token)}
+    spelled = list(map(chr, _SPELLING))
+    joined = np.array([[(first, second) in pairs for second in spelled] for first in spelled])
+    # The library may drop a byte that it does not know, and then merge its neighbours.
+    unknown = np.array([byte not in vocabulary for byte in spelled])
+    return joined | unknown | unknown[:, None]
+
+
+def _seams(data: np.ndarray, joined: np.ndarray) -> np.ndarray:
+    """Places beside the characters U+00C0 to U+07FF that no token spans. A rare word's parts are often known.
+
+    None of these characters is white space or part of a contraction, so each side is split as it was in the whole.
+    """
+    starts = np.flatnonzero(data - np.uint8(0xC3) < 0xE0 - 0xC3)
+    before, after = starts[starts > 0], starts[starts + 2 < len(data)] + 2
+    previous = data[before - 1]
+    # White space is split by what follows it, and a fragment's first apostrophe could start a contraction.
+    places = np.append(before[(0x20 < previous) & (previous < 0x80)], after[data[after] != ord("'")])
+    return places[~joined[data[places - 1], data[places]]]
+
+
+def _fragments(data: np.ndarray, text_bounds: np.ndarray, joined: np.ndarray | None) -> np.ndarray:
+    """Where to cut: at each text, before a word's space, around its line break, and where its ASCII letters end.
+
+    Given the bytes that the vocabulary has ``joined``, also at the ``_seams`` inside words.
+    """
     visible = np.append(np.frombuffer(data.tobytes().translate(_VISIBLE), bool), False)
     # The next text does not follow the white space that a text ends in.
     visible[text_bounds] = False
@@ -169,4 +211,6 @@ def _fragments(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     cut[:-2] = line_break | (data[:-1] == ord(" ")) & visible_next
     cut[1:-1] |= line_break | letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     cut[text_bounds] = True
+    if joined is not None:
+        cut[_seams(data, joined)] = True
     return np.flatnonzero(cut)
