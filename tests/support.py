@@ -1,7 +1,7 @@
 """Running DuckDB over a data folder, and comparing results as multisets of rows."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -44,6 +44,16 @@ def shuffled_bytes(spark: SparkSession) -> int:
     return context.statusStore().executorList(True).head().totalShuffleWrite()
 
 
+def rows_read_by(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and count the rows that its tasks take from their sources."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def last_plan(spark: SparkSession) -> str:
     """The physical plan of what the session ran last, which may be a write."""
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()

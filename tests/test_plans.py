@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, bronze_of, event, silver_of
-from tests.support import assert_same_rows, changed_settings, shuffled_bytes
+from tests.support import assert_same_rows, changed_settings, rows_read_by, shuffled_bytes
 from tiffin.domain import EVENT_ORDER
 from tiffin.features.point_in_time import facts_at_event
 from tiffin.features.supply import drivers_near_orders, in_grid
@@ -97,6 +97,17 @@ def test_an_upsert_too_large_to_broadcast_shuffles_neither_kept_rows_nor_new_ste
     assert_same_rows(lake.silver.read(), silver_of(spark, *expected.values()))
 
 
+@pytest.mark.parametrize("order", [None, EVENT_ORDER])
+def test_an_upsert_reads_the_files_that_it_leaves_alone_only_once(spark, lake, order):
+    untouched = [event(f"o{n}") for n in range(2000)]
+    lake.silver.overwrite(silver_of(spark, *untouched))
+    lake.silver.append(silver_of(spark, event("corrected")))
+    correction = event("corrected", when=at(1))
+    read_rows = rows_read_by(spark, lambda: lake.silver.upsert(silver_of(spark, correction), only_newer_by=order))
+    assert len(untouched) <= read_rows < 1.1 * len(untouched)
+    assert_same_rows(lake.silver.read(), silver_of(spark, *untouched, correction))
+
+
 def test_an_upsert_of_older_events_rewrites_no_file(spark, lake):
     lake.silver.upsert(silver_of(spark, event(when=at(5))))
     files = set(lake.silver.last_commit().files)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, event, frame, silver_of
 from tests.support import in_order, tuples
 from tiffin.jobs.upkeep import merge_small_files, unused_files
+from tiffin.schemas import SILVER_FIELDS
 from tiffin.sources.files import Folder
 from tiffin.sources.scratch import ScratchFolder, scratch_scope, shared_folder, stored
 from tiffin.sources.table import Batch
@@ -145,6 +146,18 @@ def test_silver_takes_only_strictly_newer_or_unknown_steps_if_asked_to(spark, la
     assert held == {"older": 3, "same": 3, "newer": 4, "unknown": 4}
 
 
+@pytest.mark.parametrize("order", [None, ["event_ts"]])
+def test_silver_replaces_null_empty_and_repeated_keys_in_oddly_named_files(spark, lake, tmp_path, order):
+    elsewhere, keys = str(tmp_path / "else where+50%é"), [(None, None), ("", ""), ("a", None), ("twice", "CREATED")]
+    held = [*keys, keys[-1]]
+    silver_of(spark, event("kept"), *(event(*key) for key in held)).repartition(3).write.parquet(elsewhere)
+    lake.silver.adopt(elsewhere, SILVER_FIELDS)
+    lake.silver.upsert(silver_of(spark), only_newer_by=order)
+    lake.silver.upsert(silver_of(spark, *(event(*key, at(1), eta_minutes=5) for key in keys)), only_newer_by=order)
+    expected = [("kept", "CREATED", 30), *((*key, 5) for key in held)]
+    assert tuples(lake.silver.read(), "order_id", "status", "eta_minutes") == in_order(expected)
+
+
 def test_silver_records_each_change_once_with_what_it_replaced(spark, lake, monkeypatch):
     silver = lake.silver
     silver.upsert(silver_of(spark, event("a"), event("b")))

silver_crash_replay: locate replaced rows without rereading Silver

Symptom: Every Silver upsert that replaced a row went through the whole table twice, and three times when only newer rows may win.
Evidence: At ten times sf0.1, 1,979,105 of 8,571,628 rows were read only to turn file hashes into file names, and the matches were grouped and measured once for each side.
Fix: Take the file names from a listing, one row per file, and build both sets of positions in one pass over the matches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 896 -> 790 s, shuffle 0.49 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 13.95 -> 8.72 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2632 -> 2276 s, shuffle 2.96 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 82.17 -> 52.37 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 904 -> 771 s, shuffle 0.49 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 14.01 -> 8.72 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import fits_broadcast
+from tiffin.sources.files import input_files
 from tiffin.sources.scratch import stored
 
 _ROWS_PER_MASK = 64
@@ -19,13 +20,24 @@ def position() -> Column:
 
 
 class Positions:
-    """The set of ``position`` values in a column, with neighbouring rows as the bits of one number."""
+    """A set of ``position`` values, with neighbouring rows as the bits of one number."""
 
-    def __init__(self, rows: DataFrame, column: str):
-        file, stretch, bit = _parts(F.col(column))
+    def __init__(self, masks: DataFrame, fits: bool):
+        self._masks = masks
+        self._join = "broadcast" if fits else "shuffle_hash"
+
+    @classmethod
+    def of(cls, rows: DataFrame, *columns: str) -> list["Positions"]:
+        """The set of positions in each of these columns, all found in one pass over the rows."""
+        file, stretch, bit = _parts(F.col("_at"))
         mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_mask")
-        self._masks = stored(rows.groupBy(file.alias("_in_file"), stretch.alias("_stretch")).agg(mask), "positions")
-        self._join = "broadcast" if fits_broadcast(self._masks) else "shuffle_hash"
+        listed = rows.unpivot([], list(columns), "_column", "_at")
+        stretches = listed.groupBy("_column", file.alias("_in_file"), stretch.alias("_stretch"))
+        together = stored(stretches.agg(mask), "positions")
+        sets = [together.where(F.col("_column") == column).drop("_column") for column in columns]
+        # Sets that are too large for a broadcast together may still fit one by one.
+        all_fit = len(sets) > 1 and fits_broadcast(together.drop("_column"))
+        return [cls(masks, all_fit or fits_broadcast(masks)) for masks in sets]
 
     def rows_of(self, scan: DataFrame) -> DataFrame:
         """The rows of a Parquet scan at these positions."""
@@ -36,10 +48,14 @@ class Positions:
         return self._joined(scan, "left_anti")
 
     def in_same_files(self, scan: DataFrame) -> DataFrame:
-        """The rows of a Parquet scan whose file has one of these positions."""
+        """The path, as ``_file``, of each file of a Parquet scan that has one of these positions.
+
+        The files are only listed, so none of their rows is read.
+        """
+        listing = scan.sparkSession.read.format("binaryFile").load(input_files(scan))
+        paths = listing.select(F.col("_metadata.file_path").alias("_file"))
         files = F.broadcast(self._masks.select("_in_file").distinct())
-        placed = scan.withColumn("_at", position())
-        return placed.join(files, F.col("_at.file") == F.col("_in_file"), "left_semi").drop("_at")
+        return paths.join(files, F.xxhash64("_file") == F.col("_in_file"), "left_semi")
 
     def _joined(self, scan: DataFrame, how: str) -> DataFrame:
         file, stretch, bit = _parts(F.col("_at"))

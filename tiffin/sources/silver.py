@@ -60,7 +60,7 @@ class SilverTable(Table):
         if known.isEmpty():
             return self._add(last, batch, rows)
 
-        held, offered = Positions(known, "held"), Positions(known, "offered")
+        held, offered = Positions.of(known, "held", "offered")
         files = self.files_of(held.in_same_files)
         replaced = held.rows_of(self.read(last, files)).select(*STEP_KEY, F.struct(*_REMEMBERED).alias(REPLACED))
         updates = join_on(offered.rows_of(rows), replaced, STEP_KEY, "inner")
@@ -69,7 +69,7 @@ class SilverTable(Table):
             updates = updates.where(stored_version < F.struct(*only_newer_by))
         changes = self._record(last, batch, stack(as_new_steps(offered.rest_of(rows)), updates))
         if only_newer_by:
-            held = Positions(matching(known, changes.where(F.isnotnull(REPLACED)), STEP_KEY), "held")
+            (held,) = Positions.of(matching(known, changes.where(F.isnotnull(REPLACED)), STEP_KEY), "held")
             files = self.files_of(held.in_same_files)
         rows = changes.drop(REPLACED)
         self.replace_files(files, stack(rows, held.rest_of(self.read(last, files))) if files else rows, batch)
