@@ -46,12 +46,21 @@ def shuffled_bytes(spark: SparkSession) -> int:
 
 def rows_read_by(spark: SparkSession, job: Callable[[], object]) -> int:
     """Run a job, and count the rows that its tasks take from their sources."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, job))
+
+
+def rows_written_by(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and count the rows that its tasks write to files."""
+    return sum(stage.outputRecords() for stage in _stages_of(spark, job))
+
+
+def _stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     job()
     context.listenerBus().waitUntilEmpty()
     stages = range(first, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 def last_plan(spark: SparkSession) -> str:

@@ -7,15 +7,17 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, bronze_of, event, silver_of
-from tests.support import assert_same_rows, changed_settings, rows_read_by, shuffled_bytes
+from tests.builders import at, bronze_of, event, landed, silver_of
+from tests.support import assert_same_rows, changed_settings, rows_read_by, rows_written_by, shuffled_bytes
 from tiffin.domain import EVENT_ORDER
 from tiffin.features.point_in_time import facts_at_event
 from tiffin.features.supply import drivers_near_orders, in_grid
 from tiffin.jobs.gold import build_gold
 from tiffin.jobs.marts import staging_views
+from tiffin.jobs.merge import upsert_valid
 from tiffin.operators import joins
 from tiffin.operators.frames import stack
+from tiffin.operators.key_filter import split_by_repeats
 from tiffin.plans.bronze import to_bronze
 from tiffin.plans.gold import eta_features, hourly_metrics
 from tiffin.plans.marts import feature_facts
@@ -23,6 +25,7 @@ from tiffin.plans.repairs import with_cures
 from tiffin.plans.silver import to_quarantine, to_silver, valid_events
 from tiffin.quality.expectations import Unique
 from tiffin.sources.extracts import BRONZE, MESSAGES, SILVER, read
+from tiffin.sources.table import Batch
 
 
 @pytest.fixture
@@ -108,6 +111,27 @@ def test_an_upsert_reads_the_files_that_it_leaves_alone_only_once(spark, lake, o
     assert_same_rows(lake.silver.read(), silver_of(spark, *untouched, correction))
 
 
+@pytest.mark.parametrize(("held", "order"), [("other", None), ("o0", None), ("o0", EVENT_ORDER)])
+def test_an_upsert_writes_its_steps_once_for_the_table_and_once_as_changes(spark, lake, held, order):
+    old, steps = event(held), [event(f"o{n}", when=at(1)) for n in range(500)]
+    lake.silver.overwrite(silver_of(spark, old))
+    written = rows_written_by(spark, lambda: lake.silver.upsert(silver_of(spark, *steps), only_newer_by=order))
+    assert 2 * len(steps) <= written < 2.1 * len(steps)
+    expected = {step["order_id"]: step for step in [old, *steps]}
+    assert_same_rows(lake.silver.read(), silver_of(spark, *expected.values()))
+
+
+def test_the_keys_of_a_batch_are_counted_once_for_both_of_its_parts(spark, small_data, plan_of):
+    plan = plan_of(stack(*split_by_repeats(read(spark, small_data, BRONZE), ["order_id", "status"])))
+    assert plan.count(f"{BRONZE}.parquet") == 2 and "Aggregate" not in plan
+
+
+def test_a_batch_that_silver_already_holds_is_not_read(spark, small_data, lake):
+    batch = Batch("job", 0)
+    upsert_valid(lake, bronze_of(spark, landed()), batch)
+    assert rows_read_by(spark, lambda: upsert_valid(lake, read(spark, small_data, BRONZE), batch)) == 0
+
+
 def test_an_upsert_of_older_events_rewrites_no_file(spark, lake):
     lake.silver.upsert(silver_of(spark, event(when=at(5))))
     files = set(lake.silver.last_commit().files)

@@ -158,6 +158,19 @@ def test_silver_replaces_null_empty_and_repeated_keys_in_oddly_named_files(spark
     assert tuples(lake.silver.read(), "order_id", "status", "eta_minutes") == in_order(expected)
 
 
+def test_silver_needs_neither_its_changes_nor_the_files_of_steps_that_it_turned_down(spark, lake):
+    silver = lake.silver
+    for minutes in ({None: 5, "a": 5}, {None: 6, "": 6}, {"b": 7}, {"a": 4, "c": 8}):
+        steps = (event(order, None, at(minute)) for order, minute in minutes.items())
+        with scratch_scope():
+            silver.upsert(silver_of(spark, *steps), only_newer_by=["event_ts"])
+    for file in [*unused_files(lake), *silver.changes(0, silver.last_commit()).inputFiles()]:
+        Path(file.removeprefix("file://")).unlink()
+    assert len(list(Path(silver.path).rglob("*.parquet"))) == len(silver.last_commit().files)
+    expected = [(None, at(6)), ("", at(6)), ("a", at(5)), ("b", at(7)), ("c", at(8))]
+    assert tuples(silver.read(), "order_id", "event_ts") == expected
+
+
 def test_silver_records_each_change_once_with_what_it_replaced(spark, lake, monkeypatch):
     silver = lake.silver
     silver.upsert(silver_of(spark, event("a"), event("b")))

silver_transform_stream: reuse what a batch has already computed

Symptom: Each Silver batch was read from its source about twice and written three times.
Evidence: At ten times sf0.1, both parts of a batch built the same filter of repeated keys while the cache was still filling. The 141,115 steps of the second batch were then copied back from the changes into the table, and the replaced rows were located twice.
Fix: Keep each of these results the first time: store the filter, commit the files that the steps were first written to, and locate the replaced rows again only if a step was turned down.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 645 -> 577 s, shuffle 0.22 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 13.67 -> 8.64 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 1867 -> 1651 s, shuffle 1.30 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 79.66 -> 51.85 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 152 -> 152 MB; with hot keys, at 1 GB of input CPU 620 -> 569 s, shuffle 0.22 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 13.72 -> 8.64 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -8,9 +8,11 @@ aggregate has to follow.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.sources.scratch import stored
+
 _MASKS = 2**20
 _BITS_PER_KEY = 4
 
@@ -18,23 +20,32 @@ _BITS_PER_KEY = 4
 def maybe_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose key occurs among the others, and a few more. Null is a value like any other."""
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
-    return _marked(rows, keys, others.select(key.alias("_hash"))).where("_marked").drop("_marked")
+    return _marked(rows, keys, _filter_of(others.select(key.alias("_hash")))).where("_marked").drop("_marked")
 
 
 def split_by_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose key is sure to occur only once, and all the others. Only hashes of the keys are shuffled."""
     repeated = rows.groupBy(F.xxhash64(*keys).alias("_hash")).count().where("count > 1")
-    marked = _marked(rows, keys, repeated)
+    # Spark reuses no shuffle of cached rows, so each part would otherwise build the filter for itself.
+    marked = _marked(rows, keys, stored(_filter_of(repeated), "repeats"))
     return marked.where("NOT _marked").drop("_marked"), marked.where("_marked").drop("_marked")
 
 
-def _marked(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> DataFrame:
-    """Add ``_marked``: whether the row's key passes the filter of these hashes."""
+def _filter_of(hashes: DataFrame) -> DataFrame:
+    number, bits = _number_and_bits()
+    return hashes.groupBy(number.alias("_number")).agg(F.bit_or(bits).alias("_mask"))
+
+
+def _marked(rows: DataFrame, keys: Sequence[str], masks: DataFrame) -> DataFrame:
+    """Add ``_marked``: whether the row's key passes the filter."""
+    number, bits = _number_and_bits()
+    joined = rows.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(masks), number == F.col("_number"), "left")
+    return joined.withColumn("_marked", F.zeroifnull("_mask").bitwiseAND(bits) == bits).drop("_hash", *masks.columns)
+
+
+def _number_and_bits() -> tuple[Column, Column]:
     # The low end of a hash chooses the mask, and each six bits from its high end a place in it.
     number = F.col("_hash").bitwiseAND(_MASKS - 1)
     places = (F.shiftright("_hash", 58 - 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
     each_bit = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-    bits = reduce(lambda some, other: some.bitwiseOR(other), each_bit)
-    masks = hashes.groupBy(number.alias("_number")).agg(F.bit_or(bits).alias("_mask"))
-    joined = rows.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(masks), number == F.col("_number"), "left")
-    return joined.withColumn("_marked", F.zeroifnull("_mask").bitwiseAND(bits) == bits).drop("_hash", *masks.columns)
+    return number, reduce(lambda some, other: some.bitwiseOR(other), each_bit)

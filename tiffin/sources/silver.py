@@ -51,14 +51,18 @@ class SilverTable(Table):
             return
         if not last.files:
             return self._add(last, batch, rows)
-        # Once stored, the rows have a true size, by which Spark can send a small batch to the table's files.
-        rows = stored(rows, "steps")
+        # Once written, the rows have a true size, by which Spark can send a small batch to the table's files.
+        written = self._write(last, rows)
+        rows = _read_like(rows, *written)
         # A large batch is joined by a shuffle. The filter keeps most of the table's other keys out of it.
         held_keys = maybe_matching(self.read(last).select(*STEP_KEY, position().alias("held")), rows, STEP_KEY)
         offered_keys = rows.select(*STEP_KEY, position().alias("offered"))
         known = stored(join_on(held_keys, offered_keys, STEP_KEY, "inner"), "known")
-        if known.isEmpty():
-            return self._add(last, batch, rows)
+        matches, matched_steps = known.agg(F.count("*"), F.count_distinct(F.struct(*STEP_KEY))).first()
+        # The written files can join the table as they are, as long as each of their rows goes in exactly once.
+        as_written = matches == matched_steps and dict(rows.dtypes) == last.fields
+        if not matches:
+            return self._add(last, batch, rows, written if as_written else ())
 
         held, offered = Positions.of(known, "held", "offered")
         files = self.files_of(held.in_same_files)
@@ -69,10 +73,18 @@ class SilverTable(Table):
             updates = updates.where(stored_version < F.struct(*only_newer_by))
         changes = self._record(last, batch, stack(as_new_steps(offered.rest_of(rows)), updates))
         if only_newer_by:
-            (held,) = Positions.of(matching(known, changes.where(F.isnotnull(REPLACED)), STEP_KEY), "held")
-            files = self.files_of(held.in_same_files)
-        rows = changes.drop(REPLACED)
-        self.replace_files(files, stack(rows, held.rest_of(self.read(last, files))) if files else rows, batch)
+            outdated = stored(matching(known, changes.where(F.isnotnull(REPLACED)), STEP_KEY), "outdated")
+            if outdated.count() < matches:
+                as_written = False
+                (held,) = Positions.of(outdated, "held")
+                files = self.files_of(held.in_same_files)
+
+        if as_written:
+            kept = self._write(last, held.rest_of(_read_like(rows, *files)))
+            self._commit(last, batch, files=sorted({*last.files, *written, *kept} - set(files)))
+        else:
+            rows = changes.drop(REPLACED)
+            self.replace_files(files, stack(rows, held.rest_of(self.read(last, files))) if files else rows, batch)
 
     def changes(self, after: int, up_to: Commit) -> DataFrame:
         """The changes of the commits after a number. Rewriting files in other sizes changes nothing."""
@@ -88,8 +100,13 @@ class SilverTable(Table):
         self._folder.create(f"changes/{0:012d}/start")
         return self.spark.readStream.schema(ddl(CHANGE_FIELDS)).parquet(f"{self.path}/changes/[0-9]*/*")
 
-    def _add(self, last: Commit, batch: Batch | None, rows: DataFrame) -> None:
-        self.append(self._record(last, batch, as_new_steps(rows)).drop(REPLACED), batch)
+    def _add(self, last: Commit, batch: Batch | None, rows: DataFrame, written: Sequence[str] = ()) -> None:
+        """Add steps that are all new, in the files to which they are already ``written``, if any."""
+        changes = self._record(last, batch, as_new_steps(rows))
+        if written:
+            self._commit(last, batch, files=sorted({*last.files, *written}))
+        else:
+            self.append(changes.drop(REPLACED), batch)
 
     def _record(self, last: Commit, batch: Batch | None, changes: DataFrame) -> DataFrame:
         """Publish changes, unless their batch did so before it stopped, and return them as published."""
@@ -100,5 +117,9 @@ class SilverTable(Table):
             changes.write.parquet(f"{self.path}/{draft}")
             self._folder.create(folder)
             self._folder.publish(draft, name)
-        # A stream's batch has a session of its own, whose settings then hold for the table's files too.
-        return changes.sparkSession.read.schema(changes.schema).parquet(f"{self.path}/{name}")
+        return _read_like(changes, f"{self.path}/{name}")
+
+
+def _read_like(rows: DataFrame, *paths: str) -> DataFrame:
+    # A stream's batch has a session of its own, whose settings then hold for the table's files too.
+    return rows.sparkSession.read.schema(rows.schema).parquet(*paths)
