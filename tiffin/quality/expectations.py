messages_to_marts: read Silver once for the quality gate

Symptom: The gate scanned Silver once for uniqueness and again for its null, range and freshness rules.
Evidence: At ten times sf0.1 it read 513,108 rows for a table of 256,554.
Fix: Observe the row rules on the scan that feeds the unchanged uniqueness grouping. A rule that fails is counted again by itself, so a repeated task cannot inflate the reported number.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 786 -> 677 s, shuffle 0.52 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 12.48 -> 7.94 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 2750 -> 2383 s, shuffle 4.29 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 79.98 -> 50.93 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 726 -> 802 s, shuffle 0.52 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 12.67 -> 7.99 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -1,11 +1,11 @@
 """Expectations on a table, and their evaluation in as few passes as they allow.
 
-All expectations on single rows share one scan. Each set of columns that should be unique costs one
-grouping. The whole list is one Spark action, and only one number per expectation is collected.
+Each set of columns that should be unique costs one grouping. The expectations on single rows are taken along
+on the scan of the first, or else share one of their own. Only one number per expectation is collected.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,6 +17,7 @@ from tiffin.operators.joins import lookup
 from tiffin.sources.scratch import stored
 
 _COPIES = "_copies"
+_OBSERVATION = "expectations"
 
 
 @dataclass(frozen=True)
@@ -187,20 +188,42 @@ def lag_minutes(newest: Column | str, now: Column | str) -> Column:
 
 def evaluate(rows: DataFrame, expectations: Sequence[Expectation]) -> list[Finding]:
     """One finding per expectation, in their order. A failure does not stop the others."""
-    if not expectations:
-        return []
-    passes: dict[tuple[str, ...], list[Column]] = {}
+    passes: dict[tuple[str, ...], dict[int, Column]] = {}
     for place, expectation in enumerate(expectations):
-        result = F.struct(F.lit(place).alias("place"), expectation.measure().cast("double").alias("observed"))
-        passes.setdefault(expectation.grouped_by, []).append(result)
-
-    measured = [
-        (_copies(rows, columns) if columns else rows).agg(F.array(*results).alias("results"))
-        for columns, results in passes.items()
-    ]
-    observed = dict(stack(*measured).select(F.inline("results")).collect())
+        passes.setdefault(expectation.grouped_by, {})[place] = expectation.measure().cast("double")
+
+    observed = {}
+    if () in passes and len(passes) > 1:
+        columns = next(filter(None, passes))
+        observed = _measured_together(rows, passes[()], columns, passes.pop(columns))
+        # Spark observes the rows of a repeated task twice. That changes no maximum and no count of 0, so only
+        # the expectations that fail have to be measured again.
+        met = {place for place, number in observed.items() if expectations[place].passes(number)}
+        passes[()] = {place: measure for place, measure in passes[()].items() if place not in met}
+    if measured := [_measured(rows, columns, measures) for columns, measures in passes.items() if measures]:
+        observed.update(stack(*measured).collect())
     return [expectation.judge(observed[place]) for place, expectation in enumerate(expectations)]
 
 
+def _measured(rows: DataFrame, columns: Sequence[str], measures: Mapping[int, Column]) -> DataFrame:
+    results = [F.struct(F.lit(place).alias("place"), measure.alias("observed")) for place, measure in measures.items()]
+    seen = _copies(rows, columns) if columns else rows
+    return seen.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
+def _measured_together(
+    rows: DataFrame, on_rows: Mapping[int, Column], columns: Sequence[str], on_groups: Mapping[int, Column]
+) -> dict[int, float | None]:
+    """The measures of a grouping, and those observed on its scan, which Spark may leave out if there are no rows."""
+    watched = rows.observe(_OBSERVATION, *(measure.alias(str(place)) for place, measure in on_rows.items()))
+    grouping = _measured(watched, columns, on_groups)
+    observed = dict(grouping.collect())
+    # An ``Observation`` would wait for good if a busy listener bus dropped its event, so the plan is asked.
+    numbers = grouping._jdf.queryExecution().observedMetrics().get(_OBSERVATION)
+    if numbers.isDefined():
+        observed |= {place: numbers.get().getAs(str(place)) for place in on_rows}
+    return observed
+
+
 def _copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias(_COPIES))
